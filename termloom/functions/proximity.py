@@ -1,0 +1,55 @@
+"""Phrase and proximity tests on position lists.
+
+Each function takes ``array<array<int>>``: for every word of a phrase, in order, its positions in one
+field. Neither pairs positions up, so a word repeated throughout a long text stays cheap.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termloom.functions.expressions import let
+
+_UNALIGNED = -1
+
+
+def _after_first(lists: Column) -> Column:
+    return F.slice(lists, 2, F.array_size(lists))
+
+
+def phrase_count(positions: Column) -> Column:
+    """How often the words stand at consecutive positions, overlapping occurrences included."""
+
+    def extend(ends: Column, following: Column) -> Column:
+        return F.array_intersect(F.transform(ends, lambda at: at + 1), following)
+
+    return let(positions, lambda lists: F.array_size(F.aggregate(_after_first(lists), F.get(lists, 0), extend)))
+
+
+def smallest_gap(positions: Column) -> Column:
+    """The fewest unmatched positions between the words, taken in order; null if they are never in order.
+
+    Partial alignments are ``(at, start)`` pairs. To add a word, they are merged with its positions in one
+    sorted list. A position extends the alignment just before it, which has the latest start of all that
+    it could extend; the others can never give a smaller gap.
+    """
+
+    def alignment(at: Column, start: Column) -> Column:
+        return F.struct(at.alias("at"), start.alias("start"))
+
+    def link(merged: Column) -> Column:
+        def extended(item: Column, i: Column) -> Column:
+            return alignment(item["at"], F.when(item["start"] == _UNALIGNED, F.get(merged, i - 1)["start"]))
+
+        return F.filter(F.transform(merged, extended), lambda item: item["start"] != _UNALIGNED)
+
+    def extend(ends: Column, following: Column) -> Column:
+        fresh = F.transform(following, lambda at: alignment(at, F.lit(_UNALIGNED)))
+        return let(F.sort_array(F.concat(ends, fresh)), link)
+
+    def gap(lists: Column) -> Column:
+        starts = F.transform(F.get(lists, 0), lambda at: alignment(at, at))
+        complete = F.aggregate(_after_first(lists), starts, extend)
+        spans = F.transform(complete, lambda item: item["at"] - item["start"])
+        return F.array_min(spans) - (F.array_size(lists) - 1)
+
+    return let(positions, gap)
