@@ -81,4 +81,33 @@ class Summarize:
             no_spans = F.expr("CAST(array() AS array<struct<start: int, stop: int>>)")
             return F.aggregate(F.coalesce(F.array_compact(hits), F.array()), no_spans, open_fragment, render)
 
-        return let(F.regexp_extract_all(text, F.lit(r"\S++"), 0), summary)
+        return let(_spaced_words(text), summary)
+
+
+def locate_words(text: Column, analyzer: Analyzer) -> Column:
+    """Prepare a text for any number of ``first_excerpt`` calls: its spaced words, and the word of each term."""
+
+    def located(words: Column, terms: Column) -> Column:
+        numbers = F.transform(terms, lambda held, at: F.array_repeat(at, F.array_size(held)))
+        return F.struct(words.alias("words"), F.flatten(terms).alias("terms"), F.flatten(numbers).alias("word_of"))
+
+    def analyzed(words: Column) -> Column:
+        return let(F.transform(words, lambda word: analyzer.words(word)), lambda terms: located(words, terms))
+
+    return let(_spaced_words(text), analyzed)
+
+
+def first_excerpt(located: Column, terms: Column, length: int = Summarize.length) -> Column:
+    """The summary with one fragment, at a small share of its cost once the text is ``located``."""
+    found = F.array_remove(F.transform(terms, lambda term: F.array_position(located["terms"], term)), 0)
+
+    def around(at: Column) -> Column:
+        start = F.greatest(at - length // 2, F.lit(0))
+        stop = F.coalesce(at + (length // 2 + 1), F.lit(length))
+        return F.array_join(F.slice(located["words"], start + 1, stop - start), " ")
+
+    return let(F.get(located["word_of"], F.array_min(found).cast("int") - 1), around)
+
+
+def _spaced_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S++"), 0)

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.expressions import sql_in
@@ -66,6 +67,11 @@ class Index(ABC):
         """The vocabulary rows of at least these terms."""
         return indexing.build_vocabulary(self.postings(terms), [self.spec])
 
+    @property
+    def terms(self) -> DataFrame:
+        """Every ``term`` of the index, once."""
+        return self.vocabulary().select("term")
+
     def pinned(self, terms: TermFilter = ALL_TERMS) -> Index:
         """An equivalent index whose postings of these terms are cheap to read again and again."""
         return self
@@ -96,9 +102,11 @@ class Index(ABC):
         field = self.spec.sort_fields.get(name)
         if field is None:
             raise InvalidRequest(f"index {self.spec.name!r} cannot sort by {name!r}")
-        if isinstance(field, Numeric):
-            return F.col(indexing.parsed_column(self.spec, field))
-        return self.stored(name).cast("string")
+        if not isinstance(field, Numeric):
+            return self.stored(name).cast("string")
+        # Large integers that differ can be equal as doubles.
+        is_integer = indexing.has_type(self.docs, name, T.IntegralType)
+        return self.stored(name) if is_integer else F.col(indexing.parsed_column(self.spec, field))
 
     def attach(self, hits: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add named columns over ``docs`` to rows that have a ``doc_key``.
@@ -133,20 +141,27 @@ class ScanIndex(Index):
         postings = indexing.build_postings(self._spread_docs, [self.spec], terms.listed)
         return terms.apply(postings) if terms.listed is None else postings
 
+    @cached_property
+    def terms(self) -> DataFrame:
+        return materialize(self._spread_docs.select(F.explode(self._document_terms()).alias("term")).distinct())
+
     @cached_property
     def n_docs(self) -> int:
         return self.docs.count()
 
     @cached_property
     def n_tokens(self) -> int:
-        texts = (indexing.stored(self.docs, field.name).cast("string") for field in self.spec.searchable(Text))
-        terms = self.spec.analyzer.terms(F.concat_ws(" ", *texts))
+        terms = self._document_terms()
         counted = terms if self.spec.frequencies else F.array_distinct(terms)
         return self._spread_docs.agg(F.sum(F.size(counted))).first()[0] or 0
 
     def pinned(self, terms: TermFilter = ALL_TERMS) -> Index:
         return _DerivedIndex(self, self.spec, materialize(self.postings(terms)))
 
+    def _document_terms(self) -> Column:
+        texts = (indexing.stored(self.docs, field.name).cast("string") for field in self.spec.searchable(Text))
+        return self.spec.analyzer.terms(F.concat_ws(" ", *texts))
+
 
 class _DerivedIndex(Index):
     """The documents and statistics of another index, with other postings."""

@@ -76,7 +76,7 @@ def index_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def index_catalog_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Save every defined index in one scan of the keyspace, and report their sizes."""
+    """Build all defined indexes of the keyspace together, save them, and report their sizes."""
     data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
     specs = read_definitions(data["index_specs"], analyzer(data))
     return audit.index_sizes(spark, catalog.create_all(specs, decode_maps(data["hash_fields"]), rebuild=rebuild))
@@ -89,8 +89,8 @@ def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     writes = keyspace.check_writes(data["doc_writes"]).accepted
     keys = keyspace.written_keys(writes)
-    written = keyspace.apply_writes(data["hash_fields"].join(keys, "doc_key", "left_semi"), writes)
-    after = catalog.refresh(before.spec.name, keys, decode_maps(written))
+    cells = keyspace.all_cells(data["hash_fields"].join(keys, "doc_key", "left_semi"), writes)
+    after = catalog.refresh(before.spec.name, keys, keyspace.live_documents(cells))
 
     old = before.vocabulary().selectExpr("term", "df AS df_before")
     return old.join(after.vocabulary().selectExpr("term", "df AS df_after"), "term", "full").fillna(0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.geo import parse_point
+from termloom.functions.positions import offsets_in_field
 from termloom.functions.values import parse_number
 from termloom.index import Index
 from termloom.operators import indexing
@@ -27,9 +28,10 @@ def field_postings(index: Index) -> DataFrame:
     names = F.lit([field.name for field in index.spec.searchable(Text)]).cast("array<string>")
     return (
         index.postings()
-        .selectExpr("term", "doc_key", "posexplode_outer(positions) AS (field, positions)")
-        .where("size(positions) > 0")
+        .selectExpr("term", "doc_key", "positions", "posexplode_outer(field_tf) AS (field, n)")
+        .where("n > 0")
         .withColumn("field_name", F.get(names, F.col("field")))
+        .withColumn("positions", offsets_in_field(F.col("positions"), F.col("field")))
         .selectExpr("term", "doc_key", "field_name", "bigint(size(positions)) AS tf", "positions")
     )
 

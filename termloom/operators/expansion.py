@@ -61,9 +61,9 @@ def sounds(index: Index, words: DataFrame) -> DataFrame:
 def completions(index: Index, words: DataFrame) -> DataFrame:
     """Terms that start with the word. Each term is cut to the lengths of the words, for an equi-join."""
     prefixes = measure(_distinct_words(words), lengths=F.collect_set(F.length("word")))
+    lengths = F.lit(sorted(prefixes.figures["lengths"])).cast("array<int>")
     cut = (
-        index.vocabulary()
-        .select("term", F.explode(F.lit(sorted(prefixes.figures["lengths"])).cast("array<int>")).alias("size"))
+        index.terms.withColumn("size", F.explode(lengths))
         .where("size < length(term)")
         .selectExpr("left(term, size) AS word", "term")
     )
@@ -74,7 +74,7 @@ def misspellings(distance: int = 1) -> Expander:
     """Terms within a Levenshtein distance of the word, which is their cost."""
 
     def expand(index: Index, words: DataFrame) -> DataFrame:
-        near = terms_within(words, index.vocabulary(), distance)
+        near = terms_within(words, index.terms, distance)
         return _expand(words, near.withColumnRenamed("distance", "cost"))
 
     return expand

@@ -7,20 +7,20 @@ Documents are typed, with a column per field, or untyped, with a ``doc`` map; bo
     The covered documents, with ``_lang``, ``_rank``, ``_payload`` and a parsed column for each tag,
     numeric and geo field.
 ``postings``
-    One row per term and document: ``term, doc_key, tf, field_tf, positions``. The last two are arrays over
-    the text fields. ``lang, doc_rank, n_tokens, max_tf`` repeat facts about the document, so that ranking
-    needs no join.
+    One row per term and document: ``term, doc_key, tf, field_tf, positions``. ``field_tf`` is an array over
+    the text fields, and ``positions`` are as in ``termloom.functions.positions``. The columns ``lang, doc_rank,
+    n_tokens, max_tf`` repeat facts about the document, so that ranking needs no join.
 ``vocabulary``
     One row per term: ``df`` documents hold it, ``tf`` times in all and ``field_tf`` times per field.
 
 A document's postings are computed inside its row, so indexing shuffles no text and no term can be hot.
-Every function takes a list of definitions and serves them all in one scan. If there are several, the
+Every function takes a list of definitions and serves them all in one pass. If there are several, the
 column ``_index`` says which one a row belongs to.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import zip_longest
 from typing import Any
 
@@ -31,15 +31,23 @@ from pyspark.sql import types as T
 from termloom.errors import UnknownField
 from termloom.functions.expressions import any_of, let, sql_in, sql_name
 from termloom.functions.geo import parse_point
+from termloom.functions.positions import count_in_field, number_terms
 from termloom.functions.text import Analyzer
 from termloom.functions.values import nan_to_null, parse_number, parse_numeral, split_tags
 from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
 INDEX_NUMBER = "_index"
 
+# Looking for more substrings than this costs more than analyzing a text.
+_MAX_NEEDLES = 16
+
+
+def has_type(documents: DataFrame, column: str, data_type: type[T.DataType]) -> bool:
+    return column in documents.columns and isinstance(documents.schema[column].dataType, data_type)
+
 
 def is_untyped(documents: DataFrame) -> bool:
-    return "doc" in documents.columns and isinstance(documents.schema["doc"].dataType, T.MapType)
+    return has_type(documents, "doc", T.MapType)
 
 
 def stored(documents: DataFrame, name: str | None) -> Column:
@@ -116,36 +124,31 @@ def without_content(docs: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
 def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[str] | None = None) -> DataFrame:
     """The ``postings`` table, or its rows for the terms in ``only``.
 
-    Positions count from 0 in each field, after stop words are removed. The first definition decides which
-    details are kept.
+    Stop words take no positions. The first definition decides which details are kept.
     """
     spec = specs[0]
     names = list(zip_longest(*([field.name for field in s.searchable(Text)] or [None] for s in specs)))
     texts = F.array(*(_per_index(name, partial(stored, docs)).cast("string") for name in names))
+    if only is not None:
+        docs = docs.where(_may_hold(texts, only))
     analyzers = [s.analyzer for s in specs]
     field_terms = F.transform(texts, lambda text: _per_index(analyzers, lambda analyzer: analyzer.terms(text)))
-    about = [*_index_number(docs), "doc_key", "lang", "doc_rank"]
-    rows = docs.select(*about[:-2], F.expr("_lang AS lang"), F.expr("_rank AS doc_rank"), field_terms.alias("fields"))
+    identity = [*_index_number(docs), "doc_key"]
+    rows = _with_entries(docs.select(*identity, "_lang", "_rank", field_terms.alias("fields")), spec, only)
 
-    rows = rows.withColumn("entries", _entries(spec, only))
     if not spec.frequencies:
         max_tf = F.lit(1)
-    elif only is None:
-        max_tf = F.array_max("entries.tf")
     else:
-        counts = let(F.expr("sort_array(flatten(fields))"), lambda terms: _runs(terms, lambda _, length: length))
-        max_tf = F.when(F.expr("size(entries) > 0"), F.array_max(counts))
-    rows = rows.select(*about, "entries", F.expr("size(flatten(fields)) AS n_tokens"), max_tf.alias("max_tf"))
-    # For a plain inline(), Spark infers a filter on the array and so analyzes every text a second time.
-    postings = rows.selectExpr("inline_outer(entries)", *about, "n_tokens", "max_tf").where("term IS NOT NULL")
-
-    if "places" in postings.columns:
-        in_field = [f"filter(places, place -> place.field = {number})" for number in range(len(names))]
-        postings = postings.selectExpr(
-            "* EXCEPT (places)",
-            f"array({', '.join(f'size({places})' for places in in_field)}) AS field_tf",
-            f"array({', '.join(f'{places}.at' for places in in_field)}) AS positions",
-        )
+        max_tf = F.array_max("entries.tf") if only is None else _highest_count()
+    postings = (
+        rows.withColumns({"n_tokens": F.expr("size(flatten(fields))"), "max_tf": max_tf})
+        # For a plain inline(), Spark infers a filter on the array and so analyzes every text a second time.
+        .selectExpr("inline_outer(entries)", *identity, "_lang AS lang", "_rank AS doc_rank", "n_tokens", "max_tf")
+        .where("term IS NOT NULL")
+    )
+    if spec.field_identity:
+        counts = (count_in_field(F.col("positions"), number) for number in range(len(names)))
+        postings = postings.withColumn("field_tf", F.array(*counts))
     return reduce_postings(postings, spec)
 
 
@@ -184,32 +187,61 @@ def _add_up(rows: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     return rows.groupBy(*_index_number(rows), "term").agg(*map(F.expr, sums))
 
 
-def _entries(spec: IndexSpec, only: Sequence[str] | None) -> Column:
-    """One struct per distinct term in the column ``fields``, computed the cheapest way that the index allows."""
+def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
+    """A cheap test that no text with any of the terms fails, so that the others are never analyzed."""
+    needles: list[str] = []
+    for term in sorted(terms):
+        if not (needles and term.startswith(needles[-1])):
+            needles.append(term)
+    if len(needles) > _MAX_NEEDLES:
+        return F.lit(True)
+    return let(F.lower(F.concat_ws(" ", texts)), lambda text: any_of(map(text.contains, needles)))
+
+
+def _with_entries(rows: DataFrame, spec: IndexSpec, only: Sequence[str] | None) -> DataFrame:
+    """Add ``entries``, a struct per distinct term in ``fields``, in the cheapest way that the index allows."""
 
     def wanted(items: str, term: str) -> str:
         return items if only is None else f"filter({items}, item -> {sql_in(term, only)})"
 
+    terms = wanted("flatten(fields)", "item")
     if spec.positions or spec.field_identity:
-        numbered = "transform(fields, (terms, field) -> transform(terms, (term, at) -> struct(term, field, at)))"
+        rows = rows.withColumn("at", number_terms(F.col("fields")))
+        ordered, entries = wanted("arrays_zip(flatten(fields), at)", "item.`0`"), _entries_with_positions()
+    elif spec.frequencies:
+        ordered, entries = terms, _entries_with_counts()
+    else:
+        return rows.withColumn("entries", F.expr(f"transform(array_distinct({terms}), term -> struct(term))"))
+    return rows.withColumn("ordered", F.expr(f"sort_array({ordered})")).withColumn("entries", entries)
+
+
+@cache
+def _entries_with_positions() -> Column:
+    def entries(terms: Column, positions: Column) -> Column:
+        def entry(start: Column, length: Column) -> Column:
+            run = F.slice(positions, start + 1, length)
+            return F.struct(terms[start].alias("term"), length.alias("tf"), run.alias("positions"))
+
+        return _runs(terms, entry)
 
-        def with_places(places: Column) -> Column:
-            def entry(start: Column, length: Column) -> Column:
-                term, run = places[start]["term"], F.slice(places, start + 1, length)
-                return F.struct(term.alias("term"), length.alias("tf"), run.alias("places"))
+    def unzipped(pairs: Column) -> Column:
+        return let(pairs["0"], lambda terms: let(pairs["at"], lambda positions: entries(terms, positions)))
 
-            return let(places["term"], lambda terms: _runs(terms, entry))
+    return let(F.col("ordered"), unzipped)
 
-        return let(F.expr(f"sort_array({wanted(f'flatten({numbered})', 'item.term')})"), with_places)
 
-    if spec.frequencies:
+@cache
+def _entries_with_counts() -> Column:
+    def entries(terms: Column) -> Column:
+        return _runs(terms, lambda start, length: F.struct(terms[start].alias("term"), length.alias("tf")))
 
-        def with_counts(terms: Column) -> Column:
-            return _runs(terms, lambda start, length: F.struct(terms[start].alias("term"), length.alias("tf")))
+    return let(F.col("ordered"), entries)
 
-        return let(F.expr(f"sort_array({wanted('flatten(fields)', 'item')})"), with_counts)
 
-    return F.expr(f"transform(array_distinct({wanted('flatten(fields)', 'item')}), term -> struct(term))")
+@cache
+def _highest_count() -> Column:
+    counts = let(F.expr("sort_array(flatten(fields))"), lambda terms: _runs(terms, lambda _, length: length))
+    return F.when(F.expr("size(entries) > 0"), F.array_max(counts))
 
 
 def _runs(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
@@ -240,8 +272,7 @@ def _rank(documents: DataFrame, field: str | None, default: float) -> Column:
 
 def _number(documents: DataFrame, name: str, parse: Callable[[Column], Column]) -> Column:
     value = stored(documents, name)
-    is_number = not is_untyped(documents) and isinstance(documents.schema[name].dataType, T.NumericType)
-    return nan_to_null(value) if is_number else parse(value.cast("string"))
+    return nan_to_null(value) if has_type(documents, name, T.NumericType) else parse(value.cast("string"))
 
 
 def _per_index(choices: Sequence[Hashable], build: Callable[[Any], Column]) -> Column:

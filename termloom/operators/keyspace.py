@@ -46,7 +46,11 @@ def written_keys(writes: DataFrame) -> DataFrame:
 
 def apply_writes(keyspace: DataFrame, writes: DataFrame) -> DataFrame:
     """The keyspace after the accepted writes."""
-    return live_fields(stored_cells(keyspace).unionByName(written_cells(writes)))
+    return live_fields(all_cells(keyspace, writes))
+
+
+def all_cells(keyspace: DataFrame, writes: DataFrame) -> DataFrame:
+    return stored_cells(keyspace).unionByName(written_cells(writes))
 
 
 def stored_cells(keyspace: DataFrame) -> DataFrame:
@@ -79,6 +83,22 @@ def live_fields(cells: DataFrame) -> DataFrame:
     return _surviving(cells).select("doc_key", "field_name", "field_value")
 
 
+def live_documents(cells: DataFrame) -> DataFrame:
+    """The untyped documents, ``(doc_key, doc)``, that the cells describe."""
+    surviving = "filter(cells, cell -> cleared_at IS NULL OR cell.seq >= cleared_at)"
+    return (
+        latest_cells(cells)
+        .groupBy("doc_key")
+        .agg(
+            F.expr("max(seq) FILTER (WHERE field_name IS NULL) AS cleared_at"),
+            F.expr("collect_list(struct(seq, field_name, field_value)) FILTER (WHERE field_name IS NOT NULL) AS cells"),
+        )
+        .selectExpr("doc_key", f"{surviving} AS cells")
+        .where("size(cells) > 0")
+        .selectExpr("doc_key", "map_from_arrays(cells.field_name, cells.field_value) AS doc")
+    )
+
+
 def compact_cells(cells: DataFrame) -> DataFrame:
     """The fewest cells that behave like these. Clearings stay, to overrule writes that arrive late."""
     return _surviving(cells).unionByName(latest_cells(cells.where("field_name IS NULL")))

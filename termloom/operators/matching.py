@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termloom import settings
 from termloom.functions.expressions import is_given
-from termloom.functions.proximity import phrase_count, smallest_gap
+from termloom.functions.positions import field_of, phrase_count, smallest_gap
 from termloom.index import Index, TermFilter
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.scoring import Hit, Scorer
@@ -192,27 +192,27 @@ def phrase_slots(words: Column) -> Column:
     return F.transform(words, lambda word: (F.array_position(F.array_distinct(words), word) - 1).cast("int"))
 
 
-def phrase_occurrences(spec: IndexSpec, slots: Column) -> Column:
-    """How often a hit holds the words in ``slots`` as an exact phrase. No phrase runs across fields."""
-    counts = _in_each_field(spec, slots, phrase_count)
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+def phrase_occurrences(slots: Column) -> Column:
+    """How often a hit holds the words in ``slots`` as an exact phrase."""
+    return phrase_count(_word_positions(slots)).cast("long")
 
 
-def phrase_gap(spec: IndexSpec, slots: Column) -> Column:
+def phrase_gap(slots: Column) -> Column:
     """The smallest slop at which a hit holds the words in ``slots`` in order; null if it never does."""
-    return F.array_min(_in_each_field(spec, slots, smallest_gap))
+    return smallest_gap(_word_positions(slots))
 
 
-def _in_each_field(spec: IndexSpec, slots: Column, test: Callable[[Column], Column]) -> Column:
-    def positions(slot: Column, field: Column) -> Column:
-        def serves(route: Column) -> Column:
-            return (route["slot"] == slot) & F.coalesce(F.array_contains(route["fields"], field), F.lit(True))
+def _word_positions(slots: Column) -> Column:
+    """For each slot, the positions of all terms that its word reaches, in the fields where it reaches them."""
 
-        found = F.filter("locations", lambda location: F.exists(location["routes"], serves))
-        return F.flatten(F.transform(found, lambda location: F.get(location["positions"], field)))
+    def reached(slot: Column, location: Column) -> Column:
+        def serves(route: Column, position: Column) -> Column:
+            in_reach = route["fields"].isNull() | F.array_contains(route["fields"], field_of(position))
+            return (route["slot"] == slot) & in_reach
 
-    fields = F.lit(list(range(len(spec.searchable(Text))))).cast("array<int>")
-    return F.transform(fields, lambda field: test(F.transform(slots, lambda slot: positions(slot, field))))
+        return F.filter(location["positions"], lambda at: F.exists(location["routes"], lambda r: serves(r, at)))
+
+    return F.transform(slots, lambda slot: F.flatten(F.transform("locations", lambda each: reached(slot, each))))
 
 
 def _field_numbers(spec: IndexSpec, names: Column) -> Column:

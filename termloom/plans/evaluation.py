@@ -198,7 +198,7 @@ class Evaluation:
         self._words += [_Word(slot, word, fields, how, wanted) for slot, word in zip(slots, words)]
         holds = F.size(F.array_except(F.lit(slots), "slots")) == 0
         if slop is not None:
-            holds &= phrase_gap(self._spec, F.lit(slots)) <= slop
+            holds &= phrase_gap(F.lit(slots)) <= slop
         return _Test(holds, frozenset({False}))
 
     def _reading(self, condition: TextCondition) -> tuple[str, list[Expander], int | None]:

@@ -7,7 +7,7 @@ answered once and its answer is dealt out to its requests, so a popular query co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.snippets import Highlight, Summarize
+from termloom.functions.snippets import Highlight, first_excerpt, locate_words
 from termloom.index import Index
 from termloom.operators.estimates import estimate_any_word_hits
 from termloom.operators.joins import lookup_join
@@ -16,7 +16,7 @@ from termloom.operators.pruning import approximate_top
 from termloom.operators.ranking import by_score, has_negative_paging, paginate, top_per_group, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
 from termloom.operators.scoring import Scorer, tfidf
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, measure, spread
 
 _PAGE = ["query_id", "page_offset", "page_size"]
 
@@ -88,16 +88,19 @@ class KeywordLog:
         hits = find_hits(index, self._queries).select("query_id", "doc_key")
         dated = index.attach(hits, {"date": index.sort_key(newest_by)})
         newest = top_per_group(dated, "query_id", [F.desc_nulls_last("date"), F.asc("doc_key")], depth)
+        newest = measure(newest.select("query_id", "place", "doc_key", F.split("query_id", " ").alias("words")))
 
-        words, highlight = F.col("words"), Highlight()
-        snippet = Summarize(fragments=1).apply(
-            F.col("body"), words, analyzer, lambda fragment: highlight.apply(fragment, words, analyzer)
-        )
-        shown = {"title": highlight.apply(F.col("title"), words, analyzer), "snippet": snippet["text"]}
+        # A long document can be on the cards of many queries, so its body is analyzed once for all of them.
         texts = {"title": index.stored(title), "body": index.stored(body)}
-        cards = index.attach(newest.withColumn("words", F.split("query_id", " ")), texts).withColumns(shown)
-        columns = ["place", "doc_key", "title", "snippet"]
-        return self._deal(cards.select("query_id", *columns)).select("request_id", *columns)
+        docs = spread(index.attach(newest.frame.select("doc_key").distinct(), texts), "doc_key")
+        docs = docs.withColumn("body", locate_words(F.col("body"), analyzer))
+        words, marked = F.col("words"), Highlight().apply
+        cards = lookup_join(docs, newest, "doc_key").select(
+            *("query_id", "place", "doc_key"),
+            marked(F.col("title"), words, analyzer).alias("title"),
+            marked(first_excerpt(F.col("body"), words), words, analyzer).alias("snippet"),
+        )
+        return self._deal(cards).select("request_id", "place", "doc_key", "title", "snippet")
 
     def unanswered(self) -> DataFrame:
         """``query_terms, n_requests`` of the queries without hits, and their ``unknown_terms``, in no document."""

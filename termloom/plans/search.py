@@ -16,7 +16,7 @@ from termloom.operators.scoring import Hit, Scorer, tfidf
 from termloom.plans.conditions import Condition, Everything
 from termloom.plans.evaluation import Evaluation, MatchOptions
 from termloom.plans.query_syntax import read_query
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, spread
 from termloom.spec import Text
 
 # A returned field with one of these names gets the prefix "doc_".
@@ -164,7 +164,10 @@ def _present(
         shown.append(text.alias(label))
         if n_fragments is not None:
             shown.append(n_fragments.alias(f"{label}_fragments"))
-    return index.attach(hits, fetched).select(*before, "doc_key", *shown, *after)
+    rows = index.attach(hits, fetched)
+    if request.highlight or request.summarize:
+        rows = spread(rows, "doc_key")
+    return rows.select(*before, "doc_key", *shown, *after)
 
 
 def _formatted(index: Index, request: SearchRequest, name: str, value: Column) -> tuple[Column, Column | None]:

@@ -63,13 +63,13 @@ def names_unsortable_field(spec: IndexSpec) -> Column:
 
 def match_phrases(index: Index, searches: DataFrame) -> DataFrame:
     """The hits that hold their query as an exact phrase, with ``n_matches``, how often they do."""
-    counted = _located_hits(index, searches).withColumn("n_matches", phrase_occurrences(index.spec, F.col("phrase")))
+    counted = _located_hits(index, searches).withColumn("n_matches", phrase_occurrences(F.col("phrase")))
     return counted.where("n_matches > 0")
 
 
 def match_within_slop(index: Index, searches: DataFrame) -> DataFrame:
     """The hits whose words stand in order with a ``min_gap`` of at most ``slop``. A null slop tests nothing."""
-    gap = F.when(F.col("slop").isNotNull(), phrase_gap(index.spec, F.col("phrase")))
+    gap = F.when(F.col("slop").isNotNull(), phrase_gap(F.col("phrase")))
     return _located_hits(index, searches, "slop").withColumn("min_gap", gap).where("slop IS NULL OR min_gap <= slop")
 
 
@@ -155,7 +155,7 @@ def run_searches(
     )
 
     hits = _candidates(index, searches, tag_field, expanders, scorers)
-    close_enough = F.expr("slop IS NULL OR size(phrase) = 0") | (phrase_gap(spec, F.col("phrase")) <= F.col("slop"))
+    close_enough = F.expr("slop IS NULL OR size(phrase) = 0") | (phrase_gap(F.col("phrase")) <= F.col("slop"))
     tagged = F.expr("size(any_tags) = 0 OR arrays_overlap(any_tags, tags)")
     hits = hits.where(filters.in_ranges(spec) & tagged & close_enough)
     relevance = F.expr("IF(sort_field IS NULL, round(score, 6), NULL) AS relevance")

@@ -154,7 +154,7 @@ class Catalog:
     def create_all(
         self, specs: Sequence[IndexSpec], documents: DataFrame, *, rebuild: bool = False
     ) -> list[SavedIndex]:
-        """Build several indexes in one scan of the documents. Each can be searched or dropped alone."""
+        """Build several indexes together, with no more jobs than one takes. Each can be searched or dropped alone."""
         if len({spec.name for spec in specs}) < len(specs):
             raise InvalidDefinition("two indexes have the same name")
         if len({(s.positions, s.field_identity, s.frequencies, s.content) for s in specs}) > 1:
@@ -269,7 +269,8 @@ class Catalog:
         content = specs[0].content
         stored = docs if content else indexing.without_content(docs, specs)
         docs_files, n_docs = self._write_summing(stored, F.lit(1), len(specs))
-        postings = postings_of(docs_files.read(self.root) if content else docs)
+        # The saved copy spares computing the documents again. That of several indexes would split the work unevenly.
+        postings = postings_of(docs_files.read(self.root) if content and len(specs) == 1 else docs)
         if not specs[0].frequencies:
             postings = postings.drop("tf", "max_tf")
         n_buckets = 1 + max(n_docs) // settings.BUCKET_DOCS.get(self.spark)

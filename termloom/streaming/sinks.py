@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from termloom.index import Index, ScanIndex
 from termloom.operators import keyspace, records
-from termloom.operators.codec import decode_maps
 from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Queries, find_hits
 from termloom.plans.keyword_log import KeywordLog
@@ -66,11 +65,10 @@ class WriteSink:
     def __call__(self, batch: DataFrame) -> None:
         accepted, rejected = keyspace.check_writes(batch)
         self.rejects.append_new(rejected, "seq")
-        self.cells.append(keyspace.compact_cells(keyspace.written_cells(accepted)))
+        self.cells.append(keyspace.latest_cells(keyspace.written_cells(accepted)))
 
         keys = measure(keyspace.written_keys(accepted))
-        touched = lookup_join(self.cells.read(), keys, "doc_key", "left_semi")
-        documents = decode_maps(keyspace.live_fields(touched))
+        documents = keyspace.live_documents(lookup_join(self.cells.read(), keys, "doc_key", "left_semi"))
         for name in self.index_names:
             self.catalog.refresh(name, keys.frame, documents)
         self.cells.tidy(keyspace.compact_cells)
