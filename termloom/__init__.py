@@ -1,0 +1,55 @@
+"""Keyed document tables, inverted indexes and ranked search as PySpark jobs."""
+
+from termloom.functions.snippets import Highlight, Summarize
+from termloom.functions.text import Analyzer, Language
+from termloom.index import Index, ScanIndex
+from termloom.operators.scoring import Hit, bm25, hamming, tfidf
+from termloom.plans.conditions import Condition, Everything, Fuzzy, HasTag, InRange, Near, Phrase, Prefix, Words
+from termloom.plans.keyword_log import KeywordLog
+from termloom.plans.radius_log import Places
+from termloom.plans.search import SearchRequest, SortBy, count, find, search
+from termloom.plans.search_table import run_searches
+from termloom.session import get_spark
+from termloom.sources.catalog import Catalog
+from termloom.sources.tables import Table
+from termloom.spec import Geo, IndexSpec, Numeric, Tag, Text
+from termloom.store import DocumentStore
+
+__all__ = [
+    "Analyzer",
+    "Catalog",
+    "Condition",
+    "DocumentStore",
+    "Everything",
+    "Fuzzy",
+    "Geo",
+    "HasTag",
+    "Highlight",
+    "Hit",
+    "InRange",
+    "Index",
+    "IndexSpec",
+    "KeywordLog",
+    "Language",
+    "Near",
+    "Numeric",
+    "Phrase",
+    "Places",
+    "Prefix",
+    "ScanIndex",
+    "SearchRequest",
+    "SortBy",
+    "Summarize",
+    "Table",
+    "Tag",
+    "Text",
+    "Words",
+    "bm25",
+    "count",
+    "find",
+    "get_spark",
+    "hamming",
+    "run_searches",
+    "search",
+    "tfidf",
+]

@@ -164,7 +164,8 @@ CITY_POINTS = f"""
 WRITTEN_KEYSPACE = """
     puts AS (SELECT DISTINCT seq, doc_key, override, pairs FROM doc_writes
              WHERE op IN ('put', 'add') AND doc_key <> '' AND pairs IS NOT NULL),
-    clears AS (SELECT seq, doc_key FROM doc_writes WHERE op = 'delete' UNION SELECT seq, doc_key FROM puts WHERE override),
+    clears AS (SELECT seq, doc_key FROM doc_writes WHERE op = 'delete'
+               UNION SELECT seq, doc_key FROM puts WHERE override),
     given AS (SELECT seq, n, doc_key, pair.field_name, pair.field_value
               FROM (SELECT seq, doc_key, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS n FROM puts)
               WHERE pair.field_name IS NOT NULL AND pair.field_value IS NOT NULL),

@@ -18,7 +18,8 @@ from termloom.jobs.common_sql import (
 
 _COVERED = """
     keyed AS (SELECT s.*, doc_key FROM index_specs s, (SELECT DISTINCT doc_key FROM hash_fields)
-              WHERE coalesce(len(prefixes), 0) = 0 OR len(list_filter(prefixes, lambda p: starts_with(doc_key, p))) > 0),
+              WHERE coalesce(len(prefixes), 0) = 0
+                 OR len(list_filter(prefixes, lambda p: starts_with(doc_key, p))) > 0),
     covered AS (SELECT k.* FROM keyed k LEFT JOIN hash_fields f ON f.doc_key = k.doc_key AND f.field_name = filter_field
                 WHERE filter_field IS NULL OR if(filter_field = '__key', k.doc_key, f.field_value) = filter_value)"""
 

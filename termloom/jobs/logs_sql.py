@@ -72,11 +72,14 @@ newest AS (
     FROM (SELECT request_id, doc_key,
                  row_number() OVER (PARTITION BY request_id ORDER BY pub_year DESC NULLS LAST, doc_key) AS place
           FROM hits JOIN articles USING (doc_key) QUALIFY place <= 3)
-    JOIN articles USING (doc_key) JOIN (SELECT request_id, list(term) AS terms FROM asked GROUP BY ALL) USING (request_id)),
-located AS (SELECT *, list_position(list_transform(ws, lambda w: list_has_any({words("w")}, terms)), true) AS p FROM newest),
+    JOIN articles USING (doc_key)
+    JOIN (SELECT request_id, list(term) AS terms FROM asked GROUP BY ALL) USING (request_id)),
+located AS (SELECT *, list_position(list_transform(ws, lambda w: list_has_any({words("w")}, terms)), true) AS p
+            FROM newest),
 cut AS (SELECT *, if(len(ws) = 0, '', array_to_string(ws[greatest(p - 10, 1):coalesce(p + 10, 20)], ' ')) AS excerpt
         FROM located)
-SELECT request_id, place, doc_key, {highlighted("title", "terms")} AS title, {highlighted("excerpt", "terms")} AS snippet
+SELECT request_id, place, doc_key, {highlighted("title", "terms")} AS title,
+       {highlighted("excerpt", "terms")} AS snippet
 FROM cut
 """
 
@@ -124,7 +127,8 @@ records AS (SELECT DISTINCT record_id, query_text, p.lon, p.lat
             WHERE p IS NOT NULL),
 asked AS {query_terms("records", "record_id")},
 near AS (SELECT record_id, doc_key, population
-         FROM {hits(counts("cities", "city_name"), "record_id")} JOIN records USING (record_id) JOIN places USING (doc_key)
+         FROM {hits(counts("cities", "city_name"), "record_id")}
+         JOIN records USING (record_id) JOIN places USING (doc_key)
          WHERE {metres_between("records", "places")} <= 10000)
 SELECT record_id, first(doc_key ORDER BY population DESC NULLS LAST, doc_key) AS best_key, count(doc_key) AS total
 FROM (SELECT DISTINCT record_id FROM asked) LEFT JOIN near USING (record_id) GROUP BY record_id

@@ -80,7 +80,8 @@ MATCH_STEMMED = f"""
 WITH {SAVED_SEARCH_HITS}, {ARTICLE_LANGUAGES},
 spoken AS (SELECT search_id, if(trim(coalesce(s.lang, ''), ' ') = '', 'english', {language("s.lang")}) AS lang
            FROM saved_searches s),
-q AS (SELECT *, {stem("term", "suffixes")} AS stem FROM asked JOIN spoken USING (search_id) JOIN stem_rules USING (lang)),
+q AS (SELECT *, {stem("term", "suffixes")} AS stem
+      FROM asked JOIN spoken USING (search_id) JOIN stem_rules USING (lang)),
 c AS (SELECT *, {stem("term", "suffixes")} AS stem FROM counts JOIN languages USING (doc_key))
 SELECT search_id, doc_key, {_MATCHED_TERMS} FROM q JOIN c ON q.term = c.term OR q.stem = c.stem {_ALL_WORDS}
 """
@@ -162,7 +163,8 @@ FROM per_word GROUP BY search_id, doc_key, n_terms HAVING count(*) = n_terms
 
 def _segmented(text: str) -> str:
     """The text with each run of Han characters spelled out as its characters and pairs of neighbours."""
-    grams = "list_transform(range(1, length(run) + 1), lambda i: run[i] || if(i < length(run), ' ' || run[i:i + 1], ''))"
+    gram = "run[i] || if(i < length(run), ' ' || run[i:i + 1], '')"
+    grams = f"list_transform(range(1, length(run) + 1), lambda i: {gram})"
     runs = rf"regexp_extract_all(array_to_string({words(text)}, ' '), '\p{{Han}}+|[^\p{{Han}} ]+')"
     spelled = rf"lambda run: if(regexp_matches(run, '\p{{Han}}'), array_to_string({grams}, ' '), run)"
     return f"array_to_string(list_transform({runs}, {spelled}), ' ') AS {text}"

@@ -68,7 +68,8 @@ INDEX_NOINDEX = _first_page(
 
 LIMIT_OFFSET = f"""
 WITH {SAVED_SEARCH_HITS}
-SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY pub_year DESC NULLS LAST, doc_key) - 1 AS hit_offset,
+SELECT search_id,
+       row_number() OVER (PARTITION BY search_id ORDER BY pub_year DESC NULLS LAST, doc_key) - 1 AS hit_offset,
        doc_key, count(*) OVER (PARTITION BY search_id) AS total
 FROM hits JOIN saved_searches USING (search_id) JOIN articles USING (doc_key)
 WHERE coalesce(page_offset, 0) >= 0

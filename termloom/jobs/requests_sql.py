@@ -63,13 +63,15 @@ tested AS (
         '"velmar torvin"': bool_or(term = 'velmar' AND next_term = 'torvin'),
         'velmar torvin -kelsut': bool_or(stem = 'velmar') AND bool_or(stem = 'torvin') AND NOT bool_or(stem = 'kelsut'),
         'kelsut drumal | osprin farnok':
-            bool_or(stem = 'kelsut') AND bool_or(stem = 'drumal') OR bool_or(stem = 'osprin') AND bool_or(stem = 'farnok'),
+            bool_or(stem = 'kelsut') AND bool_or(stem = 'drumal')
+            OR bool_or(stem = 'osprin') AND bool_or(stem = 'farnok'),
         '@title:velmar @body:(torvin | kelsut)':
             bool_or(in_title AND stem = 'velmar') AND bool_or(NOT in_title AND stem IN ('torvin', 'kelsut')),
         '@title:kels* @tags:{{brenna | sulto}}':
             bool_or(in_title AND starts_with(term, 'kels')) AND list_has_any(labels, ['brenna', 'sulto']),
         '%velmer% @pub_year:[(2015 +inf] -@tags:{{brenna}}':
-            bool_or({edit_distance("term", "'velmer'")} <= 1) AND pub_year > 2015 AND NOT list_contains(labels, 'brenna'),
+            bool_or({edit_distance("term", "'velmer'")} <= 1)
+            AND pub_year > 2015 AND NOT list_contains(labels, 'brenna'),
         '@rating:[4.5 5] -(velmar | torvin)':
             rating BETWEEN 4.5 AND 5 AND bool_or(stem IN ('velmar', 'torvin')) IS NOT TRUE
     }})) AS test
@@ -88,7 +90,8 @@ searches AS (
       AND coalesce(page_offset, 0) >= 0 AND coalesce(page_size, 0) >= 0),
 asked AS (
     SELECT search_id, verbatim, expander, term AS word, {stem("term", "suffixes")} AS stem,
-           row_number() OVER (PARTITION BY search_id ORDER BY pos) AS word_no, count(*) OVER (PARTITION BY search_id) AS k
+           row_number() OVER (PARTITION BY search_id ORDER BY pos) AS word_no,
+           count(*) OVER (PARTITION BY search_id) AS k
     FROM {tokens("searches", "query_text", NO_STOP_LIST, "search_id")} JOIN searches USING (search_id)
     WHERE list_contains(flags, 'NOSTOPWORDS') OR term NOT IN (SELECT word FROM stop_words)),
 occurrences AS (SELECT t.*, {stem("term", "suffixes")} AS doc_stem FROM {tokens()} t JOIN languages USING (doc_key)),
@@ -106,7 +109,8 @@ steps AS (
     SELECT search_id, doc_key, field_name, s.k, f.word_no, first_pos, min(f.pos)
     FROM steps s JOIN found f USING (search_id, doc_key, field_name)
     WHERE f.word_no = s.word_no + 1 AND f.pos > last_pos GROUP BY ALL),
-gaps AS (SELECT search_id, doc_key, min(last_pos - first_pos - (k - 1)) AS gap FROM steps WHERE word_no = k GROUP BY ALL),
+gaps AS (SELECT search_id, doc_key, min(last_pos - first_pos - (k - 1)) AS gap
+         FROM steps WHERE word_no = k GROUP BY ALL),
 relevance AS (
     SELECT search_id, doc_key, sum(wtf * idf / maxtf) AS tfidf,
            sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * wtf * 2.2 / (wtf + 1.2 * (0.25 + 0.75 * doc_len / mean))) AS bm25
@@ -117,7 +121,8 @@ relevance AS (
 matching AS (
     SELECT search_id, doc_key FROM found GROUP BY search_id, doc_key, k HAVING count(DISTINCT word_no) = k
     UNION ALL SELECT search_id, doc_key FROM searches, articles WHERE coalesce(query_text, '') = ''),
-excluded AS (SELECT search_id, doc_key FROM {tokens("searches", "exclude_text", key="search_id")} JOIN counts USING (term)),
+excluded AS (SELECT search_id, doc_key
+             FROM {tokens("searches", "exclude_text", key="search_id")} JOIN counts USING (term)),
 hits AS (
     SELECT search_id, doc_key, sort_desc IS TRUE AS down, coalesce(page_offset, 0) AS skipped,
            coalesce(page_size, 10) AS wanted, map_from_entries({returned_fields("a")}) AS content,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.jobs.common import COUNTS, PRESENCE, Output, articles_spec, posts_spec, saved_searches
 from termloom.operators import audit
-from termloom.operators.codec import decode_maps
 from termloom.sources.catalog import SavedIndex
 from termloom.sources.dataset import Dataset
+from termloom.store import DocumentStore
 from termloom.streaming.runner import replay
 from termloom.streaming.sinks import AlertSink, RecordSink, RequestSink, WriteSink
 
@@ -50,10 +50,9 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _follow_writes(data: Dataset, out: Output, *, initial_scan: bool) -> SavedIndex:
-    spec = posts_spec(data)
-    sink = WriteSink(out.table("keyspace"), out.table("rejects"), out.catalog, [spec.name])
-    sink.seed(data["hash_fields"])
-    if not out.catalog.exists(spec.name):
-        out.catalog.create(spec, decode_maps(data["hash_fields"]), initial_scan=initial_scan)
-    replay(data["doc_writes"], sink, out.folder)
-    return out.catalog.open(spec.name)
+    spec, store = posts_spec(data), DocumentStore(data.spark, out.folder)
+    store.seed(data["hash_fields"])
+    if not store.index_exists(spec.name):
+        store.create_index(spec, initial_scan=initial_scan)
+    replay(data["doc_writes"], WriteSink(store, out.table("rejects")), out.folder)
+    return store.catalog.open(spec.name)

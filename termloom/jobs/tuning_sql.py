@@ -89,7 +89,8 @@ FROM graded LEFT JOIN matches USING (search_id, doc_key)
 LEARN_FIELD_WEIGHTS = f"""
 WITH moments AS (
     SELECT count(*) AS n_examples, avg(title) AS mt, avg(body) AS mb, avg(grade) AS mg, var_pop(title) AS tt,
-           var_pop(body) AS bb, covar_pop(title, body) AS tb, covar_pop(title, grade) AS tg, covar_pop(body, grade) AS bg
+           var_pop(body) AS bb, covar_pop(title, body) AS tb, covar_pop(title, grade) AS tg,
+           covar_pop(body, grade) AS bg
     FROM ({LABELLED_EXAMPLES})),
 solved AS (
     SELECT *, if(tt * bb - tb * tb > 1e-10 * tt * bb, tt * bb - tb * tb, NULL) AS det,

@@ -6,7 +6,7 @@ columns are stored under their own names. Only text, booleans and numbers can be
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,14 +48,18 @@ def decode_maps(keyspace: DataFrame, fields: Sequence[str] | None = None) -> Dat
 def decode_typed(
     keyspace: DataFrame, model: T.StructType | str, stored_as: StoredAs | None = None, *, zeros: bool = True
 ) -> DataFrame:
-    """One row per document with the columns of ``model``. Stored fields outside the model are ignored.
+    """One row per document with the ``typed_columns`` of a model. Other stored fields are ignored."""
+    fields = list(_stored_names(_struct(model), stored_as).values())
+    return decode_maps(keyspace, fields).select("doc_key", *typed_columns(model, stored_as, zeros=zeros))
+
+
+def typed_columns(model: T.StructType | str, stored_as: StoredAs | None = None, *, zeros: bool = True) -> list[Column]:
+    """The columns of a model, read from the map ``doc``.
 
     A missing or malformed value becomes empty text, 0 or false, or null if ``zeros`` is off. A column
     of a type that cannot be stored is null.
     """
-    model = T.DataType.fromDDL(model) if isinstance(model, str) else model
-    if not isinstance(model, T.StructType):
-        raise InvalidDefinition(f"a model must be a struct, not {model.simpleString()}")
+    model = _struct(model)
     names = _stored_names(model, stored_as)
     columns = []
     for field in model:
@@ -64,7 +68,14 @@ def decode_typed(
             value = decode_value(F.col("doc")[names[field.name]], field.dataType)
             value = F.coalesce(value, zero_value(field.dataType)) if zeros else value
         columns.append(value.alias(field.name))
-    return decode_maps(keyspace, list(names.values())).select("doc_key", *columns)
+    return columns
+
+
+def _struct(model: T.StructType | str) -> T.StructType:
+    model = T.DataType.fromDDL(model) if isinstance(model, str) else model
+    if not isinstance(model, T.StructType):
+        raise InvalidDefinition(f"a model must be a struct, not {model.simpleString()}")
+    return model
 
 
 def _stored_names(model: T.StructType, stored_as: StoredAs | None) -> dict[str, str]:

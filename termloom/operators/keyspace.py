@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from termloom.operators.rejects import Checked, check_rows, lacks_key
 
+CELL_SCHEMA = "doc_key string, field_name string, seq bigint, pair_no int, field_value string"
+
 _IS_PUT = "op IN ('put', 'add')"
 
 
@@ -53,9 +55,18 @@ def all_cells(keyspace: DataFrame, writes: DataFrame) -> DataFrame:
     return stored_cells(keyspace).unionByName(written_cells(writes))
 
 
-def stored_cells(keyspace: DataFrame) -> DataFrame:
-    """The keyspace as cells. Their null ``seq`` sorts before every write."""
-    return keyspace.selectExpr("doc_key", "field_name", "bigint(NULL) AS seq", "0 AS pair_no", "field_value")
+def stored_cells(keyspace: DataFrame, seq: int | None = None) -> DataFrame:
+    """Fields as cells. Without a ``seq`` they count as older than every write."""
+    stamp = [F.lit(seq).cast("long").alias("seq"), F.lit(0).alias("pair_no")]
+    return keyspace.select("doc_key", "field_name", *stamp, "field_value")
+
+
+def clearings(keys: DataFrame, seq: Column) -> DataFrame:
+    """The cells that clear the documents under these keys."""
+    cleared = keys.where("doc_key IS NOT NULL").select("doc_key", seq.cast("long").alias("seq"))
+    return cleared.selectExpr(
+        "doc_key", "string(NULL) AS field_name", "seq", "0 AS pair_no", "string(NULL) AS field_value"
+    )
 
 
 def written_cells(writes: DataFrame) -> DataFrame:
@@ -66,10 +77,7 @@ def written_cells(writes: DataFrame) -> DataFrame:
         .selectExpr("doc_key", "pair.field_name", "seq", "pair_no", "pair.field_value")
         .where("field_name IS NOT NULL AND field_value IS NOT NULL")
     )
-    clears = writes.where("doc_key IS NOT NULL AND (op = 'delete' OR override)").selectExpr(
-        "doc_key", "string(NULL) AS field_name", "seq", "0 AS pair_no", "string(NULL) AS field_value"
-    )
-    return values.unionByName(clears)
+    return values.unionByName(clearings(writes.where("op = 'delete' OR override"), F.col("seq")))
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:

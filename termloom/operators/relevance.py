@@ -45,7 +45,8 @@ def ndcg(index: Index, queries: Queries, labels: DataFrame, scorer: Scorer = tfi
     ideal = top_per_group(gains, "query_id", [F.desc("gain"), F.asc("doc_key")], depth, with_total=True)
     reached = ranked.groupBy("query_id").agg(discounted.alias("reached"))
     possible = ideal.groupBy("query_id").agg(discounted.alias("possible"), F.max("total").alias("n_judged"))
-    return reached.join(possible, "query_id").selectExpr("query_id", "n_judged", "try_divide(reached, possible) AS ndcg")
+    both = reached.join(possible, "query_id")
+    return both.selectExpr("query_id", "n_judged", "try_divide(reached, possible) AS ndcg")
 
 
 def field_match_features(*fields: str) -> Features:

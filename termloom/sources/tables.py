@@ -24,15 +24,15 @@ class Version:
     """The newest state in a folder of numbered JSON files, as of the moment this object was made."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         names = [name for name in folder.children() if name.endswith(".json")]
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.state: dict[str, Any] | None = json.loads((folder / names[-1]).read_text()) if names else None
 
     def succeed_with(self, state: dict[str, Any] | None) -> None:
         """Commit the next state, or None for "absent". Fails if another job has committed meanwhile."""
-        if not (self._folder / f"{self.number + 1:010d}.json").publish(json.dumps(state)):
-            raise ConcurrentWrite(f"{self._folder.path} was changed by another job")
+        if not (self.folder / f"{self.number + 1:010d}.json").publish(json.dumps(state)):
+            raise ConcurrentWrite(f"{self.folder.path} was changed by another job")
 
 
 def new_data_folder() -> str:
@@ -71,12 +71,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the rows, and return them as read back."""
-        self._commit(self._version(), rows, kept=[])
-        return self.read()
+        return self._commit(self._version(), rows, kept=[])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back."""
         version = self._version()
-        self._commit(version, rows, kept=version.state["folders"] if version.state else [])
+        return self._commit(version, rows, kept=version.state["folders"] if version.state else [])
 
     def append_new(self, rows: DataFrame, identity: str) -> None:
         """Append the rows whose ``identity`` the table lacks, so that a replay adds nothing.
@@ -85,7 +85,8 @@ class Table:
         """
         version = self._version()
         if version.state is None:
-            return self._commit(version, rows, kept=[])
+            self._commit(version, rows, kept=[])
+            return
         batch = measure(rows, low=F.min(identity), high=F.max(identity))
         if batch.n_rows:
             in_range = F.col(identity).between(batch.figures["low"], batch.figures["high"])
@@ -113,7 +114,8 @@ class Table:
         paths = [f"{self.root.path}/{folder}" for folder in version.state["folders"][start:]]
         return self.spark.read.schema(T.StructType.fromJson(version.state["schema"])).parquet(*paths)
 
-    def _commit(self, version: Version, rows: DataFrame, kept: list[str]) -> None:
+    def _commit(self, version: Version, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = new_data_folder()
         rows.write.parquet(f"{self.root.path}/{folder}")
         version.succeed_with({"folders": [*kept, folder], "schema": rows.schema.jsonValue()})
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root.path}/{folder}")

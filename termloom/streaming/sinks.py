@@ -5,7 +5,6 @@ so repeats, batch boundaries and a batch replayed after a crash all leave the sa
 only its own rows; tables are merged when they are read, and tidied from time to time.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,13 +12,11 @@ from pyspark.sql import functions as F
 
 from termloom.index import Index, ScanIndex
 from termloom.operators import keyspace, records
-from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Queries, find_hits
 from termloom.plans.keyword_log import KeywordLog
-from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import measure
 from termloom.sources.tables import Table
 from termloom.spec import IndexSpec, Text
+from termloom.store import DocumentStore
 
 
 @dataclass(frozen=True)
@@ -50,34 +47,17 @@ class RecordSink:
 
 @dataclass(frozen=True)
 class WriteSink:
-    """Applies writes to an untyped keyspace, and refreshes the named indexes for the keys that they touch."""
+    """Applies writes to a store, which refreshes its indexes for the keys that they touch."""
 
-    cells: Table
+    store: DocumentStore
     rejects: Table
-    catalog: Catalog
-    index_names: Sequence[str]
-
-    def seed(self, fields: DataFrame) -> None:
-        """Start the keyspace from these fields, unless an earlier run has started it."""
-        if not self.cells.exists():
-            self.cells.overwrite(keyspace.stored_cells(fields))
 
     def __call__(self, batch: DataFrame) -> None:
         accepted, rejected = keyspace.check_writes(batch)
         self.rejects.append_new(rejected, "seq")
-        self.cells.append(keyspace.latest_cells(keyspace.written_cells(accepted)))
-
-        keys = measure(keyspace.written_keys(accepted))
-        documents = keyspace.live_documents(lookup_join(self.cells.read(), keys, "doc_key", "left_semi"))
-        for name in self.index_names:
-            self.catalog.refresh(name, keys.frame, documents)
-        self.cells.tidy(keyspace.compact_cells)
+        self.store.apply(accepted)
         self.rejects.tidy()
 
-    def fields(self) -> DataFrame:
-        """The current keyspace."""
-        return keyspace.live_fields(self.cells.read())
-
 
 @dataclass(frozen=True)
 class RequestSink:

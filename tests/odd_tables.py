@@ -177,7 +177,10 @@ def _request(make: _Maker, number: int) -> dict:
 
 def _write(make: _Maker, seq: int, keys: list[str]) -> dict:
     fields = [make.field() for _ in range(make.randint(0, 4))]
-    pairs = [make.maybe({"field_name": make.maybe(n, 0.05), "field_value": make.maybe(v, 0.1)}, 0.05) for n, v in fields]
+    pairs = [
+        make.maybe({"field_name": make.maybe(name, 0.05), "field_value": make.maybe(value, 0.1)}, 0.05)
+        for name, value in fields
+    ]
     return {
         "seq": seq,
         "doc_key": make.hot("post:frontpage", make.choice([*keys, None, "", " "])),

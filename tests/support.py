@@ -1,14 +1,11 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from termloom import settings
 from termloom.sources.dataset import SCHEMAS
@@ -25,22 +22,6 @@ LARGE_SCALE = {
 }
 
 
-@contextmanager
-def configured(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Set Spark options for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def open_duckdb(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -49,11 +30,21 @@ def open_duckdb(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(folder: str | Path, sql: str) -> pa.Table:
+    with open_duckdb(folder) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=repr)
 
 
+def keys_of(frame: DataFrame) -> list[str]:
+    """The keys in the frame's own order."""
+    return [row.doc_key for row in frame.collect()]
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
