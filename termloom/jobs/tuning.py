@@ -17,7 +17,7 @@ from termloom.jobs.common import (
     saved_searches,
 )
 from termloom.operators import estimates, feedback, relevance
-from termloom.operators.matching import Queries, score_pairs
+from termloom.operators.matching import Queries
 from termloom.operators.relevance import LinearModel
 from termloom.operators.scoring import Hit
 from termloom.operators.vocabulary import prefix_completions
@@ -92,10 +92,10 @@ def learn_scorer(
     saved = Output(spark, out_dir).table("model")
     LinearModel.fit(index, queries, labels.where(is_earlier), grade_features).save(saved)
 
-    later, pair = labels.where(~is_earlier), ["query_id", "doc_key"]
     scorer = LinearModel.load(saved).scorer(grade_features)
-    predicted = later.join(score_pairs(index, queries, later.select(*pair).distinct(), scorer), pair)
-    return predicted.selectExpr("judgment_id", "query_id AS search_id", "doc_key", "grade", "score AS predicted_grade")
+    return relevance.score_labels(index, queries, labels.where(~is_earlier), scorer).selectExpr(
+        "label_id AS judgment_id", "query_id AS search_id", "doc_key", "grade", "score AS predicted_grade"
+    )
 
 
 def _article_terms(rules: Analyzer) -> Column:
@@ -106,5 +106,5 @@ def _labelled(data: Dataset, details: dict[str, bool]) -> tuple[Index, Queries,
     """The articles index, the saved searches and the usable relevance labels."""
     index, searches = articles_index(data, **details), saved_searches(data)
     queries = Queries.of(index, searches)
-    labels = relevance.usable_labels(data["judgments"].withColumnRenamed("search_id", "query_id"), searches, index)
-    return index.pinned(queries.terms), queries, materialize(labels)
+    labels = data["judgments"].withColumnsRenamed({"judgment_id": "label_id", "search_id": "query_id"})
+    return index.pinned(queries.terms), queries, materialize(relevance.usable_labels(labels, searches, index))

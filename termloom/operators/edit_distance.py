@@ -60,7 +60,7 @@ def _word_keys(words: DataFrame, distance: int) -> DataFrame:
 def _term_keys(vocabulary: DataFrame, distance: int) -> DataFrame:
     if not 0 <= distance <= MAX_DISTANCE:
         raise InvalidRequest(f"the edit distance must lie from 0 to {MAX_DISTANCE}")
-    terms = vocabulary.repartition(settings.parallelism(vocabulary.sparkSession), "term")
+    terms = vocabulary.repartition(settings.cores(vocabulary.sparkSession), "term")
     short = _remainders(terms.where(f"length(term) <= {_LONGEST_SHORT_WORD + distance}"), "term", distance)
     word_sizes = F.expr(f"explode(sequence(length(term) - {distance}, length(term) + {distance}))")
     long = terms.where(f"length(term) > {_LONGEST_SHORT_WORD - distance}").withColumn("size", word_sizes)

@@ -91,8 +91,8 @@ def build_docs(documents: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     languages = [(s.analyzer.languages, s.language_field, s.language) for s in specs]
     ranks = [(s.rank_field, s.rank) for s in specs]
     derived = {
-        "_lang": _per_index(languages, lambda setting: _language(documents, *setting)),
-        "_rank": _per_index(ranks, lambda setting: _rank(documents, *setting)),
+        "_lang": _per_index(languages, lambda setting: _language(documents, *setting)).cast("string"),
+        "_rank": _per_index(ranks, lambda setting: _rank(documents, *setting)).cast("double"),
         "_payload": _per_index([s.payload_field for s in specs], partial(stored, documents)).cast("binary"),
     }
     for kind in (Tag, Numeric, Geo):
@@ -165,26 +165,22 @@ def reduce_postings(postings: DataFrame, spec: IndexSpec) -> DataFrame:
     return postings
 
 
-def build_vocabulary(postings: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
-    """The ``vocabulary`` table."""
-    return _add_up(postings.withColumns({"df": F.lit(1), "sign": F.lit(1)}), specs)
+def build_vocabulary(postings: DataFrame, specs: Sequence[IndexSpec], removed: DataFrame | None = None) -> DataFrame:
+    """The ``vocabulary`` table of the postings. Given ``removed`` postings too, it holds the change in each count."""
+    counted = postings.withColumns({"df": F.lit(1), "sign": F.lit(1)})
+    if removed is not None:
+        counted = counted.unionByName(removed.withColumns({"df": F.lit(1), "sign": F.lit(-1)}))
+    return add_vocabularies(counted, specs, sign="sign")
 
 
-def update_vocabulary(vocabulary: DataFrame, added: DataFrame, removed: DataFrame, spec: IndexSpec) -> DataFrame:
-    """The vocabulary after some postings were added and others removed."""
-    changes = vocabulary.withColumn("sign", F.lit(1))
-    for postings, sign in ((added, 1), (removed, -1)):
-        signed = postings.withColumns({"df": F.lit(1), "sign": F.lit(sign)})
-        changes = changes.unionByName(signed.select(*changes.columns))
-    return _add_up(changes, [spec]).where("df > 0")
-
-
-def _add_up(rows: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
-    sums = ["sum(sign * df) AS df", "sum(sign * tf) AS tf"]
+def add_vocabularies(rows: DataFrame, specs: Sequence[IndexSpec], sign: str = "1") -> DataFrame:
+    """Vocabulary rows added up by term, without the terms whose counts all cancel out."""
+    sums, differs = [f"sum({sign} * df) AS df", f"sum({sign} * tf) AS tf"], "df != 0 OR tf != 0"
     if specs[0].field_identity:
         width = max(len(spec.searchable(Text)) or 1 for spec in specs)
-        sums.append(f"array({', '.join(f'sum(sign * field_tf[{n}])' for n in range(width))}) AS field_tf")
-    return rows.groupBy(*_index_number(rows), "term").agg(*map(F.expr, sums))
+        sums.append(f"array({', '.join(f'sum({sign} * field_tf[{n}])' for n in range(width))}) AS field_tf")
+        differs += " OR array_max(field_tf) != 0"
+    return rows.groupBy(*_index_number(rows), "term").agg(*map(F.expr, sums)).where(differs)
 
 
 def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
@@ -280,6 +276,8 @@ def _per_index(choices: Sequence[Hashable], build: Callable[[Any], Column]) -> C
     numbers = defaultdict(list)
     for number, choice in enumerate(choices):
         numbers[choice].append(number)
+    if not numbers:
+        return F.lit(None)
     first, *others = numbers
     column = build(first)
     for choice in others:

@@ -30,8 +30,8 @@ def lookup_join(
 
     The lookup is materialized and measured. If it is small it is broadcast, and ``rows`` do not move.
     Otherwise both sides are shuffled. Name a column that varies among the rows of one key as ``salt_by``
-    whenever a key of ``rows`` can be hot: such a key is then split among tasks in proportion to its
-    rows, and only its part of the lookup is copied.
+    whenever a key can be hot on either side: such a key is then split among tasks in proportion to the
+    rows that it yields, and only its part of the lookup is copied.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
@@ -40,7 +40,7 @@ def lookup_join(
     if salt_by is None:
         return rows.join(lookup.frame.hint("merge"), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows, lookup.frame, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))
     copied = lookup.frame.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -48,9 +48,11 @@ def lookup_join(
     return joined.drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     spark = rows.sparkSession
-    per_task = settings.KEY_ROWS.get(spark)
-    counts = rows.groupBy(*keys).count().where(F.col("count") > per_task)
-    n_salts = F.least(F.ceil(F.col("count") / per_task), F.lit(4 * settings.parallelism(spark))).cast("int")
-    return materialize(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, n_salts.alias("_n_salts")))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    partners = lookup.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    tasks = F.expr(f"least(_rows, ceil(_rows / {settings.KEY_ROWS.get(spark)} * coalesce(_partners, 1)))")
+    hot = counts.join(partners.hint("merge"), keys, "left").withColumn("_tasks", tasks).where("_tasks > 1")
+    n_salts = F.expr(f"int(least(_tasks, {4 * settings.parallelism(spark)})) AS _n_salts")
+    return materialize(hot.orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS).select(*keys, n_salts))

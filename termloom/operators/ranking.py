@@ -102,8 +102,15 @@ def paginate(hits: DataFrame, pages: DataFrame, order: Sequence[Column]) -> Data
     ``pages`` has ``query_id``, ``page_offset`` (from 0) and ``page_size``; a query may have several.
     A page with a negative offset or size is empty.
     """
+    # Pages meet only the hits at about their places, so paging through a long result does not grow as its square.
+    bands = F.sequence(_place_band("page_offset + 1"), _place_band("page_offset + page_size"))
     wanted = with_page_defaults(pages).where("page_offset >= 0 AND page_size > 0")
-    wanted = measure(wanted, depth=F.expr("max(page_offset + page_size)"))
+    wanted = measure(wanted.withColumn("_band", F.explode(bands)), depth=F.expr("max(page_offset + page_size)"))
     ranked = top_per_group(hits, "query_id", order, wanted.figures["depth"] or 0, with_total=True)
-    paged = lookup_join(ranked, wanted, "query_id", salt_by="place")
-    return paged.where("place > page_offset AND place <= page_offset + page_size")
+    banded = ranked.withColumn("_band", _place_band("place"))
+    paged = lookup_join(banded, wanted, ["query_id", "_band"], salt_by="place")
+    return paged.where("place > page_offset AND place <= page_offset + page_size").drop("_band")
+
+
+def _place_band(place: str) -> Column:
+    return F.expr(f"floor(8 * log2({place}))")

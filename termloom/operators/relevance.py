@@ -1,4 +1,4 @@
-"""Assessing and training scorers with relevance labels: rows of ``query_id, doc_key, grade``."""
+"""Assessing and training scorers with relevance labels: rows of ``label_id, query_id, doc_key, grade``."""
 
 from __future__ import annotations
 
@@ -30,8 +30,16 @@ Features = Callable[[Hit], Mapping[str, Column]]
 def usable_labels(labels: DataFrame, searches: DataFrame, index: Index) -> DataFrame:
     """The labels with a valid grade whose search and document exist."""
     graded = labels.where(F.col("grade").between(MIN_GRADE, MAX_GRADE))
-    graded = lookup_join(graded, searches.select("query_id"), "query_id", "left_semi", salt_by="doc_key")
-    return graded.join(index.docs.select("doc_key"), "doc_key", "left_semi")
+    graded = lookup_join(graded, searches.select("query_id"), "query_id", "left_semi", salt_by="label_id")
+    present = labels.select("doc_key").distinct().join(index.docs.select("doc_key"), "doc_key")
+    return lookup_join(graded, present, "doc_key", "left_semi", salt_by="label_id")
+
+
+def score_labels(index: Index, queries: Queries, labels: DataFrame, scorer: Scorer) -> DataFrame:
+    """The labels with the ``score`` of their pair, which is computed once however often it was graded."""
+    pair = ["query_id", "doc_key"]
+    scores = score_pairs(index, queries, labels.select(*pair).distinct(), scorer)
+    return lookup_join(labels, scores.select(*pair, "score"), pair, salt_by="label_id")
 
 
 def ndcg(index: Index, queries: Queries, labels: DataFrame, scorer: Scorer = tfidf, depth: int = 10) -> DataFrame:
@@ -71,19 +79,14 @@ class LinearModel:
         equation per feature.
         """
         names = list(features(Hit(index)))
-        pairs = labels.select("query_id", "doc_key").distinct()
-        described = score_pairs(index, queries, pairs, lambda hit: F.array(*features(hit).values()))
+        examples = score_labels(index, queries, labels, lambda hit: F.array(*features(hit).values()))
         values = [*(f"score[{n}]" for n in range(len(names))), "double(grade)"]
         cells = list(combinations_with_replacement(range(len(values)), 2))
-        n_examples, means, covariances = (
-            labels.join(described, ["query_id", "doc_key"])
-            .selectExpr(
-                "count(*)",
-                f"array({', '.join(f'avg({value})' for value in values)})",
-                f"array({', '.join(f'covar_pop({values[i]}, {values[j]})' for i, j in cells)})",
-            )
-            .first()
-        )
+        n_examples, means, covariances = examples.selectExpr(
+            "count(*)",
+            f"array({', '.join(f'avg({value})' for value in values)})",
+            f"array({', '.join(f'covar_pop({values[i]}, {values[j]})' for i, j in cells)})",
+        ).first()
         if not n_examples:
             return cls(0.0, dict.fromkeys(names, 0.0), 0, unique=False)
 

@@ -35,6 +35,10 @@ BUCKET_DOCS = Setting("spark.termloom.docsPerTermBucket", 500_000)
 MAX_SEGMENTS = Setting("spark.termloom.maxSegments", 16)
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of ways to split a hot key so that it can keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

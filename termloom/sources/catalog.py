@@ -7,9 +7,10 @@ under ``<root>/indexes/<name>`` then puts it to use. A stopped build or refresh
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +24,7 @@ from termloom.operators import indexing
 from termloom.operators.indexing import INDEX_NUMBER
 from termloom.operators.joins import unite
 from termloom.operators.records import delete_keys
-from termloom.sources.files import Location
+from termloom.sources.files import Folder
 from termloom.sources.scratch import spread
 from termloom.sources.tables import Table, Version, merge_start, new_data_folder
 from termloom.spec import IndexSpec
@@ -40,25 +41,25 @@ class _Files:
     schema: dict
     n_buckets: int = 1
 
-    def read(self, root: Location, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        rows = root.spark.read.schema(T.StructType.fromJson(self.schema)).parquet(f"{root.path}/{self.path}")
+    def read(self, root: Folder, terms: TermFilter = ALL_TERMS) -> DataFrame:
+        rows = root.spark.read.schema(T.StructType.fromJson(self.schema)).parquet(root / self.path)
         if self.n_buckets > 1 and terms.listed is not None:
             buckets = {zlib.crc32(term.encode()) % self.n_buckets for term in terms.listed}
             rows = rows.where(F.col(_BUCKET).isin(sorted(buckets)))
         return terms.apply(rows.drop(_BUCKET))
 
-    def share_of(self, number: int, root: Location) -> _Files:
+    def share_of(self, number: int, root: Folder) -> _Files:
         """One index's part of a table that may have been written for several."""
         fields = [field for field in self.schema["fields"] if field["name"] != INDEX_NUMBER]
         if fields == self.schema["fields"]:
             return self
         path = f"{self.path}/{INDEX_NUMBER}={number}"
-        (root / path).make_folder()
+        root.make(path)
         return replace(self, path=path, schema={**self.schema, "fields": fields})
 
 
-# A segment has the tables "docs" and "postings". Each segment but the first also has "replaces", the keys
-# whose rows in older segments are out of date.
+# A segment has the tables "docs", "postings" and "vocabulary". In each segment but the first, "replaces" has the
+# keys whose rows in older segments are out of date, and the vocabulary holds changes to the older counts.
 _Segment = dict[str, _Files]
 
 
@@ -68,7 +69,6 @@ class _State:
 
     spec: IndexSpec
     segments: list[_Segment]
-    vocabulary: _Files
     n_docs: int
     n_tokens: int
 
@@ -78,14 +78,21 @@ class _State:
     @classmethod
     def from_dict(cls, values: dict) -> _State:
         segments = [{name: _Files(**files) for name, files in each.items()} for each in values["segments"]]
-        spec, vocabulary = IndexSpec.from_dict(values["spec"]), _Files(**values["vocabulary"])
-        return cls(spec, segments, vocabulary, values["n_docs"], values["n_tokens"])
+        return cls(IndexSpec.from_dict(values["spec"]), segments, values["n_docs"], values["n_tokens"])
+
+
+class _Written(NamedTuple):
+    """A new segment, with the documents that it holds and the tokens that it adds for each of its indexes."""
+
+    segment: _Segment
+    n_docs: list[int]
+    n_tokens: list[int]
 
 
 class SavedIndex(Index):
     """One version of a saved index. It stays the same while the index is refreshed, rebuilt or dropped."""
 
-    def __init__(self, root: Location, state: _State):
+    def __init__(self, root: Folder, state: _State):
         self.spec = state.spec
         self._root = root
         self._state = state
@@ -98,7 +105,8 @@ class SavedIndex(Index):
         return indexing.reduce_postings(self._current("postings", terms), self.spec)
 
     def vocabulary(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        return self._state.vocabulary.read(self._root, terms)
+        parts = [segment["vocabulary"].read(self._root, terms) for segment in self._state.segments]
+        return indexing.add_vocabularies(unite(parts), [self.spec]) if len(parts) > 1 else parts[0]
 
     @property
     def n_docs(self) -> int:
@@ -130,10 +138,10 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Folder(spark, root)
 
     def names(self) -> list[str]:
-        return [name for name in map(unquote, (self.root / "indexes").children()) if self.exists(name)]
+        return [name for name in map(unquote, self.root.children("indexes")) if self.exists(name)]
 
     def exists(self, name: str) -> bool:
         return self._version(name).state is not None
@@ -162,11 +170,11 @@ class Catalog:
         if not specs:
             return []
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
-        return self._create(specs, docs, lambda saved: indexing.build_postings(saved, specs), rebuild)
+        return self._create(specs, docs, None, rebuild)
 
     def save(self, index: Index, *, rebuild: bool = False) -> SavedIndex:
         """Save an index from its tables, for instance a reduced copy of another."""
-        return self._create([index.spec], index.docs, lambda _: index.postings(), rebuild)[0]
+        return self._create([index.spec], index.docs, index.postings(), rebuild)[0]
 
     def compact(self, name: str) -> SavedIndex:
         """Rewrite an index as one segment, without the rows that refreshes have replaced."""
@@ -184,16 +192,13 @@ class Catalog:
         replaces = self._write(keys.select("doc_key").where(indexing.has_prefix(spec)).distinct())
         changed = replaces.read(self.root)
         docs = indexing.build_docs(documents.join(changed, "doc_key", "left_semi"), [spec])
-        segment, [n_added] = self._write_segment([spec], docs, lambda rows: indexing.build_postings(rows, [spec]))
+        removed = old.postings().join(changed, "doc_key", "left_semi")
+        segment, [n_added], [n_tokens] = self._write_segment([spec], docs, removed=removed)
 
-        added, removed = self._postings(segment, spec), old.postings().join(changed, "doc_key", "left_semi")
-        vocabulary, [n_tokens] = self._write_vocabulary(
-            indexing.update_vocabulary(old.vocabulary(), added, removed, spec), 1
-        )
         n_docs = state.n_docs + n_added - old.docs.join(changed, "doc_key", "left_semi").count()
-        state = _State(spec, [*state.segments, {**segment, "replaces": replaces}], vocabulary, n_docs, n_tokens)
+        state = _State(spec, [*state.segments, {**segment, "replaces": replaces}], n_docs, state.n_tokens + n_tokens)
         if len(state.segments) > settings.MAX_SEGMENTS.get(self.spark):
-            sizes = [(self.root / each["postings"].path).size() for each in state.segments]
+            sizes = [self.root.size(each["postings"].path) for each in state.segments]
             state = self._merged(state, merge_start(sizes))
         return self._commit(version, state)
 
@@ -209,15 +214,14 @@ class Catalog:
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current index uses, for a retention job to remove once no job reads them."""
-        states = [self._existing(name)[1] for name in self.names()]
-        files = [s.vocabulary for s in states] + [f for s in states for each in s.segments for f in each.values()]
-        used = {each.path.split("/")[1] for each in files}
-        return [f"{self.root.path}/data/{name}" for name in (self.root / "data").children() if name not in used]
+        segments = [segment for name in self.names() for segment in self._existing(name)[1].segments]
+        used = {files.path.split("/")[1] for segment in segments for files in segment.values()}
+        return [self.root / f"data/{name}" for name in self.root.children("data") if name not in used]
 
     def _version(self, name: str) -> Version:
         if not name:
             raise InvalidRequest("an index name is required")
-        return Version(self.root / f"indexes/{quote(name, safe='').replace('.', '%2E')}")
+        return Version(self.root, f"indexes/{quote(name, safe='').replace('.', '%2E')}")
 
     def _existing(self, name: str) -> tuple[Version, _State]:
         version = self._version(name)
@@ -230,60 +234,66 @@ class Catalog:
         return SavedIndex(self.root, state)
 
     def _create(
-        self,
-        specs: Sequence[IndexSpec],
-        docs: DataFrame,
-        postings_of: Callable[[DataFrame], DataFrame],
-        rebuild: bool,
+        self, specs: Sequence[IndexSpec], docs: DataFrame, postings: DataFrame | None, rebuild: bool
     ) -> list[SavedIndex]:
         versions = [self._version(spec.name) for spec in specs]
         taken = [spec.name for spec, version in zip(specs, versions) if version.state]
         if taken and not rebuild:
             raise IndexExists(f"index {taken[0]!r} exists already")
-        segment, n_docs = self._write_segment(specs, docs, postings_of)
-        vocabulary = indexing.build_vocabulary(self._postings(segment, specs[0]), specs)
-        vocabulary, n_tokens = self._write_vocabulary(vocabulary, len(specs))
+        segment, n_docs, n_tokens = self._write_segment(specs, docs, postings)
         created = []
         for number, (spec, version) in enumerate(zip(specs, versions)):
             own = {table: files.share_of(number, self.root) for table, files in segment.items()}
-            state = _State(spec, [own], vocabulary.share_of(number, self.root), n_docs[number], n_tokens[number])
-            created.append(self._commit(version, state))
+            created.append(self._commit(version, _State(spec, [own], n_docs[number], n_tokens[number])))
         return created
 
     def _merged(self, state: _State, start: int) -> _State:
         """The same index with the segments from ``start`` on rewritten as one."""
         kept, merging = state.segments[:start], state.segments[start:]
         newest = SavedIndex(self.root, replace(state, segments=merging))
-        segment, _ = self._write_segment([state.spec], newest.docs, lambda _: newest.postings())
+        docs, [n_docs] = self._write_summing(newest.docs, F.lit(1), 1)
+        postings = self._write_postings(newest.postings(), state.spec, n_docs)
+        vocabulary = self._write(newest.vocabulary(), postings.n_buckets)
+        segment = {"docs": docs, "postings": postings, "vocabulary": vocabulary}
         if kept:
             segment["replaces"] = self._write(unite(s["replaces"].read(self.root) for s in merging).distinct())
         return replace(state, segments=[*kept, segment])
 
-    def _postings(self, segment: _Segment, spec: IndexSpec) -> DataFrame:
-        return indexing.reduce_postings(segment["postings"].read(self.root), spec)
-
     def _write_segment(
-        self, specs: Sequence[IndexSpec], docs: DataFrame, postings_of: Callable[[DataFrame], DataFrame]
-    ) -> tuple[_Segment, list[int]]:
-        """Write documents and their postings, and count the documents of each index."""
-        content = specs[0].content
-        stored = docs if content else indexing.without_content(docs, specs)
-        docs_files, n_docs = self._write_summing(stored, F.lit(1), len(specs))
-        # The saved copy spares computing the documents again. That of several indexes would split the work unevenly.
-        postings = postings_of(docs_files.read(self.root) if content and len(specs) == 1 else docs)
-        if not specs[0].frequencies:
-            postings = postings.drop("tf", "max_tf")
-        n_buckets = 1 + max(n_docs) // settings.BUCKET_DOCS.get(self.spark)
-        return {"docs": docs_files, "postings": self._write(postings, min(n_buckets, _MAX_BUCKETS))}, n_docs
-
-    def _write_vocabulary(self, vocabulary: DataFrame, n_indexes: int) -> tuple[_Files, list[int]]:
-        return self._write_summing(vocabulary, F.col("tf"), n_indexes)
-
-    def _write_summing(self, rows: DataFrame, value: Column, n_indexes: int) -> tuple[_Files, list[int]]:
+        self,
+        specs: Sequence[IndexSpec],
+        docs: DataFrame,
+        postings: DataFrame | None = None,
+        removed: DataFrame | None = None,
+    ) -> _Written:
+        """Write documents, their postings, which are built unless given, and the vocabulary less ``removed``."""
+        spec = specs[0]
+        stored = docs if spec.content else indexing.without_content(docs, specs)
+        saved_docs, n_docs = self._write_summing(stored, F.lit(1), len(specs))
+        if postings is None:
+            # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
+            source = saved_docs.read(self.root) if spec.content and len(specs) == 1 else docs
+            postings = indexing.build_postings(source, specs)
+        saved_postings = self._write_postings(postings, spec, max(n_docs))
+
+        postings = indexing.reduce_postings(saved_postings.read(self.root), spec)
+        vocabulary = indexing.build_vocabulary(postings, specs, removed)
+        saved_vocabulary, n_tokens = self._write_summing(vocabulary, F.col("tf"), len(specs), saved_postings.n_buckets)
+        segment = {"docs": saved_docs, "postings": saved_postings, "vocabulary": saved_vocabulary}
+        return _Written(segment, n_docs, n_tokens)
+
+    def _write_postings(self, postings: DataFrame, spec: IndexSpec, n_docs: int) -> _Files:
+        n_buckets = min(1 + n_docs // settings.BUCKET_DOCS.get(self.spark), _MAX_BUCKETS)
+        return self._write(postings if spec.frequencies else postings.drop("tf", "max_tf"), n_buckets)
+
+    def _write_summing(
+        self, rows: DataFrame, value: Column, n_indexes: int, n_buckets: int = 1
+    ) -> tuple[_Files, list[int]]:
         """Write a table and, in the same job, add up ``value`` for each index."""
         shares = [F.when(F.col(INDEX_NUMBER) == n, value) for n in range(n_indexes)] if n_indexes > 1 else [value]
         observation = Observation()
-        files = self._write(rows.observe(observation, *(F.sum(s).alias(f"sum_{n}") for n, s in enumerate(shares))))
+        observed = rows.observe(observation, *(F.sum(share).alias(f"sum_{n}") for n, share in enumerate(shares)))
+        files = self._write(observed, n_buckets)
         sums = observation.get
         return files, [sums[f"sum_{n}"] or 0 for n in range(n_indexes)]
 
@@ -300,5 +310,5 @@ class Catalog:
         if "term" in rows.columns:
             rows = rows.sortWithinPartitions(*folders, "term")
         path = new_data_folder()
-        rows.write.partitionBy(*folders).parquet(f"{self.root.path}/{path}")
+        rows.write.partitionBy(*folders).parquet(self.root / path)
         return _Files(path, rows.schema.jsonValue(), n_buckets)

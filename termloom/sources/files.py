@@ -1,58 +1,73 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Small files and folder listings on any file system that Spark can reach. No other module talks to Hadoop."""
+
+from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-class Location:
-    """A path on a Hadoop-compatible file system."""
+class Folder:
+    """A folder on a Hadoop-compatible file system. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self / name))
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+    def children(self, name: str) -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._new_path(self / name)))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
 
-    def size(self) -> int:
-        """The bytes in this file or folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def make(self, name: str) -> None:
+        """Make a subfolder unless it exists."""
+        if not self.exists(name):
+            self._fs.mkdirs(self._new_path(self / name))
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+    def make_temporary(self) -> str:
+        """Make a new, uniquely named subfolder, which is removed again when the application ends."""
+        name = f"job-{uuid.uuid4().hex}"
+        self.make(name)
+        self._fs.deleteOnExit(self._new_path(self / name))
+        return self / name
 
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._new_path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish(self, text: str) -> bool:
-        """Create this file, whole or not at all, by renaming a draft. False if the file exists already."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+    def publish(self, name: str, text: str) -> bool:
+        """Create a file, whole or not at all, by renaming a draft. False if the file exists already."""
+        draft = self._new_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._fs.rename(draft, self._path)
-
-    def temporary_child(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder in this one. It is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.make_folder()
-        child._fs.deleteOnExit(child._path)
-        return child
+        return not self.exists(name) and self._fs.rename(draft, self._new_path(self / name))
+
+
+def input_file_sizes(rows: DataFrame, most: int) -> list[int] | None:
+    """The sizes of the files that a DataFrame reads, or None if it reads more than ``most``."""
+    # The public inputFiles() would fetch the names one by one, however many there are.
+    files = rows._jdf.inputFiles()
+    if len(files) > most:
+        return None
+    located = (unquote(file).rpartition("/") for file in files)
+    return [Folder(rows.sparkSession, folder).size(name) for folder, _, name in located]

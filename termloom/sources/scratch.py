@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from termloom import settings
 from termloom.errors import InvalidDefinition
 from termloom.functions.expressions import sql_name
-from termloom.sources.files import Location
+from termloom.sources.files import Folder, input_file_sizes
 
 _MAX_CONFIGURATION_ROWS = 10_000
 _SPLIT_BYTES = 128 * 1024 * 1024
@@ -36,7 +35,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one that lasts as long as the application."""
-    return str(chosen) if chosen else Location(spark, checkpoint_folder(spark)).temporary_child("job").path
+    return str(chosen) if chosen else Folder(spark, checkpoint_folder(spark)).make_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,14 +88,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     A Parquet row group is read by one task, so a few small files would leave most cores idle. An input
     with a split for every core is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    cores = settings.cores(rows.sparkSession)
+    sizes = input_file_sizes(rows, most=cores - 1)
+    if sizes is None or sum(sizes) >= cores * _SPLIT_BYTES:
         return rows
-    n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, math.ceil(n_bytes / _MIN_TASK_BYTES))
-    return rows.repartition(tasks, key) if len(files) < tasks and n_bytes < cores * _SPLIT_BYTES else rows
+    tasks = min(cores, math.ceil(sum(sizes) / _MIN_TASK_BYTES))
+    return rows.repartition(tasks, key) if tasks > len(sizes) else rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

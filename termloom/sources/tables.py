@@ -5,6 +5,7 @@ the new state, and readers follow the highest number. A job that stops early lea
 use, and can simply be run again. Nothing is deleted.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,23 +17,37 @@ from pyspark.sql import types as T
 
 from termloom import settings
 from termloom.errors import ConcurrentWrite, UnknownTable
-from termloom.sources.files import Location
+from termloom.sources.files import Folder
 from termloom.sources.scratch import measure
 
 
 class Version:
-    """The newest state in a folder of numbered JSON files, as of the moment this object was made."""
+    """The newest state in a subfolder of numbered JSON files, as of the moment this object was made."""
 
-    def __init__(self, folder: Location):
-        self.folder = folder
-        names = [name for name in folder.children() if name.endswith(".json")]
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.state: dict[str, Any] | None = json.loads((folder / names[-1]).read_text()) if names else None
+    def __init__(self, root: Folder, name: str):
+        self.path = root / name
+        self._root, self._name = root, name
+        self.number = self._highest_number()
+        self.state: dict[str, Any] | None = json.loads(root.read_text(self._file(self.number))) if self.number else None
 
     def succeed_with(self, state: dict[str, Any] | None) -> None:
         """Commit the next state, or None for "absent". Fails if another job has committed meanwhile."""
-        if not (self.folder / f"{self.number + 1:010d}.json").publish(json.dumps(state)):
-            raise ConcurrentWrite(f"{self.folder.path} was changed by another job")
+        if not self._root.publish(self._file(self.number + 1), json.dumps(state)):
+            raise ConcurrentWrite(f"{self.path} was changed by another job")
+
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number:010d}.json"
+
+    def _highest_number(self) -> int:
+        """Found by bisection, as the numbers have no gaps and a stream leaves too many to list."""
+
+        def is_free(number: int) -> bool:
+            return not self._root.exists(self._file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
 
 def new_data_folder() -> str:
@@ -57,10 +72,10 @@ class Table:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Folder(spark, root)
 
     def _version(self) -> Version:
-        return Version(self.root / "versions")
+        return Version(self.root, "versions")
 
     def exists(self) -> bool:
         return self._version().state is not None
@@ -73,10 +88,9 @@ class Table:
         """Replace the rows, and return them as read back."""
         return self._commit(self._version(), rows, kept=[])
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
+    def append(self, rows: DataFrame) -> None:
         version = self._version()
-        return self._commit(version, rows, kept=version.state["folders"] if version.state else [])
+        self._commit(version, rows, kept=version.state["folders"] if version.state else [])
 
     def append_new(self, rows: DataFrame, identity: str) -> None:
         """Append the rows whose ``identity`` the table lacks, so that a replay adds nothing.
@@ -98,24 +112,24 @@ class Table:
         version = self._version()
         folders = version.state["folders"] if version.state else []
         if len(folders) > settings.MAX_SEGMENTS.get(self.spark):
-            start = merge_start([(self.root / folder).size() for folder in folders])
+            start = merge_start([self.root.size(folder) for folder in folders])
             self._commit(version, reduce(self._read(version, start)), kept=folders[:start])
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current state, for a retention job to remove once no job uses them."""
         state = self._version().state
         used = set(state["folders"]) if state else set()
-        found = (f"data/{name}" for name in (self.root / "data").children())
-        return [f"{self.root.path}/{folder}" for folder in found if folder not in used]
+        found = (f"data/{name}" for name in self.root.children("data"))
+        return [self.root / folder for folder in found if folder not in used]
 
     def _read(self, version: Version, start: int = 0) -> DataFrame:
         if version.state is None:
             raise UnknownTable(f"no table at {self.root.path}")
-        paths = [f"{self.root.path}/{folder}" for folder in version.state["folders"][start:]]
+        paths = [self.root / folder for folder in version.state["folders"][start:]]
         return self.spark.read.schema(T.StructType.fromJson(version.state["schema"])).parquet(*paths)
 
     def _commit(self, version: Version, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = new_data_folder()
-        rows.write.parquet(f"{self.root.path}/{folder}")
+        rows.write.parquet(self.root / folder)
         version.succeed_with({"folders": [*kept, folder], "schema": rows.schema.jsonValue()})
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root.path}/{folder}")
+        return self.spark.read.schema(rows.schema).parquet(self.root / folder)

@@ -41,7 +41,7 @@ class DocumentStore:
     def seed(self, fields: DataFrame) -> None:
         """Start from an existing keyspace, ``doc_key, field_name, field_value``, unless the store has started."""
         if not self._cells.exists():
-            self._commit(keyspace.stored_cells(fields))
+            self._commit(keyspace.stored_cells(fields), fields)
 
     def put(
         self, documents: DataFrame, *, override: bool = False, stored_as: codec.StoredAs | None = None
@@ -56,16 +56,16 @@ class DocumentStore:
             accepted = accepted.select("doc_key", values.alias("doc"))
         seq = self._next_seq()
         cells = keyspace.stored_cells(codec.encode_records(accepted, "doc", stored_as), seq)
-        self._commit(cells.unionByName(keyspace.clearings(accepted, F.lit(seq))) if override else cells)
+        self._commit(cells.unionByName(keyspace.clearings(accepted, F.lit(seq))) if override else cells, accepted)
         return documents.where(lacks_key())
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the documents under these ``doc_key`` values. Unknown keys are ignored."""
-        self._commit(keyspace.clearings(keys, F.lit(self._next_seq())))
+        self._commit(keyspace.clearings(keys, F.lit(self._next_seq())), keys)
 
     def apply(self, writes: DataFrame) -> None:
         """Apply accepted rows of a write log, in any order and any number of times. Their ``seq`` decides."""
-        self._commit(keyspace.latest_cells(keyspace.written_cells(writes)))
+        self._commit(keyspace.latest_cells(keyspace.written_cells(writes)), writes)
 
     def fields(self) -> DataFrame:
         """The keyspace: ``doc_key, field_name, field_value``."""
@@ -111,10 +111,11 @@ class DocumentStore:
     def _next_seq(self) -> int:
         return (self._all_cells().agg(F.max("seq")).first()[0] or 0) + 1
 
-    def _commit(self, cells: DataFrame) -> None:
-        written = self._cells.append(cells)
+    def _commit(self, cells: DataFrame, touched: DataFrame) -> None:
+        """Add cells and index the touched keys again, also those whose write set no field."""
+        self._cells.append(cells)
         if names := self.catalog.names():
-            keys = measure(written.select("doc_key").distinct())
+            keys = measure(keyspace.written_keys(touched))
             changed = keyspace.live_documents(lookup_join(self._cells.read(), keys, "doc_key", "left_semi"))
             for name in names:
                 self.catalog.refresh(name, keys.frame, changed)

@@ -12,6 +12,7 @@ from tests.support import LARGE_SCALE
 def spark():
     config = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Any join without a condition fails the test that causes it.

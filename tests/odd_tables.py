@@ -228,6 +228,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
     stored_keys = ["post:frontpage", "", *(make.choice(KEY_PREFIXES) + str(number) for number in range(70))]
     stored = {(key, name): value for key in stored_keys for name, value in (make.field() for _ in range(7))}
     written_keys = stored_keys[:45] + [f"post:new{number}" for number in range(10)]
+    writes = [_write(make, 3 * number - 100, written_keys) for number in range(240)]
+    stored["post:touched", "title"] = "Written to, but not changed"
+    writes.append({"seq": 1000, "doc_key": "post:touched", "op": "put", "pairs": [], "received_at": make.time()})
     city_keys = [f"city:{number}" for number in range(150)] + ["City:1", "town:1"]
     chain = ["zz", *(f"link{number}" for number in range(9)), "osprin", "zz"]
     linked = [None, "VELMAR", "velmar", "kelsut", "Thing", "café", "x", "the", " torvin", "velmar torvin", "farnok"]
@@ -261,7 +264,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "documents": [document(number) for number in range(90)],
         "city_records": make.with_repeats([record(number) for number in range(120)]),
         "hash_fields": [{"doc_key": k, "field_name": n, "field_value": v} for (k, n), v in stored.items()],
-        "doc_writes": make.with_repeats([_write(make, 3 * number - 100, written_keys) for number in range(240)]),
+        "doc_writes": make.with_repeats(writes),
         "search_requests": make.with_repeats([_request(make, number) for number in range(260)]),
         "saved_searches": [_saved_search(make, number, article_keys) for number in range(120)],
         "judgments": [judgment(number) for number in range(600)],

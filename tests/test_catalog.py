@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom import Catalog, ScanIndex, SearchRequest, Table, find
 from termloom.errors import ConcurrentWrite, IndexExists, InvalidRequest, UnknownIndex, UnknownTable
 from termloom.index import TermFilter
-from termloom.sources.files import Location
+from termloom.sources.files import Folder
 from termloom.sources.tables import Version, merge_start
 from tests.support import plan_of, rows_of
 from tests.towns import PLAIN_SPEC, ROWS, SPEC, towns
@@ -67,11 +67,11 @@ def test_small_pieces_are_merged_without_the_large_base():
 
 
 def test_the_second_of_two_racing_commits_fails(spark, tmp_path):
-    first, second = Version(Location(spark, tmp_path)), Version(Location(spark, tmp_path))
+    first, second = Version(Folder(spark, tmp_path), "versions"), Version(Folder(spark, tmp_path), "versions")
     first.succeed_with({"by": "first"})
     with pytest.raises(ConcurrentWrite):
         second.succeed_with({"by": "second"})
-    assert Version(Location(spark, tmp_path)).state == {"by": "first"}
+    assert Version(Folder(spark, tmp_path), "versions").state == {"by": "first"}
 
 
 def test_an_index_from_creation_to_drop(spark, catalog):

@@ -28,7 +28,7 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir
 
     def commit_then_crash(version, state):
         commit(version, state)
-        if any(version.folder.path.endswith(path) and version.number + 1 == n for path, n in CRASH_POINTS.values()):
+        if any(version.path.endswith(path) and version.number + 1 == n for path, n in CRASH_POINTS.values()):
             raise RuntimeError("crash made up for the test")
 
     def crash_and_resume(name):
