@@ -84,6 +84,39 @@ class Summarize:
         return let(_spaced_words(text), summary)
 
 
+@dataclass(frozen=True)
+class Formatter:
+    """Shows the fields of a hit: summarized first, then highlighted. Options without fields take ``text_fields``."""
+
+    analyzer: Analyzer
+    text_fields: tuple[str, ...]
+    highlight: Highlight | None = None
+    summarize: Summarize | None = None
+
+    def field(self, name: str, value: Column, terms: Column) -> tuple[Column, Column | None]:
+        """One field as it is shown, and its number of fragments if it is summarized."""
+
+        def decorate(text: Column) -> Column:
+            return self.highlight.apply(text, terms, self.analyzer) if name in self._targets(self.highlight) else text
+
+        if name not in self._targets(self.summarize):
+            return decorate(value), None
+        summary = self.summarize.apply(value, terms, self.analyzer, decorate)
+        return summary["text"], summary["n_fragments"]
+
+    def fields(self, values: Column, terms: Column) -> Column:
+        """A map of fields as it is shown."""
+        names = sorted({*self._targets(self.highlight), *self._targets(self.summarize)})
+
+        def shown(key: Column, value: Column) -> Column:
+            return F.coalesce(*(F.when(key == name, self.field(name, value, terms)[0]) for name in names), value)
+
+        return F.transform_values(values, shown) if names else values
+
+    def _targets(self, option: Highlight | Summarize | None) -> tuple[str, ...]:
+        return (option.fields or self.text_fields) if option else ()
+
+
 def locate_words(text: Column, analyzer: Analyzer) -> Column:
     """Prepare a text for any number of ``first_excerpt`` calls: its spaced words, and the word of each term."""
 

@@ -98,9 +98,10 @@ class Analyzer:
 
     def terms(self, text: Column) -> Column:
         """The words of the text in order, without stop words."""
-        if not self.stop_words:
-            return self.words(text)
-        return F.filter(self.words(text), lambda word: ~word.isin(*self.stop_words))
+        return self.without_stop_words(self.words(text))
+
+    def without_stop_words(self, words: Column) -> Column:
+        return F.filter(words, lambda word: ~word.isin(*self.stop_words)) if self.stop_words else words
 
     def pieces(self, text: Column) -> Column:
         """The text cut into words, in their own case, and what lies between. Joined, they are the text."""

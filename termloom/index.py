@@ -51,7 +51,7 @@ class Index(ABC):
 
     @abstractmethod
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        """The postings of at least these terms."""
+        """The postings that pass a filter on their term."""
 
     @property
     @abstractmethod
@@ -64,7 +64,7 @@ class Index(ABC):
         """The number of term occurrences in all documents."""
 
     def vocabulary(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        """The vocabulary rows of at least these terms."""
+        """The vocabulary rows that pass a filter on their term."""
         return indexing.build_vocabulary(self.postings(terms), [self.spec])
 
     @property
@@ -156,7 +156,7 @@ class ScanIndex(Index):
         return self._spread_docs.agg(F.sum(F.size(counted))).first()[0] or 0
 
     def pinned(self, terms: TermFilter = ALL_TERMS) -> Index:
-        return _DerivedIndex(self, self.spec, materialize(self.postings(terms)))
+        return _DerivedIndex(self, self.spec, materialize(self.postings(terms)), terms)
 
     def _document_terms(self) -> Column:
         texts = (indexing.stored(self.docs, field.name).cast("string") for field in self.spec.searchable(Text))
@@ -166,14 +166,15 @@ class ScanIndex(Index):
 class _DerivedIndex(Index):
     """The documents and statistics of another index, with other postings."""
 
-    def __init__(self, origin: Index, spec: IndexSpec, postings: DataFrame):
+    def __init__(self, origin: Index, spec: IndexSpec, postings: DataFrame, applied: TermFilter = ALL_TERMS):
         self.spec = spec
         self.docs = origin.docs
         self._origin = origin
         self._postings = postings
+        self._applied = applied
 
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        return self._postings
+        return self._postings if terms is self._applied else terms.apply(self._postings)
 
     @property
     def n_docs(self) -> int:

@@ -154,8 +154,8 @@ def index_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index and search with a stop list of one's own in place of the default."""
     data = Dataset(spark, data_dir)
     index = articles_index(data, analyzer=Analyzer(CUSTOM_STOP_WORDS), **PRESENCE)
-    hits = find_hits(index, Queries.of(index, saved_searches(data)))
-    return per_search(hits, "doc_key", "bigint(n_tokens) AS n_tokens")
+    hits = find_hits(index, Queries.of(index, saved_searches(data)), F.expr("bigint(max(n_tokens)) AS n_tokens"))
+    return per_search(hits, "doc_key", "n_tokens")
 
 
 def index_nostem(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.functions.snippets import Highlight, Summarize
 from termloom.index import ScanIndex
@@ -15,16 +16,20 @@ from termloom.jobs.common import (
     analyzer,
     articles_index,
     articles_spec,
+    per_search,
+    saved_searches,
 )
 from termloom.operators.expansion import synonyms
 from termloom.plans import search as plans
 from termloom.plans.conditions import HasTag, InRange, Phrase, Prefix, Words
 from termloom.plans.evaluation import MatchOptions
 from termloom.plans.query_syntax import read_query
-from termloom.plans.search import SearchRequest
+from termloom.plans.search import SearchRequest, SortBy
 from termloom.plans.search_table import run_searches
 from termloom.sources.dataset import Dataset
 from termloom.spec import IndexSpec, Numeric, Tag, Text
+from termloom.store import DocumentStore
+from termloom.streaming.sinks import WriteSink
 
 EXAMPLE_QUERIES = (
     '"velmar torvin"',
@@ -102,6 +107,30 @@ def search_all_options(spark: SparkSession, data_dir: str, out_dir: str | None =
     return pages.withColumnRenamed("query_id", "search_id")
 
 
+def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first page of every saved query, stemmed, with a highlighted title and a highlighted summary."""
+    data = Dataset(spark, data_dir)
+    index = articles_index(data, ARTICLE_FIELDS, analyzer=analyzer(data, stemming=True))
+    searches = saved_searches(data).where("query_text != ''")
+    styles = {"highlight": Highlight(), "summarize": Summarize(("body",))}
+    pages = run_searches(index, searches, tag_field="tags", returnable=["title", "body"], **styles).pages
+    return per_search(pages, "place", "doc_key", "content['title'] AS title", "content['body'] AS summary")
+
+
+def search_into_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the keyspace and its writes into a store, find the dearest live offers, and read them as typed rows."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    store = DocumentStore(spark, out.folder)
+    store.seed(data["hash_fields"])
+    WriteSink(store, out.table("rejects"))(data["doc_writes"])
+    fields = (Text("title"), Tag("status"), Numeric("price", sortable=True))
+    store.create_index(IndexSpec("offers", fields, prefixes=("offer:",)), rebuild=True)
+
+    request = SearchRequest("@status:{live}", scorer=None, sort_by=SortBy("price", descending=True))
+    total, page = store.search("offers", request, model="title string, price double, active boolean")
+    return page.select("place", "doc_key", "doc.*", F.lit(total).cast("long").alias("total"))
+
+
 def highlight(
     spark: SparkSession, data_dir: str, query: str = "velmar", style: Highlight = Highlight(("title", "body"))
 ) -> DataFrame:

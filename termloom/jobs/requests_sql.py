@@ -5,6 +5,8 @@ from termloom.jobs.common_sql import (
     BY_SCORE,
     ENGLISH,
     NO_STOP_LIST,
+    NUMERAL,
+    WRITTEN_KEYSPACE,
     bit_distance,
     counts,
     edit_distance,
@@ -12,6 +14,7 @@ from termloom.jobs.common_sql import (
     language,
     normalized_tags,
     passes_filters,
+    query_terms,
     returned_fields,
     spaced_words,
     stem,
@@ -152,21 +155,55 @@ SELECT doc_key, {highlighted("title", _VELMAR_FORMS)} AS title, {highlighted("bo
 FROM articles a WHERE list_has_any({words("concat_ws(' ', a.title, a.body)")}, {_VELMAR_FORMS})
 """
 
+
+def _summaries(hits: str) -> str:
+    """Common table expressions that add ``summary`` and ``n_fragments`` to rows with ``body`` and ``terms``."""
+    return f"""
+    located AS (SELECT *, list_filter(range(1, len(ws) + 1), lambda i: list_has_any({words("ws[i]")}, terms)) AS spots
+                FROM (SELECT *, {spaced_words("body")} AS ws FROM {hits})),
+    one AS (SELECT *, spots[1] AS p1 FROM located),
+    two AS (SELECT *, list_filter(spots, lambda p: p > p1 + 10)[1] AS p2 FROM one),
+    three AS (SELECT *, list_filter(spots, lambda p: p > p2 + 10)[1] AS p3 FROM two),
+    summaries AS (
+        SELECT *, list_count([p1, p2, p3])::INT AS n_fragments,
+               CASE WHEN ws IS NULL THEN NULL
+                    WHEN p1 IS NULL THEN coalesce(array_to_string(ws[1:20], ' '), '')
+                    ELSE concat_ws('...', array_to_string(ws[greatest(p1 - 10, 1):p1 + 10], ' '),
+                                   array_to_string(ws[greatest(p2 - 10, p1 + 11):p2 + 10], ' '),
+                                   array_to_string(ws[greatest(p3 - 10, p2 + 11):p3 + 10], ' ')) END AS summary
+        FROM three)"""
+
+
 SUMMARIZE = f"""
-WITH split AS (SELECT doc_key, {spaced_words("body")} AS ws FROM articles
-               WHERE list_has_any({words("concat_ws(' ', title, body)")}, ['velmar', 'torvin'])),
-located AS (SELECT *, list_filter(range(1, len(ws) + 1), lambda i: list_has_any({words("ws[i]")}, ['velmar', 'torvin']))
-                      AS places
-            FROM split),
-one AS (SELECT *, places[1] AS p1 FROM located),
-two AS (SELECT *, list_filter(places, lambda p: p > p1 + 10)[1] AS p2 FROM one),
-three AS (SELECT *, list_filter(places, lambda p: p > p2 + 10)[1] AS p3 FROM two)
-SELECT doc_key,
-       CASE WHEN ws IS NULL THEN NULL
-            WHEN p1 IS NULL THEN coalesce(array_to_string(ws[1:20], ' '), '')
-            ELSE concat_ws('...', array_to_string(ws[greatest(p1 - 10, 1):p1 + 10], ' '),
-                           array_to_string(ws[greatest(p2 - 10, p1 + 11):p2 + 10], ' '),
-                           array_to_string(ws[greatest(p3 - 10, p2 + 11):p3 + 10], ' ')) END AS summary,
-       list_count([p1, p2, p3])::INT AS n_fragments
-FROM three
+WITH hits AS (SELECT doc_key, body, ['velmar', 'torvin'] AS terms FROM articles
+              WHERE list_has_any({words("concat_ws(' ', title, body)")}, terms)),
+{_summaries("hits")}
+SELECT doc_key, summary, n_fragments FROM summaries
+"""
+
+SEARCH_SNIPPETS = f"""
+WITH {ENGLISH},
+q AS (SELECT *, count(*) OVER (PARTITION BY search_id) AS n_stems
+      FROM (SELECT DISTINCT search_id, {stem("term", "suffixes")} AS stem FROM {query_terms()}, english)),
+c AS (SELECT *, {stem("term", "suffixes")} AS stem FROM {counts()}, english),
+hits AS (SELECT search_id, doc_key, list(term) AS terms, sum((2 * in_title + in_body) * idf / maxtf) AS score
+         FROM q JOIN c USING (stem) GROUP BY search_id, doc_key, n_stems HAVING count(DISTINCT stem) = n_stems),
+pages AS (FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY {BY_SCORE}) AS place FROM hits)
+          JOIN articles USING (doc_key) WHERE place <= 10),
+{_summaries("pages")}
+SELECT search_id, place, doc_key, {highlighted("title", "terms")} AS title, {highlighted("summary", "terms")} AS summary
+FROM summaries
+"""
+
+SEARCH_INTO_MODEL = f"""
+WITH {WRITTEN_KEYSPACE},
+offers AS (SELECT doc_key, map(list(field_name), list(field_value)) AS doc, try_cast(doc['price'] AS DOUBLE) AS number
+           FROM written WHERE starts_with(doc_key, 'offer:') GROUP BY doc_key),
+live AS (SELECT *, if(regexp_full_match(doc['price'], '{NUMERAL}') AND isfinite(number), number, NULL) AS sort_key
+         FROM offers WHERE list_contains({tags("doc['status']")}, 'live'))
+SELECT row_number() OVER (ORDER BY sort_key DESC NULLS LAST, doc_key) AS place, doc_key,
+       coalesce(doc['title'], '') AS title,
+       if(regexp_full_match(lower(doc['price']), '{NUMERAL}|nan|[+-]?inf(inity)?'), number, 0) AS price,
+       coalesce(doc['active'][1] IN ('t', '1'), false) AS active, count(*) OVER () AS total
+FROM live QUALIFY place <= 10
 """

@@ -67,7 +67,7 @@ def related_terms(
     pairs = counts.where("contains(item, ' ')").selectExpr("split(item, ' ') AS both", "n_docs")
     pairs = pairs.selectExpr("stack(2, both[0], both[1], both[1], both[0]) AS (term, expansion)", "n_docs")
     for side, other in (("term", "expansion"), ("expansion", "term")):
-        df = singles.subset(singles.frame.selectExpr(f"item AS {side}", f"n_docs AS {side}_df"))
+        df = singles.derive(singles.frame.selectExpr(f"item AS {side}", f"n_docs AS {side}_df"))
         pairs = lookup_join(pairs, df, side, salt_by=other)
     information = f"ln(n_docs / term_df * {texts.n_rows} / expansion_df)"
     strength = F.expr(f"coalesce(try_divide({information}, ln({texts.n_rows} / n_docs)), 1d)")

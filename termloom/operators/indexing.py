@@ -20,7 +20,7 @@ column ``_index`` says which one a row belongs to.
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import zip_longest
 from typing import Any
 
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termloom.errors import UnknownField
+from termloom.functions.counting import highest_count, term_counts, term_positions
 from termloom.functions.expressions import any_of, let, sql_in, sql_name
 from termloom.functions.geo import parse_point
 from termloom.functions.positions import count_in_field, number_terms
@@ -122,7 +123,7 @@ def without_content(docs: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
 
 
 def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[str] | None = None) -> DataFrame:
-    """The ``postings`` table, or its rows for the terms in ``only``.
+    """The ``postings`` table, or for a single index its rows for the terms in ``only``.
 
     Stop words take no positions. The first definition decides which details are kept.
     """
@@ -131,17 +132,10 @@ def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[s
     texts = F.array(*(_per_index(name, partial(stored, docs)).cast("string") for name in names))
     if only is not None:
         docs = docs.where(_may_hold(texts, only))
-    analyzers = [s.analyzer for s in specs]
-    field_terms = F.transform(texts, lambda text: _per_index(analyzers, lambda analyzer: analyzer.terms(text)))
     identity = [*_index_number(docs), "doc_key"]
-    rows = _with_entries(docs.select(*identity, "_lang", "_rank", field_terms.alias("fields")), spec, only)
-
-    if not spec.frequencies:
-        max_tf = F.lit(1)
-    else:
-        max_tf = F.array_max("entries.tf") if only is None else _highest_count()
+    analyzed = _analyzed(docs.select(*identity, "_lang", "_rank", texts.alias("texts")), specs)
     postings = (
-        rows.withColumns({"n_tokens": F.expr("size(flatten(fields))"), "max_tf": max_tf})
+        _counted(analyzed, spec, only)
         # For a plain inline(), Spark infers a filter on the array and so analyzes every text a second time.
         .selectExpr("inline_outer(entries)", *identity, "_lang AS lang", "_rank AS doc_rank", "n_tokens", "max_tf")
         .where("term IS NOT NULL")
@@ -194,62 +188,40 @@ def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
     return let(F.lower(F.concat_ws(" ", texts)), lambda text: any_of(map(text.contains, needles)))
 
 
-def _with_entries(rows: DataFrame, spec: IndexSpec, only: Sequence[str] | None) -> DataFrame:
-    """Add ``entries``, a struct per distinct term in ``fields``, in the cheapest way that the index allows."""
-
-    def wanted(items: str, term: str) -> str:
-        return items if only is None else f"filter({items}, item -> {sql_in(term, only)})"
-
-    terms = wanted("flatten(fields)", "item")
-    if spec.positions or spec.field_identity:
-        rows = rows.withColumn("at", number_terms(F.col("fields")))
-        ordered, entries = wanted("arrays_zip(flatten(fields), at)", "item.`0`"), _entries_with_positions()
-    elif spec.frequencies:
-        ordered, entries = terms, _entries_with_counts()
-    else:
-        return rows.withColumn("entries", F.expr(f"transform(array_distinct({terms}), term -> struct(term))"))
-    return rows.withColumn("ordered", F.expr(f"sort_array({ordered})")).withColumn("entries", entries)
-
-
-@cache
-def _entries_with_positions() -> Column:
-    def entries(terms: Column, positions: Column) -> Column:
-        def entry(start: Column, length: Column) -> Column:
-            run = F.slice(positions, start + 1, length)
-            return F.struct(terms[start].alias("term"), length.alias("tf"), run.alias("positions"))
-
-        return _runs(terms, entry)
+def _analyzed(rows: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
+    """Add the ``words`` and the ``terms`` of each of the ``texts``."""
 
-    def unzipped(pairs: Column) -> Column:
-        return let(pairs["0"], lambda terms: let(pairs["at"], lambda positions: entries(terms, positions)))
+    def each_field(column: str, step: Callable[[Analyzer, Column], Column]) -> Column:
+        analyzers = [spec.analyzer for spec in specs]
+        return F.transform(column, lambda value: _per_index(analyzers, lambda analyzer: step(analyzer, value)))
 
-    return let(F.col("ordered"), unzipped)
+    rows = rows.withColumn("words", each_field("texts", Analyzer.words))
+    return rows.withColumn("terms", each_field("words", Analyzer.without_stop_words))
 
 
-@cache
-def _entries_with_counts() -> Column:
-    def entries(terms: Column) -> Column:
-        return _runs(terms, lambda start, length: F.struct(terms[start].alias("term"), length.alias("tf")))
-
-    return let(F.col("ordered"), entries)
-
-
-@cache
-def _highest_count() -> Column:
-    counts = let(F.expr("sort_array(flatten(fields))"), lambda terms: _runs(terms, lambda _, length: length))
-    return F.when(F.expr("size(entries) > 0"), F.array_max(counts))
-
-
-def _runs(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(start, length)`` for every run of equal values in a sorted array."""
-    edges = F.sequence(F.lit(0), F.size(ordered))
-    changes = F.filter(edges, lambda at: ~F.equal_null(F.get(ordered, at - 1), F.get(ordered, at)))
+def _counted(rows: DataFrame, spec: IndexSpec, only: Sequence[str] | None) -> DataFrame:
+    """Add ``entries``, one per distinct term, with ``n_tokens`` and ``max_tf``, as cheaply as the index allows."""
+    terms, occurrences = "flatten(terms)", "arrays_zip(term, position)"
+    if only is not None:
+        wanted = sorted(set(only) - set(spec.analyzer.stop_words))
+        terms = f"filter(flatten(words), word -> {sql_in('word', wanted)})"
+        occurrences = f"filter({occurrences}, occurrence -> {sql_in('occurrence.term', wanted)})"
 
-    def between(bounds: Column) -> Column:
-        stops = F.slice(bounds, 2, F.size(bounds))
-        return F.transform(stops, lambda stop, run: describe(F.get(bounds, run), stop - F.get(bounds, run)))
+    if spec.positions or spec.field_identity:
+        rows = rows.withColumns({"term": F.flatten("terms"), "position": number_terms(F.col("terms"))})
+        entries = term_positions(F.expr(occurrences))
+    elif spec.frequencies:
+        entries = term_counts(F.expr(terms))
+    else:
+        entries = F.expr(f"transform(array_distinct({terms}), term -> struct(term))")
 
-    return let(changes, between)
+    if not spec.frequencies:
+        max_tf = F.lit(1)
+    elif only is None:
+        max_tf = F.array_max("entries.tf")
+    else:
+        max_tf = F.when(F.expr("size(entries) > 0"), highest_count(F.flatten("terms")))
+    return rows.withColumn("entries", entries).withColumns({"n_tokens": F.size(F.flatten("terms")), "max_tf": max_tf})
 
 
 def _language(documents: DataFrame, languages: tuple, field: str | None, default: str) -> Column:
@@ -276,12 +248,11 @@ def _per_index(choices: Sequence[Hashable], build: Callable[[Any], Column]) -> C
     numbers = defaultdict(list)
     for number, choice in enumerate(choices):
         numbers[choice].append(number)
-    if not numbers:
-        return F.lit(None)
-    first, *others = numbers
-    column = build(first)
-    for choice in others:
-        column = F.when(F.col(INDEX_NUMBER).isin(numbers[choice]), build(choice)).otherwise(column)
+    if len(numbers) == 1:
+        return build(choices[0])
+    column = F.when(F.lit(False), None)
+    for choice, chosen_by in numbers.items():
+        column = column.when(F.col(INDEX_NUMBER).isin(chosen_by), build(choice))
     return column
 
 

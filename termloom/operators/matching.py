@@ -23,7 +23,7 @@ from termloom.functions.positions import field_of, phrase_count, smallest_gap
 from termloom.index import Index, TermFilter
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.scoring import Hit, Scorer
-from termloom.sources.scratch import measure
+from termloom.sources.scratch import Measured, materialize, measure
 from termloom.spec import IndexSpec, Text
 
 # Takes rows with a ``word`` and returns them with a ``term`` that it also stands for, as often as there are
@@ -221,9 +221,14 @@ def _field_numbers(spec: IndexSpec, names: Column) -> Column:
     return F.when(is_given(names), F.array_compact(F.array(*numbers).cast("array<int>")))
 
 
-def _with_df(index: Index, queries: Queries) -> DataFrame:
+def _with_df(index: Index, queries: Queries) -> Measured:
+    """The query terms with the number of documents that hold each."""
     counts = index.vocabulary(queries.terms).select("term", "df")
-    return lookup_join(queries.table.frame, counts, "term", "left", salt_by="query_id").fillna({"df": 0})
+    if queries.terms.listed is not None:
+        # There is at most one count per query term, so the counts need not be measured again.
+        counts = queries.table.derive(counts, extra_numbers=1)
+    counted = lookup_join(queries.table.frame, counts, "term", "left", salt_by="query_id").fillna({"df": 0})
+    return queries.table.derive(counted, extra_numbers=1)
 
 
 def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
@@ -232,7 +237,7 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
     Joining every query with all postings of a common word grows as queries times documents. Here only the
     rarest word is joined, and the other terms are looked up by key in the documents that it found.
     """
-    terms = _with_df(index, queries).withColumn("part", F.lit(""))
+    terms = _with_df(index, queries).frame.withColumn("part", F.lit(""))
     if not queries.one_route_each:
         wide = queries.table.frame.groupBy("query_id").count().where(F.col("count") > _MAX_LOOKUPS)
         terms = lookup_join(terms, wide, "query_id", "left", salt_by="term")
@@ -250,7 +255,7 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
         .select("query_id", "n_words", "term", "df", "routes", "others")
     )
     postings = index.postings(queries.terms)
-    first = lookup_join(postings, leading, "term", salt_by="doc_key")
+    first = materialize(lookup_join(postings, leading, "term", salt_by="doc_key"))
     found = first.where("size(others) > 0").select("query_id", "n_words", "doc_key", "others")
     found = found if queries.one_route_each else found.distinct()
     probes = found.selectExpr("query_id", "n_words", "doc_key", "inline(others)")

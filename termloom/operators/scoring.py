@@ -24,6 +24,7 @@ class Hit:
     def __init__(self, index: Index):
         self._index = index
         self._sums: list[Column] = []
+        self._document_figures: set[str] = set()
         self.uses_df = False
         self.doc_columns: dict[str, Column] = {}
 
@@ -60,17 +61,17 @@ class Hit:
     @property
     def max_tf(self) -> Column:
         """The highest count of any term in the document."""
-        return F.col("max_tf")
+        return self._from_postings("max_tf")
 
     @property
     def n_tokens(self) -> Column:
         """The number of term occurrences in the document."""
-        return F.col("n_tokens")
+        return self._from_postings("n_tokens")
 
     @property
     def doc_rank(self) -> Column:
         """The document's own rank, from 0 to 1."""
-        return F.col("doc_rank")
+        return self._from_postings("doc_rank")
 
     @property
     def coverage(self) -> Column:
@@ -105,7 +106,11 @@ class Hit:
         """The aggregates over a hit's matches that the score needs, summing only the ``counted`` matches."""
         terms = self._sums if counted is None else [F.when(counted, term) for term in self._sums]
         sums = [F.sum(term).alias(f"_sum_{number}") for number, term in enumerate(terms)]
-        return [*sums, *(F.expr(f"max({name}) AS {name}") for name in ("max_tf", "n_tokens", "doc_rank"))]
+        return [*sums, *(F.expr(f"max({name}) AS {name}") for name in sorted(self._document_figures))]
+
+    def _from_postings(self, name: str) -> Column:
+        self._document_figures.add(name)
+        return F.col(name)
 
     def _from_docs(self, column: Column) -> Column:
         name = f"_scored_{len(self.doc_columns)}"

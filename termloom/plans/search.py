@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.errors import InvalidRequest
 from termloom.functions.expressions import all_of, sql_in
-from termloom.functions.snippets import Highlight, Summarize
+from termloom.functions.snippets import Formatter, Highlight, Summarize
 from termloom.index import Index
 from termloom.operators.indexing import is_untyped
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE, by_score, top_per_group
@@ -16,8 +16,7 @@ from termloom.operators.scoring import Hit, Scorer, tfidf
 from termloom.plans.conditions import Condition, Everything
 from termloom.plans.evaluation import Evaluation, MatchOptions
 from termloom.plans.query_syntax import read_query
-from termloom.sources.scratch import materialize, spread
-from termloom.spec import Text
+from termloom.sources.scratch import measure, spread
 
 # A returned field with one of these names gets the prefix "doc_".
 _RESULT_COLUMNS = ("place", "score", "total", "hit_payload", "sort_key")
@@ -77,22 +76,22 @@ def search(index: Index, request: SearchRequest) -> DataFrame:
 
     Content is fetched and formatted for the page alone. If the page is empty, ``count`` gives the total.
     """
-    _check_formatting(index, request)
+    formatter = index.spec.formatter(request.highlight, request.summarize)
     if request.sort_by:
         direction = F.desc_nulls_last if request.sort_by.descending else F.asc_nulls_last
         order = [direction("sort_key"), F.asc("doc_key")]
     else:
         order = by_score() if request.scorer else [F.asc("doc_key")]
-    hits = materialize(_hits(index, request).withColumn("query_id", F.lit(0)))
-    ranked = top_per_group(hits, "query_id", order, request.offset + request.limit, with_total=True)
-    page = ranked.where(F.col("place") > request.offset)
-    return _present(index, request, page, before=["place"], after=["total"]).orderBy("place").limit(request.limit)
+    hits = measure(_hits(index, request).withColumn("query_id", F.lit(0)))
+    ranked = top_per_group(hits.frame, "query_id", order, request.offset + request.limit)
+    page = _present(index, request, formatter, ranked.where(F.col("place") > request.offset))
+    return page.withColumn("total", F.lit(hits.n_rows).cast("long")).orderBy("place").limit(request.limit)
 
 
 def find(index: Index, request: SearchRequest) -> DataFrame:
     """The hits of all pages, in no order, for export or further processing."""
-    _check_formatting(index, request)
-    return _present(index, request, _hits(index, request))
+    formatter = index.spec.formatter(request.highlight, request.summarize)
+    return _present(index, request, formatter, _hits(index, request))
 
 
 def count(index: Index, request: SearchRequest) -> int:
@@ -138,28 +137,27 @@ def _hits(index: Index, request: SearchRequest) -> DataFrame:
     return rows.select("doc_key", "matched_terms", *score, *sort_key)
 
 
-def _check_formatting(index: Index, request: SearchRequest) -> None:
-    if request.highlight or request.summarize:
-        index.spec.require("positions", "highlights", "content")
-
-
-def _present(
-    index: Index, request: SearchRequest, hits: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
-) -> DataFrame:
+def _present(index: Index, request: SearchRequest, formatter: Formatter, hits: DataFrame) -> DataFrame:
     """The hits with their content. Unless fields are named, untyped documents come as the map ``doc``."""
     fetched = {"hit_payload": F.col("_payload")} if request.with_payloads else {}
-    extras = {"score": request.scorer, "hit_payload": request.with_payloads, "sort_key": request.with_sort_keys}
-    shown = [F.col(name) for name, asked in extras.items() if asked]
+    leading = {
+        "place": "place" in hits.columns,
+        "doc_key": True,
+        "score": request.scorer,
+        "hit_payload": request.with_payloads,
+        "sort_key": request.with_sort_keys,
+    }
+    shown, terms = [F.col(name) for name, asked in leading.items() if asked], F.col("matched_terms")
 
     names = request.return_fields
     if names is None and is_untyped(index.docs):
         fetched["doc"] = F.col("doc")
-        shown.append(_formatted_map(index, request, F.col("doc")).alias("doc"))
+        shown.append(formatter.fields(F.col("doc"), terms).alias("doc"))
     elif names is None:
         names = [name for name in index.docs.columns if name != "doc_key" and not name.startswith("_")]
     for number, name in enumerate(dict.fromkeys(names or ())):
         fetched[f"_field_{number}"] = index.stored(name)
-        text, n_fragments = _formatted(index, request, name, F.col(f"_field_{number}"))
+        text, n_fragments = formatter.field(name, F.col(f"_field_{number}"), terms)
         label = f"doc_{name}" if name in _RESULT_COLUMNS else name
         shown.append(text.alias(label))
         if n_fragments is not None:
@@ -167,31 +165,4 @@ def _present(
     rows = index.attach(hits, fetched)
     if request.highlight or request.summarize:
         rows = spread(rows, "doc_key")
-    return rows.select(*before, "doc_key", *shown, *after)
-
-
-def _formatted(index: Index, request: SearchRequest, name: str, value: Column) -> tuple[Column, Column | None]:
-    """A field as it is shown, and its number of fragments if it is summarized."""
-    analyzer, terms = index.spec.analyzer, F.col("matched_terms")
-
-    def decorate(text: Column) -> Column:
-        return request.highlight.apply(text, terms, analyzer) if name in _targets(index, request.highlight) else text
-
-    if name not in _targets(index, request.summarize):
-        return decorate(value), None
-    summary = request.summarize.apply(value, terms, analyzer, decorate)
-    return summary["text"], summary["n_fragments"]
-
-
-def _formatted_map(index: Index, request: SearchRequest, doc: Column) -> Column:
-    def shown(key: Column, value: Column) -> Column:
-        names = sorted({*_targets(index, request.highlight), *_targets(index, request.summarize)})
-        return F.coalesce(*(F.when(key == name, _formatted(index, request, name, value)[0]) for name in names), value)
-
-    return F.transform_values(doc, shown)
-
-
-def _targets(index: Index, option: Highlight | Summarize | None) -> Sequence[str]:
-    if option is None:
-        return ()
-    return option.fields or [field.name for field in index.spec.searchable(Text)]
+    return rows.select(*shown)

@@ -1,6 +1,6 @@
 """A table of searches, each with its own options, answered in one pass over an index.
 
-The columns are those of ``saved_searches`` in ``termloom.sources.dataset``, with ``query_id`` as the identity.
+A search is a ``query_id`` with any of the columns in ``termloom.sources.dataset.SEARCH_OPTIONS``.
 """
 
 from collections.abc import Mapping
@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termloom.functions.expressions import is_given, sql_in
+from termloom.functions.snippets import Highlight, Summarize
 from termloom.functions.values import normalize_tags
 from termloom.index import Index
 from termloom.operators import filters
@@ -21,6 +23,7 @@ from termloom.operators.matching import (
     find_hits,
     locations,
     match_terms,
+    matched_terms,
     phrase_gap,
     phrase_occurrences,
     phrase_slots,
@@ -28,7 +31,8 @@ from termloom.operators.matching import (
 from termloom.operators.ranking import by_score, has_negative_paging, paginate, rank_in_groups, top_per_group
 from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import SCORERS, Hit, Scorer, tfidf
-from termloom.sources.scratch import materialize
+from termloom.sources.dataset import SEARCH_OPTIONS
+from termloom.sources.scratch import materialize, spread
 from termloom.spec import IndexSpec, Numeric, Tag
 
 _HAS_NO_QUERY = "coalesce(query_text, '') = ''"
@@ -131,6 +135,8 @@ def run_searches(
     returnable: list[str],
     expanders: Mapping[str, Expander] | None = None,
     scorers: Mapping[str, Scorer] = SCORERS,
+    highlight: Highlight | None = None,
+    summarize: Summarize | None = None,
 ) -> Answers:
     """Run every search with all its options: ``query_id, place, doc_key, score, total, content``.
 
@@ -138,8 +144,12 @@ def run_searches(
     ``VERBATIM``. An empty query starts from all documents. Hits must also meet the slop, carry one of
     ``any_tags`` in ``tag_field``, pass the filters, be among ``in_keys`` and hold no excluded term. They are
     ordered by ``sort_field`` if there is one, and otherwise by the named ``scorer``, TF-IDF by default.
+    ``highlight`` and ``summarize`` apply to the content of all searches.
     """
     spec, expanders = index.spec, expanders or {}
+    formatter = spec.formatter(highlight, summarize)
+    unset = [field for field in T.StructType.fromDDL(SEARCH_OPTIONS) if field.name not in searches.columns]
+    searches = searches.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unset})
     faults = {
         "unsupported_language": query_language(spec).isNull(),
         "unknown_expander": ~F.expr(sql_in("expander", ["", *expanders])),
@@ -159,13 +169,15 @@ def run_searches(
     tagged = F.expr("size(any_tags) = 0 OR arrays_overlap(any_tags, tags)")
     hits = hits.where(filters.in_ranges(spec) & tagged & close_enough)
     relevance = F.expr("IF(sort_field IS NULL, round(score, 6), NULL) AS relevance")
-    hits = hits.select("query_id", "doc_key", "score", relevance, *_sort_keys(spec))
+    hits = hits.select("query_id", "doc_key", "score", "matched_terms", relevance, *_sort_keys(spec))
     hits = _without_excluded(index, filters.keep_listed_keys(hits, searches), searches)
 
     order = [*_sort_order(), F.desc("relevance"), F.asc("doc_key")]
     columns = ["query_id", "place", "doc_key", "score", "total"]
-    pages = paginate(hits, searches.select("query_id", "page_offset", "page_size"), order).select(*columns)
-    return Answers(with_content(index, pages, searches, returnable).select(*columns, "content"), rejected)
+    pages = paginate(hits, searches.select("query_id", "page_offset", "page_size"), order)
+    pages = with_content(index, pages.select(*columns, "matched_terms"), searches, returnable)
+    content = formatter.fields(F.col("content"), F.col("matched_terms")).alias("content")
+    return Answers((spread(pages, "doc_key") if highlight or summarize else pages).select(*columns, content), rejected)
 
 
 def _located_hits(index: Index, searches: DataFrame, *options: str) -> DataFrame:
@@ -200,6 +212,7 @@ def _candidates(
         index,
         queries,
         locations(spec),
+        matched_terms(),
         scorer=chosen_scorer,
         columns={"tags": index.parsed(tag_field, Tag), **filters.range_values(index), **_sort_values(index)},
         options=options,

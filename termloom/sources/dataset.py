@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.functions.text import Language
 from termloom.sources.scratch import configuration_rows
 
+# The options of a search in a table of searches. Null means that an option is not set.
+SEARCH_OPTIONS = """query_text string, exclude_text string, any_tags array<string>,
+    filters array<struct<field_name: string, min_value: double, max_value: double, is_exclusive: boolean>>,
+    in_keys array<string>, in_fields array<string>, return_fields array<string>, slop int, lang string,
+    flags array<string>, expander string, scorer string, payload binary, sort_field string, sort_desc boolean,
+    page_offset int, page_size int"""
+
 SCHEMAS = {
     # Typed document collections, one row per document.
     "articles": """doc_key string, publisher string, title string, body string, author string, tags string,
@@ -28,12 +35,8 @@ SCHEMAS = {
     "search_requests": """request_id bigint, index_name string, query_text string,
         geo struct<lon: double, lat: double, radius: double, unit: string>, min_population bigint,
         page_offset int, page_size int, requested_at timestamp, received_at timestamp""",
-    # Standing searches on articles, and relevance labels for them. A null option is not set.
-    "saved_searches": """search_id bigint, query_text string, exclude_text string, any_tags array<string>,
-        filters array<struct<field_name: string, min_value: double, max_value: double, is_exclusive: boolean>>,
-        in_keys array<string>, in_fields array<string>, return_fields array<string>, slop int, lang string,
-        flags array<string>, expander string, scorer string, payload binary, sort_field string,
-        sort_desc boolean, page_offset int, page_size int""",
+    # Standing searches on articles, and relevance labels for them.
+    "saved_searches": f"search_id bigint, {SEARCH_OPTIONS}",
     "judgments": "judgment_id bigint, search_id bigint, doc_key string, grade int, judged_at timestamp",
     # Definitions: indexes over the keyspace, query expansions, languages and the default stop list.
     "index_specs": """index_name string, prefixes array<string>, filter_field string, filter_value string,

@@ -57,9 +57,9 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= settings.BROADCAST_BYTES.get(self.frame.sparkSession)
 
-    def subset(self, frame: DataFrame) -> "Measured":
-        """Some of these rows or columns. The size of the whole stands in for theirs as an upper bound."""
-        return Measured(frame, self.n_rows, self.n_bytes, self.figures)
+    def derive(self, frame: DataFrame, extra_numbers: int = 0) -> "Measured":
+        """A selection of these rows, perhaps with some more numeric columns, and an upper bound on its size."""
+        return Measured(frame, self.n_rows, self.n_bytes + 8 * extra_numbers * self.n_rows, self.figures)
 
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:

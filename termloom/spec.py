@@ -9,6 +9,7 @@ from typing import Any, ClassVar, TypeVar
 
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.phonetic import MATCHERS
+from termloom.functions.snippets import Formatter, Highlight, Summarize
 from termloom.functions.text import Analyzer, Language
 
 
@@ -176,6 +177,12 @@ class IndexSpec:
             if not getattr(self, feature):
                 raise InvalidRequest(f"index {self.name!r} was built without {feature.replace('_', ' ')}")
 
+    def formatter(self, highlight: Highlight | None = None, summarize: Summarize | None = None) -> Formatter:
+        """How to show this index's hits. Highlights and summaries are refused if it does not allow them."""
+        if highlight or summarize:
+            self.require("positions", "highlights", "content")
+        return Formatter(self.analyzer, tuple(field.name for field in self.searchable(Text)), highlight, summarize)
+
     def to_dict(self) -> dict[str, Any]:
         """The definition as plain values, ready for JSON."""
         return {**asdict(self), "fields": [{"type": field.kind, **asdict(field)} for field in self.fields]}

@@ -118,7 +118,8 @@ def _articles(make: _Maker) -> list[dict]:
         }
         for number in range(90)
     ]
-    return rows + [{**rows[number % 3], "doc_key": f"reprint:{number}"} for number in range(12)]
+    reprints = [{**rows[number % 3], "doc_key": f"reprint:{number}"} for number in range(12)]
+    return [*rows, *reprints, {"doc_key": "article:blank", "publisher": "silent"}]
 
 
 def _saved_search(make: _Maker, number: int, keys: list[str]) -> dict:
