@@ -93,23 +93,25 @@ class Formatter:
     highlight: Highlight | None = None
     summarize: Summarize | None = None
 
-    def field(self, name: str, value: Column, terms: Column) -> tuple[Column, Column | None]:
-        """One field as it is shown, and its number of fragments if it is summarized."""
+    def summarizes(self, name: str) -> bool:
+        return name in self._targets(self.summarize)
+
+    def field(self, name: str, value: Column, terms: Column) -> Column:
+        """A struct with one field's ``text`` as it is shown, and its ``n_fragments`` if it is summarized."""
 
         def decorate(text: Column) -> Column:
             return self.highlight.apply(text, terms, self.analyzer) if name in self._targets(self.highlight) else text
 
-        if name not in self._targets(self.summarize):
-            return decorate(value), None
-        summary = self.summarize.apply(value, terms, self.analyzer, decorate)
-        return summary["text"], summary["n_fragments"]
+        if self.summarizes(name):
+            return self.summarize.apply(value, terms, self.analyzer, decorate)
+        return F.struct(decorate(value).alias("text"))
 
     def fields(self, values: Column, terms: Column) -> Column:
         """A map of fields as it is shown."""
         names = sorted({*self._targets(self.highlight), *self._targets(self.summarize)})
 
         def shown(key: Column, value: Column) -> Column:
-            return F.coalesce(*(F.when(key == name, self.field(name, value, terms)[0]) for name in names), value)
+            return F.coalesce(*(F.when(key == name, self.field(name, value, terms)["text"]) for name in names), value)
 
         return F.transform_values(values, shown) if names else values
 

@@ -21,11 +21,11 @@ from termloom.jobs.common import (
 )
 from termloom.operators.expansion import synonyms
 from termloom.plans import search as plans
+from termloom.plans.all_options import run_searches
 from termloom.plans.conditions import HasTag, InRange, Phrase, Prefix, Words
 from termloom.plans.evaluation import MatchOptions
 from termloom.plans.query_syntax import read_query
 from termloom.plans.search import SearchRequest, SortBy
-from termloom.plans.search_table import run_searches
 from termloom.sources.dataset import Dataset
 from termloom.spec import IndexSpec, Numeric, Tag, Text
 from termloom.store import DocumentStore
@@ -99,7 +99,6 @@ def search_all_options(spark: SparkSession, data_dir: str, out_dir: str | None =
     pages, rejected = run_searches(
         index,
         data["saved_searches"].withColumnRenamed("search_id", "query_id"),
-        tag_field="tags",
         returnable=RETURNABLE_FIELDS,
         expanders={"synonyms": synonyms(data["synonyms"])},
     )
@@ -113,7 +112,7 @@ def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     index = articles_index(data, ARTICLE_FIELDS, analyzer=analyzer(data, stemming=True))
     searches = saved_searches(data).where("query_text != ''")
     styles = {"highlight": Highlight(), "summarize": Summarize(("body",))}
-    pages = run_searches(index, searches, tag_field="tags", returnable=["title", "body"], **styles).pages
+    pages = run_searches(index, searches, returnable=["title", "body"], **styles).pages
     return per_search(pages, "place", "doc_key", "content['title'] AS title", "content['body'] AS summary")
 
 

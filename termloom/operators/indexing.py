@@ -18,6 +18,7 @@ Every function takes a list of definitions and serves them all in one pass. If t
 column ``_index`` says which one a row belongs to.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from functools import partial
@@ -39,6 +40,8 @@ from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
 INDEX_NUMBER = "_index"
 
+_DERIVED_COLUMN = re.compile(r"_(index|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
+
 # Looking for more substrings than this costs more than analyzing a text.
 _MAX_NEEDLES = 16
 
@@ -62,6 +65,11 @@ def stored(documents: DataFrame, name: str | None) -> Column:
     return F.col(sql_name(name))
 
 
+def stored_columns(docs: DataFrame) -> list[str]:
+    """The columns of ``docs`` that came with the documents."""
+    return [name for name in docs.columns if name != "doc_key" and not _DERIVED_COLUMN.fullmatch(name)]
+
+
 def parsed_column(spec: IndexSpec, field: Field) -> str:
     """The column of ``docs`` that holds a tag, numeric or geo field in parsed form."""
     return _parsed_name(type(field), spec.declared(type(field)).index(field))
@@ -119,7 +127,7 @@ def without_content(docs: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     names = sorted({name for spec in specs for name in spec.sort_fields})
     if is_untyped(docs):
         return docs.withColumn("doc", F.map_filter("doc", lambda name, _: name.isin(names)))
-    return docs.drop(*(c for c in docs.columns if not (c == "doc_key" or c in names or c.startswith("_"))))
+    return docs.drop(*(name for name in stored_columns(docs) if name not in names))
 
 
 def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[str] | None = None) -> DataFrame:

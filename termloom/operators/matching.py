@@ -135,12 +135,8 @@ def score_pairs(index: Index, queries: Queries, pairs: DataFrame, scorer: Scorer
     """Add the ``score`` to distinct ``query_id, doc_key`` pairs, whether or not the document matches."""
     hit = Hit(index)
     score = scorer(hit)
-    index = index.pinned(queries.terms) if hit.uses_df else index
-    table = _with_df(index, queries) if hit.uses_df else queries.table
-    probes = lookup_join(pairs.select("query_id", "doc_key"), table, "query_id", salt_by="doc_key")
-    matches = lookup_join(index.postings(queries.terms), probes, ["doc_key", "term"])
     sums = (
-        _follow_routes(index.spec, queries, matches)
+        match_pairs(index, queries, pairs, with_df=hit.uses_df)
         .groupBy("query_id", "doc_key")
         .agg(F.max("n_words").alias("n_words"), queries.n_matched(), *hit.aggregates())
     )
@@ -162,6 +158,14 @@ def match_terms(index: Index, queries: Queries, *, with_df: bool = False, all_wo
     return _follow_routes(index.spec, queries, matches)
 
 
+def match_pairs(index: Index, queries: Queries, pairs: DataFrame, *, with_df: bool = False) -> DataFrame:
+    """The matches of some distinct ``query_id, doc_key`` pairs, looked up by key."""
+    index = index.pinned(queries.terms) if with_df else index
+    table = _with_df(index, queries) if with_df else queries.table
+    probes = lookup_join(pairs.select("query_id", "doc_key"), table, "query_id", salt_by="doc_key")
+    return _follow_routes(index.spec, queries, lookup_join(index.postings(queries.terms), probes, ["doc_key", "term"]))
+
+
 def matched_terms() -> Column:
     """Measure: the document's distinct matching terms, in byte order."""
     return F.expr("sort_array(collect_list(term)) AS matched_terms")

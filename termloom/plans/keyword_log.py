@@ -4,7 +4,7 @@ Requests with the same set of terms are one query, whatever their case, order an
 answered once and its answer is dealt out to its requests, so a popular query costs no more than a rare one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.snippets import Highlight, first_excerpt, locate_words
@@ -27,6 +27,16 @@ def check_requests(requests: DataFrame) -> Checked:
     return check_rows(requests, "request_id", faults)
 
 
+def query_name(index: Index, text: Column) -> Column:
+    """A ``query_id`` that equal queries share: the distinct terms in byte order, joined by spaces."""
+    return F.array_join(F.sort_array(F.array_distinct(index.spec.analyzer.terms(text))), " ")
+
+
+def query_words() -> Column:
+    """The terms of a ``query_id`` that ``query_name`` made."""
+    return F.split("query_id", " ")
+
+
 class KeywordLog:
     """Requests ``request_id, query_text, page_offset, page_size`` on one index. Repeated rows count once.
 
@@ -35,15 +45,13 @@ class KeywordLog:
 
     def __init__(self, index: Index, requests: DataFrame, *expanders: Expander):
         self._index = index
-        # A query is named by its distinct terms in byte order, joined by spaces.
-        terms = F.sort_array(F.array_distinct(index.spec.analyzer.terms(F.col("query_text"))))
-        named = with_page_defaults(requests).withColumn("query_id", F.array_join(terms, " "))
+        named = with_page_defaults(requests).withColumn("query_id", query_name(index, F.col("query_text")))
         self._requests = materialize(named.select("request_id", *_PAGE).distinct())
         self._distinct = (
             self._requests.where("query_id != ''")
             .groupBy("query_id")
             .agg(F.count("*").alias("n_requests"))
-            .withColumn("words", F.split("query_id", " "))
+            .withColumn("words", query_words())
         )
         self._queries = Queries.of(index, self._distinct.drop("n_requests"), *expanders)
 
@@ -85,10 +93,11 @@ class KeywordLog:
     def cards(self, depth: int, *, newest_by: str, title: str, body: str) -> DataFrame:
         """``request_id, place, doc_key, title, snippet`` for the newest hits, with the query's words marked."""
         index, analyzer = self._index, self._index.spec.analyzer
+        index.spec.require("highlights")
         hits = find_hits(index, self._queries).select("query_id", "doc_key")
         dated = index.attach(hits, {"date": index.sort_key(newest_by)})
         newest = top_per_group(dated, "query_id", [F.desc_nulls_last("date"), F.asc("doc_key")], depth)
-        newest = measure(newest.select("query_id", "place", "doc_key", F.split("query_id", " ").alias("words")))
+        newest = measure(newest.select("query_id", "place", "doc_key", query_words().alias("words")))
 
         # A long document can be on the cards of many queries, so its body is analyzed once for all of them.
         texts = {"title": index.stored(title), "body": index.stored(body)}

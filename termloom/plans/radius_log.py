@@ -15,6 +15,7 @@ from termloom.operators.matching import Queries, find_hits
 from termloom.operators.nearby import PlaceGrid
 from termloom.operators.ranking import has_negative_paging, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
+from termloom.plans.keyword_log import query_name, query_words
 from termloom.sources.scratch import materialize
 from termloom.spec import Geo
 
@@ -64,13 +65,10 @@ class Places:
         Rows without terms or without a point are left out. Each distinct name is searched once, and its
         hits form a scope of their own in the grid, so neither a common name nor a crowded spot pairs up.
         """
-        terms = F.sort_array(F.array_distinct(self.index.spec.analyzer.terms(F.col("name"))))
-        circles = materialize(
-            wanted.select(F.col("request_id").alias("circle_id"), F.array_join(terms, " ").alias("scope"), "point.*")
-            .where("scope != '' AND lon IS NOT NULL")
-            .distinct()
-        )
-        names = circles.selectExpr("scope AS query_id").distinct().withColumn("words", F.split("query_id", " "))
+        scope = query_name(self.index, F.col("name")).alias("scope")
+        circles = wanted.select(F.col("request_id").alias("circle_id"), scope, "point.*")
+        circles = materialize(circles.distinct()).where("scope != '' AND lon IS NOT NULL")
+        names = circles.selectExpr("scope AS query_id").distinct().withColumn("words", query_words())
         named = find_hits(self.index, Queries.of(self.index, names)).selectExpr("query_id AS scope", "doc_key")
         grid = PlaceGrid(self.index.attach(named, self._columns()))
         found = grid.search(circles.withColumns({"metres": F.lit(float(metres)), "depth": F.lit(1)}))

@@ -10,7 +10,7 @@ from termloom.errors import InvalidRequest
 from termloom.functions.expressions import all_of, sql_in
 from termloom.functions.snippets import Formatter, Highlight, Summarize
 from termloom.index import Index
-from termloom.operators.indexing import is_untyped
+from termloom.operators.indexing import is_untyped, stored_columns
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE, by_score, top_per_group
 from termloom.operators.scoring import Hit, Scorer, tfidf
 from termloom.plans.conditions import Condition, Everything
@@ -139,30 +139,26 @@ def _hits(index: Index, request: SearchRequest) -> DataFrame:
 
 def _present(index: Index, request: SearchRequest, formatter: Formatter, hits: DataFrame) -> DataFrame:
     """The hits with their content. Unless fields are named, untyped documents come as the map ``doc``."""
-    fetched = {"hit_payload": F.col("_payload")} if request.with_payloads else {}
-    leading = {
-        "place": "place" in hits.columns,
-        "doc_key": True,
-        "score": request.scorer,
-        "hit_payload": request.with_payloads,
-        "sort_key": request.with_sort_keys,
-    }
-    shown, terms = [F.col(name) for name, asked in leading.items() if asked], F.col("matched_terms")
-
-    names = request.return_fields
-    if names is None and is_untyped(index.docs):
-        fetched["doc"] = F.col("doc")
-        shown.append(formatter.fields(F.col("doc"), terms).alias("doc"))
-    elif names is None:
-        names = [name for name in index.docs.columns if name != "doc_key" and not name.startswith("_")]
-    for number, name in enumerate(dict.fromkeys(names or ())):
-        fetched[f"_field_{number}"] = index.stored(name)
-        text, n_fragments = formatter.field(name, F.col(f"_field_{number}"), terms)
-        label = f"doc_{name}" if name in _RESULT_COLUMNS else name
-        shown.append(text.alias(label))
-        if n_fragments is not None:
-            shown.append(n_fragments.alias(f"{label}_fragments"))
+    as_map = request.return_fields is None and is_untyped(index.docs)
+    names = stored_columns(index.docs) if request.return_fields is None else request.return_fields
+    fields = {} if as_map else {f"_field_{number}": name for number, name in enumerate(dict.fromkeys(names))}
+    terms = F.col("matched_terms")
+
+    fetched = {column: index.stored(name) for column, name in fields.items()}
+    formatted = {column: formatter.field(name, F.col(column), terms) for column, name in fields.items()}
+    if as_map:
+        fetched["doc"], formatted["doc"] = F.col("doc"), formatter.fields(F.col("doc"), terms)
+    if request.with_payloads:
+        fetched["hit_payload"] = F.col("_payload")
     rows = index.attach(hits, fetched)
-    if request.highlight or request.summarize:
-        rows = spread(rows, "doc_key")
+    rows = (spread(rows, "doc_key") if request.highlight or request.summarize else rows).withColumns(formatted)
+
+    shown = [F.col(name) for name in ("place", "doc_key", "score", "hit_payload", "doc") if name in rows.columns]
+    if request.with_sort_keys:
+        shown.append(F.col("sort_key"))
+    for column, name in fields.items():
+        label = f"doc_{name}" if name in _RESULT_COLUMNS else name
+        shown.append(F.col(column)["text"].alias(label))
+        if formatter.summarizes(name):
+            shown.append(F.col(column)["n_fragments"].alias(f"{label}_fragments"))
     return rows.select(*shown)

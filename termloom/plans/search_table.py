@@ -1,48 +1,65 @@
-"""A table of searches, each with its own options, answered in one pass over an index.
+"""A table of searches, answered in one pass over an index, one kind of option at a time.
 
-A search is a ``query_id`` with any of the columns in ``termloom.sources.dataset.SEARCH_OPTIONS``.
+A search is a ``query_id`` with some of the columns in ``termloom.sources.dataset.SEARCH_OPTIONS``.
+``termloom.plans.all_options`` applies them all at once.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from termloom.functions.expressions import is_given, sql_in
-from termloom.functions.snippets import Highlight, Summarize
-from termloom.functions.values import normalize_tags
 from termloom.index import Index
 from termloom.operators import filters
-from termloom.operators.expansion import DEFAULT_QUERY_LANGUAGE, default_expanders, only_where
+from termloom.operators.expansion import DEFAULT_QUERY_LANGUAGE
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.matching import (
-    Expander,
     Queries,
     find_hits,
     locations,
-    match_terms,
-    matched_terms,
+    match_pairs,
     phrase_gap,
     phrase_occurrences,
     phrase_slots,
 )
-from termloom.operators.ranking import by_score, has_negative_paging, paginate, rank_in_groups, top_per_group
-from termloom.operators.rejects import check_rows
-from termloom.operators.scoring import SCORERS, Hit, Scorer, tfidf
-from termloom.sources.dataset import SEARCH_OPTIONS
-from termloom.sources.scratch import materialize, spread
-from termloom.spec import IndexSpec, Numeric, Tag
+from termloom.operators.ranking import by_score, rank_in_groups, top_per_group
+from termloom.operators.scoring import Scorer, tfidf
+from termloom.sources.scratch import materialize
+from termloom.spec import IndexSpec, Numeric
 
-_HAS_NO_QUERY = "coalesce(query_text, '') = ''"
 
+class ChosenOrder:
+    """One sort order for searches that each choose their ``sort_field``, among ``fields``, and ``sort_desc``."""
 
-class Answers(NamedTuple):
-    """The result pages, and the searches that could not be run with their ``reason``."""
+    def __init__(self, index: Index, fields: Iterable[str]):
+        self._index = index
+        self._fields = {f"sort_{number}": name for number, name in enumerate(fields)}
 
-    pages: DataFrame
-    rejected: DataFrame
+    def doc_columns(self) -> dict[str, Column]:
+        """The columns over ``docs`` that ``keys`` reads."""
+        return {column: self._index.sort_key(name) for column, name in self._fields.items()}
+
+    def keys(self) -> list[Column]:
+        """The three columns that ``order`` reads. Those that a search does not use are null."""
+        numbers, texts = [F.lit(None).cast("double")], [F.lit(None).cast("string")]
+        for column, name in self._fields.items():
+            is_number = isinstance(self._index.spec.sort_fields[name], Numeric)
+            (numbers if is_number else texts).append(F.when(F.col("sort_field") == name, F.col(column)))
+        number, text, descending = F.coalesce(*numbers), F.coalesce(*texts), F.expr("sort_desc IS TRUE")
+        return [
+            F.when(descending, -number).otherwise(number).alias("rising_number"),
+            F.when(~descending, text).alias("rising_text"),
+            F.when(descending, text).alias("falling_text"),
+        ]
+
+    @staticmethod
+    def order() -> list[Column]:
+        return [F.asc_nulls_last("rising_number"), F.asc_nulls_last("rising_text"), F.desc_nulls_last("falling_text")]
+
+
+def has_no_query() -> Column:
+    return F.expr("coalesce(query_text, '') = ''")
 
 
 def has_flag(name: str) -> Column:
@@ -80,8 +97,18 @@ def match_within_slop(index: Index, searches: DataFrame) -> DataFrame:
 def match_excluding(index: Index, searches: DataFrame) -> DataFrame:
     """The verbatim hits, or all documents for an empty query, less those with any term of ``exclude_text``."""
     hits = find_hits(index, Queries.of(index, searches.select("query_id", "query_text")))
-    everything = filters.match_everything(index, searches.where(_HAS_NO_QUERY))
-    return _without_excluded(index, hits.select("query_id", "doc_key").unionByName(everything), searches)
+    everything = filters.match_everything(index, searches.where(has_no_query()))
+    return without_excluded(index, hits.select("query_id", "doc_key").unionByName(everything), searches)
+
+
+def without_excluded(index: Index, hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """The hits that hold no term of their search's ``exclude_text``.
+
+    The terms are looked up in the hits, so excluding a common word costs no more than excluding a rare one.
+    """
+    unwanted = Queries.of(index, searches.selectExpr("query_id", "exclude_text AS query_text"))
+    hits, keys = materialize(hits), ["query_id", "doc_key"]
+    return lookup_join(hits, match_pairs(index, unwanted, hits).select(*keys), keys, "left_anti")
 
 
 def changed_hits(before: Index, after: Index, searches: DataFrame) -> DataFrame:
@@ -98,9 +125,10 @@ def changed_hits(before: Index, after: Index, searches: DataFrame) -> DataFrame:
 def sort_hits(index: Index, queries: Queries, searches: DataFrame) -> DataFrame:
     """``query_id, place, doc_key`` for all hits, ordered by each search's ``sort_field`` and ``sort_desc``."""
     options = searches.select("query_id", "sort_field", "sort_desc")
-    hits = find_hits(index, queries, columns=_sort_values(index), options=options)
-    keyed = hits.select("query_id", "doc_key", *_sort_keys(index.spec))
-    ranked = rank_in_groups(keyed, ["query_id"], [*_sort_order(), F.asc("doc_key")])
+    sorting = ChosenOrder(index, index.spec.sort_fields)
+    hits = find_hits(index, queries, columns=sorting.doc_columns(), options=options)
+    keyed = hits.select("query_id", "doc_key", *sorting.keys())
+    ranked = rank_in_groups(keyed, ["query_id"], [*sorting.order(), F.asc("doc_key")])
     return ranked.select("query_id", "place", "doc_key")
 
 
@@ -127,135 +155,7 @@ def search_across(indexes: list[Index], searches: DataFrame, top: int, scorer: S
     return top_per_group(hits, "query_id", by_score("index_name", "doc_key"), top, with_total=True)
 
 
-def run_searches(
-    index: Index,
-    searches: DataFrame,
-    *,
-    tag_field: str,
-    returnable: list[str],
-    expanders: Mapping[str, Expander] | None = None,
-    scorers: Mapping[str, Scorer] = SCORERS,
-    highlight: Highlight | None = None,
-    summarize: Summarize | None = None,
-) -> Answers:
-    """Run every search with all its options: ``query_id, place, doc_key, score, total, content``.
-
-    Words are expanded by the named ``expander``, or else by stem and sound, unless the search is
-    ``VERBATIM``. An empty query starts from all documents. Hits must also meet the slop, carry one of
-    ``any_tags`` in ``tag_field``, pass the filters, be among ``in_keys`` and hold no excluded term. They are
-    ordered by ``sort_field`` if there is one, and otherwise by the named ``scorer``, TF-IDF by default.
-    ``highlight`` and ``summarize`` apply to the content of all searches.
-    """
-    spec, expanders = index.spec, expanders or {}
-    formatter = spec.formatter(highlight, summarize)
-    unset = [field for field in T.StructType.fromDDL(SEARCH_OPTIONS) if field.name not in searches.columns]
-    searches = searches.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unset})
-    faults = {
-        "unsupported_language": query_language(spec).isNull(),
-        "unknown_expander": ~F.expr(sql_in("expander", ["", *expanders])),
-        "unknown_scorer": ~F.expr(sql_in("scorer", ["", *scorers])),
-        "unsortable_field": names_unsortable_field(spec),
-        "negative_paging": has_negative_paging(),
-    }
-    searches, rejected = check_rows(searches, "query_id", faults)
-    searches = materialize(
-        searches.withColumns(
-            {"words": flagged_words(spec), "lang": query_language(spec), "any_tags": normalize_tags(F.col("any_tags"))}
-        )
-    )
-
-    hits = _candidates(index, searches, tag_field, expanders, scorers)
-    close_enough = F.expr("slop IS NULL OR size(phrase) = 0") | (phrase_gap(F.col("phrase")) <= F.col("slop"))
-    tagged = F.expr("size(any_tags) = 0 OR arrays_overlap(any_tags, tags)")
-    hits = hits.where(filters.in_ranges(spec) & tagged & close_enough)
-    relevance = F.expr("IF(sort_field IS NULL, round(score, 6), NULL) AS relevance")
-    hits = hits.select("query_id", "doc_key", "score", "matched_terms", relevance, *_sort_keys(spec))
-    hits = _without_excluded(index, filters.keep_listed_keys(hits, searches), searches)
-
-    order = [*_sort_order(), F.desc("relevance"), F.asc("doc_key")]
-    columns = ["query_id", "place", "doc_key", "score", "total"]
-    pages = paginate(hits, searches.select("query_id", "page_offset", "page_size"), order)
-    pages = with_content(index, pages.select(*columns, "matched_terms"), searches, returnable)
-    content = formatter.fields(F.col("content"), F.col("matched_terms")).alias("content")
-    return Answers((spread(pages, "doc_key") if highlight or summarize else pages).select(*columns, content), rejected)
-
-
 def _located_hits(index: Index, searches: DataFrame, *options: str) -> DataFrame:
     searches = searches.withColumn("words", index.spec.analyzer.terms(F.col("query_text")))
     phrases = searches.select("query_id", phrase_slots(F.col("words")).alias("phrase"), *options)
     return find_hits(index, Queries.of(index, searches), locations(index.spec), options=phrases)
-
-
-def _candidates(
-    index: Index, searches: DataFrame, tag_field: str, expanders: Mapping[str, Expander], scorers: Mapping[str, Scorer]
-) -> DataFrame:
-    """Scored candidates, with the options of their search and the document columns that these look at."""
-    spec = index.spec
-    chosen = F.when(~has_flag("VERBATIM"), F.expr("coalesce(expander, '')"))
-    applicable = [*(("", expander) for expander in default_expanders(spec)), *expanders.items()]
-    words = searches.select("query_id", "words", "lang", "in_fields", chosen.alias("chosen"))
-    queries = Queries.of(index, words, *(only_where(F.col("chosen") == name, each) for name, each in applicable))
-
-    def chosen_scorer(hit: Hit) -> Column:
-        score = tfidf(hit)
-        for name, scorer in scorers.items():
-            score = F.when(F.col("scorer") == name, scorer(hit)).otherwise(score)
-        return score
-
-    options = searches.select(
-        *("query_id", "scorer", "slop", "any_tags", "sort_field", "sort_desc"),
-        F.col("payload").alias("query_payload"),
-        phrase_slots(F.col("words")).alias("phrase"),
-        *filters.range_bounds(spec),
-    )
-    return find_hits(
-        index,
-        queries,
-        locations(spec),
-        matched_terms(),
-        scorer=chosen_scorer,
-        columns={"tags": index.parsed(tag_field, Tag), **filters.range_values(index), **_sort_values(index)},
-        options=options,
-        also=_textless_candidates(index, searches.where(_HAS_NO_QUERY), tag_field),
-    )
-
-
-def _textless_candidates(index: Index, searches: DataFrame, tag_field: str) -> DataFrame | None:
-    """Candidates for the searches without words, drawn from the first other condition that each has."""
-    sources = {
-        "in_keys": filters.listed_keys,
-        "any_tags": lambda chosen: filters.match_tags(index, tag_field, chosen).drop("n_tags"),
-        "filters": lambda chosen: filters.match_ranges(index, chosen),
-    }
-    first = F.coalesce(*(F.when(is_given(F.col(option)), option) for option in sources), F.lit("nothing"))
-    sources["nothing"] = lambda chosen: filters.match_everything(index, chosen)
-    in_use = sorted(searches.agg(F.collect_set(first)).first()[0])
-    return unite(sources[option](searches.where(first == option)) for option in in_use) if in_use else None
-
-
-def _without_excluded(index: Index, hits: DataFrame, searches: DataFrame) -> DataFrame:
-    unwanted = Queries.of(index, searches.selectExpr("query_id", "exclude_text AS query_text"))
-    keys = ["query_id", "doc_key"]
-    return lookup_join(hits, match_terms(index, unwanted).select(*keys), keys, "left_anti")
-
-
-def _sort_values(index: Index) -> dict[str, Column]:
-    return {f"sort_{n}": index.sort_key(name) for n, name in enumerate(index.spec.sort_fields)}
-
-
-def _sort_keys(spec: IndexSpec) -> list[Column]:
-    """Three keys that one order can serve for all searches. Those that a search does not use are null."""
-    numbers, texts = [F.lit(None).cast("double")], [F.lit(None).cast("string")]
-    for n, (name, field) in enumerate(spec.sort_fields.items()):
-        value = F.when(F.col("sort_field") == name, F.col(f"sort_{n}"))
-        (numbers if isinstance(field, Numeric) else texts).append(value)
-    number, text, descending = F.coalesce(*numbers), F.coalesce(*texts), F.expr("sort_desc IS TRUE")
-    return [
-        F.when(descending, -number).otherwise(number).alias("rising_number"),
-        F.when(~descending, text).alias("rising_text"),
-        F.when(descending, text).alias("falling_text"),
-    ]
-
-
-def _sort_order() -> list[Column]:
-    return [F.asc_nulls_last("rising_number"), F.asc_nulls_last("rising_text"), F.desc_nulls_last("falling_text")]

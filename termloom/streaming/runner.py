@@ -23,7 +23,8 @@ def replay(log: DataFrame, sink: Sink, folder: str, *, arrival: str = "received_
     """Backfill through the streaming path: deliver a stored log in order of arrival, in about equal parts.
 
     Each part lands as files in ``<folder>/inbox`` and is taken by a run of its own, resumed from
-    ``<folder>/checkpoint``, just as a scheduled job would take them. Rows are not altered.
+    ``<folder>/checkpoint``, just as a scheduled job would take them. Rows are not altered. A second replay
+    into the same folder first finishes an interrupted batch and then delivers the log again, which changes nothing.
     """
     arrived = F.coalesce(F.unix_seconds(arrival), F.lit(0))
     cuts = log.select(arrived.alias("at")).approxQuantile("at", [n / deliveries for n in range(1, deliveries)], 0.01)
