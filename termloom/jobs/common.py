@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import DEFAULT_LANGUAGES, Analyzer
 from termloom.index import ScanIndex
+from termloom.operators.codec import decode_maps
+from termloom.operators.indexing import fields_read
 from termloom.operators.records import check_records
 from termloom.sources.catalog import Catalog
 from termloom.sources.dataset import Dataset
@@ -69,6 +71,11 @@ def posts_spec(data: Dataset, **options: Any) -> IndexSpec:
     return IndexSpec("posts", TITLE_AND_BODY, prefixes=("post:",), analyzer=analyzer(data), **options)
 
 
+def keyspace_documents(data: Dataset, *specs: IndexSpec) -> DataFrame:
+    """Every document of the keyspace, with only the fields that these indexes read, however many it has."""
+    return decode_maps(data["hash_fields"], fields_read(specs))
+
+
 def saved_searches(data: Dataset, *options: str) -> DataFrame:
     """The saved searches as ``query_id, query_text`` and the named options. No other option applies."""
     return data["saved_searches"].selectExpr("search_id AS query_id", "query_text", *options)

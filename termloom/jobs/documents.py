@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs.common import Output, accepted_city_records
+from termloom.jobs.common import Output, accepted_city_records, keyspace_documents
 from termloom.operators import codec, keyspace, records
 from termloom.sources.dataset import Dataset
 from termloom.spec import IndexSpec, Text
@@ -57,10 +57,10 @@ def delete_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def purge_indexed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the expired offers and venues, then drop the index with its documents. Writes ``keyspace``."""
-    fields, out = Dataset(spark, data_dir)["hash_fields"], Output(spark, out_dir)
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
     spec = IndexSpec("expired", (Text("title"),), prefixes=("offer:", "venue:"), filter="doc['status'] = 'expired'")
-    out.catalog.create(spec, codec.decode_maps(fields), rebuild=True)
-    return out.catalog.purge(spec.name, fields, out.table("keyspace"))
+    out.catalog.create(spec, keyspace_documents(data, spec), rebuild=True)
+    return out.catalog.purge(spec.name, data["hash_fields"], out.table("keyspace"))
 
 
 def decode_map(spark: SparkSession, data_dir: str) -> DataFrame:

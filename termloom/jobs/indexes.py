@@ -17,10 +17,10 @@ from termloom.jobs.common import (
     analyzer,
     articles_index,
     articles_spec,
+    keyspace_documents,
     posts_spec,
 )
 from termloom.operators import audit, indexing, keyspace, records, vocabulary
-from termloom.operators.codec import decode_maps
 from termloom.operators.filters import tag_postings
 from termloom.operators.joins import unite
 from termloom.plans.search import SearchRequest, find
@@ -79,18 +79,19 @@ def index_catalog_build(
     """Build all defined indexes of the keyspace together, save them, and report their sizes."""
     data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
     specs = read_definitions(data["index_specs"], analyzer(data))
-    return audit.index_sizes(spark, catalog.create_all(specs, decode_maps(data["hash_fields"]), rebuild=rebuild))
+    return audit.index_sizes(spark, catalog.create_all(specs, keyspace_documents(data, *specs), rebuild=rebuild))
 
 
 def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the posts index, refresh it for the written documents, and compare its vocabulary before and after."""
     data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
-    before = catalog.create(posts_spec(data), decode_maps(data["hash_fields"]), rebuild=True)
+    spec = posts_spec(data)
+    before = catalog.create(spec, keyspace_documents(data, spec), rebuild=True)
 
     writes = keyspace.check_writes(data["doc_writes"]).accepted
     keys = keyspace.written_keys(writes)
     cells = keyspace.all_cells(data["hash_fields"].join(keys, "doc_key", "left_semi"), writes)
-    after = catalog.refresh(before.spec.name, keys, keyspace.live_documents(cells))
+    after = catalog.refresh(spec.name, keys, keyspace.live_documents(cells, indexing.fields_read([spec])))
 
     old = before.vocabulary().selectExpr("term", "df AS df_before")
     return old.join(after.vocabulary().selectExpr("term", "df AS df_after"), "term", "full").fillna(0)
@@ -120,22 +121,25 @@ def index_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_filter(spark: SparkSession, data_dir: str, condition: str = LIVE_AND_RECENT) -> DataFrame:
     """List the documents that an index with a filter covers: by default the live ones that are priced or recent."""
     spec = IndexSpec("filtered", (Text("title"),), filter=condition)
-    index = ScanIndex(spec, decode_maps(Dataset(spark, data_dir)["hash_fields"]))
+    index = ScanIndex(spec, keyspace_documents(Dataset(spark, data_dir), spec))
     return index.docs.select("doc_key", index.stored("title").alias("title"))
 
 
 def index_doc_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its language and rank in every defined index that covers it."""
     data = Dataset(spark, data_dir)
-    specs = read_definitions(data["index_specs"], Analyzer(languages=data.languages))
-    docs = indexing.build_docs(decode_maps(data["hash_fields"]), specs)
+    defined = read_definitions(data["index_specs"], Analyzer(languages=data.languages))
+    specs = [replace(spec, fields=()) for spec in defined]
+    docs = indexing.build_docs(keyspace_documents(data, *specs), specs)
     return docs.select(audit.index_name(specs), "doc_key", F.expr("_lang AS lang"), F.expr("_rank AS doc_rank"))
 
 
 def index_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the valid, malformed and missing numbers and points that each defined index would meet."""
     data = Dataset(spark, data_dir)
-    return audit.field_audit(decode_maps(data["hash_fields"]), read_definitions(data["index_specs"]))
+    defined = read_definitions(data["index_specs"])
+    specs = [replace(spec, fields=spec.declared(Numeric) + spec.declared(Geo)) for spec in defined]
+    return audit.field_audit(keyspace_documents(data, *specs), specs)
 
 
 def index_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from termloom.jobs.common import (
     TITLE_AND_BODY,
     Output,
     articles_index,
+    keyspace_documents,
     per_search,
     posts_spec,
     saved_searches,
 )
-from termloom.operators.codec import decode_maps
 from termloom.operators.matching import Queries, find_hits
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE, by_score, paginate, top_per_group
 from termloom.operators.rejects import check_rows
@@ -131,7 +131,8 @@ def return_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each saved search on the articles and on the keyspace's posts, and merge the hits by score."""
     data = Dataset(spark, data_dir)
-    posts = ScanIndex(posts_spec(data, **COUNTS), decode_maps(data["hash_fields"], ["title", "body"]))
+    spec = posts_spec(data, **COUNTS)
+    posts = ScanIndex(spec, keyspace_documents(data, spec))
     best = search_table.search_across([articles_index(data, **COUNTS), posts], saved_searches(data), DEFAULT_PAGE_SIZE)
     return per_search(best, "int(place) AS place", "index_name", "doc_key", "score", "total")
 

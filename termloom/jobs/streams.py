@@ -50,7 +50,7 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _follow_writes(data: Dataset, out: Output, *, initial_scan: bool) -> SavedIndex:
-    spec, store = posts_spec(data), DocumentStore(data.spark, out.folder)
+    spec, store = posts_spec(data, content=False), DocumentStore(data.spark, out.folder)
     store.seed(data["hash_fields"])
     if not store.index_exists(spec.name):
         store.create_index(spec, initial_scan=initial_scan)

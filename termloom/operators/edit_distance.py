@@ -9,10 +9,9 @@ every candidate is then verified.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom import settings
 from termloom.errors import InvalidRequest
 from termloom.operators.joins import lookup_join
-from termloom.sources.scratch import measure
+from termloom.sources.scratch import measure, on_all_cores
 
 MAX_DISTANCE = 3
 
@@ -60,7 +59,7 @@ def _word_keys(words: DataFrame, distance: int) -> DataFrame:
 def _term_keys(vocabulary: DataFrame, distance: int) -> DataFrame:
     if not 0 <= distance <= MAX_DISTANCE:
         raise InvalidRequest(f"the edit distance must lie from 0 to {MAX_DISTANCE}")
-    terms = vocabulary.repartition(settings.cores(vocabulary.sparkSession), "term")
+    terms = on_all_cores(vocabulary, "term")
     short = _remainders(terms.where(f"length(term) <= {_LONGEST_SHORT_WORD + distance}"), "term", distance)
     word_sizes = F.expr(f"explode(sequence(length(term) - {distance}, length(term) + {distance}))")
     long = terms.where(f"length(term) > {_LONGEST_SHORT_WORD - distance}").withColumn("size", word_sizes)

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom import settings
 from termloom.functions.phonetic import double_metaphone
 from termloom.index import Index
 from termloom.operators.edit_distance import terms_within
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.matching import Expander
-from termloom.sources.scratch import materialize, measure
+from termloom.sources.scratch import materialize, measure, on_all_cores
 from termloom.spec import IndexSpec, Text
 
 DEFAULT_QUERY_LANGUAGE = "english"
@@ -54,7 +53,7 @@ def sounds(index: Index, words: DataFrame) -> DataFrame:
     """Terms with the word's Double Metaphone code, in the fields that are declared phonetic."""
     phonetic = [bool(field.phonetic) for field in index.spec.searchable(Text)]
     occurs = " OR ".join(f"field_tf[{n}] > 0" for n, wanted in enumerate(phonetic) if wanted) or "false"
-    terms = index.vocabulary().where(occurs).repartition(settings.cores(index.spark), "term")
+    terms = on_all_cores(index.vocabulary().where(occurs), "term")
     # Unless it is materialized, Spark pushes the code below the vocabulary's aggregation, to every posting.
     terms = materialize(terms.select("term", double_metaphone("term").alias("form")))
     coded = _distinct_words(words).withColumn("form", double_metaphone("word"))

@@ -41,6 +41,7 @@ from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 INDEX_NUMBER = "_index"
 
 _DERIVED_COLUMN = re.compile(r"_(index|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
+_NAMED_FIELD = re.compile(r"\bdoc\['([^'\\]*)'\]")
 
 # Looking for more substrings than this costs more than analyzing a text.
 _MAX_NEEDLES = 16
@@ -75,6 +76,17 @@ def parsed_column(spec: IndexSpec, field: Field) -> str:
     return _parsed_name(type(field), spec.declared(type(field)).index(field))
 
 
+def fields_read(specs: Sequence[IndexSpec]) -> list[str] | None:
+    """The fields of untyped documents that these indexes look at; None if a filter may look at any."""
+    names = set()
+    for spec in specs:
+        if re.search(r"(?i)\bdoc\b", _NAMED_FIELD.sub("", spec.filter or "")):
+            return None
+        names |= {field.name for field in spec.fields} | set(_NAMED_FIELD.findall(spec.filter or ""))
+        names |= {spec.language_field, spec.rank_field, spec.payload_field} - {None}
+    return sorted(names)
+
+
 def has_prefix(spec: IndexSpec) -> Column:
     """Whether a key is in the index's part of the keyspace."""
     if not spec.prefixes:

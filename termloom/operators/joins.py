@@ -25,13 +25,15 @@ def lookup_join(
     how: str = "inner",
     *,
     salt_by: str | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal keys, as an inner, left, semi or anti join.
 
     The lookup is materialized and measured. If it is small it is broadcast, and ``rows`` do not move.
     Otherwise both sides are shuffled. Name a column that varies among the rows of one key as ``salt_by``
     whenever a key can be hot on either side: such a key is then split among tasks in proportion to the
-    rows that it yields, and only its part of the lookup is copied.
+    rows that it yields, and only its part of the lookup is copied. Finding such keys takes a pass over
+    ``rows``; set ``costly`` if they should be materialized for it rather than computed twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
@@ -40,6 +42,7 @@ def lookup_join(
     if salt_by is None:
         return rows.join(lookup.frame.hint("merge"), keys, how)
 
+    rows = materialize(rows) if costly else rows
     hot = F.broadcast(_hot_keys(rows, lookup.frame, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))

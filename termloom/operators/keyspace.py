@@ -10,6 +10,8 @@ latest cell, unless the document was cleared after it. That is a maximum per key
 before the shuffle however hot a key is, and late or repeated writes change nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,19 +93,24 @@ def live_fields(cells: DataFrame) -> DataFrame:
     return _surviving(cells).select("doc_key", "field_name", "field_value")
 
 
-def live_documents(cells: DataFrame) -> DataFrame:
-    """The untyped documents, ``(doc_key, doc)``, that the cells describe."""
-    surviving = "filter(cells, cell -> cleared_at IS NULL OR cell.seq >= cleared_at)"
+def live_documents(cells: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """The untyped documents, ``(doc_key, doc)``, that the cells describe.
+
+    Naming ``fields`` keeps the other values out of the shuffle; every document still gets a row.
+    """
+    if fields is not None:
+        cells = cells.withColumn("field_value", F.when(F.col("field_name").isin(list(fields)), F.col("field_value")))
     return (
         latest_cells(cells)
         .groupBy("doc_key")
         .agg(
             F.expr("max(seq) FILTER (WHERE field_name IS NULL) AS cleared_at"),
-            F.expr("collect_list(struct(seq, field_name, field_value)) FILTER (WHERE field_name IS NOT NULL) AS cells"),
+            F.expr("max(seq) FILTER (WHERE field_name IS NOT NULL) AS set_at"),
+            F.expr("collect_list(struct(seq, field_name, field_value)) FILTER (WHERE field_value IS NOT NULL) AS held"),
         )
-        .selectExpr("doc_key", f"{surviving} AS cells")
-        .where("size(cells) > 0")
-        .selectExpr("doc_key", "map_from_arrays(cells.field_name, cells.field_value) AS doc")
+        .where("cleared_at IS NULL OR set_at >= cleared_at")
+        .selectExpr("doc_key", "filter(held, cell -> cleared_at IS NULL OR cell.seq >= cleared_at) AS held")
+        .selectExpr("doc_key", "map_from_arrays(held.field_name, held.field_value) AS doc")
     )
 
 

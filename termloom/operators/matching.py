@@ -40,7 +40,7 @@ _MAX_LOOKUPS = 256
 
 
 class Queries:
-    """A table of queries, resolved into index terms. It can be matched against several indexes.
+    """A table of queries, resolved into index terms.
 
     Attributes:
         table: One row per query and term: ``query_id, n_words, term, routes``.
@@ -127,7 +127,7 @@ def find_hits(
         hits = unite([hits, also])
     hits = index.attach(hits, {**(columns or {}), **hit.doc_columns})
     if options is not None:
-        hits = lookup_join(hits, options, "query_id", salt_by="doc_key")
+        hits = lookup_join(hits, options, "query_id", salt_by="doc_key", costly=True)
     return hits if score is None else hits.withColumn("score", score)
 
 
@@ -152,7 +152,8 @@ def match_terms(index: Index, queries: Queries, *, with_df: bool = False, all_wo
     if all_words and queries.crowded:
         matches = _from_rarest_word(index.pinned(queries.terms), queries)
     else:
-        index = index.pinned(queries.terms) if with_df else index
+        # Counting the terms, or finding the hot ones for a large join, reads the postings a second time.
+        index = index.pinned(queries.terms) if with_df or not queries.table.fits_broadcast else index
         table = _with_df(index, queries) if with_df else queries.table
         matches = lookup_join(index.postings(queries.terms), table, "term", salt_by="doc_key")
     return _follow_routes(index.spec, queries, matches)
@@ -163,7 +164,7 @@ def match_pairs(index: Index, queries: Queries, pairs: DataFrame, *, with_df: bo
     index = index.pinned(queries.terms) if with_df else index
     table = _with_df(index, queries) if with_df else queries.table
     probes = lookup_join(pairs.select("query_id", "doc_key"), table, "query_id", salt_by="doc_key")
-    return _follow_routes(index.spec, queries, lookup_join(index.postings(queries.terms), probes, ["doc_key", "term"]))
+    return _follow_routes(index.spec, queries, lookup_join(index.postings(queries.terms), probes, ["term", "doc_key"]))
 
 
 def matched_terms() -> Column:
@@ -263,7 +264,7 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
     found = first.where("size(others) > 0").select("query_id", "n_words", "doc_key", "others")
     found = found if queries.one_route_each else found.distinct()
     probes = found.selectExpr("query_id", "n_words", "doc_key", "inline(others)")
-    return first.drop("others").unionByName(lookup_join(postings, probes, ["doc_key", "term"]))
+    return first.drop("others").unionByName(lookup_join(postings, probes, ["term", "doc_key"]))
 
 
 def _follow_routes(spec: IndexSpec, queries: Queries, matches: DataFrame) -> DataFrame:

@@ -108,9 +108,10 @@ def paginate(hits: DataFrame, pages: DataFrame, order: Sequence[Column]) -> Data
     wanted = measure(wanted.withColumn("_band", F.explode(bands)), depth=F.expr("max(page_offset + page_size)"))
     ranked = top_per_group(hits, "query_id", order, wanted.figures["depth"] or 0, with_total=True)
     banded = ranked.withColumn("_band", _place_band("place"))
-    paged = lookup_join(banded, wanted, ["query_id", "_band"], salt_by="place")
+    paged = lookup_join(banded, wanted, ["query_id", "_band"], salt_by="place", costly=True)
     return paged.where("place > page_offset AND place <= page_offset + page_size").drop("_band")
 
 
 def _place_band(place: str) -> Column:
-    return F.expr(f"floor(8 * log2({place}))")
+    """Bands hold 64 places at first, and later about a tenth of the places before them."""
+    return F.expr(f"floor(8 * log2(1 + ({place}) DIV 64))")

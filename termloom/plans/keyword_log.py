@@ -16,7 +16,7 @@ from termloom.operators.pruning import approximate_top
 from termloom.operators.ranking import by_score, has_negative_paging, paginate, top_per_group, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
 from termloom.operators.scoring import Scorer, tfidf
-from termloom.sources.scratch import materialize, measure, spread
+from termloom.sources.scratch import materialize, measure, on_all_cores, spread
 
 _PAGE = ["query_id", "page_offset", "page_size"]
 
@@ -53,7 +53,8 @@ class KeywordLog:
             .agg(F.count("*").alias("n_requests"))
             .withColumn("words", query_words())
         )
-        self._queries = Queries.of(index, self._distinct.drop("n_requests"), *expanders)
+        queries = self._distinct.drop("n_requests")
+        self._queries = Queries.of(index, on_all_cores(queries, "query_id") if expanders else queries, *expanders)
 
     def pages(self, scorer: Scorer = tfidf) -> DataFrame:
         """``request_id, place, doc_key, score, total`` for the page that each request asks for."""

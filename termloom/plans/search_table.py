@@ -135,7 +135,7 @@ def sort_hits(index: Index, queries: Queries, searches: DataFrame) -> DataFrame:
 def with_content(index: Index, hits: DataFrame, searches: DataFrame, returnable: list[str]) -> DataFrame:
     """Add ``content``, a map of the ``returnable`` fields that are in ``return_fields``, or all if it is empty."""
     values = F.array(*(index.stored(name).cast("string") for name in returnable))
-    asked = lookup_join(hits, searches.select("query_id", "return_fields"), "query_id", salt_by="doc_key")
+    asked = lookup_join(hits, searches.select("query_id", "return_fields"), "query_id", salt_by="doc_key", costly=True)
     fetched = index.attach(asked, {"content": F.map_from_arrays(F.lit(returnable), values)})
 
     def is_returned(name: Column, value: Column) -> Column:

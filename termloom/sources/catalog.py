@@ -6,69 +6,39 @@ under ``<root>/indexes/<name>`` then puts it to use. A stopped build or refresh
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from termloom import settings
 from termloom.errors import IndexExists, InvalidDefinition, InvalidRequest, UnknownIndex
 from termloom.index import ALL_TERMS, Index, TermFilter
 from termloom.operators import indexing
-from termloom.operators.indexing import INDEX_NUMBER
-from termloom.operators.joins import unite
 from termloom.operators.records import delete_keys
 from termloom.sources.files import Folder
-from termloom.sources.scratch import spread
-from termloom.sources.tables import Table, Version, merge_start, new_data_folder
+from termloom.sources.scratch import materialize, spread
+from termloom.sources.segments import (
+    Files,
+    Segment,
+    current_rows,
+    current_vocabulary,
+    merge_segments,
+    write_keys,
+    write_segment,
+)
+from termloom.sources.tables import Table, Version, merge_start
 from termloom.spec import IndexSpec
 
-_BUCKET = "_bucket"
-_MAX_BUCKETS = 4096
-
-
-@dataclass(frozen=True)
-class _Files:
-    """One saved table: its path under the catalog, its schema, and how many term folders it has."""
-
-    path: str
-    schema: dict
-    n_buckets: int = 1
-
-    def read(self, root: Folder, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        rows = root.spark.read.schema(T.StructType.fromJson(self.schema)).parquet(root / self.path)
-        if self.n_buckets > 1 and terms.listed is not None:
-            buckets = {zlib.crc32(term.encode()) % self.n_buckets for term in terms.listed}
-            rows = rows.where(F.col(_BUCKET).isin(sorted(buckets)))
-        return terms.apply(rows.drop(_BUCKET))
-
-    def share_of(self, number: int, root: Folder) -> _Files:
-        """One index's part of a table that may have been written for several."""
-        fields = [field for field in self.schema["fields"] if field["name"] != INDEX_NUMBER]
-        if fields == self.schema["fields"]:
-            return self
-        path = f"{self.path}/{INDEX_NUMBER}={number}"
-        root.make(path)
-        return replace(self, path=path, schema={**self.schema, "fields": fields})
-
-
-# A segment has the tables "docs", "postings" and "vocabulary". In each segment but the first, "replaces" has the
-# keys whose rows in older segments are out of date, and the vocabulary holds changes to the older counts.
-_Segment = dict[str, _Files]
-
 
 @dataclass(frozen=True)
 class _State:
     """One committed version of an index."""
 
     spec: IndexSpec
-    segments: list[_Segment]
+    segments: list[Segment]
     n_docs: int
     n_tokens: int
 
@@ -77,18 +47,10 @@ class _State:
 
     @classmethod
     def from_dict(cls, values: dict) -> _State:
-        segments = [{name: _Files(**files) for name, files in each.items()} for each in values["segments"]]
+        segments = [{name: Files(**files) for name, files in each.items()} for each in values["segments"]]
         return cls(IndexSpec.from_dict(values["spec"]), segments, values["n_docs"], values["n_tokens"])
 
 
-class _Written(NamedTuple):
-    """A new segment, with the documents that it holds and the tokens that it adds for each of its indexes."""
-
-    segment: _Segment
-    n_docs: list[int]
-    n_tokens: list[int]
-
-
 class SavedIndex(Index):
     """One version of a saved index. It stays the same while the index is refreshed, rebuilt or dropped."""
 
@@ -99,14 +61,13 @@ class SavedIndex(Index):
 
     @cached_property
     def docs(self) -> DataFrame:
-        return self._current("docs", ALL_TERMS)
+        return current_rows(self._root, self._state.segments, "docs")
 
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        return indexing.reduce_postings(self._current("postings", terms), self.spec)
+        return indexing.reduce_postings(current_rows(self._root, self._state.segments, "postings", terms), self.spec)
 
     def vocabulary(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        parts = [segment["vocabulary"].read(self._root, terms) for segment in self._state.segments]
-        return indexing.add_vocabularies(unite(parts), [self.spec]) if len(parts) > 1 else parts[0]
+        return current_vocabulary(self._root, self._state.segments, self.spec, terms)
 
     @property
     def n_docs(self) -> int:
@@ -120,18 +81,6 @@ class SavedIndex(Index):
     def n_segments(self) -> int:
         return len(self._state.segments)
 
-    def _current(self, table: str, terms: TermFilter) -> DataFrame:
-        *older, newest = (segment[table].read(self._root, terms) for segment in self._state.segments)
-        if not older:
-            return newest
-        rows = unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(older))
-        replaced = unite(
-            segment["replaces"].read(self._root).selectExpr("doc_key AS _replaced", f"{number} AS _by")
-            for number, segment in enumerate(self._state.segments[1:], start=1)
-        )
-        current = rows.join(replaced, F.expr("doc_key = _replaced AND _segment < _by"), "left_anti")
-        return unite([current.drop("_segment"), newest])
-
 
 class Catalog:
     """The indexes saved under one folder."""
@@ -189,11 +138,12 @@ class Catalog:
         """
         version, state = self._existing(name)
         spec, old = state.spec, SavedIndex(self.root, state)
-        replaces = self._write(keys.select("doc_key").where(indexing.has_prefix(spec)).distinct())
+        replaces = write_keys(self.root, keys.where(indexing.has_prefix(spec)))
         changed = replaces.read(self.root)
         docs = indexing.build_docs(documents.join(changed, "doc_key", "left_semi"), [spec])
+        docs = docs if spec.content else materialize(docs)
         removed = old.postings().join(changed, "doc_key", "left_semi")
-        segment, [n_added], [n_tokens] = self._write_segment([spec], docs, removed=removed)
+        segment, [n_added], [n_tokens] = write_segment(self.root, [spec], docs, removed=removed)
 
         n_docs = state.n_docs + n_added - old.docs.join(changed, "doc_key", "left_semi").count()
         state = _State(spec, [*state.segments, {**segment, "replaces": replaces}], n_docs, state.n_tokens + n_tokens)
@@ -240,7 +190,7 @@ class Catalog:
         taken = [spec.name for spec, version in zip(specs, versions) if version.state]
         if taken and not rebuild:
             raise IndexExists(f"index {taken[0]!r} exists already")
-        segment, n_docs, n_tokens = self._write_segment(specs, docs, postings)
+        segment, n_docs, n_tokens = write_segment(self.root, specs, docs, postings)
         created = []
         for number, (spec, version) in enumerate(zip(specs, versions)):
             own = {table: files.share_of(number, self.root) for table, files in segment.items()}
@@ -249,66 +199,5 @@ class Catalog:
 
     def _merged(self, state: _State, start: int) -> _State:
         """The same index with the segments from ``start`` on rewritten as one."""
-        kept, merging = state.segments[:start], state.segments[start:]
-        newest = SavedIndex(self.root, replace(state, segments=merging))
-        docs, [n_docs] = self._write_summing(newest.docs, F.lit(1), 1)
-        postings = self._write_postings(newest.postings(), state.spec, n_docs)
-        vocabulary = self._write(newest.vocabulary(), postings.n_buckets)
-        segment = {"docs": docs, "postings": postings, "vocabulary": vocabulary}
-        if kept:
-            segment["replaces"] = self._write(unite(s["replaces"].read(self.root) for s in merging).distinct())
-        return replace(state, segments=[*kept, segment])
-
-    def _write_segment(
-        self,
-        specs: Sequence[IndexSpec],
-        docs: DataFrame,
-        postings: DataFrame | None = None,
-        removed: DataFrame | None = None,
-    ) -> _Written:
-        """Write documents, their postings, which are built unless given, and the vocabulary less ``removed``."""
-        spec = specs[0]
-        stored = docs if spec.content else indexing.without_content(docs, specs)
-        saved_docs, n_docs = self._write_summing(stored, F.lit(1), len(specs))
-        if postings is None:
-            # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
-            source = saved_docs.read(self.root) if spec.content and len(specs) == 1 else docs
-            postings = indexing.build_postings(source, specs)
-        saved_postings = self._write_postings(postings, spec, max(n_docs))
-
-        postings = indexing.reduce_postings(saved_postings.read(self.root), spec)
-        vocabulary = indexing.build_vocabulary(postings, specs, removed)
-        saved_vocabulary, n_tokens = self._write_summing(vocabulary, F.col("tf"), len(specs), saved_postings.n_buckets)
-        segment = {"docs": saved_docs, "postings": saved_postings, "vocabulary": saved_vocabulary}
-        return _Written(segment, n_docs, n_tokens)
-
-    def _write_postings(self, postings: DataFrame, spec: IndexSpec, n_docs: int) -> _Files:
-        n_buckets = min(1 + n_docs // settings.BUCKET_DOCS.get(self.spark), _MAX_BUCKETS)
-        return self._write(postings if spec.frequencies else postings.drop("tf", "max_tf"), n_buckets)
-
-    def _write_summing(
-        self, rows: DataFrame, value: Column, n_indexes: int, n_buckets: int = 1
-    ) -> tuple[_Files, list[int]]:
-        """Write a table and, in the same job, add up ``value`` for each index."""
-        shares = [F.when(F.col(INDEX_NUMBER) == n, value) for n in range(n_indexes)] if n_indexes > 1 else [value]
-        observation = Observation()
-        observed = rows.observe(observation, *(F.sum(share).alias(f"sum_{n}") for n, share in enumerate(shares)))
-        files = self._write(observed, n_buckets)
-        sums = observation.get
-        return files, [sums[f"sum_{n}"] or 0 for n in range(n_indexes)]
-
-    def _write(self, rows: DataFrame, n_buckets: int = 1) -> _Files:
-        """Write a table to a new folder, laid out so that a search reads little of it.
-
-        Every file is sorted by term, which lets Parquet statistics skip its other terms. A large table is
-        also divided into folders by a hash of the term, so that most files are never opened; rebalancing
-        splits the folder of a hot term among tasks.
-        """
-        if n_buckets > 1:
-            rows = rows.withColumn(_BUCKET, F.expr(f"int(crc32(term) % {n_buckets})")).hint("rebalance", _BUCKET)
-        folders = [name for name in (INDEX_NUMBER, _BUCKET) if name in rows.columns]
-        if "term" in rows.columns:
-            rows = rows.sortWithinPartitions(*folders, "term")
-        path = new_data_folder()
-        rows.write.partitionBy(*folders).parquet(self.root / path)
-        return _Files(path, rows.schema.jsonValue(), n_buckets)
+        merged = merge_segments(self.root, state.segments[start:], state.spec)
+        return replace(state, segments=[*state.segments[:start], merged])

@@ -96,6 +96,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > len(sizes) else rows
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows among all cores before a step that multiplies them. Spark would size its tasks by their input."""
+    return rows.repartition(settings.cores(rows.sparkSession), key)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are at hand, built without starting Python workers."""
     struct = T.StructType.fromDDL(schema)

@@ -1,5 +1,6 @@
 """Documents and the indexes that follow them, behind one object."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termloom.errors import InvalidRequest
-from termloom.functions.expressions import sql_name
+from termloom.functions.expressions import any_of, sql_name
 from termloom.operators import codec, keyspace
-from termloom.operators.indexing import is_untyped
+from termloom.operators.indexing import fields_read, has_prefix, is_untyped
 from termloom.operators.joins import lookup_join
 from termloom.operators.rejects import lacks_key
 from termloom.plans.search import SearchRequest, count, search
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import local_table, measure
+from termloom.sources.scratch import local_table, materialize, measure
 from termloom.sources.tables import Table
 from termloom.spec import IndexSpec
 
@@ -77,7 +78,7 @@ class DocumentStore:
 
     def create_index(self, spec: IndexSpec, *, rebuild: bool = False, initial_scan: bool = True) -> None:
         """See ``Catalog.create``."""
-        self.catalog.create(spec, self.documents(), rebuild=rebuild, initial_scan=initial_scan)
+        self.catalog.create(spec, _documents_for([spec], self._all_cells()), rebuild=rebuild, initial_scan=initial_scan)
 
     def index_exists(self, name: str) -> bool:
         return self.catalog.exists(name)
@@ -114,9 +115,15 @@ class DocumentStore:
     def _commit(self, cells: DataFrame, touched: DataFrame) -> None:
         """Add cells and index the touched keys again, also those whose write set no field."""
         self._cells.append(cells)
-        if names := self.catalog.names():
-            keys = measure(keyspace.written_keys(touched))
-            changed = keyspace.live_documents(lookup_join(self._cells.read(), keys, "doc_key", "left_semi"))
-            for name in names:
-                self.catalog.refresh(name, keys.frame, changed)
+        if specs := [self.catalog.open(name).spec for name in self.catalog.names()]:
+            keys = measure(keyspace.written_keys(touched).where(any_of(map(has_prefix, specs))))
+            changed = _documents_for(specs, lookup_join(self._cells.read(), keys, "doc_key", "left_semi"))
+            changed = materialize(changed) if len(specs) > 1 else changed
+            for spec in specs:
+                self.catalog.refresh(spec.name, keys.frame, changed)
         self._cells.tidy(keyspace.compact_cells)
+
+
+def _documents_for(specs: Sequence[IndexSpec], cells: DataFrame) -> DataFrame:
+    """Whole documents if some index keeps their content, and otherwise only the fields that the indexes read."""
+    return keyspace.live_documents(cells, None if any(spec.content for spec in specs) else fields_read(specs))

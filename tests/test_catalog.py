@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -158,6 +159,10 @@ def test_query_terms_reach_the_scan_and_prune_term_folders(large_scale_spark, tm
     postings = index.postings(TermFilter(listed=("name7", "ünknown"))).select("doc_key")
     plan = plan_of(postings)
     assert "PushedFilters: [In(term" in plan
-    assert "_bucket" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert len(postings.inputFiles()) <= 2 < len(index.postings().inputFiles())
+    assert index.postings(TermFilter(listed=())).isEmpty()
     assert "positions" not in plan
     assert rows_of(postings) == [("town:7",)]
+    for file in index.postings().inputFiles():
+        terms = pq.read_table(file)["term"].to_pylist()
+        assert terms == sorted(terms)

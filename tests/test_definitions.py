@@ -7,6 +7,7 @@ import pytest
 
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.text import Analyzer
+from termloom.operators.indexing import fields_read
 from termloom.plans.conditions import AllOf, Everything, Fuzzy, HasTag, InRange, Near, Phrase, Prefix, Words
 from termloom.plans.query_syntax import read_query
 from termloom.plans.search import SearchRequest
@@ -20,6 +21,15 @@ def test_a_definition_survives_json():
     assert (spec.language, spec.analyzer.stop_words) == ("french", ("le",))
 
 
+def test_the_fields_that_an_index_reads_include_those_of_its_filter():
+    def read(condition):
+        return fields_read([IndexSpec("posts", (Text("title"),), rank_field="score", filter=condition)])
+
+    assert read("doc['status'] = 'live' AND doc_key != 'x'") == ["score", "status", "title"]
+    assert read("size(doc) > 3") is None
+    assert read(r"doc['it\'s'] = 'so'") is None
+
+
 @pytest.mark.parametrize(
     "changes",
     [
