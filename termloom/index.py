@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.expressions import sql_in
 from termloom.operators import indexing
-from termloom.operators.joins import lookup_join
+from termloom.operators.joins import lookup_join, narrow
 from termloom.sources.scratch import Measured, materialize, measure, spread
 from termloom.spec import Field, IndexSpec, Numeric, Text
 
@@ -35,9 +35,11 @@ class TermFilter:
         """Drop the rows of other terms, as far as that is possible without a shuffle."""
         if self.listed is not None:
             return rows.where(sql_in("term", self.listed))
-        if self.table is not None and self.table.fits_broadcast:
+        if self.table is None:
+            return rows
+        if self.table.fits_broadcast:
             return lookup_join(rows, self.table, "term", "left_semi")
-        return rows
+        return narrow(rows, self.table, ["term"])
 
 
 ALL_TERMS = TermFilter()

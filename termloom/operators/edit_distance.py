@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.errors import InvalidRequest
-from termloom.operators.joins import lookup_join
+from termloom.operators.joins import lookup_join, narrow
 from termloom.sources.scratch import measure, on_all_cores
 
 MAX_DISTANCE = 3
@@ -35,7 +35,7 @@ def closest_terms(words: DataFrame, vocabulary: DataFrame, distance: int) -> Dat
     word_keys = measure(_word_keys(words, distance))
     term_keys = _term_keys(vocabulary.select("term", "df"), distance)
     leaders = (
-        lookup_join(term_keys, word_keys, "key", "left_semi", salt_by="term")
+        narrow(term_keys, word_keys, ["key"])
         .groupBy("key", "places")
         .agg(F.expr("min(struct(-df AS rarity, term, df)) AS best"))
         .select("key", "best.*")

@@ -12,6 +12,9 @@ from termloom.sources.scratch import Measured, materialize, measure
 # Only this many keys are salted. Each of the others holds less than one part in this many of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# A key filter has at most this many 64-bit words, however many keys it stands for.
+_MAX_FILTER_WORDS = 1 << 20
+
 
 def unite(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name. A column that a frame lacks is null in its rows."""
@@ -30,15 +33,18 @@ def lookup_join(
     """Join ``rows`` to ``lookup`` on equal keys, as an inner, left, semi or anti join.
 
     The lookup is materialized and measured. If it is small it is broadcast, and ``rows`` do not move.
-    Otherwise both sides are shuffled. Name a column that varies among the rows of one key as ``salt_by``
-    whenever a key can be hot on either side: such a key is then split among tasks in proportion to the
-    rows that it yields, and only its part of the lookup is copied. Finding such keys takes a pass over
-    ``rows``; set ``costly`` if they should be materialized for it rather than computed twice.
+    Otherwise both sides are shuffled, after ``narrow`` has dropped rows that cannot be in the result.
+
+    Whenever a key can be hot on either side, name a column that varies among its rows as ``salt_by``. Such a
+    key is then split among tasks in proportion to the rows that it yields, and only its part of the lookup is
+    copied. Finding these keys takes a pass over ``rows``; if they are ``costly``, they are materialized for it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), keys, how)
+    if how in ("inner", "left_semi"):
+        rows = narrow(rows, lookup, keys)
     if salt_by is None:
         return rows.join(lookup.frame.hint("merge"), keys, how)
 
@@ -51,6 +57,22 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def narrow(rows: DataFrame, lookup: Measured, keys: list[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key the lookup lacks, and none whose key it has.
+
+    This is a Bloom filter with one hash, broadcast as a table of bounded size.
+    """
+    n_bits = 64 * min(lookup.n_rows // 2 + 1, _MAX_FILTER_WORDS)
+    if lookup.n_rows > n_bits or rows.select(*keys).dtypes != lookup.frame.select(*keys).dtypes:
+        return rows
+    bit = F.pmod(F.xxhash64(*keys), F.lit(n_bits))
+    word = F.expr("_bit DIV 64")
+    bits = F.expr("bit_or(shiftleft(1L, _bit % 64)) AS _bits")
+    words = materialize(lookup.frame.select(bit.alias("_bit")).groupBy(word.alias("_word")).agg(bits))
+    probed = rows.withColumn("_bit", bit).join(F.broadcast(words), word == F.col("_word"))
+    return probed.where("getbit(_bits, _bit % 64) = 1").drop("_bit", "_word", "_bits")
+
+
 def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     spark = rows.sparkSession
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

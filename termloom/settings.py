@@ -26,7 +26,7 @@ PUSHDOWN_TERMS = Setting("spark.termloom.pushdownTerms", 10_000)
 KEY_ROWS = Setting("spark.termloom.keyRowsPerTask", 100_000)
 
 # A geographic cell with more points than this is split instead of being checked point by point.
-CELL_POINTS = Setting("spark.termloom.cellPoints", 64)
+CELL_POINTS = Setting("spark.termloom.cellPoints", 512)
 
 # Saved postings get one more folder of terms for every so many documents.
 BUCKET_DOCS = Setting("spark.termloom.docsPerTermBucket", 500_000)

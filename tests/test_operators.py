@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from termloom.functions.geo import EARTH_RADIUS_M
 from termloom.operators.edit_distance import closest_terms, terms_within
-from termloom.operators.joins import lookup_join
+from termloom.operators.joins import lookup_join, narrow
 from termloom.operators.nearby import WHOLE_GLOBE_M, PlaceGrid
 from termloom.operators.ranking import rank_in_groups, top_per_group
-from termloom.sources.scratch import local_table
+from termloom.sources.scratch import local_table, measure
 from tests.support import plan_of, rows_of
 
 PLACE_COLUMNS = "doc_key string, point struct<lon: double, lat: double>, size long"
@@ -43,6 +43,13 @@ def test_a_lookup_is_broadcast_only_when_small_and_otherwise_splits_the_hot_key(
     assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    wanted = measure(spark.range(0, 50_000, 100))
+    kept = {row.id for row in narrow(spark.range(50_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 50_000, 100))
+    assert len(kept) < 50_000 / 10
+
+
 def test_ranking_equals_a_plain_sort(either_spark):
     rows = skewed(either_spark)
     order, columns = [F.desc("v"), F.asc("doc_key")], ("k", "doc_key", "place", "total")
