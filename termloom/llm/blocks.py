@@ -57,17 +57,19 @@ class Block:
         """Keys are counted in slots: a counter's number and 32 more bits. Returns the slots in use, and each key's."""
         return np.unique(keys % np.uint64(self.n_blocks << 32), return_inverse=True)
 
-    def to_shards(self, keys: np.ndarray, items: pa.Table, content: list[str]) -> pa.Table:
+    def to_shards(self, keys: np.ndarray, items: pa.Table, content: list[str], holder: str) -> pa.Table:
         """Address items to the shards that their keys choose, for ``Blocks.compare``.
 
-        Of the items with equal ``content`` only the first goes there. It also meets its copies in a shard that depends
-        on this block, so no shard gets more than one copy per block of the corpus's most frequent item.
+        Of the items with equal ``content``, only those of the first ``holder`` go there. They meet the other copies in
+        a shard that depends on this block, so however frequent an item is, its shard hears of one holder per block.
         """
         numbers, firsts = group_numbers(*items.select(content).columns)
-        copies = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
-        hashes = np.concatenate([mix(keys[firsts]), mix(keys[copies] + np.uint64(self.number + 1))])
+        holders = items[holder].to_numpy()
+        leads = holders == holders[firsts][numbers]
+        leading, copied = np.flatnonzero(leads), np.flatnonzero(np.bincount(numbers, ~leads)[numbers])
+        hashes = np.concatenate([mix(keys[leading]), mix(keys[copied] + np.uint64(self.number + 1))])
         shards = hashes % np.uint64(self.n_blocks * _SHARDS_PER_BLOCK)
-        return self.sign(parcels("shard", shards, items.take(np.concatenate([firsts, copies]))))
+        return self.sign(parcels("shard", shards, items.take(np.concatenate([leading, copied]))))
 
     def sign(self, rows: pa.Table) -> pa.Table:
         return rows.append_column("block", pa.array(np.full(len(rows), self.number, np.int32)))
@@ -137,8 +139,8 @@ class Blocks:
     def compare(self, sent: DataFrame, find: Callable[[pa.Table], tuple[pa.Table, pa.Table]]) -> DataFrame:
         """Search each shard of ``Block.to_shards`` for repeats. Returns mail with their ``start`` and ``end``.
 
-        ``find`` takes items and returns the repeats (``block``, ``start``, ``end``) and one item for each distinct
-        content. A shard that outgrows a block is searched in parts, and only those items are carried to the next part.
+        ``find`` takes items and returns the repeats (``block``, ``start``, ``end``) and the items of each content's
+        first holder. A shard that outgrows a block is searched in parts, and only those are carried to the next part.
         """
         block_bytes = self._block_bytes
 

@@ -76,20 +76,20 @@ def _send_shared_passages(block: Block, window: int, crowded: int) -> pa.Table:
         "owner": ids[np.searchsorted(words.bounds, starts, side="right") - 1],
         "start": starts.astype(np.int32),
     }
-    return block.to_shards(keys, pa.table(items), ["passage"])
+    return block.to_shards(keys, pa.table(items), ["passage"], holder="owner")
 
 
 def _find_repeats(items: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
     items = items.sort_by("owner")
     numbers, firsts = group_numbers(items["passage"])
     owners = group_numbers(items["owner"])[0].astype(np.int32)
-    distinct = items.take(firsts)
-    words = pc.ascii_split_whitespace(distinct["passage"].cast(pa.string()))
+    words = pc.ascii_split_whitespace(items["passage"].take(firsts).cast(pa.string()))
     passages = Ragged.of_sizes(group_numbers(pc.list_flatten(words))[0] + 1, pc.list_value_length(words).to_numpy())
     index = FMIndex(passages, owners[firsts])
 
     # All later holders of a passage get the same answer, so one search serves them.
-    before = np.minimum(owners, owners[firsts][numbers] + 1)
+    earliest = owners[firsts][numbers]
+    before = np.minimum(owners, earliest + 1)
     searches, asking = group_numbers(numbers, before)
     patterns = passages.take(numbers[asking])
     lengths = index.matching_statistics(patterns, before[asking])
@@ -98,7 +98,8 @@ def _find_repeats(items: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
     hits = Ragged(np.arange(len(lengths)), patterns.bounds).keep(maximal).take(searches)
     starts = hits.values + np.repeat(items["start"].to_numpy() - patterns.bounds[searches], hits.sizes)
     senders = np.repeat(items["block"].to_numpy(), hits.sizes)
-    return pa.table({"block": senders, "start": starts, "end": starts + lengths[hits.values]}), distinct
+    repeats = pa.table({"block": senders, "start": starts, "end": starts + lengths[hits.values]})
+    return repeats, items.filter(owners == earliest)
 
 
 def _cut_words(block: Block) -> pa.Table:

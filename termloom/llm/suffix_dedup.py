@@ -191,7 +191,7 @@ def _send_flanks(block: Block, length: int, crowded: int) -> pa.Table:
     keys[apart] += hash_ranges(alone.values, alone.bounds[:-1], alone.bounds[1:])
     items = dict(zip(_CORE, ranked.cores[:, sent]))
     items |= {"n_left": core_starts - starts, "flanks": flanks, "start": starts, "n_windows": n_windows}
-    return block.to_shards(keys, pa.table(items), _CONTENT)
+    return block.to_shards(keys, pa.table(items), _CONTENT, holder="start")
 
 
 def _compare_flanks(items: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:
