@@ -12,7 +12,6 @@ from termloom.llm.word_cache import WordCache
 
 # The first bytes of the characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_SOLID = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WORDS_PER_CALL = 256
 
@@ -34,12 +33,15 @@ class TextEncoder:
             sizes = {number: len(token) for token, number in parts["model"]["vocab"].items()}
             sizes |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
             self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+            # An added token ends the text before it, which changes how a gap there is divided.
+            unsure = {*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in parts["added_tokens"])}
+            self._starts_word = np.array([byte > 0x20 and byte not in unsure for byte in range(256)])
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text; none for a null."""
         if self._cache:
             texts = Ragged.of_text(column)
-            return self._cache.encode(texts, _word_cuts(texts.values))
+            return self._cache.encode(texts, _word_cuts(texts.values, self._starts_word))
         ids = [self._ids([text or ""]) for text in column.to_pylist()]
         return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
@@ -53,13 +55,13 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Some places where byte-level pre-tokenization always cuts, whatever stands further away.
 
     They lie before the last space or line feed of a gap, and before a full stop or comma that follows a letter.
     """
     cuts = np.zeros(len(data), bool)
-    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & _SOLID[data[1:]]
+    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & starts_word[data[1:]]
     cuts[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _LETTER[data[:-1]]
     return cuts
 
