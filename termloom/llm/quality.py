@@ -1,13 +1,14 @@
 """A quality classifier that asks which compresses a text better: a dictionary of good text or one of bad text.
 
-Both are zstandard dictionaries. The difference of the two compressed sizes, divided by their sum, becomes a probability
-through a logistic curve (Platt, 1999), fitted on labelled texts that the dictionaries have not seen.
+Both are zstandard dictionaries. The difference of the two compressed sizes, per byte of text, becomes a probability
+through a logistic curve (Platt, 1999). A text that mostly repeats itself shrinks to little under either dictionary, and
+the difference says less about it; the curve is therefore shifted by how much the text shrinks at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,42 @@ from termloom.llm.sampling import label_counts, sample_by_label
 _LEVEL = 3
 # Texts are compressed in parts. Deep inside a long one, its own past would outweigh either dictionary.
 _PART_BYTES = 1024
-_CALIBRATE_EVERY = 3
+# Added to every text's length, so that a byte or two of difference cannot decide about a short one.
+_SMOOTHING_BYTES = 256
+# A dictionary that held more than this share of its texts would memorize them.
+_DICTIONARY_SHARE = 0.05
+_SMALLEST_DICTIONARY_BYTES = 512
+_FOLDS = 3
+
+
+@dataclass(frozen=True)
+class Dictionaries:
+    """A dictionary of good text and one of bad text, of the same size."""
+
+    good: bytes
+    bad: bytes
+
+    @classmethod
+    def train(cls, good: list[bytes], bad: list[bytes], most_bytes: int) -> Dictionaries:
+        supported = int(_DICTIONARY_SHARE * min(sum(map(len, good)), sum(map(len, bad))))
+        n_bytes = min(most_bytes, max(supported, _SMALLEST_DICTIONARY_BYTES))
+        return cls(_dictionary(good, n_bytes), _dictionary(bad, n_bytes))
+
+    def measure(self, texts: Iterable[bytes | np.ndarray]) -> np.ndarray:
+        """The curve's inputs, a row per text: 1, and what the good dictionary saves against the bad one and none."""
+        compressors = _compressor(self.good), _compressor(self.bad)
+        sizes = [[len(text), *(sum(map(len, map(c.compress, _parts(text)))) for c in compressors)] for text in texts]
+        plain, as_good, as_bad = np.array(sizes, float).reshape(-1, 3).T
+        length = plain + _SMOOTHING_BYTES
+        return np.column_stack([np.ones(len(sizes)), (as_bad - as_good) / length, (plain - as_good) / length])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the curve that turns their size difference into the probability of good quality."""
+    """Two dictionaries, and the curve that turns their measures into the probability of good quality."""
 
-    good_dictionary: bytes
-    bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    dictionaries: Dictionaries
+    curve: tuple[float, ...]
 
     @classmethod
     def fit(
@@ -44,10 +70,10 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from ``labels`` (``doc_id``, and ``quality``: 1 good, 0 bad) and the texts that they name.
 
-        At most ``docs_per_label`` documents of each label are used, and of each at most ``sample_chars`` characters:
-        two thirds for the dictionaries and one third for the curve, weighted back to the labels' true shares. Other
-        label values and null ids are ignored, and a repeated row is used once. Without labels every score is 0.5; with
-        only one kind, every score is that kind's smoothed share.
+        At most ``docs_per_label`` documents of each label are used, and of each at most ``sample_chars`` characters.
+        For the curve, each third of them is measured by dictionaries of the other two, and the labels are weighted back
+        to their true shares. Other label values and null ids are ignored, and a repeated text is used once. Without
+        labels every score is 0.5; with only one kind, every score is that kind's smoothed share.
         """
         labelled = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         labelled = labelled.select("doc_id", F.col("quality").cast("int").alias("label"))
@@ -56,34 +82,32 @@ class QualityModel:
         chosen = F.broadcast(sample_by_label(labelled, counts, docs_per_label))
         excerpt = F.substring(F.coalesce("text", F.lit("")), 1, sample_chars)
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("label", "draw").agg(F.min(excerpt))
-        teaching, calibrating = {0: [], 1: []}, {0: [], 1: []}
-        for label, draw, text in sorted(map(tuple, texts.collect())):
-            (teaching if draw % _CALIBRATE_EVERY else calibrating)[label].append(text.encode())
-
-        model = cls(_dictionary(teaching[1], dictionary_bytes), _dictionary(teaching[0], dictionary_bytes))
+        sample = sorted(map(tuple, texts.collect()))
+        good, bad = (list({text.encode(): None for label, _, text in sample if label == kind}) for kind in (1, 0))
+
+        measured_good, measured_bad = [], []
+        for fold in range(_FOLDS):
+            others = ([text for i, text in enumerate(kind) if i % _FOLDS != fold] for kind in (good, bad))
+            dictionaries = Dictionaries.train(*others, dictionary_bytes)
+            measured_good.append(dictionaries.measure(good[fold::_FOLDS]))
+            measured_bad.append(dictionaries.measure(bad[fold::_FOLDS]))
         odds = (counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)
-        slope, intercept = _calibrate(model.differences(calibrating[1]), model.differences(calibrating[0]), odds)
-        return replace(model, slope=slope, intercept=intercept)
+        curve = _calibrate(np.vstack(measured_good), np.vstack(measured_bad), odds)
+        return cls(Dictionaries.train(good, bad, dictionary_bytes), curve)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text of any length is good. A null or empty one favours neither dictionary."""
+        """The probability that a whole text of any length is good. A null or empty one measures 0 in both respects."""
 
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.array(_logistic(self.slope * self.differences(Ragged.of_text(texts)) + self.intercept))
+                yield pa.array(_logistic(self.dictionaries.measure(Ragged.of_text(texts)) @ self.curve))
 
         return quality_score(text.cast("string"))
 
-    def differences(self, texts: Iterable[bytes | np.ndarray]) -> np.ndarray:
-        """From -1 to 1 for each text: how much smaller the good dictionary makes it than the bad one."""
-        good, bad = _compressor(self.good_dictionary), _compressor(self.bad_dictionary)
-        differences = []
-        for text in texts:
-            parts = [text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES)]
-            as_good, as_bad = (sum(len(compressor.compress(part)) for part in parts) for compressor in (good, bad))
-            differences.append((as_bad - as_good) / max(as_bad + as_good, 1))
-        return np.array(differences, float)
+
+def _parts(text: bytes | np.ndarray) -> list:
+    return [text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES)]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -93,8 +117,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _dictionary(texts: list[bytes], n_bytes: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train one."""
+    parts = [part for text in texts for part in _parts(text)]
     try:
-        return zstandard.train_dictionary(n_bytes, texts, k=256, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(n_bytes, parts, k=256, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b" ".join(texts)[:n_bytes]
 
@@ -103,12 +128,11 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(x / 2)) / 2
 
 
-def _calibrate(good: np.ndarray, bad: np.ndarray, odds: float) -> tuple[float, float]:
-    """Slope and intercept, by Newton's method. Softened targets keep them finite when the labels separate fully."""
-    curve = np.array([0.0, np.log(odds)])
+def _calibrate(good: np.ndarray, bad: np.ndarray, odds: float) -> tuple[float, ...]:
+    """The curve's weights, by Newton's method. Softened targets keep them finite when the labels separate fully."""
+    curve = np.array([np.log(odds), 0.0, 0.0])
     if len(good) and len(bad):
-        sizes = [len(good), len(bad)]
-        inputs = np.column_stack([np.concatenate([good, bad]), np.ones(sum(sizes))])
+        inputs, sizes = np.vstack([good, bad]), [len(good), len(bad)]
         targets = np.repeat([(len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2)], sizes)
         weights = np.repeat([odds / len(good), 1 / len(bad)], sizes)
 
@@ -117,7 +141,7 @@ def _calibrate(good: np.ndarray, bad: np.ndarray, odds: float) -> tuple[float, f
 
         for _ in range(50):
             p = _logistic(inputs @ curve)
-            curvature = inputs.T * (weights * p * (1 - p)) @ inputs + 1e-12 * np.eye(2)
+            curvature = inputs.T * (weights * p * (1 - p)) @ inputs + 1e-12 * np.eye(len(curve))
             step = np.linalg.solve(curvature, inputs.T @ (weights * (p - targets)))
             curve = min((curve - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())
