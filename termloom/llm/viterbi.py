@@ -1,6 +1,7 @@
 """Cutting many words into vocabulary pieces at once, by a Viterbi search in numpy."""
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ UNKNOWN = -1
 
 _ONLY_AN_ENDING = -2
 _CELLS_AT_ONCE = 1 << 18
+_ENDS_AT_ONCE = 1 << 15
+_LONG_WORD = 64
 _MEMO_BITS = 20
 _CODE_POINT_BITS = 21
 
@@ -128,9 +131,9 @@ class Segmenter:
         begins, numbers = np.zeros(len(words.values), bool), np.zeros(len(words.values), np.int64)
         for first, last in pairwise(run_bounds(sizes)):
             size = sizes[first]
-            at_once = max(1, _CELLS_AT_ONCE // size)
+            search, at_once = (self._search_alone, 1) if size > _LONG_WORD else (self._search, _CELLS_AT_ONCE // size)
             for some in np.split(starts[first:last], range(at_once, last - first, at_once)):
-                pieces, back = self._search(words.values[some + np.arange(size)[:, None]])
+                pieces, back = search(words.values[some + np.arange(size)[:, None]])
                 rows, ends = np.arange(len(some)), np.full(len(some), size)
                 while len(rows):
                     before = back[ends, rows]
@@ -162,6 +165,30 @@ class Segmenter:
                     break
         return pieces, back
 
+    def _search_alone(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same search for one long word. It has no others to advance with, so only its probes are batched."""
+        size = len(letters)
+        best, pieces, back = [0.0] + [-np.inf] * size, [UNKNOWN] * (size + 1), [0] * (size + 1)
+        allows = cache(lambda left, right: self._rule.allows(np.array([left]), np.array([right]))[0])
+        for first in range(1, size + 1, _ENDS_AT_ONCE):
+            steps = self._pieces_ending_at(letters[:, 0], np.arange(first, min(first + _ENDS_AT_ONCE, size + 1)))
+            for end, start, piece, score in zip(*steps.tolist(), self._scores[steps[2]].tolist()):
+                if best[start] + score >= best[end] and (not self._rule or not start or allows(pieces[start], piece)):
+                    best[end], pieces[end], back[end] = best[start] + score, piece, start
+        return np.array(pieces)[:, None], np.array(back)[:, None]
+
+    def _pieces_ending_at(self, letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Three rows: the end, start and number of each such piece, by end and then from short to long."""
+        starts, hashes, steps = ends - 1, np.zeros(len(ends), np.uint64), []
+        while len(ends):
+            hashes = mix(hashes + letters[starts])
+            found = self._pieces[hashes]
+            steps.append(np.array([ends, starts, found])[:, found >= 0])
+            going = (found != UNKNOWN) & (starts > 0)
+            ends, starts, hashes = ends[going], starts[going] - 1, hashes[going]
+        steps = np.hstack(steps)
+        return steps[:, np.argsort(steps[0], kind="stable")]
+
 
 def code_points(words: Sequence[str]) -> Ragged:
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")

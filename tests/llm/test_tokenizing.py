@@ -30,7 +30,7 @@ FRAGMENTS = [
 def hard_texts(seed):
     rng = random.Random(seed)
     mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 40))) for _ in range(600)]
-    long = [" " * 100, "a" * 1001, "ab" * 300, "many words here. " * 20_000]
+    long = [" " * 100, "a" * 100_001, "ab" * 300, "international" * 9, "many words here. " * 20_000]
     return [text for _, text in tangled_corpus(seed, 20)] + mixed + long
 
 
@@ -76,7 +76,7 @@ def test_the_space_mark_does_not_decode_back(spark, model):
 @settings(deadline=None)
 @given(
     st.dictionaries(st.text("abc", min_size=2, max_size=4), st.floats(-9, -0.1), max_size=12),
-    st.lists(st.text("abcx", min_size=1, max_size=10), min_size=1, max_size=5),
+    st.lists(st.text("abcx", min_size=1, max_size=10) | st.text("abc", min_size=70, max_size=80), min_size=1),
 )
 def test_unigram_search_finds_the_best_cutting(longer, words):
     scores = {"a": -3.0, "b": -3.5, "c": -4.0, **longer}
