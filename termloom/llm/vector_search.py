@@ -15,21 +15,15 @@ from pyspark.sql import functions as F
 from termloom import settings
 from termloom.llm.arrays import Ragged
 
-# Below this squared length, the inner product of two vectors fits 64 bits.
-_LARGEST_SQUARE = 2.0**62
+_LONG = np.iinfo(np.int64)
 _FLOAT_ERROR = 1e-12
 _SCANNED_TOGETHER = 64
 _SMALLEST_SHARD = 512
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
-    """Each component ``x`` as the integer ``floor(scale * x)``; null if that is not a finite 64-bit number."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, component)
+    """Each component ``x`` as the 64-bit integer nearest to ``floor(scale * x)``; null if ``x`` is not finite."""
+    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
 class ApproximationFile:
@@ -45,17 +39,18 @@ class ApproximationFile:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Rows of query id, vector id and score: each query's ``k`` best among the vectors with another id."""
-        low = np.take_along_axis(self._marks[:-1], self._cells, axis=0)
-        high = np.take_along_axis(self._marks[1:], self._cells, axis=0)
+        low = np.take_along_axis(self._marks[:-1].astype(float), self._cells, axis=0)
+        high = np.take_along_axis(self._marks[1:].astype(float), self._cells, axis=0)
         centres = (low + high) / 2
         radii = (high - low) / 2 + _FLOAT_ERROR * (np.abs(low) + np.abs(high))
         found = []
         for start in range(0, len(queries), _SCANNED_TOGETHER):
             some = queries[start : start + _SCANNED_TOGETHER]
-            middles, margins = some @ centres.T, np.abs(some) @ radii.T
+            middles, margins = some @ centres.T, np.abs(some.astype(float)) @ radii.T
             for query_id, query, middle, margin in zip(query_ids[start:], some, middles, margins):
                 rows = np.flatnonzero(self.ids != query_id)
-                rows, scores = self._refine(query, rows, (middle - margin)[rows], (middle + margin)[rows], k)
+                bounds = (bound[rows].clip(_LONG.min, _LONG.max) for bound in (middle - margin, middle + margin))
+                rows, scores = self._refine(query, rows, *bounds, k)
                 found.append(np.column_stack([np.full(len(rows), query_id), self.ids[rows], scores]))
         return np.concatenate(found)
 
@@ -67,8 +62,8 @@ class ApproximationFile:
         best, scores, n_read = rows[:0], np.zeros(0, np.int64), 0
         while n_read < len(rows) and (len(best) < k or at_most[order[n_read]] >= scores[-1]):
             read = rows[order[n_read : n_read + max(k, n_read // 2)]]
-            best, scores = np.append(best, read), np.append(scores, self.vectors[read] @ query)
-            top = np.lexsort((self.ids[best], -scores))[:k]
+            best, scores = np.append(best, read), np.append(scores, _inner_products(self.vectors[read], query))
+            top = np.lexsort((self.ids[best], ~scores))[:k]
             best, scores, n_read = best[top], scores[top], n_read + len(read)
         self.n_read += n_read
         return best, scores
@@ -86,9 +81,9 @@ def top_k(
 
     Both tables have ``vec_id`` and ``vector``, an array of integers; other columns are ignored. A query never finds its
     own id, ties go to the smaller id, and with fewer than ``k`` candidates it gets them all. A row takes no part if its
-    id, its vector or a component is null, or if the vector is so long (2^31) that a score might not fit 64 bits. Short
-    vectors are padded with zeros. Rows that share an id count once, by their least vector. If either table is empty, so
-    is the result.
+    id, its vector or a component is null. Short vectors are padded with zeros, and a score beyond 64 bits becomes the
+    nearest that fits. Rows that share an id count once, by their least vector. If either table is empty, so is the
+    result.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be at least 1, and bits between 1 and 8")
@@ -113,8 +108,7 @@ def top_k(
 
 def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """The usable rows, each in one part of its own side and paired with every part of the other side."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (square < _LARGEST_SQUARE))
+    usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     tiles = usable.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("vector").cast("array<bigint>").alias("vector"),
@@ -124,6 +118,12 @@ def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -
     return tiles.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 
 
+def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    if np.max(np.abs(vectors.astype(float)) @ np.abs(query.astype(float))) < _LONG.max / 2:
+        return vectors @ query
+    return (vectors.astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     ids, vectors = rows["vec_id"].to_numpy(), Ragged.of_lists(rows["vector"])
     matrix = np.zeros((len(ids), width), np.int64)

@@ -32,7 +32,7 @@ def test_few_exact_vectors_are_read():
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [3e38, 1.0], [1e9, 1.0]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (None, [1.0, 1.0]), *enumerate(unusable, start=3)]
     table = local_table(spark, rows, "vec_id long, vector array<float>")
     table = table.withColumn("vector", fixed_point(F.col("vector"), 1024))
@@ -43,6 +43,13 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_scores_beyond_64_bits_saturate(spark):
+    table = local_table(spark, enumerate([[3e38], [-3e38], [2.0**30], [2.0**-10]]), "vec_id long, vector array<float>")
+    table = table.withColumn("vector", fixed_point(F.col("vector"), 1024))
+    found = top_k(table.where("vec_id = 2"), table)
+    assert rows_of(found) == [(2, 1, 0, 2**63 - 1), (2, 2, 3, 2**40), (2, 3, 1, -(2**63))]
+
+
 def test_empty_tables(spark):
     nothing, one = local_table(spark, [], SCHEMA), local_table(spark, [(1, [1])], SCHEMA)
     assert top_k(nothing, one).collect() == top_k(one, nothing).collect() == top_k(one, one).collect() == []
