@@ -34,6 +34,11 @@ def is_given(values: Column) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)) > 0
 
 
+def fingerprint(*columns: str) -> Column:
+    """A short name that rows share if they are equal in these columns, nulls included: 128 bits of SHA-256."""
+    return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
+
+
 def sql_name(name: str) -> str:
     """Quote a column name, so that dots and spaces in it have no special meaning."""
     return "`" + name.replace("`", "``") + "`"

@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termloom.errors import InvalidRequest
-from termloom.functions.expressions import let
-from termloom.functions.text import Analyzer
+from termloom.functions.expressions import is_given, let
+from termloom.functions.text import Cutter
 
 
 @dataclass(frozen=True)
@@ -22,15 +22,9 @@ class Highlight:
         if len(self.tags) != 2 or not all(self.tags):
             raise InvalidRequest("highlighting needs an opening and a closing tag")
 
-    def apply(self, text: Column, terms: Column, analyzer: Analyzer) -> Column:
+    def apply(self, text: Column, terms: Column, cutter: Cutter) -> Column:
         """Wrap each word of ``text`` that is in the array ``terms``. Removing the tags restores the text."""
-        opening, closing = map(F.lit, self.tags)
-
-        def wrap(piece: Column) -> Column:
-            matches = F.array_contains(terms, F.lower(piece))
-            return F.when(matches, F.concat(opening, piece, closing)).otherwise(piece)
-
-        return F.array_join(F.transform(analyzer.pieces(text), wrap), "")
+        return _highlighted(text, terms, cutter, *map(F.lit, self.tags))
 
 
 @dataclass(frozen=True)
@@ -50,7 +44,7 @@ class Summarize:
         self,
         text: Column,
         terms: Column,
-        analyzer: Analyzer,
+        cutter: Cutter,
         decorate: Callable[[Column], Column] = lambda fragment: fragment,
     ) -> Column:
         """Summarize ``text`` as ``struct<text, n_fragments>``, passing each fragment through ``decorate``.
@@ -58,37 +52,15 @@ class Summarize:
         Words are split at ASCII white space, so line breaks disappear. From left to right, each matching
         word outside the earlier fragments opens a new one. A text without a match gives its first words.
         """
-        side = self.length // 2
-
-        def open_fragment(spans: Column, at: Column) -> Column:
-            free = F.coalesce(F.try_element_at(spans, F.lit(-1))["stop"], F.lit(0))
-            span = F.struct(F.greatest(at - side, free).alias("start"), (at + (side + 1)).alias("stop"))
-            opens = (at >= free) & (F.array_size(spans) < self.fragments)
-            return F.when(opens, F.array_append(spans, span)).otherwise(spans)
-
-        def summary(words: Column) -> Column:
-            def excerpt(span: Column) -> Column:
-                chosen = F.slice(words, span["start"] + 1, span["stop"] - span["start"])
-                return decorate(F.array_join(chosen, " "))
-
-            def render(spans: Column) -> Column:
-                opening = F.expr(f"array(struct(0 AS start, {self.length} AS stop))")
-                shown = F.when(F.array_size(spans) > 0, spans).otherwise(opening)
-                joined = F.when(words.isNotNull(), F.array_join(F.transform(shown, excerpt), self.separator))
-                return F.struct(joined.alias("text"), F.array_size(spans).alias("n_fragments"))
-
-            hits = F.transform(words, lambda word, at: F.when(F.arrays_overlap(analyzer.words(word), terms), at))
-            no_spans = F.expr("CAST(array() AS array<struct<start: int, stop: int>>)")
-            return F.aggregate(F.coalesce(F.array_compact(hits), F.array()), no_spans, open_fragment, render)
-
-        return let(_spaced_words(text), summary)
+        settings = map(F.lit, (self.fragments, self.length, self.separator))
+        return _summary(text, terms, cutter, *settings, decorate)
 
 
 @dataclass(frozen=True)
 class Formatter:
     """Shows the fields of a hit: summarized first, then highlighted. Options without fields take ``text_fields``."""
 
-    analyzer: Analyzer
+    cutter: Cutter
     text_fields: tuple[str, ...]
     highlight: Highlight | None = None
     summarize: Summarize | None = None
@@ -100,10 +72,10 @@ class Formatter:
         """A struct with one field's ``text`` as it is shown, and its ``n_fragments`` if it is summarized."""
 
         def decorate(text: Column) -> Column:
-            return self.highlight.apply(text, terms, self.analyzer) if name in self._targets(self.highlight) else text
+            return self.highlight.apply(text, terms, self.cutter) if name in self._targets(self.highlight) else text
 
         if self.summarizes(name):
-            return self.summarize.apply(value, terms, self.analyzer, decorate)
+            return self.summarize.apply(value, terms, self.cutter, decorate)
         return F.struct(decorate(value).alias("text"))
 
     def fields(self, values: Column, terms: Column) -> Column:
@@ -119,7 +91,35 @@ class Formatter:
         return (option.fields or self.text_fields) if option else ()
 
 
-def locate_words(text: Column, analyzer: Analyzer) -> Column:
+def in_own_style(name: str | Column, text: Column, terms: Column, cutter: Cutter) -> Column:
+    """The field ``name`` summarized and then highlighted, separators included, as two columns of its row ask.
+
+    They are ``summarize``, a ``struct<field_names, max_fragments, context_words, separator>``, and ``highlight``, a
+    ``struct<field_names, open_tag, close_tag>``. A null struct asks for nothing, and no names mean all fields. A
+    setting that is null, empty or not positive takes its default, as does a tag without its partner.
+    """
+
+    def applies(option: str) -> Column:
+        names = F.col(f"{option}.field_names")
+        return F.col(option).isNotNull() & (~is_given(names) | F.array_contains(names, name))
+
+    def setting(path: str, is_usable: str, default: int | str) -> Column:
+        return F.when(F.expr(is_usable.format(path)), F.col(path)).otherwise(default)
+
+    fragments = setting("summarize.max_fragments", "{} > 0", Summarize.fragments)
+    length = setting("summarize.context_words", "{} > 0", Summarize.length)
+    separator = setting("summarize.separator", "{} != ''", Summarize.separator)
+    both = "highlight.open_tag != '' AND highlight.close_tag != ''"
+    tags = [setting(f"highlight.{end}_tag", both, tag) for end, tag in zip(("open", "close"), Highlight.tags)]
+
+    def marked(shown: Column) -> Column:
+        return F.when(applies("highlight"), _highlighted(shown, terms, cutter, *tags)).otherwise(shown)
+
+    summary = _summary(text, terms, cutter, fragments, length, separator, lambda fragment: fragment)
+    return let(F.when(applies("summarize"), summary["text"]).otherwise(text), marked)
+
+
+def locate_words(text: Column, cutter: Cutter) -> Column:
     """Prepare a text for any number of ``first_excerpt`` calls: its spaced words, and the word of each term."""
 
     def located(words: Column, terms: Column) -> Column:
@@ -127,7 +127,7 @@ def locate_words(text: Column, analyzer: Analyzer) -> Column:
         return F.struct(words.alias("words"), F.flatten(terms).alias("terms"), F.flatten(numbers).alias("word_of"))
 
     def analyzed(words: Column) -> Column:
-        return let(F.transform(words, lambda word: analyzer.words(word)), lambda terms: located(words, terms))
+        return let(F.transform(words, lambda word: cutter.words(word)), lambda terms: located(words, terms))
 
     return let(_spaced_words(text), analyzed)
 
@@ -144,5 +144,48 @@ def first_excerpt(located: Column, terms: Column, length: int = Summarize.length
     return let(F.get(located["word_of"], F.array_min(found).cast("int") - 1), around)
 
 
+def _highlighted(text: Column, terms: Column, cutter: Cutter, opening: Column, closing: Column) -> Column:
+    def wrap(piece: Column) -> Column:
+        matches = F.array_contains(terms, F.lower(piece))
+        return F.when(matches, F.concat(opening, piece, closing)).otherwise(piece)
+
+    return F.array_join(F.transform(cutter.pieces(text), wrap), "")
+
+
+def _summary(
+    text: Column,
+    terms: Column,
+    cutter: Cutter,
+    fragments: Column,
+    length: Column,
+    separator: Column,
+    decorate: Callable[[Column], Column],
+) -> Column:
+    side = F.shiftright(length, 1)
+
+    def open_fragment(spans: Column, at: Column) -> Column:
+        free = F.coalesce(F.try_element_at(spans, F.lit(-1))["stop"], F.lit(0))
+        span = F.struct(F.greatest(at - side, free).alias("start"), (at + side + 1).alias("stop"))
+        opens = (at >= free) & (F.array_size(spans) < fragments)
+        return F.when(opens, F.array_append(spans, span)).otherwise(spans)
+
+    def summary(words: Column) -> Column:
+        def excerpt(span: Column) -> Column:
+            chosen = F.slice(words, span["start"] + 1, F.least(span["stop"], F.array_size(words)) - span["start"])
+            return decorate(F.array_join(chosen, " "))
+
+        def render(spans: Column) -> Column:
+            opening = F.array(F.struct(F.lit(0).alias("start"), length.alias("stop")))
+            shown = F.when(F.array_size(spans) > 0, spans).otherwise(opening)
+            joined = F.when(words.isNotNull(), F.call_function("array_join", F.transform(shown, excerpt), separator))
+            return F.struct(joined.alias("text"), F.array_size(spans).alias("n_fragments"))
+
+        hits = F.transform(words, lambda word, at: F.when(F.arrays_overlap(cutter.words(word), terms), at))
+        no_spans = F.expr("CAST(array() AS array<struct<start: int, stop: int>>)")
+        return F.aggregate(F.coalesce(F.array_compact(hits), F.array()), no_spans, open_fragment, render)
+
+    return let(_spaced_words(text), summary)
+
+
 def _spaced_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S++"), 0)

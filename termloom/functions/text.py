@@ -12,6 +12,8 @@ _WORD_CHARS = r"\p{L}\p{M}\p{N}_"
 _HAN = r"\p{IsHan}"
 _MIN_STEM_LENGTH = 3
 
+CHINESE = "chinese"
+
 # The English function words that an index ignores unless it has a stop list of its own.
 DEFAULT_STOP_WORDS = tuple(
     """a an and are as at be but by for if in into is it no not of on or such that the their then there
@@ -68,6 +70,42 @@ DEFAULT_LANGUAGES = (
 )
 
 
+@dataclass(frozen=True, eq=False)
+class Cutter:
+    """Cuts text into words as an ``Analyzer`` describes. Whether it ``segments`` Han text may depend on the row."""
+
+    stop_words: tuple[str, ...]
+    segments: bool | Column = False
+
+    def words(self, text: Column) -> Column:
+        """All words of the text in order, stop words included. Null text has none."""
+        lowered = F.lower(F.coalesce(text, F.lit("")))
+        spaced = self._either(F.regexp_replace(lowered, f"(?=({_HAN}{{2}})?)({_HAN})", " $2 $1 "), lowered)
+        return F.regexp_extract_all(spaced, F.lit(f"[{_WORD_CHARS}]++"), 0)
+
+    def terms(self, text: Column) -> Column:
+        """The words of the text in order, without stop words."""
+        return self.without_stop_words(self.words(text))
+
+    def without_stop_words(self, words: Column) -> Column:
+        return F.filter(words, lambda word: ~word.isin(*self.stop_words)) if self.stop_words else words
+
+    def han_phrases(self, text: Column) -> Column:
+        """The terms of each run of Han characters that is too long to be one term. A hit must hold them in a row."""
+        runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{_HAN}{{3,}}+"), 0)
+        return F.transform(self._either(runs, F.array().cast("array<string>")), lambda run: self.terms(run))
+
+    def pieces(self, text: Column) -> Column:
+        """The text cut into words, in their own case, and what lies between. Joined, they are the text."""
+        words = f"{_HAN}|[{_WORD_CHARS}&&[^{_HAN}]]++", f"[{_WORD_CHARS}]++"
+        return self._either(*(F.regexp_extract_all(text, F.lit(f"{word}|[^{_WORD_CHARS}]++"), 0) for word in words))
+
+    def _either(self, segmented: Column, plain: Column) -> Column:
+        if isinstance(self.segments, Column):
+            return F.when(self.segments, segmented).otherwise(plain)
+        return segmented if self.segments else plain
+
+
 @dataclass(frozen=True)
 class Analyzer:
     """Turns text into terms.
@@ -75,38 +113,32 @@ class Analyzer:
     A word is a maximal run of letters, marks, numbers and underscores in the lower-cased text. Accents
     are kept and Unicode is not normalized. A term is a word that is not in ``stop_words``.
 
-    Chinese is written without spaces. With ``segment_chinese``, a run of Han characters yields each
-    character and each pair of neighbours, in reading order. A query is cut the same way, so a word of
-    any length is found inside a sentence without a dictionary.
+    Chinese is written without spaces. In a document or query in that language, a run of Han characters yields
+    each character and each pair of neighbours, in reading order. A word of any length is then found inside a
+    sentence without a dictionary, as a phrase of those. ``segment_chinese`` turns this on or off for all languages.
     """
 
     stop_words: tuple[str, ...] = DEFAULT_STOP_WORDS
     languages: tuple[Language, ...] = DEFAULT_LANGUAGES
-    segment_chinese: bool = False
+    segment_chinese: bool | None = None
 
     def __post_init__(self):
         lowered = {word.lower() for word in self.stop_words if word is not None}
         object.__setattr__(self, "stop_words", tuple(sorted(lowered)))
         object.__setattr__(self, "languages", tuple(self.languages))
 
+    def cutter(self, language_name: str | Column | None = None) -> Cutter:
+        """How text in a language is cut."""
+        by_language = self.segment_chinese is None
+        return Cutter(self.stop_words, language_name == CHINESE if by_language else self.segment_chinese)
+
     def words(self, text: Column) -> Column:
-        """All words of the text in order, stop words included. Null text has none."""
-        lowered = F.lower(F.coalesce(text, F.lit("")))
-        if self.segment_chinese:
-            lowered = F.regexp_replace(lowered, f"(?=({_HAN}{{2}})?)({_HAN})", " $2 $1 ")
-        return F.regexp_extract_all(lowered, F.lit(f"[{_WORD_CHARS}]++"), 0)
+        """All words of a text of no particular language."""
+        return self.cutter().words(text)
 
     def terms(self, text: Column) -> Column:
-        """The words of the text in order, without stop words."""
-        return self.without_stop_words(self.words(text))
-
-    def without_stop_words(self, words: Column) -> Column:
-        return F.filter(words, lambda word: ~word.isin(*self.stop_words)) if self.stop_words else words
-
-    def pieces(self, text: Column) -> Column:
-        """The text cut into words, in their own case, and what lies between. Joined, they are the text."""
-        word = f"{_HAN}|[{_WORD_CHARS}&&[^{_HAN}]]++" if self.segment_chinese else f"[{_WORD_CHARS}]++"
-        return F.regexp_extract_all(text, F.lit(f"{word}|[^{_WORD_CHARS}]++"), 0)
+        """The terms of a text of no particular language."""
+        return self.cutter().terms(text)
 
     def language(self, label: str | None) -> Language | None:
         """The language with this name or code, in any case and padding; None if there is none."""

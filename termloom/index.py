@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termloom.errors import InvalidDefinition, InvalidRequest
-from termloom.functions.expressions import sql_in
+from termloom.functions.expressions import all_of, sql_in
 from termloom.operators import indexing
-from termloom.operators.joins import lookup_join, narrow
-from termloom.sources.scratch import Measured, materialize, measure, spread
+from termloom.operators.joins import lookup_join
+from termloom.sources.layout import ALL_TERMS, TermFilter
+from termloom.sources.scratch import materialize, measure, spread
 from termloom.spec import Field, IndexSpec, Numeric, Text
 
 # The keys of up to this many hits, a page or so, are pushed into the scan of the documents.
@@ -24,32 +25,15 @@ _PUSHDOWN_KEYS = 100
 _DETAILS = ("positions", "highlights", "field_identity", "frequencies", "content")
 
 
-@dataclass(frozen=True)
-class TermFilter:
-    """The terms that a search can need: ``listed`` if they are few, else in a ``table``, else all."""
-
-    listed: tuple[str, ...] | None = None
-    table: Measured | None = None
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows of other terms, as far as that is possible without a shuffle."""
-        if self.listed is not None:
-            return rows.where(sql_in("term", self.listed))
-        if self.table is None:
-            return rows
-        if self.table.fits_broadcast:
-            return lookup_join(rows, self.table, "term", "left_semi")
-        return narrow(rows, self.table, ["term"])
-
-
-ALL_TERMS = TermFilter()
-
-
 class Index(ABC):
     """An index. Its tables are described in ``termloom.operators.indexing``."""
 
     spec: IndexSpec
     docs: DataFrame
+    # Whether the counts of a few terms can be had without reading their postings.
+    keeps_vocabulary = False
+    # Whether every posting's document is in ``docs``.
+    _shows_all = True
 
     @abstractmethod
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
@@ -78,6 +62,13 @@ class Index(ABC):
         """An equivalent index whose postings of these terms are cheap to read again and again."""
         return self
 
+    def showing(self, keys: Sequence[str], conditions: Sequence[Column]) -> Index:
+        """A view of the documents that have one of the ``keys``, if any are given, and meet conditions over ``docs``.
+
+        Its statistics are those of the whole index. Other documents may still have postings, but ``attach`` drops them.
+        """
+        return _View(self, self, keys, conditions)
+
     def without(self, *details: str, name: str) -> Index:
         """A smaller index without ``"positions"``, ``"frequencies"`` and the like. No text is read again."""
         if not set(details) <= set(_DETAILS):
@@ -110,14 +101,17 @@ class Index(ABC):
         is_integer = indexing.has_type(self.docs, name, T.IntegralType)
         return self.stored(name) if is_integer else F.col(indexing.parsed_column(self.spec, field))
 
-    def attach(self, hits: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    def attach(self, hits: DataFrame, columns: Mapping[str, Column], *, many: bool = False) -> DataFrame:
         """Add named columns over ``docs`` to rows that have a ``doc_key``.
 
-        While the hits are few enough to broadcast, the documents are only scanned and never shuffled.
+        While the hits are few enough to broadcast, the documents are only scanned and never shuffled. Finding that out
+        materializes the hits; say that they are ``many`` to join them at once instead.
         """
-        if not columns:
+        if not columns and self._shows_all:
             return hits
         docs = self.docs.select("doc_key", *(column.alias(name) for name, column in columns.items()))
+        if many:
+            return hits.join(docs, "doc_key")
         measured = measure(hits)
         if measured.n_rows <= _PUSHDOWN_KEYS:
             keys = measured.frame.select("doc_key").collect()
@@ -139,6 +133,11 @@ class ScanIndex(Index):
     def _spread_docs(self) -> DataFrame:
         return spread(self.docs, "doc_key")
 
+    def showing(self, keys: Sequence[str], conditions: Sequence[Column]) -> Index:
+        """The other documents are left out before any text is analyzed."""
+        shown = ScanIndex(self.spec, self.docs.where(all_of([_has_key_in(keys), *conditions])))
+        return _View(self, shown, (), ())
+
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
         postings = indexing.build_postings(self._spread_docs, [self.spec], terms.listed)
         return terms.apply(postings) if terms.listed is None else postings
@@ -162,11 +161,25 @@ class ScanIndex(Index):
 
     def _document_terms(self) -> Column:
         texts = (indexing.stored(self.docs, field.name).cast("string") for field in self.spec.searchable(Text))
-        return self.spec.analyzer.terms(F.concat_ws(" ", *texts))
+        return self.spec.document_cutter().terms(F.concat_ws(" ", *texts))
+
 
+class _Borrowing(Index):
+    """An index with the statistics of another."""
 
-class _DerivedIndex(Index):
-    """The documents and statistics of another index, with other postings."""
+    _origin: Index
+
+    @property
+    def n_docs(self) -> int:
+        return self._origin.n_docs
+
+    @property
+    def n_tokens(self) -> int:
+        return self._origin.n_tokens
+
+
+class _DerivedIndex(_Borrowing):
+    """The documents of another index, with other postings."""
 
     def __init__(self, origin: Index, spec: IndexSpec, postings: DataFrame, applied: TermFilter = ALL_TERMS):
         self.spec = spec
@@ -178,10 +191,26 @@ class _DerivedIndex(Index):
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
         return self._postings if terms is self._applied else terms.apply(self._postings)
 
-    @property
-    def n_docs(self) -> int:
-        return self._origin.n_docs
+
+class _View(_Borrowing):
+    """Some rows of ``source`` with the vocabulary of ``origin``. The keys are pushed into both scans."""
+
+    def __init__(self, origin: Index, source: Index, keys: Sequence[str], conditions: Sequence[Column]):
+        self.spec, self.keeps_vocabulary = origin.spec, origin.keeps_vocabulary
+        self.docs = source.docs.where(all_of([_has_key_in(keys), *conditions]))
+        self._origin, self._source, self._keys = origin, source, keys
+        self._shows_all = not conditions
+
+    def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
+        return self._source.postings(terms).where(_has_key_in(self._keys))
+
+    def vocabulary(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
+        return self._origin.vocabulary(terms)
 
     @property
-    def n_tokens(self) -> int:
-        return self._origin.n_tokens
+    def terms(self) -> DataFrame:
+        return self._origin.terms
+
+
+def _has_key_in(keys: Sequence[str]) -> Column:
+    return F.expr(sql_in("doc_key", keys)) if keys else F.lit(True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom.functions.text import DEFAULT_LANGUAGES, Analyzer
 from termloom.index import ScanIndex
 from termloom.operators.codec import decode_maps
-from termloom.operators.indexing import fields_read
+from termloom.operators.indexing import fields_kept
 from termloom.operators.records import check_records
 from termloom.sources.catalog import Catalog
 from termloom.sources.dataset import Dataset
@@ -50,9 +50,9 @@ class Output:
         return Table(self.spark, f"{self.folder}/{name}")
 
 
-def analyzer(data: Dataset, *, stemming: bool = False) -> Analyzer:
-    """The analyzer with the dataset's stop list and, for a job that needs them, its languages."""
-    return Analyzer(data.stop_words, data.languages if stemming else DEFAULT_LANGUAGES)
+def analyzer(data: Dataset, *, stemming: bool = False, segmenting: bool = False) -> Analyzer:
+    """The analyzer with the dataset's stop list and, for a job that needs them, its languages and Chinese words."""
+    return Analyzer(data.stop_words, data.languages if stemming else DEFAULT_LANGUAGES, None if segmenting else False)
 
 
 def articles_spec(data: Dataset, fields: Sequence[Field] = TITLE_AND_BODY, **options: Any) -> IndexSpec:
@@ -72,8 +72,8 @@ def posts_spec(data: Dataset, **options: Any) -> IndexSpec:
 
 
 def keyspace_documents(data: Dataset, *specs: IndexSpec) -> DataFrame:
-    """Every document of the keyspace, with only the fields that these indexes read, however many it has."""
-    return decode_maps(data["hash_fields"], fields_read(specs))
+    """Every document of the keyspace, whole if one of these indexes keeps content, else with what they read."""
+    return decode_maps(data["hash_fields"], fields_kept(specs))
 
 
 def saved_searches(data: Dataset, *options: str) -> DataFrame:

@@ -15,6 +15,20 @@ def words(text: str) -> str:
     return rf"regexp_extract_all(lower(coalesce({text}, '')), '[\p{{L}}\p{{M}}\p{{N}}_]+')"
 
 
+def segmented(text: str) -> str:
+    """The text with each run of Han characters spelled out as its characters and pairs of neighbours."""
+    gram = "run[i] || if(i < length(run), ' ' || run[i:i + 1], '')"
+    grams = f"list_transform(range(1, length(run) + 1), lambda i: {gram})"
+    runs = rf"regexp_extract_all(array_to_string({words(text)}, ' '), '\p{{Han}}+|[^\p{{Han}} ]+')"
+    spelled = rf"lambda run: if(regexp_matches(run, '\p{{Han}}'), array_to_string({grams}, ' '), run)"
+    return f"array_to_string(list_transform({runs}, {spelled}), ' ')"
+
+
+def holds_han_runs(text: str, query: str) -> str:
+    runs = rf"regexp_extract_all(coalesce({query}, ''), '\p{{Han}}{{3,}}')"
+    return f"len(list_filter({runs}, lambda run: NOT contains({text}, run))) = 0"
+
+
 def tags(text: str, separator: str = ",") -> str:
     return normalized_tags(f"string_split({text}, '{separator}')")
 
@@ -85,9 +99,9 @@ def bit_distance(a: str, b: str) -> str:
         WHEN octet_length({a}) = octet_length({b}) THEN bit_count(xor({a}::BIT, {b}::BIT))::INT END"""
 
 
-def highlighted(text: str, terms: str) -> str:
+def highlighted(text: str, terms: str, opening: str = "'<b>'", closing: str = "'</b>'") -> str:
     pieces = rf"regexp_extract_all({text}, '[\p{{L}}\p{{M}}\p{{N}}_]+|[^\p{{L}}\p{{M}}\p{{N}}_]+')"
-    wrapped = f"list_transform({pieces}, lambda p: if(list_contains({terms}, lower(p)), '<b>' || p || '</b>', p))"
+    wrapped = f"list_transform({pieces}, lambda p: if(list_contains({terms}, lower(p)), {opening} || p || {closing}, p))"
     return f"CASE WHEN {text} IS NOT NULL THEN coalesce(array_to_string({wrapped}, ''), '') END"
 
 
@@ -161,6 +175,17 @@ ARTICLE_LANGUAGES = f"""
 CITY_POINTS = f"""
     places AS (SELECT *, p.lon, p.lat FROM (SELECT *, {point("lon_lat")} AS p FROM cities) WHERE p IS NOT NULL)"""
 
+
+def covered(fields: str) -> str:
+    """``keyed`` and ``covered``: the definitions with the documents of a keyspace that pass their prefixes, and all."""
+    return f"""
+    keyed AS (SELECT s.*, doc_key FROM index_specs s, (SELECT DISTINCT doc_key FROM {fields})
+              WHERE coalesce(len(prefixes), 0) = 0
+                 OR len(list_filter(prefixes, lambda p: starts_with(doc_key, p))) > 0),
+    covered AS (SELECT k.* FROM keyed k LEFT JOIN {fields} f ON f.doc_key = k.doc_key AND f.field_name = filter_field
+                WHERE filter_field IS NULL OR if(filter_field = '__key', k.doc_key, f.field_value) = filter_value)"""
+
+
 WRITTEN_KEYSPACE = """
     puts AS (SELECT DISTINCT seq, doc_key, override, pairs FROM doc_writes
              WHERE op IN ('put', 'add') AND doc_key <> '' AND pairs IS NOT NULL),

@@ -58,7 +58,8 @@ def delete_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def purge_indexed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the expired offers and venues, then drop the index with its documents. Writes ``keyspace``."""
     data, out = Dataset(spark, data_dir), Output(spark, out_dir)
-    spec = IndexSpec("expired", (Text("title"),), prefixes=("offer:", "venue:"), filter="doc['status'] = 'expired'")
+    scope = {"prefixes": ("offer:", "venue:"), "filter": "doc['status'] = 'expired'"}
+    spec = IndexSpec("expired", (Text("title"),), content=False, **scope)
     out.catalog.create(spec, keyspace_documents(data, spec), rebuild=True)
     return out.catalog.purge(spec.name, data["hash_fields"], out.table("keyspace"))
 

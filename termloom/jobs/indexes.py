@@ -1,6 +1,7 @@
 """Jobs that build, change and inspect indexes."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,17 @@ from termloom.jobs.common import (
     keyspace_documents,
     posts_spec,
 )
-from termloom.operators import audit, indexing, keyspace, records, vocabulary
+from termloom.operators import audit, codec, coverage, indexing, keyspace, records, vocabulary
 from termloom.operators.filters import tag_postings
 from termloom.operators.joins import unite
 from termloom.plans.search import SearchRequest, find
 from termloom.sources.dataset import Dataset
-from termloom.sources.definitions import read_definitions
+from termloom.sources.definitions import check_definitions, read_definitions
+from termloom.sources.layout import KeyFilter
+from termloom.sources.scratch import local_table, materialize
 from termloom.spec import Geo, IndexSpec, Numeric, Tag, Text
+from termloom.store import DocumentStore
+from termloom.streaming.sinks import WriteSink
 
 NUMERIC_FIELDS = ["year", "score", "price", "seats", "hits"]
 
@@ -76,10 +81,45 @@ def index_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def index_catalog_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Build all defined indexes of the keyspace together, save them, and report their sizes."""
-    data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
-    specs = read_definitions(data["index_specs"], analyzer(data))
-    return audit.index_sizes(spark, catalog.create_all(specs, keyspace_documents(data, *specs), rebuild=rebuild))
+    """Build and save all defined indexes of the keyspace, many in one pass, and report their sizes.
+
+    A definition without a name goes to ``rejects``.
+    """
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    out.table("rejects").overwrite(check_definitions(data["index_specs"]).rejected)
+    sizes = [audit.index_sizes(spark, [])]
+    for specs in read_definitions(data["index_specs"], analyzer(data)):
+        built = out.catalog.create_all(specs, keyspace_documents(data, *specs), rebuild=rebuild)
+        sizes.append(materialize(audit.index_sizes(spark, built)))
+    return unite(sizes)
+
+
+def catalog_purge_reclaim(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grace: timedelta = timedelta(0)
+) -> DataFrame:
+    """Let all defined indexes follow the write log, drop one, purge another, and free what that leaves unused.
+
+    Returns the documents of the remaining indexes. Skipped writes go to ``rejects``, definitions without a name to
+    ``rejected_definitions``, and ``dropped`` says of the two indexes whether they are still present.
+    """
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    store = DocumentStore(spark, out.folder)
+    store.seed(data["hash_fields"])
+    out.table("rejected_definitions").overwrite(check_definitions(data["index_specs"]).rejected)
+    for specs in read_definitions(data["index_specs"], analyzer(data)):
+        store.create_indexes([spec for spec in specs if not store.index_exists(spec.name)])
+    WriteSink(store, out.table("rejects"))(data["doc_writes"])
+
+    purges = {"drafts": False, "expired": True}
+    for name in filter(store.index_exists, purges):
+        store.drop_index(name, purge=purges[name])
+    presence = [(name, store.index_exists(name)) for name in purges]
+    out.table("dropped").overwrite(local_table(spark, presence, "index_name string, is_present boolean"))
+    store.reclaim(grace)
+
+    nothing = local_table(spark, [], "index_name string, doc_key string, doc map<string, string>")
+    held = (store.catalog.open(name).docs.withColumn("index_name", F.lit(name)) for name in store.catalog.names())
+    return unite([nothing, *(docs.select(*nothing.columns) for docs in held)])
 
 
 def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,9 +129,9 @@ def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     before = catalog.create(spec, keyspace_documents(data, spec), rebuild=True)
 
     writes = keyspace.check_writes(data["doc_writes"]).accepted
-    keys = keyspace.written_keys(writes)
-    cells = keyspace.all_cells(data["hash_fields"].join(keys, "doc_key", "left_semi"), writes)
-    after = catalog.refresh(spec.name, keys, keyspace.live_documents(cells, indexing.fields_read([spec])))
+    keys = KeyFilter.of(writes.where(indexing.has_prefix(spec)))
+    cells = keyspace.all_cells(keys.apply(data["hash_fields"]), writes)
+    after = catalog.refresh_keys(spec.name, keys, keyspace.live_documents(cells))
 
     old = before.vocabulary().selectExpr("term", "df AS df_before")
     return old.join(after.vocabulary().selectExpr("term", "df AS df_after"), "term", "full").fillna(0)
@@ -113,33 +153,26 @@ def index_reduced(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def index_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the keyspace's documents to the defined indexes by key prefix alone."""
     data = Dataset(spark, data_dir)
-    specs = read_definitions(data["index_specs"])
-    assigned = indexing.assign(data["hash_fields"].select("doc_key").distinct(), specs, indexing.has_prefix)
-    return assigned.select(audit.index_name(specs), "doc_key")
+    return coverage.by_prefix(data["hash_fields"], data["index_specs"])
 
 
 def index_filter(spark: SparkSession, data_dir: str, condition: str = LIVE_AND_RECENT) -> DataFrame:
     """List the documents that an index with a filter covers: by default the live ones that are priced or recent."""
     spec = IndexSpec("filtered", (Text("title"),), filter=condition)
-    index = ScanIndex(spec, keyspace_documents(Dataset(spark, data_dir), spec))
+    index = ScanIndex(spec, codec.decode_maps(Dataset(spark, data_dir)["hash_fields"], indexing.fields_read([spec])))
     return index.docs.select("doc_key", index.stored("title").alias("title"))
 
 
 def index_doc_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its language and rank in every defined index that covers it."""
     data = Dataset(spark, data_dir)
-    defined = read_definitions(data["index_specs"], Analyzer(languages=data.languages))
-    specs = [replace(spec, fields=()) for spec in defined]
-    docs = indexing.build_docs(keyspace_documents(data, *specs), specs)
-    return docs.select(audit.index_name(specs), "doc_key", F.expr("_lang AS lang"), F.expr("_rank AS doc_rank"))
+    return coverage.document_attributes(data["hash_fields"], data["index_specs"], Analyzer(languages=data.languages))
 
 
 def index_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the valid, malformed and missing numbers and points that each defined index would meet."""
     data = Dataset(spark, data_dir)
-    defined = read_definitions(data["index_specs"])
-    specs = [replace(spec, fields=spec.declared(Numeric) + spec.declared(Geo)) for spec in defined]
-    return audit.field_audit(keyspace_documents(data, *specs), specs)
+    return coverage.field_audit(data["hash_fields"], data["index_specs"])
 
 
 def index_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from termloom.jobs.common_sql import (
     NUMERAL,
     WRITTEN_KEYSPACE,
     counts,
+    covered,
     language,
     point,
     postings,
@@ -16,12 +17,7 @@ from termloom.jobs.common_sql import (
     words,
 )
 
-_COVERED = """
-    keyed AS (SELECT s.*, doc_key FROM index_specs s, (SELECT DISTINCT doc_key FROM hash_fields)
-              WHERE coalesce(len(prefixes), 0) = 0
-                 OR len(list_filter(prefixes, lambda p: starts_with(doc_key, p))) > 0),
-    covered AS (SELECT k.* FROM keyed k LEFT JOIN hash_fields f ON f.doc_key = k.doc_key AND f.field_name = filter_field
-                WHERE filter_field IS NULL OR if(filter_field = '__key', k.doc_key, f.field_value) = filter_value)"""
+_COVERED = covered("hash_fields")
 
 _IS_NUMBER = f"regexp_full_match(field_value, '{NUMERAL}') AND isfinite(try_cast(field_value AS DOUBLE))"
 
@@ -58,7 +54,14 @@ sizes AS (
     GROUP BY index_name)
 SELECT index_name, (SELECT count(*) FROM covered c WHERE c.index_name = s.index_name) AS n_docs,
        coalesce(n_terms, 0) AS n_terms, coalesce(n_postings, 0) AS n_postings, coalesce(n_tokens, 0) AS n_tokens
-FROM index_specs s LEFT JOIN sizes USING (index_name)
+FROM index_specs s LEFT JOIN sizes USING (index_name) WHERE index_name <> ''
+"""
+
+CATALOG_PURGE_RECLAIM = f"""
+WITH {WRITTEN_KEYSPACE}, {covered("written")}
+SELECT index_name, doc_key, map(list(field_name), list(field_value)) AS doc
+FROM covered JOIN written USING (doc_key) ANTI JOIN (FROM covered WHERE index_name = 'expired') USING (doc_key)
+WHERE index_name NOT IN ('', 'drafts') GROUP BY index_name, doc_key
 """
 
 INDEX_REFRESH = f"""

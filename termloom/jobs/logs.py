@@ -15,12 +15,16 @@ from termloom.jobs.common import (
     articles_index,
     articles_spec,
     logged_requests,
+    posts_spec,
 )
 from termloom.operators.expansion import stems
+from termloom.operators.keyspace import check_writes
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE
 from termloom.operators.vocabulary import spelling_suggestions
+from termloom.plans.boolean_log import boolean_pages
+from termloom.plans.history import answers_on_arrival
 from termloom.plans.keyword_log import KeywordLog, check_requests
-from termloom.plans.radius_log import Places, check_radius_requests
+from termloom.plans.radius_log import Places, check_radius_requests, pages_by_relevance
 from termloom.sources.dataset import Dataset
 from termloom.spec import Geo, IndexSpec, Numeric, Text
 
@@ -44,6 +48,34 @@ def search_with_defaults(spark: SparkSession, data_dir: str, out_dir: str | None
     return out.table("pages").overwrite(_with_int_place(pages))
 
 
+def search_boolean_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged Boolean request with its own ranked page and total. Writes ``pages`` and ``rejects``."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    accepted, rejected = check_requests(data["compound_requests"].where("index_name = 'articles'"))
+    out.table("rejects").overwrite(rejected)
+    spec = articles_spec(data, content=False, field_identity=False)
+    index = out.catalog.create(spec, data["articles"], rebuild=True)
+    return out.table("pages").overwrite(boolean_pages(index, accepted))
+
+
+def search_places_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged request for a name within a radius, best match first. Writes ``pages`` and ``rejects``."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    accepted, rejected = check_radius_requests(data["compound_requests"].where("index_name = 'cities'"), optional=True)
+    out.table("rejects").overwrite(rejected)
+    spec = IndexSpec("cities", (Text("city_name"), Geo("lon_lat")), analyzer=analyzer(data), content=False, **COUNTS)
+    index = out.catalog.create(spec, data["cities"], rebuild=True)
+    return out.table("pages").overwrite(pages_by_relevance(index, "lon_lat", accepted))
+
+
+def search_point_in_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count each logged keyword request's hits among the posts as they stood when it arrived. Writes ``answers``."""
+    data = Dataset(spark, data_dir)
+    writes, requests = check_writes(data["doc_writes"]).accepted, logged_requests(data, "articles")
+    answers = answers_on_arrival(posts_spec(data, **PRESENCE), data["hash_fields"], writes, requests)
+    return Output(spark, out_dir).table("answers").overwrite(answers)
+
+
 def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hits of every logged keyword request, and how many of them are on its page."""
     return _keyword_log(Dataset(spark, data_dir), PRESENCE).totals()

@@ -5,6 +5,8 @@ from termloom.jobs.common_sql import (
     CITY_POINTS,
     ENGLISH,
     LOGGED_HITS,
+    STOP_LIST,
+    WRITTEN_KEYSPACE,
     counts,
     edit_distance,
     highlighted,
@@ -14,15 +16,25 @@ from termloom.jobs.common_sql import (
     query_terms,
     spaced_words,
     stem,
+    tokens,
     words,
 )
 
+_METRES = """geo.radius * CASE coalesce(geo.unit, '') WHEN '' THEN 1 WHEN 'm' THEN 1 WHEN 'km' THEN 1000
+                                                     WHEN 'mi' THEN 1609.344 WHEN 'ft' THEN 0.3048 END"""
+
+_PAGING = "coalesce(page_offset, 0)::BIGINT AS page_offset, coalesce(page_size, 10) AS page_size"
+
+# The requested pages of ``found``, which has ``request_id, doc_key, score``.
+_PAGES = f"""
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY {BY_SCORE}) AS place, doc_key, score,
+       count(*) OVER (PARTITION BY request_id) AS total
+FROM found JOIN requests USING (request_id)
+QUALIFY page_offset >= 0 AND place > page_offset AND place <= page_offset + page_size"""
+
 _CIRCLES = f"""{CITY_POINTS},
     circles AS (
-        SELECT DISTINCT request_id, geo.lon, geo.lat, min_population, coalesce(page_offset, 0)::BIGINT AS page_offset,
-               coalesce(page_size, 10) AS page_size,
-               geo.radius * CASE coalesce(geo.unit, '') WHEN '' THEN 1 WHEN 'm' THEN 1 WHEN 'km' THEN 1000
-                                                        WHEN 'mi' THEN 1609.344 WHEN 'ft' THEN 0.3048 END AS metres
+        SELECT DISTINCT request_id, geo.lon, geo.lat, min_population, {_PAGING}, {_METRES} AS metres
         FROM search_requests
         WHERE index_name = 'cities' AND abs(geo.lon) <= 180 AND abs(geo.lat) <= 90
           AND isfinite(geo.radius) AND metres >= 0),
@@ -35,6 +47,65 @@ SELECT request_id, place, doc_key, score, total FROM ranked JOIN requests USING
 WHERE page_offset >= 0 AND place > page_offset AND place <= page_offset + page_size
 """
 
+SEARCH_BOOLEAN_BATCH = f"""
+WITH counts AS {counts()},
+requests AS (SELECT DISTINCT request_id, conditions, {_PAGING} FROM compound_requests WHERE index_name = 'articles'),
+parts AS (SELECT request_id, c.clause_no, c.kind, c.operand, c.negated IS TRUE AS negated
+          FROM (SELECT request_id, unnest(conditions) AS c FROM requests)),
+tests AS (SELECT *, list_filter({words("operand")}, lambda w: NOT list_contains(stops, w)) AS terms
+          FROM (SELECT DISTINCT kind, operand FROM parts), (SELECT list(word) AS stops FROM ({STOP_LIST}))),
+fields AS (SELECT doc_key, list(term ORDER BY pos) AS held FROM {tokens()} GROUP BY doc_key, field_name),
+texts AS (SELECT doc_key, flatten(list(held)) AS held, string_agg(' ' || array_to_string(held, ' ') || ' ', '|') AS line
+          FROM fields GROUP BY doc_key),
+truths AS (
+    FROM (SELECT kind, operand, doc_key,
+                 CASE WHEN kind = 'words' AND list_has_all(held, terms) THEN terms
+                      WHEN kind = 'phrase' AND contains(line, ' ' || array_to_string(terms, ' ') || ' ') THEN terms
+                      WHEN kind = 'prefix' AND operand <> ''
+                      THEN list_filter(held, lambda t: starts_with(t, lower(operand))) END AS matched
+          FROM tests, texts)
+    WHERE len(matched) > 0),
+clauses AS (SELECT request_id, doc_key, clause_no, bool_or((matched IS NOT NULL) <> negated) AS holds,
+                   flatten(list(if(negated OR matched IS NULL, [], matched))) AS counted
+            FROM (FROM parts, (SELECT doc_key FROM articles)) LEFT JOIN truths USING (kind, operand, doc_key)
+            GROUP BY ALL),
+passing AS (SELECT request_id, doc_key, list_distinct(flatten(list(counted))) AS counted
+            FROM clauses GROUP BY ALL HAVING bool_and(holds)),
+found AS (SELECT request_id, doc_key, coalesce(sum(weight), 0) AS score
+          FROM (SELECT request_id, doc_key, unnest(list_append(counted, '')) AS term FROM passing)
+          LEFT JOIN counts USING (doc_key, term) GROUP BY ALL)
+{_PAGES}
+"""
+
+SEARCH_PLACES_BATCH = f"""
+WITH {CITY_POINTS},
+requests AS (SELECT DISTINCT request_id, query_text, geo, {_PAGING} FROM compound_requests WHERE index_name = 'cities'),
+asked AS {query_terms("requests", "request_id")},
+found AS (SELECT request_id, doc_key, score FROM {hits(counts("cities", "city_name"), "request_id")}
+          JOIN requests USING (request_id) LEFT JOIN places USING (doc_key)
+          WHERE CASE WHEN abs(geo.lon) <= 180 AND abs(geo.lat) <= 90 AND isfinite(geo.radius) AND places.lon IS NOT NULL
+                     THEN {metres_between("geo", "places")} <= {_METRES} ELSE geo IS NULL END)
+{_PAGES}
+"""
+
+SEARCH_POINT_IN_TIME = f"""
+WITH {WRITTEN_KEYSPACE}, arrivals AS (SELECT DISTINCT seq, received_at AS arrived FROM doc_writes),
+requests AS (SELECT DISTINCT request_id, query_text, received_at FROM search_requests WHERE index_name = 'articles'),
+asked AS {query_terms("requests", "request_id")},
+history AS (
+    FROM (FROM given UNION ALL BY NAME FROM hash_fields
+          UNION ALL BY NAME SELECT *, 0 AS n, unnest(['title', 'body']) AS field_name FROM clears)
+    LEFT JOIN arrivals USING (seq) WHERE starts_with(doc_key, 'post:') AND field_name IN ('title', 'body')),
+seen AS (SELECT request_id, doc_key, first(field_value ORDER BY seq DESC NULLS LAST, n DESC) AS field_value
+         FROM requests JOIN history ON arrived IS NULL OR arrived <= received_at
+         GROUP BY request_id, doc_key, field_name),
+held AS (SELECT field_value, unnest({words("field_value")}) AS term FROM (SELECT DISTINCT field_value FROM history)),
+found AS (SELECT request_id, doc_key FROM asked JOIN held USING (term) JOIN seen USING (request_id, field_value)
+          GROUP BY request_id, doc_key, n_terms HAVING count(DISTINCT term) = n_terms)
+SELECT request_id, count(doc_key) AS total, min(doc_key) AS first_key
+FROM requests LEFT JOIN found USING (request_id) GROUP BY request_id
+"""
+
 SEARCH_WITH_DEFAULTS = f"""
 WITH {LOGGED_HITS}, {ENGLISH},
 q AS (SELECT *, count(*) OVER (PARTITION BY request_id) AS n_stems

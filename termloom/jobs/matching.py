@@ -1,11 +1,9 @@
 """Jobs that find the hits of searches. Unless a job says otherwise, a hit holds all query terms as written."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.text import Analyzer
+from termloom.functions.text import CHINESE, Analyzer
 from termloom.index import ScanIndex
 from termloom.jobs.common import (
     COUNTS,
@@ -22,6 +20,7 @@ from termloom.jobs.common import (
 )
 from termloom.operators import expansion, keyspace
 from termloom.operators.codec import decode_maps
+from termloom.operators.joins import unite
 from termloom.operators.matching import Queries, field_counts, find_hits, matched_terms, word_costs
 from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import tfidf
@@ -185,13 +184,20 @@ def expand_synonym_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_chinese(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the saved searches on the Chinese articles, whose words are found without the help of spaces."""
+    """Run two tables of searches on the Chinese articles, whose words are found without the help of spaces.
+
+    A hit holds each run of Han characters in the query unbroken, and each other word as written.
+    """
     data = Dataset(spark, data_dir)
-    segmenting = replace(analyzer(data, stemming=True), segment_chinese=True)
-    chinese = data["articles"].where(segmenting.language_name(F.col("lang")) == "chinese")
-    index = ScanIndex(articles_spec(data, analyzer=segmenting, language="chinese", **COUNTS), chinese)
-    hits = find_hits(index, Queries.of(index, saved_searches(data)), matched_terms(), scorer=tfidf)
-    return per_search(hits, "doc_key", "matched_terms", "score")
+    rules = analyzer(data, stemming=True, segmenting=True)
+    chinese = data["articles"].where(rules.language_name(F.col("lang")) == CHINESE)
+    index = ScanIndex(articles_spec(data, analyzer=rules, language=CHINESE), chinese)
+    searches = unite(
+        data[table].selectExpr(f"struct('{table}' AS search_table, search_id) AS query_id", "query_text")
+        for table in ("saved_searches", "chinese_searches")
+    )
+    hits = find_hits(index, Queries.of(index, searches), matched_terms(), scorer=tfidf)
+    return hits.select("query_id.*", "doc_key", "matched_terms", "score")
 
 
 def hit_changes(spark: SparkSession, data_dir: str) -> DataFrame:

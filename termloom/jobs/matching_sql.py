@@ -9,9 +9,11 @@ from termloom.jobs.common_sql import (
     counts,
     edit_distance,
     hits,
+    holds_han_runs,
     language,
     posts,
     query_terms,
+    segmented,
     stem,
     tokens,
     words,
@@ -160,22 +162,18 @@ SELECT search_id, doc_key, max(n)::INT AS n_links
 FROM per_word GROUP BY search_id, doc_key, n_terms HAVING count(*) = n_terms
 """
 
-
-def _segmented(text: str) -> str:
-    """The text with each run of Han characters spelled out as its characters and pairs of neighbours."""
-    gram = "run[i] || if(i < length(run), ' ' || run[i:i + 1], '')"
-    grams = f"list_transform(range(1, length(run) + 1), lambda i: {gram})"
-    runs = rf"regexp_extract_all(array_to_string({words(text)}, ' '), '\p{{Han}}+|[^\p{{Han}} ]+')"
-    spelled = rf"lambda run: if(regexp_matches(run, '\p{{Han}}'), array_to_string({grams}, ' '), run)"
-    return f"array_to_string(list_transform({runs}, {spelled}), ' ') AS {text}"
-
-
 SEARCH_CHINESE = f"""
-WITH chinese AS (SELECT doc_key, {_segmented("title")}, {_segmented("body")}
-                 FROM articles a WHERE {language("a.lang")} = 'chinese'),
-searches AS (SELECT search_id, {_segmented("query_text")} FROM saved_searches)
-SELECT search_id, doc_key, {_MATCHED_TERMS}, sum(weight) AS score
-FROM {query_terms("searches")} q JOIN {counts("chinese")} c USING (term) {_ALL_WORDS}
+WITH originals AS (FROM articles a WHERE {language("a.lang")} = 'chinese'),
+chinese AS (SELECT doc_key, {segmented("title")} AS title, {segmented("body")} AS body FROM originals),
+searches AS (SELECT (search_table, search_id) AS id, search_table, search_id, query_text AS typed,
+                    {segmented("s.query_text")} AS query_text
+             FROM (SELECT 'saved_searches' AS search_table, search_id, query_text FROM saved_searches
+                   UNION ALL SELECT 'chinese_searches', search_id, query_text FROM chinese_searches) s)
+SELECT search_table, search_id, doc_key, matched_terms, score
+FROM (SELECT id, doc_key, list(term ORDER BY term) AS matched_terms, sum(weight) AS score
+      FROM {query_terms("searches", "id")} JOIN {counts("chinese")} USING (term)
+      GROUP BY id, doc_key, n_terms HAVING count(*) = n_terms)
+JOIN searches USING (id) JOIN originals USING (doc_key) WHERE {holds_han_runs("concat_ws(' ', title, body)", "typed")}
 """
 
 HIT_CHANGES = f"""

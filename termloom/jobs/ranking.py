@@ -19,7 +19,7 @@ from termloom.jobs.common import (
     saved_searches,
 )
 from termloom.operators.matching import Queries, find_hits
-from termloom.operators.ranking import DEFAULT_PAGE_SIZE, by_score, paginate, top_per_group
+from termloom.operators.ranking import DEFAULT_PAGE_SIZE, Pages, by_score, top_per_group
 from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import Hit, Scorer, bm25, payload_distance, tfidf
 from termloom.plans import search_table
@@ -113,8 +113,8 @@ def limit_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     index = articles_index(data, [*TITLE_AND_BODY, Numeric("pub_year", sortable=True)], **PRESENCE)
     hits = find_hits(index, Queries.of(index, saved_searches(data)), columns={"year": index.sort_key("pub_year")})
-    pages = saved_searches(data, "page_offset", "page_size").drop("query_text")
-    paged = paginate(hits, pages, [F.desc_nulls_last("year"), F.asc("doc_key")])
+    pages = Pages(saved_searches(data, "page_offset", "page_size"))
+    paged = pages.cut(pages.rank(hits, [F.desc_nulls_last("year"), F.asc("doc_key")]))
     return per_search(paged, "place - 1 AS hit_offset", "doc_key", "total")
 
 

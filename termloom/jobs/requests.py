@@ -11,7 +11,9 @@ from termloom.jobs.common import (
     ARTICLE_FIELDS,
     COUNTS,
     NO_STOP_WORDS,
+    PRESENCE,
     RETURNABLE_FIELDS,
+    TITLE_AND_BODY,
     Output,
     analyzer,
     articles_index,
@@ -26,6 +28,7 @@ from termloom.plans.conditions import HasTag, InRange, Phrase, Prefix, Words
 from termloom.plans.evaluation import MatchOptions
 from termloom.plans.query_syntax import read_query
 from termloom.plans.search import SearchRequest, SortBy
+from termloom.plans.styled import styled_pages
 from termloom.sources.dataset import Dataset
 from termloom.spec import IndexSpec, Numeric, Tag, Text
 from termloom.store import DocumentStore
@@ -91,7 +94,7 @@ def search_all_options(spark: SparkSession, data_dir: str, out_dir: str | None =
     index = articles_index(
         data,
         [*ARTICLE_FIELDS, Tag("publisher", sortable=True)],
-        analyzer=analyzer(data, stemming=True),
+        analyzer=analyzer(data, stemming=True, segmenting=True),
         language_field="lang",
         rank_field="doc_rank",
         payload_field="payload",
@@ -107,15 +110,26 @@ def search_all_options(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first page of every saved query, stemmed, with a highlighted title and a highlighted summary."""
+    """Show the first page of every saved query, stemmed, with a highlighted title and a highlighted summary.
+
+    An empty query shows the first of all articles.
+    """
     data = Dataset(spark, data_dir)
     index = articles_index(data, ARTICLE_FIELDS, analyzer=analyzer(data, stemming=True))
-    searches = saved_searches(data).where("query_text != ''")
     styles = {"highlight": Highlight(), "summarize": Summarize(("body",))}
-    pages = run_searches(index, searches, returnable=["title", "body"], **styles).pages
+    pages = run_searches(index, saved_searches(data), returnable=["title", "body"], **styles).pages
     return per_search(pages, "place", "doc_key", "content['title'] AS title", "content['body'] AS summary")
 
 
+def search_styled_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Render the ten newest hits of every styled search with its own highlights and summaries. Writes ``pages``."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    spec = articles_spec(data, [*TITLE_AND_BODY, Numeric("pub_year", sortable=True)], **PRESENCE)
+    index = out.catalog.create(spec, data["articles"], rebuild=True)
+    pages = styled_pages(index, data["styled_searches"], ["title", "body"], newest_by="pub_year")
+    return out.table("pages").overwrite(pages.withColumn("place", F.col("place").cast("int")))
+
+
 def search_into_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the keyspace and its writes into a store, find the dearest live offers, and read them as typed rows."""
     data, out = Dataset(spark, data_dir), Output(spark, out_dir)

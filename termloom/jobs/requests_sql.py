@@ -11,11 +11,14 @@ from termloom.jobs.common_sql import (
     counts,
     edit_distance,
     highlighted,
+    hits,
+    holds_han_runs,
     language,
     normalized_tags,
     passes_filters,
     query_terms,
     returned_fields,
+    segmented,
     spaced_words,
     stem,
     tags,
@@ -82,10 +85,20 @@ tested AS (
 SELECT test.key AS query_text, doc_key FROM tested WHERE test.value
 """
 
+_SEARCHED_TEXTS = ", ".join(
+    f"if(coalesce(len(in_fields), 0) = 0 OR list_contains(in_fields, '{name}'), {name}, '')"
+    for name in ("title", "body")
+)
+
 SEARCH_ALL_OPTIONS = f"""
-WITH RECURSIVE {ARTICLE_LANGUAGES}, counts AS {counts()},
+WITH RECURSIVE {ARTICLE_LANGUAGES},
+texts AS (SELECT doc_key, if(l.lang = 'chinese', {segmented("a.title")}, a.title) AS title,
+                 if(l.lang = 'chinese', {segmented("a.body")}, a.body) AS body
+          FROM articles a JOIN languages l USING (doc_key)),
+counts AS {counts("texts")},
 searches AS (
-    SELECT s.*, suffixes, list_contains(flags, 'VERBATIM') IS TRUE AS verbatim
+    SELECT s.*, suffixes, list_contains(flags, 'VERBATIM') IS TRUE AS verbatim, l.lang = 'chinese' AS in_chinese,
+           if(in_chinese, {segmented("query_text")}, query_text) AS cut_text
     FROM saved_searches s
     JOIN stem_rules l ON l.lang = if(trim(coalesce(s.lang, ''), ' ') = '', 'english', {language("s.lang")})
     WHERE coalesce(expander, '') IN ('', 'synonyms') AND coalesce(scorer, '') IN ('', 'tfidf', 'bm25', 'hamming')
@@ -95,9 +108,10 @@ asked AS (
     SELECT search_id, verbatim, expander, term AS word, {stem("term", "suffixes")} AS stem,
            row_number() OVER (PARTITION BY search_id ORDER BY pos) AS word_no,
            count(*) OVER (PARTITION BY search_id) AS k
-    FROM {tokens("searches", "query_text", NO_STOP_LIST, "search_id")} JOIN searches USING (search_id)
+    FROM {tokens("searches", "cut_text", NO_STOP_LIST, "search_id")} JOIN searches USING (search_id)
     WHERE list_contains(flags, 'NOSTOPWORDS') OR term NOT IN (SELECT word FROM stop_words)),
-occurrences AS (SELECT t.*, {stem("term", "suffixes")} AS doc_stem FROM {tokens()} t JOIN languages USING (doc_key)),
+occurrences AS (SELECT t.*, {stem("term", "suffixes")} AS doc_stem
+                FROM {tokens("texts")} t JOIN languages USING (doc_key)),
 found AS (
     SELECT DISTINCT search_id, word_no, k, doc_key, field_name, term, pos
     FROM (SELECT a.*, o.* FROM asked a JOIN occurrences o ON term = word
@@ -142,6 +156,7 @@ hits AS (
     LEFT JOIN gaps USING (search_id, doc_key) LEFT JOIN relevance USING (search_id, doc_key)
     WHERE (slop IS NULL OR coalesce(query_text, '') = '' OR gap <= slop) AND {passes_filters()}
       AND (len({normalized_tags("any_tags")}) = 0 OR list_has_any({normalized_tags("any_tags")}, {tags("tags")}))
+      AND (NOT in_chinese OR {holds_han_runs(f"concat_ws(' ', {_SEARCHED_TEXTS})", "query_text")})
       AND (coalesce(len(in_keys), 0) = 0 OR list_contains(in_keys, doc_key)))
 SELECT search_id,
        if(down, row_number() OVER (PARTITION BY search_id ORDER BY num DESC NULLS LAST, txt DESC NULLS LAST, doc_key),
@@ -156,11 +171,11 @@ FROM articles a WHERE list_has_any({words("concat_ws(' ', a.title, a.body)")}, {
 """
 
 
-def _summaries(hits: str) -> str:
+def _summaries(rows: str) -> str:
     """Common table expressions that add ``summary`` and ``n_fragments`` to rows with ``body`` and ``terms``."""
     return f"""
     located AS (SELECT *, list_filter(range(1, len(ws) + 1), lambda i: list_has_any({words("ws[i]")}, terms)) AS spots
-                FROM (SELECT *, {spaced_words("body")} AS ws FROM {hits})),
+                FROM (SELECT *, {spaced_words("body")} AS ws FROM {rows})),
     one AS (SELECT *, spots[1] AS p1 FROM located),
     two AS (SELECT *, list_filter(spots, lambda p: p > p1 + 10)[1] AS p2 FROM one),
     three AS (SELECT *, list_filter(spots, lambda p: p > p2 + 10)[1] AS p3 FROM two),
@@ -187,7 +202,8 @@ q AS (SELECT *, count(*) OVER (PARTITION BY search_id) AS n_stems
       FROM (SELECT DISTINCT search_id, {stem("term", "suffixes")} AS stem FROM {query_terms()}, english)),
 c AS (SELECT *, {stem("term", "suffixes")} AS stem FROM {counts()}, english),
 hits AS (SELECT search_id, doc_key, list(term) AS terms, sum((2 * in_title + in_body) * idf / maxtf) AS score
-         FROM q JOIN c USING (stem) GROUP BY search_id, doc_key, n_stems HAVING count(DISTINCT stem) = n_stems),
+         FROM q JOIN c USING (stem) GROUP BY search_id, doc_key, n_stems HAVING count(DISTINCT stem) = n_stems
+         UNION ALL SELECT search_id, doc_key, [], 0 FROM saved_searches, articles WHERE coalesce(query_text, '') = ''),
 pages AS (FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY {BY_SCORE}) AS place FROM hits)
           JOIN articles USING (doc_key) WHERE place <= 10),
 {_summaries("pages")}
@@ -195,6 +211,52 @@ SELECT search_id, place, doc_key, {highlighted("title", "terms")} AS title, {hig
 FROM summaries
 """
 
+SEARCH_STYLED_BATCH = f"""
+WITH RECURSIVE counts AS {counts()}, asked AS {query_terms("styled_searches")},
+pages AS (SELECT search_id, doc_key,
+                 (row_number() OVER (PARTITION BY search_id ORDER BY pub_year DESC NULLS LAST, doc_key))::INT AS place
+          FROM {hits()} JOIN articles USING (doc_key) QUALIFY place <= 10),
+analyzed AS MATERIALIZED (
+    SELECT *, list_transform(ws, lambda w: {words("w")}) AS held
+    FROM (SELECT *, {spaced_words("text")} AS ws
+          FROM (SELECT doc_key, unnest(['title', 'body']) AS name, unnest([title, body]) AS text FROM articles))),
+spotted AS (
+    SELECT search_id, doc_key, name, list(DISTINCT spot ORDER BY spot) AS spots
+    FROM (SELECT doc_key, name, spot, unnest(terms) AS term
+          FROM (SELECT doc_key, name, unnest(held) AS terms, generate_subscripts(held, 1) AS spot FROM analyzed))
+    JOIN asked USING (term) JOIN pages USING (search_id, doc_key) GROUP BY ALL),
+texts AS MATERIALIZED (
+    SELECT *, if(cut.max_fragments > 0, cut.max_fragments, 3) AS most,
+           if(cut.context_words > 0, cut.context_words, 20)::BIGINT AS context,
+           if(mark.open_tag <> '' AND mark.close_tag <> '', [mark.open_tag, mark.close_tag], ['<b>', '</b>']) AS marks
+    FROM pages JOIN analyzed USING (doc_key) LEFT JOIN spotted USING (search_id, doc_key, name)
+    JOIN (SELECT search_id, highlight AS mark, "summarize" AS cut FROM styled_searches) USING (search_id)
+    JOIN (SELECT search_id, list(term) AS terms FROM asked GROUP BY ALL) USING (search_id)),
+fragments AS (
+    SELECT search_id, place, name, 0 AS n, 0::BIGINT AS first_word, 0::BIGINT AS last_word FROM texts
+    UNION ALL
+    SELECT search_id, place, name, n + 1, greatest(spot - context // 2, last_word + 1), spot + context // 2
+    FROM (SELECT *, list_filter(spots, lambda p: p > last_word)[1] AS spot
+          FROM fragments JOIN texts USING (search_id, place, name))
+    WHERE n < most AND spot IS NOT NULL),
+shortened AS (
+    SELECT *, list_transform(spans, lambda span: array_to_string(ws[span[1]:span[2]], ' ')) AS excerpts,
+           CASE WHEN text IS NULL OR cut IS NULL THEN text
+                WHEN len(cut.field_names) > 0 AND NOT list_contains(cut.field_names, name) THEN text
+                WHEN spans IS NULL THEN coalesce(array_to_string(ws[1:context], ' '), '')
+                ELSE list_reduce(excerpts, lambda a, b: a || if(cut.separator <> '', cut.separator, '...') || b)
+           END AS short
+    FROM texts LEFT JOIN (SELECT search_id, place, name, list([first_word, last_word] ORDER BY n) AS spans
+                          FROM fragments WHERE n > 0 GROUP BY ALL) USING (search_id, place, name)),
+shown AS (
+    SELECT *, if(mark IS NULL OR (len(mark.field_names) > 0 AND NOT list_contains(mark.field_names, name)), short,
+                 {highlighted("short", "terms", "marks[1]", "marks[2]")}) AS result
+    FROM shortened)
+SELECT search_id, place, doc_key, max(result) FILTER (name = 'title') AS title,
+       max(result) FILTER (name = 'body') AS body
+FROM shown GROUP BY ALL
+"""
+
 SEARCH_INTO_MODEL = f"""
 WITH {WRITTEN_KEYSPACE},
 offers AS (SELECT doc_key, map(list(field_name), list(field_value)) AS doc, try_cast(doc['price'] AS DOUBLE) AS number

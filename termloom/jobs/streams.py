@@ -17,7 +17,7 @@ def stream_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     sink = RecordSink(out.table("cities"), out.table("rejects"), value="city")
     sink.seed(data["cities"])
     replay(data["city_records"], sink, out.folder)
-    return sink.documents()
+    return sink.table.read()
 
 
 def stream_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

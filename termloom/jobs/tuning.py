@@ -58,7 +58,7 @@ def stop_word_candidates(
 def learn_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn related words from the articles' own text, as a table for the ``custom_expander`` job."""
     data = Dataset(spark, data_dir)
-    return feedback.related_terms(spread(data["articles"], "doc_key"), _article_terms(analyzer(data)))
+    return feedback.related_terms(data["articles"], F.concat_ws(" ", "title", "body"), analyzer(data))
 
 
 def search_feedback_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

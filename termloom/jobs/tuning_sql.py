@@ -30,9 +30,9 @@ FROM {counts()} JOIN languages USING (doc_key) GROUP BY lang, term
 LEARN_EXPANSIONS = f"""
 WITH joined AS (SELECT doc_key, concat_ws(' ', title, body) AS text FROM articles),
 texts AS (SELECT terms, min(doc_key) AS doc_key
-          FROM (SELECT doc_key, list(term ORDER BY pos) AS terms
-                FROM joined LEFT JOIN {tokens("joined", "text")} USING (doc_key) GROUP BY doc_key)
-          GROUP BY terms),
+          FROM (SELECT doc_key, text, list(term ORDER BY pos) AS terms
+                FROM joined LEFT JOIN {tokens("joined", "text")} USING (doc_key) GROUP BY doc_key, text)
+          GROUP BY text, terms),
 occurrences AS (SELECT doc_key, unnest(terms) AS term, generate_subscripts(terms, 1) AS pos FROM texts),
 singles AS (SELECT term, count(DISTINCT doc_key) AS df FROM occurrences GROUP BY term),
 pairs AS (SELECT a.term, b.term AS expansion, count(DISTINCT a.doc_key) AS n_docs

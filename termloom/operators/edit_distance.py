@@ -16,6 +16,7 @@ from termloom.sources.scratch import measure, on_all_cores
 MAX_DISTANCE = 3
 
 _LONGEST_SHORT_WORD = 24
+_KEYS_PER_EDIT = 7
 
 
 def terms_within(words: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
@@ -40,7 +41,7 @@ def closest_terms(words: DataFrame, vocabulary: DataFrame, distance: int) -> Dat
         .agg(F.expr("min(struct(-df AS rarity, term, df)) AS best"))
         .select("key", "best.*")
     )
-    candidates = _verified(lookup_join(leaders, word_keys, "key"), distance)
+    candidates = _verified(lookup_join(leaders, word_keys, "key", salt_by="places", costly=True), distance)
     best = candidates.groupBy("word").agg(F.expr("min(struct(distance, rarity, term, df)) AS best"))
     return best.select("word", "best.term", "best.distance", "best.df")
 
@@ -59,7 +60,7 @@ def _word_keys(words: DataFrame, distance: int) -> DataFrame:
 def _term_keys(vocabulary: DataFrame, distance: int) -> DataFrame:
     if not 0 <= distance <= MAX_DISTANCE:
         raise InvalidRequest(f"the edit distance must lie from 0 to {MAX_DISTANCE}")
-    terms = on_all_cores(vocabulary, "term")
+    terms = on_all_cores(vocabulary, "term", vocabulary.count() * _KEYS_PER_EDIT**distance)
     short = _remainders(terms.where(f"length(term) <= {_LONGEST_SHORT_WORD + distance}"), "term", distance)
     word_sizes = F.expr(f"explode(sequence(length(term) - {distance}, length(term) + {distance}))")
     long = terms.where(f"length(term) > {_LONGEST_SHORT_WORD - distance}").withColumn("size", word_sizes)

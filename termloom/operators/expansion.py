@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.expressions import any_of
 from termloom.functions.phonetic import double_metaphone
 from termloom.index import Index
 from termloom.operators.edit_distance import terms_within
@@ -18,6 +19,9 @@ DEFAULT_QUERY_LANGUAGE = "english"
 # Links followed between two checkpoints while walking chains of synonyms.
 _HOPS_PER_STEP = 4
 
+# Up to this many prefixes are pushed into the scan of the vocabulary.
+_PUSHDOWN_PREFIXES = 32
+
 
 def default_expanders(spec: IndexSpec) -> list[Expander]:
     """What a search applies unless it is verbatim: stems, and sounds if the index has a phonetic field."""
@@ -53,8 +57,9 @@ def sounds(index: Index, words: DataFrame) -> DataFrame:
     """Terms with the word's Double Metaphone code, in the fields that are declared phonetic."""
     phonetic = [bool(field.phonetic) for field in index.spec.searchable(Text)]
     occurs = " OR ".join(f"field_tf[{n}] > 0" for n, wanted in enumerate(phonetic) if wanted) or "false"
-    terms = on_all_cores(index.vocabulary().where(occurs), "term")
     # Unless it is materialized, Spark pushes the code below the vocabulary's aggregation, to every posting.
+    vocabulary = measure(index.vocabulary().where(occurs).select("term"))
+    terms = on_all_cores(vocabulary.frame, "term", vocabulary.n_rows)
     terms = materialize(terms.select("term", double_metaphone("term").alias("form")))
     coded = _distinct_words(words).withColumn("form", double_metaphone("word"))
     return _only_in(_expand(words, lookup_join(terms, coded, "form", salt_by="term").drop("form")), phonetic)
@@ -64,8 +69,11 @@ def completions(index: Index, words: DataFrame) -> DataFrame:
     """Terms that start with the word. Each term is cut to the lengths of the words, for an equi-join."""
     prefixes = measure(_distinct_words(words), lengths=F.collect_set(F.length("word")))
     lengths = F.lit(sorted(prefixes.figures["lengths"])).cast("array<int>")
+    terms = index.terms
+    if prefixes.n_rows <= _PUSHDOWN_PREFIXES:
+        terms = terms.where(any_of(F.col("term").startswith(row.word) for row in prefixes.frame.collect()))
     cut = (
-        index.terms.withColumn("size", F.explode(lengths))
+        terms.withColumn("size", F.explode(lengths))
         .where("size < length(term)")
         .selectExpr("left(term, size) AS word", "term")
     )

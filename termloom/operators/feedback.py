@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.expressions import let
+from termloom.functions.text import Analyzer
 from termloom.index import Index
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.matching import Queries, find_hits
 from termloom.operators.ranking import by_score, top_per_group
 from termloom.operators.scoring import Hit, rarity, tfidf
-from termloom.sources.scratch import materialize, measure
+from termloom.sources.scratch import materialize, measure, spread
 
 
 def feedback_terms(index: Index, searches: DataFrame, rounds: int = 3, top: int = 10) -> DataFrame:
@@ -42,7 +43,14 @@ def feedback_terms(index: Index, searches: DataFrame, rounds: int = 3, top: int
 
 
 def related_terms(
-    documents: DataFrame, terms: Column, *, window: int = 2, min_docs: int = 3, min_strength: float = 0.1, top: int = 5
+    documents: DataFrame,
+    text: Column,
+    analyzer: Analyzer,
+    *,
+    window: int = 2,
+    min_docs: int = 3,
+    min_strength: float = 0.1,
+    top: int = 5,
 ) -> DataFrame:
     """An expansion table, ``term, place, expansion, n_docs, strength``, of the words that keep each other company.
 
@@ -59,18 +67,25 @@ def related_terms(
         shifted = (F.slice(items, gap + 1, F.size(items)) for gap in range(1, window + 1))
         return F.array_distinct(F.concat(items, *(F.zip_with(items, later, pair) for later in shifted)))
 
-    texts = measure(documents.select(terms.alias("terms")).distinct())
+    # No text is shuffled to find its copies. All are counted, and then the surplus of each reprinted one is taken off.
+    texts = documents.select("doc_key", F.coalesce(text, F.lit("")).alias("text"))
+    editions = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_key").alias("doc_key"), F.count("*").alias("n"))
+    reprinted = measure(editions.where("n > 1").selectExpr("doc_key", "1 - n AS times"), surplus=F.sum("times"))
+    n_texts = documents.count() + (reprinted.figures["surplus"] or 0)
+    counted = unite([spread(texts, "doc_key").withColumn("times", F.lit(1)), lookup_join(texts, reprinted, "doc_key")])
+
     # Single terms and pairs are counted in one pass; only a pair has a space in it.
-    items = texts.frame.select(F.explode(let(F.col("terms"), neighbours)).alias("item")).where("item IS NOT NULL")
-    counts = materialize(items.groupBy("item").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs))
+    items = counted.select(F.explode(let(analyzer.terms(F.col("text")), neighbours)).alias("item"), "times")
+    counts = items.where("item IS NOT NULL").groupBy("item").agg(F.sum("times").alias("n_docs"))
+    counts = materialize(counts.where(F.col("n_docs") >= min_docs))
     singles = measure(counts.where("NOT contains(item, ' ')"))
     pairs = counts.where("contains(item, ' ')").selectExpr("split(item, ' ') AS both", "n_docs")
     pairs = pairs.selectExpr("stack(2, both[0], both[1], both[1], both[0]) AS (term, expansion)", "n_docs")
     for side, other in (("term", "expansion"), ("expansion", "term")):
         df = singles.derive(singles.frame.selectExpr(f"item AS {side}", f"n_docs AS {side}_df"))
         pairs = lookup_join(pairs, df, side, salt_by=other)
-    information = f"ln(n_docs / term_df * {texts.n_rows} / expansion_df)"
-    strength = F.expr(f"coalesce(try_divide({information}, ln({texts.n_rows} / n_docs)), 1d)")
+    information = f"ln(n_docs / term_df * {n_texts} / expansion_df)"
+    strength = F.expr(f"coalesce(try_divide({information}, ln({n_texts} / n_docs)), 1d)")
     strong = pairs.withColumn("score", strength).where(F.col("score") >= min_strength)
     best = top_per_group(strong, "term", by_score("expansion"), top, shard_by="expansion")
     return best.selectExpr("term", "int(place) AS place", "expansion", "n_docs", "score AS strength")

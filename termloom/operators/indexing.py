@@ -34,7 +34,7 @@ from termloom.functions.counting import highest_count, term_counts, term_positio
 from termloom.functions.expressions import any_of, let, sql_in, sql_name
 from termloom.functions.geo import parse_point
 from termloom.functions.positions import count_in_field, number_terms
-from termloom.functions.text import Analyzer
+from termloom.functions.text import Analyzer, Cutter
 from termloom.functions.values import nan_to_null, parse_number, parse_numeral, split_tags
 from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
@@ -87,6 +87,11 @@ def fields_read(specs: Sequence[IndexSpec]) -> list[str] | None:
     return sorted(names)
 
 
+def fields_kept(specs: Sequence[IndexSpec]) -> list[str] | None:
+    """The fields that these indexes need to be saved; None for all, as an index that keeps content returns them all."""
+    return None if any(spec.content for spec in specs) else fields_read(specs)
+
+
 def has_prefix(spec: IndexSpec) -> Column:
     """Whether a key is in the index's part of the keyspace."""
     if not spec.prefixes:
@@ -99,11 +104,9 @@ def covers(spec: IndexSpec) -> Column:
     return has_prefix(spec) & F.expr(spec.filter) if spec.filter else has_prefix(spec)
 
 
-def assign(
-    documents: DataFrame, specs: Sequence[IndexSpec], belongs: Callable[[IndexSpec], Column] = covers
-) -> DataFrame:
+def assign(documents: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     """Each document once for every index that it belongs to, with that index's number."""
-    numbers = F.array(*(F.when(belongs(spec), number) for number, spec in enumerate(specs))).cast("array<int>")
+    numbers = F.array(*(F.when(covers(spec), number) for number, spec in enumerate(specs))).cast("array<int>")
     return documents.withColumn(INDEX_NUMBER, F.explode(numbers)).where(F.col(INDEX_NUMBER).isNotNull())
 
 
@@ -183,7 +186,8 @@ def build_vocabulary(postings: DataFrame, specs: Sequence[IndexSpec], removed: D
     """The ``vocabulary`` table of the postings. Given ``removed`` postings too, it holds the change in each count."""
     counted = postings.withColumns({"df": F.lit(1), "sign": F.lit(1)})
     if removed is not None:
-        counted = counted.unionByName(removed.withColumns({"df": F.lit(1), "sign": F.lit(-1)}))
+        removed = removed.withColumns({"df": F.lit(1), "sign": F.lit(-1)})
+        counted = counted.unionByName(removed, allowMissingColumns=True)
     return add_vocabularies(counted, specs, sign="sign")
 
 
@@ -211,12 +215,14 @@ def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
 def _analyzed(rows: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     """Add the ``words`` and the ``terms`` of each of the ``texts``."""
 
-    def each_field(column: str, step: Callable[[Analyzer, Column], Column]) -> Column:
-        analyzers = [spec.analyzer for spec in specs]
-        return F.transform(column, lambda value: _per_index(analyzers, lambda analyzer: step(analyzer, value)))
+    rules = [(spec.analyzer, spec.language_field is None and spec.language) for spec in specs]
+    cutters = {rule: spec.document_cutter() for rule, spec in zip(rules, specs)}
+
+    def each_field(column: str, step: Callable[[Cutter, Column], Column]) -> Column:
+        return F.transform(column, lambda value: _per_index(rules, lambda rule: step(cutters[rule], value)))
 
-    rows = rows.withColumn("words", each_field("texts", Analyzer.words))
-    return rows.withColumn("terms", each_field("words", Analyzer.without_stop_words))
+    rows = rows.withColumn("words", each_field("texts", Cutter.words))
+    return rows.withColumn("terms", each_field("words", Cutter.without_stop_words))
 
 
 def _counted(rows: DataFrame, spec: IndexSpec, only: Sequence[str] | None) -> DataFrame:

@@ -63,23 +63,23 @@ def stored_cells(keyspace: DataFrame, seq: int | None = None) -> DataFrame:
     return keyspace.select("doc_key", "field_name", *stamp, "field_value")
 
 
-def clearings(keys: DataFrame, seq: Column) -> DataFrame:
+def clearings(keys: DataFrame, seq: Column, *carried: str) -> DataFrame:
     """The cells that clear the documents under these keys."""
-    cleared = keys.where("doc_key IS NOT NULL").select("doc_key", seq.cast("long").alias("seq"))
+    cleared = keys.where("doc_key IS NOT NULL").select("doc_key", seq.cast("long").alias("seq"), *carried)
     return cleared.selectExpr(
-        "doc_key", "string(NULL) AS field_name", "seq", "0 AS pair_no", "string(NULL) AS field_value"
+        "doc_key", "string(NULL) AS field_name", "seq", "0 AS pair_no", "string(NULL) AS field_value", *carried
     )
 
 
-def written_cells(writes: DataFrame) -> DataFrame:
-    """Accepted writes as cells. Pairs with a null name or value are ignored."""
+def written_cells(writes: DataFrame, *carried: str) -> DataFrame:
+    """Accepted writes as cells, with any ``carried`` columns. Pairs with a null name or value are ignored."""
     values = (
         puts(writes)
-        .selectExpr("doc_key", "seq", "posexplode(pairs) AS (pair_no, pair)")
-        .selectExpr("doc_key", "pair.field_name", "seq", "pair_no", "pair.field_value")
+        .selectExpr("doc_key", "seq", "posexplode(pairs) AS (pair_no, pair)", *carried)
+        .selectExpr("doc_key", "pair.field_name", "seq", "pair_no", "pair.field_value", *carried)
         .where("field_name IS NOT NULL AND field_value IS NOT NULL")
     )
-    return values.unionByName(clearings(writes.where("op = 'delete' OR override"), F.col("seq")))
+    return values.unionByName(clearings(writes.where("op = 'delete' OR override"), F.col("seq"), *carried))
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:

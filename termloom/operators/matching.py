@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from termloom import settings
 from termloom.functions.expressions import is_given
 from termloom.functions.positions import field_of, phrase_count, smallest_gap
-from termloom.index import Index, TermFilter
+from termloom.index import Index
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.scoring import Hit, Scorer
+from termloom.sources.layout import TermFilter
 from termloom.sources.scratch import Measured, materialize, measure
 from termloom.spec import IndexSpec, Text
 
@@ -46,8 +47,11 @@ class Queries:
         table: One row per query and term: ``query_id, n_words, term, routes``.
         terms: The filter that keeps the postings of these terms.
         crowded: Whether many queries may share a term.
+        han_phrases: If some queries have long Han words: ``query_id``, and for each word the slots of its terms.
     """
 
+    han_phrases: Measured | None = None
+
     def __init__(self, index: Index, words: DataFrame, *expanders: Expander, repeats: bool = False):
         """From rows ``query_id, n_words, slot, word``. Set ``repeats`` if a query may have a word twice."""
         routes = unite([words.withColumn("term", F.col("word")), *(expand(index, words) for expand in expanders)])
@@ -78,8 +82,9 @@ class Queries:
         Optional columns are ``lang``, the name of the query's language, and ``in_fields``, the names of
         the text fields to search; null or empty means all.
         """
+        cutter = index.spec.query_cutter(F.col("lang") if "lang" in searches.columns else None)
         if "words" not in searches.columns:
-            searches = searches.withColumn("words", index.spec.analyzer.terms(F.col("query_text")))
+            searches = searches.withColumn("words", cutter.terms(F.col("query_text")))
         if "in_fields" in searches.columns:
             searches = searches.withColumn("fields", _field_numbers(index.spec, F.col("in_fields")))
         words = searches.selectExpr(
@@ -87,7 +92,12 @@ class Queries:
             "size(array_distinct(words)) AS n_words",
             "posexplode(array_distinct(words)) AS (slot, word)",
         )
-        return cls(index, words, *expanders)
+        queries = cls(index, words, *expanders)
+        if cutter.segments is not False and "query_text" in searches.columns:
+            slots = F.transform(cutter.han_phrases(F.col("query_text")), lambda terms: _slots(terms, F.col("words")))
+            phrases = measure(searches.select("query_id", slots.alias("han_phrases")).where("size(han_phrases) > 0"))
+            queries.han_phrases = phrases if phrases.n_rows else None
+        return queries
 
     def n_matched(self) -> Column:
         """The aggregate that counts the query's words among a hit's matches."""
@@ -105,6 +115,7 @@ def find_hits(
     columns: Mapping[str, Column] | None = None,
     options: DataFrame | None = None,
     also: DataFrame | None = None,
+    many: bool = False,
 ) -> DataFrame:
     """One row per query and document that matches all of the query's words, or ``any_word``.
 
@@ -116,16 +127,24 @@ def find_hits(
         columns: Named columns over the index's ``docs``.
         options: Further columns by ``query_id``, such as ``query_payload`` for the scorer.
         also: ``query_id, doc_key`` rows that are hits without matching any word.
+        many: The caller will drop many of the hits, so they are joined to ``docs`` without being materialized.
     """
     hit = Hit(index)
     score = scorer(hit) if scorer else None
     matches = match_terms(index, queries, with_df=hit.uses_df, all_words=not any_word)
+    han_phrases = None if any_word else queries.han_phrases
+    if han_phrases:
+        measures = (*measures, locations(index.spec, "han_locations"))
     hits = matches.groupBy("query_id", "n_words", "doc_key").agg(queries.n_matched(), *measures, *hit.aggregates())
     if not any_word:
         hits = hits.where("n_matched = n_words")
+    if han_phrases:
+        in_rows = F.forall("han_phrases", lambda slots: phrase_count(_word_positions(slots, "han_locations")) > 0)
+        hits = lookup_join(hits, han_phrases, "query_id", "left", salt_by="doc_key", costly=True)
+        hits = hits.where(F.coalesce(in_rows, F.lit(True))).drop("han_phrases", "han_locations")
     if also is not None:
         hits = unite([hits, also])
-    hits = index.attach(hits, {**(columns or {}), **hit.doc_columns})
+    hits = index.attach(hits, {**(columns or {}), **hit.doc_columns}, many=many)
     if options is not None:
         hits = lookup_join(hits, options, "query_id", salt_by="doc_key", costly=True)
     return hits if score is None else hits.withColumn("score", score)
@@ -186,15 +205,15 @@ def word_costs() -> Column:
     return F.expr(f"transform(array_distinct({routes}.slot), slot -> {cheapest}) AS word_costs")
 
 
-def locations(spec: IndexSpec) -> Column:
+def locations(spec: IndexSpec, name: str = "locations") -> Column:
     """Measure: where the matching terms stand, for ``phrase_occurrences`` and ``phrase_gap``."""
     spec.require("positions")
-    return F.expr("collect_list(struct(routes, positions)) AS locations")
+    return F.expr(f"collect_list(struct(routes, positions)) AS {name}")
 
 
 def phrase_slots(words: Column) -> Column:
     """The slots of a query's words, in order and with repeats."""
-    return F.transform(words, lambda word: (F.array_position(F.array_distinct(words), word) - 1).cast("int"))
+    return _slots(words, words)
 
 
 def phrase_occurrences(slots: Column) -> Column:
@@ -207,7 +226,11 @@ def phrase_gap(slots: Column) -> Column:
     return smallest_gap(_word_positions(slots))
 
 
-def _word_positions(slots: Column) -> Column:
+def _slots(some: Column, words: Column) -> Column:
+    return F.transform(some, lambda word: (F.array_position(F.array_distinct(words), word) - 1).cast("int"))
+
+
+def _word_positions(slots: Column, located: str = "locations") -> Column:
     """For each slot, the positions of all terms that its word reaches, in the fields where it reaches them."""
 
     def reached(slot: Column, location: Column) -> Column:
@@ -217,7 +240,7 @@ def _word_positions(slots: Column) -> Column:
 
         return F.filter(location["positions"], lambda at: F.exists(location["routes"], lambda r: serves(r, at)))
 
-    return F.transform(slots, lambda slot: F.flatten(F.transform("locations", lambda each: reached(slot, each))))
+    return F.transform(slots, lambda slot: F.flatten(F.transform(located, lambda each: reached(slot, each))))
 
 
 def _field_numbers(spec: IndexSpec, names: Column) -> Column:

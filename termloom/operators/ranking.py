@@ -17,6 +17,12 @@ DEFAULT_PAGE_SIZE = 10
 # Below this depth, Spark applies a filter on row_number() in every task before the shuffle.
 _PARTIAL_LIMIT_DEPTH = 1000
 
+# Most pages end before this place. Only the queries that go deeper need their depth looked up.
+_USUAL_DEPTH = 100
+
+_FEWEST_SHARDS = 16
+_PAGE = ["query_id", "page_offset", "page_size"]
+
 
 def by_score(*ties: str) -> list[Column]:
     """Best score first. Scores are compared at six decimals, so the order of summation cannot matter."""
@@ -31,17 +37,25 @@ def top_per_group(
     *,
     with_total: bool = False,
     shard_by: str = "doc_key",
+    own_depth: str | None = None,
 ) -> DataFrame:
     """The first ``depth`` rows of each group with their ``place`` from 1, and on request the group's ``total``.
 
-    Each group is split on ``shard_by`` and ranked shard by shard; only the leaders meet in one task.
+    Each group is split on ``shard_by`` and ranked shard by shard; only the leaders meet in one task. If the column
+    ``own_depth`` gives each group a depth of at most ``depth``, no group pays for a deeper one.
     """
-    spark = rows.sparkSession
-    n_shards = min(settings.parallelism(spark), settings.KEY_ROWS.get(spark) // max(depth, 1))
-    if n_shards < min(settings.parallelism(spark), 16):
-        ranked = rank_in_groups(rows, [group], order).where(F.col("place") <= depth)
-        return ranked if with_total else ranked.drop("total")
-
+    parallelism, key_rows = settings.parallelism(rows.sparkSession), settings.KEY_ROWS.get(rows.sparkSession)
+    wanted = F.col(own_depth) if own_depth else F.lit(depth)
+    shardable = key_rows // min(parallelism, _FEWEST_SHARDS)
+    if depth > shardable:
+        deep = rank_in_groups(rows.where(wanted > shardable), [group], order).where(F.col("place") <= wanted)
+        deep = deep if with_total else deep.drop("total")
+        if not (own_depth and shardable):
+            return deep
+        options = {"with_total": with_total, "shard_by": shard_by, "own_depth": own_depth}
+        return top_per_group(rows.where(wanted <= shardable), group, order, shardable, **options).unionByName(deep)
+
+    n_shards = min(parallelism, key_rows // max(depth, 1))
     whole = Window.partitionBy(group)
     if with_total or depth >= _PARTIAL_LIMIT_DEPTH:
         shard = Window.partitionBy(group, "_shard")
@@ -49,11 +63,12 @@ def top_per_group(
             rows.withColumn("_shard", F.pmod(F.hash(shard_by), F.lit(n_shards)))
             .withColumn("_shard_place", F.row_number().over(shard.orderBy(*order)))
             .withColumn("_shard_rows", F.count("*").over(shard))
-            .where(F.col("_shard_place") <= depth)
+            .where(F.col("_shard_place") <= wanted)
         )
         if with_total:
             rows = rows.withColumn("total", F.expr("sum(IF(_shard_place = 1, _shard_rows, 0))").over(whole))
-    ranked = rows.withColumn("place", F.row_number().over(whole.orderBy(*order))).where(F.col("place") <= depth)
+    ranked = rows.withColumn("place", F.row_number().over(whole.orderBy(*order)))
+    ranked = ranked.where((F.col("place") <= depth) & (F.col("place") <= wanted))
     return ranked.withColumn("place", F.col("place").cast("long")).drop("_shard", "_shard_place", "_shard_rows")
 
 
@@ -96,20 +111,46 @@ def has_negative_paging() -> Column:
     return F.expr("page_offset < 0 OR page_size < 0")
 
 
-def paginate(hits: DataFrame, pages: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The hits on each wanted page, with ``place``, ``total`` and the page's columns.
+class Pages:
+    """The pages that requests want of their queries' hits. Requests have ``query_id, page_offset, page_size``.
 
-    ``pages`` has ``query_id``, ``page_offset`` (from 0) and ``page_size``; a query may have several.
-    A page with a negative offset or size is empty.
+    Offsets count from 0, and a page with a negative offset or size is empty. Equal pages are cut once.
     """
-    # Pages meet only the hits at about their places, so paging through a long result does not grow as its square.
-    bands = F.sequence(_place_band("page_offset + 1"), _place_band("page_offset + page_size"))
-    wanted = with_page_defaults(pages).where("page_offset >= 0 AND page_size > 0")
-    wanted = measure(wanted.withColumn("_band", F.explode(bands)), depth=F.expr("max(page_offset + page_size)"))
-    ranked = top_per_group(hits, "query_id", order, wanted.figures["depth"] or 0, with_total=True)
-    banded = ranked.withColumn("_band", _place_band("place"))
-    paged = lookup_join(banded, wanted, ["query_id", "_band"], salt_by="place", costly=True)
-    return paged.where("place > page_offset AND place <= page_offset + page_size").drop("_band")
+
+    def __init__(self, requests: DataFrame):
+        self._requests = with_page_defaults(requests)
+        # Pages meet only the hits at about their places, so paging through a long result does not grow as its square.
+        bands = F.sequence(_place_band("page_offset + 1"), _place_band("page_offset + page_size"))
+        wanted = self._requests.where("page_offset >= 0 AND page_size > 0").select(*_PAGE).distinct()
+        self._wanted = measure(wanted.withColumn("_band", F.explode(bands)), depth=_depth())
+
+    def depths(self) -> DataFrame:
+        """``query_id`` and ``depth``, the last place that is wanted of it."""
+        return self._wanted.frame.groupBy("query_id").agg(_depth().alias("depth"))
+
+    def rank(self, hits: DataFrame, order: Sequence[Column], *, with_total: bool = True) -> DataFrame:
+        """Each query's hits with ``place`` and ``total``, at least as deep as its own pages go."""
+        deepest = self._wanted.figures["depth"] or 0
+        if deepest <= _USUAL_DEPTH:
+            return top_per_group(hits, "query_id", order, deepest, with_total=with_total)
+        deeper = self._wanted.part(self.depths().where(F.col("depth") > _USUAL_DEPTH))
+        hits = lookup_join(hits, deeper, "query_id", "left", salt_by="doc_key", costly=True)
+        hits = hits.withColumn("depth", F.coalesce("depth", F.lit(_USUAL_DEPTH)))
+        return top_per_group(hits, "query_id", order, deepest, with_total=with_total, own_depth="depth").drop("depth")
+
+    def cut(self, ranked: DataFrame) -> DataFrame:
+        """The ranked hits that are on a wanted page, with its ``page_offset`` and ``page_size``."""
+        banded = ranked.withColumn("_band", _place_band("place"))
+        paged = lookup_join(banded, self._wanted, ["query_id", "_band"], salt_by="place", costly=True)
+        return paged.where("place > page_offset AND place <= page_offset + page_size").drop("_band")
+
+    def deal(self, ranked: DataFrame) -> DataFrame:
+        """Each request, which must have a ``request_id``, with the ranked hits on its page."""
+        return lookup_join(self._requests, self.cut(ranked), _PAGE, salt_by="request_id")
+
+
+def _depth() -> Column:
+    return F.expr("max(page_offset + page_size)")
 
 
 def _place_band(place: str) -> Column:

@@ -108,6 +108,11 @@ class Hit:
         sums = [F.sum(term).alias(f"_sum_{number}") for number, term in enumerate(terms)]
         return [*sums, *(F.expr(f"max({name}) AS {name}") for name in sorted(self._document_figures))]
 
+    def without_matches(self) -> dict[str, Column]:
+        """What the score reads in place of those aggregates for a document that matches no word."""
+        names = [*(f"_sum_{number}" for number in range(len(self._sums))), *self._document_figures]
+        return {name: F.lit(None).cast("double") for name in (*names, "n_matched", "n_words")}
+
     def _from_postings(self, name: str) -> Column:
         self._document_figures.add(name)
         return F.col(name)

@@ -7,26 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termloom.functions.expressions import is_given, sql_in
-from termloom.functions.snippets import Highlight, Summarize
+from termloom.functions.expressions import fingerprint, is_given, sql_in
+from termloom.functions.snippets import Highlight, Summarize, in_own_style
 from termloom.functions.values import normalize_tags
 from termloom.index import Index
 from termloom.operators import filters
 from termloom.operators.expansion import default_expanders, only_where
 from termloom.operators.joins import unite
 from termloom.operators.matching import Expander, Queries, find_hits, locations, matched_terms, phrase_gap, phrase_slots
-from termloom.operators.ranking import has_negative_paging, paginate
+from termloom.operators.ranking import Pages, has_negative_paging
 from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import SCORERS, Hit, Scorer, tfidf
 from termloom.plans import search_table
 from termloom.plans.search_table import ChosenOrder, has_flag, has_no_query, query_language
-from termloom.sources.dataset import SEARCH_OPTIONS
-from termloom.sources.scratch import measure, spread
-from termloom.spec import Tag
+from termloom.sources.dataset import SEARCH_OPTIONS, STYLE_OPTIONS
+from termloom.sources.scratch import materialize, measure, spread
+from termloom.spec import Tag, Text
 
 # A search without words draws its candidates from the first of these options that it has.
 _NARROWING_OPTIONS = ("in_keys", "any_tags", "filters")
 
+# Searches that agree in these options have the same hits in the same order. The first concern only their words.
+_WORD_OPTIONS = ("query_text", "words", "lang", "expander", "in_fields", "slop")
+_HIT_OPTIONS = (*_WORD_OPTIONS, *_NARROWING_OPTIONS, "exclude_text", "scorer", "payload", "sort_field", "sort_desc")
+
 
 class Answers(NamedTuple):
     """The result pages, and the searches that could not be run with their ``reason``."""
@@ -54,11 +58,16 @@ def run_searches(
     ordered by ``sort_field`` if there is one, and otherwise by the named ``scorer``, TF-IDF by default.
 
     The pages have ``query_id, place, doc_key, score, total`` and ``content``, a map of the ``returnable``
-    fields that the search asks for. ``highlight`` and ``summarize`` apply to all searches.
+    fields that the search asks for. ``highlight`` and ``summarize`` apply to all searches. For a style of its own,
+    a search can have the columns of those names in ``STYLE_OPTIONS``.
     """
     spec, expanders = index.spec, expanders or {}
     formatter = spec.formatter(highlight, summarize)
-    unset = [field for field in T.StructType.fromDDL(SEARCH_OPTIONS) if field.name not in searches.columns]
+    styled = {"highlight", "summarize"} & set(searches.columns)
+    if styled:
+        spec.require("highlights")
+    options = T.StructType.fromDDL(f"{SEARCH_OPTIONS}, {STYLE_OPTIONS}")
+    unset = [field for field in options if field.name not in searches.columns]
     searches = searches.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unset})
     faults = {
         "unsupported_language": query_language(spec).isNull(),
@@ -71,13 +80,21 @@ def run_searches(
 
     columns = ["query_id", "place", "doc_key", "score", "total"]
     pages = _Batch(index, accepted, tag_field, expanders, scorers).pages().select(*columns, "matched_terms")
-    pages = search_table.with_content(index, pages, accepted, returnable)
-    content = formatter.fields(F.col("content"), F.col("matched_terms")).alias("content")
-    return Answers((spread(pages, "doc_key") if highlight or summarize else pages).select(*columns, content), rejected)
+    pages = search_table.with_content(index, pages, accepted, returnable, "highlight", "summarize")
+    content = formatter.fields(F.col("content"), F.col("matched_terms"))
+    if styled:
+        content = F.transform_values(content, lambda name, value: _in_own_style(index, name, value))
+    pages = spread(pages, "doc_key") if highlight or summarize or styled else pages
+    return Answers(pages.select(*columns, content.alias("content")), rejected)
+
+
+def _in_own_style(index: Index, name: Column, value: Column) -> Column:
+    shown = in_own_style(name, value, F.col("matched_terms"), index.spec.document_cutter())
+    return F.when(name.isin([field.name for field in index.spec.searchable(Text)]), shown).otherwise(value)
 
 
 class _Batch:
-    """Valid searches. It first notes which options occur among them, so that the others cost nothing."""
+    """Valid searches, of which equal ones are answered once. Options that none of them uses cost nothing."""
 
     def __init__(
         self,
@@ -92,37 +109,64 @@ class _Batch:
         self._expanders = [*(("", expander) for expander in default_expanders(index.spec)), *expanders.items()]
         self._scorers = {"": tfidf, **scorers}
 
+        language = query_language(index.spec)
         resolved = {
-            "words": search_table.flagged_words(index.spec),
-            "lang": query_language(index.spec),
+            "words": search_table.flagged_words(index.spec, language),
+            "lang": language,
             "any_tags": normalize_tags(F.col("any_tags")),
             "expander": F.when(~has_flag("VERBATIM"), F.expr("coalesce(expander, '')")),
             "scorer": F.expr("coalesce(scorer, '')"),
+            "payload": F.expr("IF(scorer != '', payload, NULL)"),
+            "sort_desc": F.expr("sort_field IS NOT NULL AND sort_desc IS TRUE"),
+            "exclude_text": F.expr("nullif(exclude_text, '')"),
         }
-        source = F.coalesce(*(F.when(is_given(F.col(name)), name) for name in _NARROWING_OPTIONS), F.lit("all"))
-        measured = measure(
-            searches.withColumns(resolved).withColumn("source", F.when(has_no_query(), source)),
+        narrowing = (F.when(is_given(F.col(name)), name) for name in _NARROWING_OPTIONS)
+        source = F.coalesce(*narrowing, F.expr("nvl2(exclude_text, 'exclude_text', 'nothing')"))
+        asked = measure(
+            searches.withColumns(resolved)
+            .withColumn("source", F.when(has_no_query(), source))
+            .withColumns({name: F.when(~has_no_query(), F.col(name)) for name in _WORD_OPTIONS})
+            .withColumnRenamed("query_id", "request_id")
+            .withColumn("query_id", fingerprint(*_HIT_OPTIONS)),
             **{name: F.sort_array(F.collect_set(name)) for name in ("expander", "scorer", "sort_field", "source")},
             **{name: F.bool_or(is_given(F.col(name))) for name in ("in_fields", *_NARROWING_OPTIONS)},
             **{name: F.count(name) > 0 for name in ("slop", "exclude_text")},
         )
-        self._searches, self._used = measured.frame, measured.figures
+        self._used = asked.figures
+        self._pages = Pages(asked.frame.select("request_id", "query_id", "page_offset", "page_size"))
+        self._searches = materialize(asked.frame.select("query_id", "source", *_HIT_OPTIONS).distinct())
 
     def pages(self) -> DataFrame:
         sorting = ChosenOrder(self._index, self._used["sort_field"])
         relevance = F.expr("IF(sort_field IS NULL, round(score, 6), NULL) AS relevance")
-        hits = self._hits(sorting).select("query_id", "doc_key", "score", "matched_terms", relevance, *sorting.keys())
+        columns = ["query_id", "doc_key", "score", relevance, *sorting.keys()]
+        hits = self._hits(sorting).select(*columns, "matched_terms")
         if self._used["in_keys"]:
             hits = filters.keep_listed_keys(hits, self._searches)
         if self._used["exclude_text"]:
             hits = search_table.without_excluded(self._index, hits, self._searches)
+
         order = [*sorting.order(), F.desc("relevance"), F.asc("doc_key")]
-        return paginate(hits, self._searches.select("query_id", "page_offset", "page_size"), order)
+        ranked = [self._pages.rank(hits, order)]
+        if "nothing" in self._used["source"]:
+            leaders = self._pages.rank(self._all_documents(sorting).select(*columns), order, with_total=False)
+            ranked.append(leaders.withColumn("total", F.lit(self._index.n_docs)))
+        ranked = unite(ranked).select("query_id", "place", "doc_key", "score", "total", "matched_terms")
+        pages = self._pages.deal(ranked)
+        return pages.withColumns({"query_id": F.col("request_id"), "matched_terms": F.nvl("matched_terms", F.array())})
+
+    def _all_documents(self, sorting: ChosenOrder) -> DataFrame:
+        """Every document, once for each distinct order that searches without any condition ask for."""
+        hit = Hit(self._index)
+        score = self._score(hit)
+        orders = self._searches.where("source = 'nothing'").select(*_order_options())
+        docs = filters.match_everything(self._index, orders, sorting.doc_columns() | hit.doc_columns)
+        return docs.withColumns(hit.without_matches()).withColumn("score", score)
 
     def _hits(self, sorting: ChosenOrder) -> DataFrame:
         """The scored documents that meet the words, slop, tags and ranges of a search."""
         index, spec = self._index, self._index.spec
-        options = ["query_id", "scorer", "sort_field", "sort_desc", F.col("payload").alias("query_payload")]
+        options = _order_options()
         measures, columns, passes = [matched_terms()], sorting.doc_columns(), F.lit(True)
         if self._used["filters"]:
             options += filters.range_bounds(spec)
@@ -144,10 +188,12 @@ class _Batch:
             columns=columns,
             options=self._searches.select(*options),
             also=self._wordless_candidates(),
+            many=True,
         ).where(passes)
 
     def _queries(self) -> Queries:
-        columns = ["query_id", "words", "lang", "expander", *(["in_fields"] if self._used["in_fields"] else [])]
+        columns = ["query_id", "query_text", "words", "lang", "expander"]
+        columns += ["in_fields"] if self._used["in_fields"] else []
         expanders = [
             only_where(F.col("expander") == name, expander)
             for name, expander in self._expanders
@@ -167,7 +213,11 @@ class _Batch:
             "in_keys": lambda chosen: filters.listed_keys(chosen).join(index.docs, "doc_key", "left_semi"),
             "any_tags": lambda chosen: filters.match_tags(index, self._tag_field, chosen).drop("n_tags"),
             "filters": lambda chosen: filters.match_ranges(index, chosen),
-            "all": lambda chosen: filters.match_everything(index, chosen),
+            "exclude_text": lambda chosen: filters.match_everything(index, chosen.select("query_id")),
         }
-        found = [sources[name](self._searches.where(F.col("source") == name)) for name in self._used["source"]]
-        return unite(found) if found else None
+        used = [name for name in sources if name in self._used["source"]]
+        return unite(sources[name](self._searches.where(F.col("source") == name)) for name in used) if used else None
+
+
+def _order_options() -> list[str | Column]:
+    return ["query_id", "scorer", "sort_field", "sort_desc", F.col("payload").alias("query_payload")]

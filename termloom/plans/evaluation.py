@@ -1,16 +1,19 @@
 """Testing conditions on an index.
 
 However the conditions nest, the postings of all their words are read once and grouped by document. Each
-condition is then one Boolean column over those rows and the documents' own fields.
+condition is then one Boolean column over those rows and the documents' own fields. What every hit must
+satisfy is tested as early as it can be: keys and fields in the scans, and words right after the grouping.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from termloom import settings
 from termloom.errors import InvalidRequest
 from termloom.functions.expressions import all_of, any_of
 from termloom.functions.geo import within
@@ -18,7 +21,7 @@ from termloom.functions.values import normalize_tags
 from termloom.index import Index
 from termloom.operators import expansion
 from termloom.operators.joins import lookup_join
-from termloom.operators.matching import Expander, Queries, locations, match_terms, phrase_gap
+from termloom.operators.matching import Expander, Queries, locations, match_terms, phrase_gap, phrase_occurrences
 from termloom.operators.scoring import Hit
 from termloom.plans.conditions import (
     AllOf,
@@ -38,6 +41,9 @@ from termloom.plans.conditions import (
 from termloom.sources.scratch import local_table
 from termloom.spec import Geo, Numeric, Tag, Text
 
+# A search starts from a required word if that has less than this share of the postings of all its words.
+_RARE_SHARE = 1 / 8
+
 
 @dataclass(frozen=True, kw_only=True)
 class MatchOptions:
@@ -69,21 +75,36 @@ class _Word(NamedTuple):
 
 
 class _Test(NamedTuple):
-    """A condition's column, and the values it can take for a document that matches no word at all."""
+    """A condition, resolved.
+
+    Attributes:
+        column: Whether it holds, over ``Evaluation.rows``.
+        without_words: The values that it can take for a document that matches no word at all.
+        reads: The named columns over ``docs`` that ``column`` reads.
+        over_docs: The same test as a column over ``docs``, if it concerns no words.
+        parts: The tests of which it is the conjunction.
+        slots: The words that it requires by itself.
+    """
 
     column: Column
     without_words: frozenset[bool]
+    reads: Mapping[str, Column] = {}
+    over_docs: Column | None = None
+    parts: Sequence["_Test"] = ()
+    slots: Sequence[int] = ()
+
+    def conjuncts(self) -> list["_Test"]:
+        return [each for part in self.parts for each in part.conjuncts()] or [self]
 
 
 class Evaluation:
-    """Conditions resolved against an index.
+    """Conditions resolved against an index: the ``required`` ones, and ``others`` to report on.
 
     Attributes:
-        tests: For each condition, a Boolean column over ``rows()``.
-        need_words: For each condition, whether only a document that matches some word can satisfy it.
+        tests: For each of the others, a Boolean column over ``rows()``.
     """
 
-    def __init__(self, index: Index, conditions: Sequence[Condition], options: MatchOptions):
+    def __init__(self, index: Index, required: Sequence[Condition], others: Sequence[Condition], options: MatchOptions):
         self._index, self._spec, self._options = index, index.spec, options
         self._language = self._spec.analyzer.language(options.language or expansion.DEFAULT_QUERY_LANGUAGE)
         if self._language is None:
@@ -91,48 +112,51 @@ class Evaluation:
         self._words: list[_Word] = []
         self._expanders: dict[str, list[Expander]] = {}
         self._measures: list[Column] = []
-        self._doc_columns: dict[str, Column] = {}
-        self._words_of = self._analyze({leaf.text for each in conditions for leaf in _text_conditions(each)})
+        self._n_field_tests = 0
+        self._cuts = self._analyze({leaf.text for each in (*required, *others) for leaf in _text_conditions(each)})
 
         nothing = _Test(F.lit(False), frozenset({False}))
-        resolved = [self._test(condition, wanted=True) or nothing for condition in conditions]
-        self.tests = [test.column for test in resolved]
-        self.need_words = [True not in test.without_words for test in resolved]
-
-    def rows(self, hit: Hit, columns: Mapping[str, Column], *, only_with_words: bool) -> DataFrame:
-        """Documents with ``matched_terms``, the named columns over ``docs``, and all that the scorer reads."""
-        index = self._index
-        columns = {**columns, **self._doc_columns, **hit.doc_columns}
-        matched = self._matched_documents(hit)
-        if only_with_words:
-            return index.attach(matched, columns)
+        self._required = [part for each in required for part in (self._test(each, True) or nothing).conjuncts()]
+        self._others = [self._test(condition, wanted=True) or nothing for condition in others]
+        self.tests = [test.column for test in self._others]
+
+    def rows(self, hit: Hit, columns: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+        """Documents with ``matched_terms``, the named columns over ``docs``, and all that the scorer reads.
+
+        They meet the required conditions and have one of the ``keys``, if any are given. If nothing is required,
+        documents that meet no condition may be left out.
+        """
+        index = self._index.showing(keys, [test.over_docs for test in self._required if test.over_docs is not None])
+        pending = [test for test in self._required if test.over_docs is None]
+        columns = {**columns, **hit.doc_columns}
+        for test in (*pending, *self._others):
+            columns |= test.reads
+
+        matched = self._matched_documents(index, hit)
+        wordless = [True in test.without_words for test in self._required or self._others]
+        if not (all(wordless) if self._required else any(wordless)):
+            matched = matched.where(all_of(test.column for test in pending if not test.reads))
+            return index.attach(matched, columns).where(all_of(test.column for test in pending if test.reads))
         docs = index.docs.select("doc_key", *(column.alias(name) for name, column in columns.items()))
-        if not self._words:
+        if self._words:
+            docs = lookup_join(docs, matched, "doc_key", "left")
+        else:
             # Spark reduces this join to null columns.
-            return docs.join(matched.limit(0), "doc_key", "left")
-        return lookup_join(docs, matched, "doc_key", "left")
+            docs = docs.join(matched.limit(0), "doc_key", "left")
+        return docs.where(all_of(test.column for test in pending))
 
-    def _matched_documents(self, hit: Hit) -> DataFrame:
-        wanted = [word.slot for word in self._words if word.wanted]
-        schema = "slot int, word string, fields array<int>, how string, wanted boolean"
-        words = local_table(self._index.spark, self._words, schema).withColumns(
-            {"query_id": F.lit(0), "n_words": F.lit(len(wanted)), "lang": F.lit(self._language.name)}
-        )
-        if all(word.fields is None for word in self._words):
-            words = words.drop("fields")
-        expanders = [
-            expansion.only_where(F.col("how") == how, expander)
-            for how, chosen in self._expanders.items()
-            for expander in chosen
-        ]
-        queries = Queries(self._index, words, *expanders, repeats=True)
+    def _matched_documents(self, index: Index, hit: Hit) -> DataFrame:
+        queries = self._queries(index, self._words)
+        matches = match_terms(index, queries, with_df=hit.uses_df)
+        if rare := self._rare_word(index, queries):
+            holders = match_terms(index, self._queries(index, [rare])).select("doc_key")
+            matches = lookup_join(matches, holders, "doc_key", "left_semi")
 
         # Words under a negation decide what matches, but are neither scored nor highlighted.
-        wanted_slots = F.lit(wanted).cast("array<int>")
+        wanted_slots = F.lit([word.slot for word in self._words if word.wanted]).cast("array<int>")
         counted = F.arrays_overlap("routes.slot", wanted_slots)
         return (
-            match_terms(self._index, queries, with_df=hit.uses_df)
-            .groupBy("doc_key", "n_words")
+            matches.groupBy("doc_key", "n_words")
             .agg(
                 F.expr("flatten(collect_list(routes.slot)) AS slots"),
                 F.collect_list(F.when(counted, F.col("term"))).alias("matched_terms"),
@@ -142,12 +166,37 @@ class Evaluation:
             .withColumn("n_matched", F.size(F.array_intersect("slots", wanted_slots)))
         )
 
-    def _analyze(self, texts: set[str]) -> dict[str, list[str]]:
-        """Cut the request's own texts into words, by the very expression that cuts the documents."""
-        analyzer = self._spec.analyzer
-        cut = analyzer.words if self._options.keep_stop_words else analyzer.terms
-        table = local_table(self._index.spark, [(text,) for text in texts], "text string")
-        return dict(table.select("text", cut(F.col("text"))).collect())
+    def _queries(self, index: Index, words: Sequence[_Word]) -> Queries:
+        schema = "slot int, word string, fields array<int>, how string, wanted boolean"
+        constants = {"query_id": 0, "n_words": sum(word.wanted for word in words), "lang": self._language.name}
+        table = local_table(index.spark, words, schema).withColumns({k: F.lit(v) for k, v in constants.items()})
+        if all(word.fields is None for word in words):
+            table = table.drop("fields")
+        expanders = [
+            expansion.only_where(F.col("how") == how, expander)
+            for how in dict.fromkeys(word.how for word in words)
+            for expander in self._expanders[how]
+        ]
+        return Queries(index, table, *expanders, repeats=True)
+
+    def _rare_word(self, index: Index, queries: Queries) -> _Word | None:
+        """The rarest required word, if the index is so large and the word so rare that starting from it pays."""
+        required = [slot for test in self._required for slot in test.slots]
+        has_choice = required and len(self._words) > 1 and index.keeps_vocabulary
+        if not has_choice or index.n_docs <= settings.KEY_ROWS.get(index.spark):
+            return None
+        counted = lookup_join(index.vocabulary(queries.terms), queries.table, "term")
+        by_slot = counted.selectExpr("explode(array_distinct(routes.slot)) AS slot", "df").groupBy("slot").sum("df")
+        postings = Counter(dict(by_slot.collect()))
+        rarest = min(required, key=postings.__getitem__)
+        return self._words[rarest] if postings[rarest] < _RARE_SHARE * postings.total() else None
+
+    def _analyze(self, texts: set[str]) -> dict[str, Row]:
+        """Cut the request's own texts, by the very expressions that cut the documents."""
+        cutter, text = self._spec.query_cutter(self._language.name), F.col("text")
+        table = local_table(self._index.spark, [(each,) for each in texts], "text string")
+        cut = table.select(text, cutter.words(text).alias("words"), cutter.han_phrases(text).alias("han_phrases"))
+        return {row.text: row for row in cut.collect()}
 
     def _test(self, condition: Condition, wanted: bool) -> _Test | None:
         """The test for a condition, or None if it has no terms and so is ignored."""
@@ -158,19 +207,16 @@ class Evaluation:
                 test = self._test(part, not wanted)
                 if test is None:
                     return None
-                return _Test(~F.coalesce(test.column, F.lit(False)), frozenset(not v for v in test.without_words))
+                over_docs = None if test.over_docs is None else _fails(test.over_docs)
+                return _Test(_fails(test.column), frozenset(not v for v in test.without_words), test.reads, over_docs)
             case AllOf(parts) | AnyOf(parts):
                 tests = [test for part in parts if (test := self._test(part, wanted)) is not None]
-                if not tests:
-                    return None
-                combine, decide = (all_of, all) if isinstance(condition, AllOf) else (any_of, any)
-                values = frozenset(decide(end(test.without_words) for test in tests) for end in (min, max))
-                return _Test(combine(test.column for test in tests), values)
+                return _combined(tests, needs_all=isinstance(condition, AllOf)) if tests else None
             case TextCondition():
                 return self._text_test(condition, wanted)
-        name = f"_test_{len(self._doc_columns)}"
-        self._doc_columns[name] = self._field_test(condition)
-        return _Test(F.col(name), frozenset({False, True}))
+        name, over_docs = f"_test_{self._n_field_tests}", self._field_test(condition)
+        self._n_field_tests += 1
+        return _Test(F.col(name), frozenset({False, True}), {name: over_docs}, over_docs)
 
     def _field_test(self, condition: Condition) -> Column:
         match condition:
@@ -188,8 +234,11 @@ class Evaluation:
     def _text_test(self, condition: TextCondition, wanted: bool) -> _Test | None:
         how, expanders, slop = self._reading(condition)
         fields = self._field_numbers(condition)
-        words = self._words_of[condition.text]
-        if slop is not None:
+        _, words, han_phrases = self._cuts[condition.text]
+        # A prefix or a misspelling stands for other words, even if it spells a stop word.
+        if not (self._options.keep_stop_words or isinstance(condition, Prefix | Fuzzy)):
+            words = [word for word in words if word not in self._spec.analyzer.stop_words]
+        if slop is not None or han_phrases:
             self._measures = [locations(self._spec)]
         if not words:
             return None
@@ -199,7 +248,9 @@ class Evaluation:
         holds = F.size(F.array_except(F.lit(slots), "slots")) == 0
         if slop is not None:
             holds &= phrase_gap(F.lit(slots)) <= slop
-        return _Test(holds, frozenset({False}))
+        for terms in filter(None, han_phrases):
+            holds &= phrase_occurrences(F.lit([slots[words.index(term)] for term in terms])) > 0
+        return _Test(holds, frozenset({False}), slots=slots)
 
     def _reading(self, condition: TextCondition) -> tuple[str, list[Expander], int | None]:
         """A label for how a condition's words are expanded, the expanders, and its slop."""
@@ -225,6 +276,22 @@ class Evaluation:
         return [number for number, field in enumerate(self._spec.searchable(Text)) if field in allowed]
 
 
+def _fails(test: Column) -> Column:
+    return ~F.coalesce(test, F.lit(False))
+
+
+def _combined(tests: Sequence[_Test], *, needs_all: bool) -> _Test:
+    combine, decide = (all_of, all) if needs_all else (any_of, any)
+    on_fields_alone = all(test.over_docs is not None for test in tests)
+    return _Test(
+        combine(test.column for test in tests),
+        frozenset(decide(end(test.without_words) for test in tests) for end in (min, max)),
+        {name: column for test in tests for name, column in test.reads.items()},
+        combine(test.over_docs for test in tests) if on_fields_alone else None,
+        tests if needs_all else (),
+    )
+
+
 def _text_conditions(condition: Condition) -> Iterator[TextCondition]:
     match condition:
         case TextCondition():

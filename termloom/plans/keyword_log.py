@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.snippets import Highlight, first_excerpt, locate_words
+from termloom.functions.text import Cutter
 from termloom.index import Index
 from termloom.operators.estimates import estimate_any_word_hits
 from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Expander, Queries, find_hits
 from termloom.operators.pruning import approximate_top
-from termloom.operators.ranking import by_score, has_negative_paging, paginate, top_per_group, with_page_defaults
+from termloom.operators.ranking import Pages, by_score, has_negative_paging, top_per_group, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
 from termloom.operators.scoring import Scorer, tfidf
-from termloom.sources.scratch import materialize, measure, on_all_cores, spread
+from termloom.sources.scratch import measure, on_all_cores, spread
+from termloom.spec import IndexSpec
 
-_PAGE = ["query_id", "page_offset", "page_size"]
+_TERMS_PER_EXPANDED_QUERY = 20
 
 
 def check_requests(requests: DataFrame) -> Checked:
@@ -27,14 +29,14 @@ def check_requests(requests: DataFrame) -> Checked:
     return check_rows(requests, "request_id", faults)
 
 
-def query_name(index: Index, text: Column) -> Column:
+def query_name(spec: IndexSpec, text: Column) -> Column:
     """A ``query_id`` that equal queries share: the distinct terms in byte order, joined by spaces."""
-    return F.array_join(F.sort_array(F.array_distinct(index.spec.analyzer.terms(text))), " ")
+    return F.array_join(F.sort_array(F.array_distinct(Cutter(spec.analyzer.stop_words).terms(text))), " ")
 
 
-def query_words() -> Column:
-    """The terms of a ``query_id`` that ``query_name`` made."""
-    return F.split("query_id", " ")
+def named_queries(index: Index, named: DataFrame) -> Queries:
+    """The distinct queries among rows with a ``query_id`` that ``query_name`` made."""
+    return Queries.of(index, named.select("query_id").distinct().withColumn("query_text", F.col("query_id")))
 
 
 class KeywordLog:
@@ -45,23 +47,25 @@ class KeywordLog:
 
     def __init__(self, index: Index, requests: DataFrame, *expanders: Expander):
         self._index = index
-        named = with_page_defaults(requests).withColumn("query_id", query_name(index, F.col("query_text")))
-        self._requests = materialize(named.select("request_id", *_PAGE).distinct())
+        named = with_page_defaults(requests).withColumn("query_id", query_name(index.spec, F.col("query_text")))
+        measured = measure(named.select("request_id", "query_id", "page_offset", "page_size").distinct())
+        self._requests = measured.frame
         self._distinct = (
             self._requests.where("query_id != ''")
             .groupBy("query_id")
             .agg(F.count("*").alias("n_requests"))
-            .withColumn("words", query_words())
+            .withColumn("words", index.spec.query_cutter().terms(F.col("query_id")))
         )
-        queries = self._distinct.drop("n_requests")
-        self._queries = Queries.of(index, on_all_cores(queries, "query_id") if expanders else queries, *expanders)
+        queries = self._distinct.selectExpr("query_id", "query_id AS query_text", "words")
+        if expanders:
+            queries = on_all_cores(queries, "query_id", measured.n_rows * _TERMS_PER_EXPANDED_QUERY)
+        self._queries = Queries.of(index, queries, *expanders)
 
     def pages(self, scorer: Scorer = tfidf) -> DataFrame:
         """``request_id, place, doc_key, score, total`` for the page that each request asks for."""
         hits = find_hits(self._index, self._queries, scorer=scorer).select("query_id", "doc_key", "score")
-        paged = paginate(hits, self._requests.select(*_PAGE).distinct(), by_score())
-        answers = lookup_join(self._requests, paged, _PAGE, salt_by="request_id")
-        return answers.select("request_id", "place", "doc_key", "score", "total")
+        pages = Pages(self._requests)
+        return pages.deal(pages.rank(hits, by_score())).select("request_id", "place", "doc_key", "score", "total")
 
     def top(self, depth: int, scorer: Scorer = tfidf) -> DataFrame:
         """``request_id, place, doc_key, score, total`` for each request's best hits, whatever its paging."""
@@ -93,22 +97,22 @@ class KeywordLog:
 
     def cards(self, depth: int, *, newest_by: str, title: str, body: str) -> DataFrame:
         """``request_id, place, doc_key, title, snippet`` for the newest hits, with the query's words marked."""
-        index, analyzer = self._index, self._index.spec.analyzer
+        index, cutter = self._index, self._index.spec.query_cutter()
         index.spec.require("highlights")
         hits = find_hits(index, self._queries).select("query_id", "doc_key")
         dated = index.attach(hits, {"date": index.sort_key(newest_by)})
         newest = top_per_group(dated, "query_id", [F.desc_nulls_last("date"), F.asc("doc_key")], depth)
-        newest = measure(newest.select("query_id", "place", "doc_key", query_words().alias("words")))
+        newest = measure(newest.select("query_id", "place", "doc_key", cutter.terms(F.col("query_id")).alias("words")))
 
         # A long document can be on the cards of many queries, so its body is analyzed once for all of them.
         texts = {"title": index.stored(title), "body": index.stored(body)}
         docs = spread(index.attach(newest.frame.select("doc_key").distinct(), texts), "doc_key")
-        docs = docs.withColumn("body", locate_words(F.col("body"), analyzer))
+        docs = docs.withColumn("body", locate_words(F.col("body"), cutter))
         words, marked = F.col("words"), Highlight().apply
         cards = lookup_join(docs, newest, "doc_key").select(
             *("query_id", "place", "doc_key"),
-            marked(F.col("title"), words, analyzer).alias("title"),
-            marked(first_excerpt(F.col("body"), words), words, analyzer).alias("snippet"),
+            marked(F.col("title"), words, cutter).alias("title"),
+            marked(first_excerpt(F.col("body"), words), words, cutter).alias("snippet"),
         )
         return self._deal(cards).select("request_id", "place", "doc_key", "title", "snippet")
 

@@ -1,6 +1,7 @@
 """A log of radius requests, answered together.
 
 A request is ``request_id, geo struct<lon, lat, radius, unit>`` with its options. Repeated rows count once.
+Each distinct circle is answered once, however many requests ask for it and for whichever pages.
 """
 
 from dataclasses import dataclass
@@ -8,25 +9,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.expressions import fingerprint
 from termloom.functions.geo import on_globe, radius_in_metres
 from termloom.index import Index
 from termloom.operators.joins import lookup_join
-from termloom.operators.matching import Queries, find_hits
+from termloom.operators.matching import find_hits
 from termloom.operators.nearby import PlaceGrid
-from termloom.operators.ranking import has_negative_paging, with_page_defaults
+from termloom.operators.ranking import Pages, by_score, has_negative_paging
 from termloom.operators.rejects import Checked, check_rows
-from termloom.plans.keyword_log import query_name, query_words
+from termloom.operators.scoring import Scorer, tfidf
+from termloom.plans.keyword_log import named_queries, query_name
 from termloom.sources.scratch import materialize
 from termloom.spec import Geo
 
+_CIRCLE = ("lon", "lat", "metres")
+_PAGING = ("page_offset", "page_size")
 
-def check_radius_requests(requests: DataFrame, *, paged: bool = True) -> Checked:
-    """Reject requests with a ``bad_centre``, ``bad_radius`` or ``bad_unit``, or with ``negative_paging``."""
+
+def check_radius_requests(requests: DataFrame, *, paged: bool = True, optional: bool = False) -> Checked:
+    """Reject requests with a ``bad_centre``, ``bad_radius`` or ``bad_unit``, or with ``negative_paging``.
+
+    If the circle is ``optional``, a null ``geo`` is no fault.
+    """
     faults = {
         "bad_centre": ~F.coalesce(on_globe(F.col("geo.lon"), F.col("geo.lat")), F.lit(False)),
         "bad_radius": F.expr("(geo.radius >= 0 AND geo.radius < double('inf')) IS NOT TRUE"),
         "bad_unit": _metres().isNull(),
     }
+    if optional:
+        faults = {reason: F.col("geo").isNotNull() & fault for reason, fault in faults.items()}
     if paged:
         faults["negative_paging"] = has_negative_paging()
     return check_rows(requests, "request_id", faults)
@@ -45,19 +56,18 @@ class Places:
 
         The requests' column ``min_size``, unless it is null, is the least size of a hit.
         """
-        paged = with_page_defaults(requests).where("page_size > 0")
-        options = [F.col(min_size).alias("min_size"), F.expr("page_offset + page_size AS depth"), "page_offset"]
-        circles = materialize(paged.select(*_circle(), *options).distinct())
-        found = PlaceGrid(self._all()).search(circles)
-        about = found.totals().join(circles.select("circle_id", "page_offset"), "circle_id")
-        listed = lookup_join(found.largest(), about, "circle_id").where("place > page_offset")
-        return listed.selectExpr("circle_id AS request_id", "place", "doc_key", "total")
+        asked = requests.select("request_id", *_circle(), F.col(min_size).alias("min_size"), *_PAGING)
+        asked, circles = _distinct_circles(asked, "min_size")
+        pages = Pages(asked.selectExpr("request_id", "circle_id AS query_id", *_PAGING))
+        ranked = _ranked(PlaceGrid(self._all()), circles, pages)
+        return pages.deal(ranked).select("request_id", "place", "doc_key", "total")
 
     def widen(self, requests: DataFrame, enough: int) -> DataFrame:
         """``request_id, n_doublings, radius_m, total`` once each positive radius holds ``enough`` places."""
-        circles = requests.where("geo.radius > 0").select(*_circle()).distinct()
-        widened = PlaceGrid(self._all()).widen(circles, enough)
-        return widened.selectExpr("circle_id AS request_id", "n_doublings", "metres AS radius_m", "total")
+        asked, circles = _distinct_circles(requests.where("geo.radius > 0").select("request_id", *_circle()))
+        widened = PlaceGrid(self._all()).widen(circles, enough).withColumnRenamed("metres", "radius_m")
+        dealt = lookup_join(asked, widened, "circle_id", salt_by="request_id")
+        return dealt.select("request_id", "n_doublings", "radius_m", "total")
 
     def look_up(self, wanted: DataFrame, metres: float) -> DataFrame:
         """``request_id, best_key, total`` for the places that hold all terms of ``name`` and lie near ``point``.
@@ -65,17 +75,15 @@ class Places:
         Rows without terms or without a point are left out. Each distinct name is searched once, and its
         hits form a scope of their own in the grid, so neither a common name nor a crowded spot pairs up.
         """
-        scope = query_name(self.index, F.col("name")).alias("scope")
-        circles = wanted.select(F.col("request_id").alias("circle_id"), scope, "point.*")
-        circles = materialize(circles.distinct()).where("scope != '' AND lon IS NOT NULL")
-        names = circles.selectExpr("scope AS query_id").distinct().withColumn("words", query_words())
-        named = find_hits(self.index, Queries.of(self.index, names)).selectExpr("query_id AS scope", "doc_key")
-        grid = PlaceGrid(self.index.attach(named, self._columns()))
-        found = grid.search(circles.withColumns({"metres": F.lit(float(metres)), "depth": F.lit(1)}))
+        scope = query_name(self.index.spec, F.col("name")).alias("scope")
+        asked = wanted.select("request_id", scope, "point.*", F.lit(float(metres)).alias("metres"))
+        asked, circles = (rows.where("scope != '' AND lon IS NOT NULL") for rows in _distinct_circles(asked, "scope"))
+        queries = named_queries(self.index, asked.selectExpr("scope AS query_id"))
+        named = find_hits(self.index, queries).selectExpr("query_id AS scope", "doc_key")
+        found = PlaceGrid(self.index.attach(named, self._columns())).search(circles.withColumn("depth", F.lit(1)))
         best = found.totals().join(found.largest(), "circle_id")
-        return circles.join(best, "circle_id", "left").selectExpr(
-            "circle_id AS request_id", "doc_key AS best_key", "coalesce(total, 0) AS total"
-        )
+        dealt = lookup_join(asked, best, "circle_id", "left", salt_by="request_id")
+        return dealt.selectExpr("request_id", "doc_key AS best_key", "coalesce(total, 0) AS total")
 
     def _columns(self) -> dict[str, Column]:
         return {"point": self.index.parsed(self.geo_field, Geo), "size": self.index.sort_key(self.size_field)}
@@ -84,9 +92,43 @@ class Places:
         return self.index.docs.select("doc_key", *(column.alias(name) for name, column in self._columns().items()))
 
 
+def pages_by_relevance(index: Index, geo_field: str, requests: DataFrame, scorer: Scorer = tfidf) -> DataFrame:
+    """``request_id, place, doc_key, score, total`` for valid requests that have ``query_text`` as well.
+
+    A hit holds all terms as written and lies in the circle, unless ``geo`` is null. Each distinct text is searched and
+    scored once. Its hits are a scope of their own in the grid, with their scores for sizes.
+    """
+    scope = query_name(index.spec, F.col("query_text")).alias("scope")
+    asked, circles = _distinct_circles(requests.select("request_id", scope, *_circle(), *_PAGING), "scope")
+    queries = named_queries(index, asked.selectExpr("scope AS query_id"))
+    hits = find_hits(index, queries, scorer=scorer, columns={"point": index.parsed(geo_field, Geo)}, many=True)
+    hits = materialize(hits.selectExpr("query_id AS scope", "doc_key", "point", "score", "round(score, 6) AS size"))
+    scores = hits.select("scope", "doc_key", "score")
+
+    pages = Pages(asked.selectExpr("request_id", "circle_id AS query_id", *_PAGING))
+    inside = _ranked(PlaceGrid(hits), circles.where("metres IS NOT NULL"), pages, "scope")
+    inside = lookup_join(scores, inside, ["scope", "doc_key"])
+    unbounded = circles.where("metres IS NULL").selectExpr("scope", "circle_id AS query_id")
+    anywhere = pages.rank(lookup_join(scores, unbounded, "scope", salt_by="doc_key"), by_score())
+    return pages.deal(inside.unionByName(anywhere)).select("request_id", "place", "doc_key", "score", "total")
+
+
+def _distinct_circles(requests: DataFrame, *options: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests with a ``circle_id`` that equal circles share, and each of those circles."""
+    asked = materialize(requests.distinct().withColumn("circle_id", fingerprint(*_CIRCLE, *options)))
+    return asked, asked.select("circle_id", *_CIRCLE, *options).distinct()
+
+
+def _ranked(grid: PlaceGrid, circles: DataFrame, pages: Pages, *carried: str) -> DataFrame:
+    """``query_id, place, doc_key, total`` for circles that are the queries of the pages."""
+    found = grid.search(circles.join(pages.depths().withColumnRenamed("query_id", "circle_id"), "circle_id"))
+    totals = found.totals().join(circles.select("circle_id", *carried), "circle_id") if carried else found.totals()
+    return found.largest().join(totals, "circle_id").withColumnRenamed("circle_id", "query_id")
+
+
 def _metres() -> Column:
     return radius_in_metres(F.col("geo.radius"), F.col("geo.unit"))
 
 
 def _circle() -> list[Column]:
-    return [F.col("request_id").alias("circle_id"), F.col("geo.lon"), F.col("geo.lat"), _metres().alias("metres")]
+    return [F.col("geo.lon"), F.col("geo.lat"), _metres().alias("metres")]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.errors import InvalidRequest
-from termloom.functions.expressions import all_of, sql_in
 from termloom.functions.snippets import Formatter, Highlight, Summarize
 from termloom.index import Index
 from termloom.operators.indexing import is_untyped, stored_columns
@@ -103,10 +102,9 @@ def explain_matches(
     index: Index, query: Condition, parts: Mapping[str, Condition], options: MatchOptions = MatchOptions()
 ) -> DataFrame:
     """The ``doc_key`` of each hit of ``query``, with a Boolean column for whether each named part holds."""
-    evaluation = Evaluation(index, [query, *parts.values()], options)
-    holds = [F.coalesce(test, F.lit(False)).alias(name) for name, test in zip(parts, evaluation.tests[1:])]
-    rows = evaluation.rows(Hit(index), {}, only_with_words=evaluation.need_words[0])
-    return rows.where(evaluation.tests[0]).select("doc_key", *holds)
+    evaluation = Evaluation(index, [query], list(parts.values()), options)
+    holds = [F.coalesce(test, F.lit(False)).alias(name) for name, test in zip(parts, evaluation.tests)]
+    return evaluation.rows(Hit(index), {}).select("doc_key", *holds)
 
 
 def match_each(
@@ -116,10 +114,10 @@ def match_each(
     return_fields: Sequence[str] = (),
 ) -> DataFrame:
     """``request, doc_key`` and fields for the hits of several named conditions, in one pass over the index."""
-    evaluation = Evaluation(index, list(queries.values()), options)
+    evaluation = Evaluation(index, [], list(queries.values()), options)
     names = F.array(*(F.when(test, name) for name, test in zip(queries, evaluation.tests))).cast("array<string>")
     fetched = {f"_field_{n}": index.stored(name) for n, name in enumerate(return_fields)}
-    rows = evaluation.rows(Hit(index), fetched, only_with_words=all(evaluation.need_words))
+    rows = evaluation.rows(Hit(index), fetched)
     fields = [F.col(column).alias(name) for column, name in zip(fetched, return_fields)]
     return rows.select(F.explode(names).alias("request"), "doc_key", *fields).where("request IS NOT NULL")
 
@@ -127,12 +125,10 @@ def match_each(
 def _hits(index: Index, request: SearchRequest) -> DataFrame:
     """``doc_key`` and ``matched_terms`` of every hit, with its ``score`` and ``sort_key`` if there are any."""
     sort_key = {"sort_key": index.sort_key(request.sort_by.field)} if request.sort_by else {}
-    evaluation = Evaluation(index, [request.query, *request.filters], request)
+    evaluation = Evaluation(index, [request.query, *request.filters], [], request)
     hit = Hit(index)
     score = [request.scorer(hit).alias("score")] if request.scorer else []
-    rows = evaluation.rows(hit, sort_key, only_with_words=any(evaluation.need_words)).where(all_of(evaluation.tests))
-    if request.in_keys:
-        rows = rows.where(sql_in("doc_key", request.in_keys))
+    rows = evaluation.rows(hit, sort_key, request.in_keys)
     rows = rows.withColumn("query_payload", F.lit(request.payload).cast("binary"))
     return rows.select("doc_key", "matched_terms", *score, *sort_key)
 
@@ -150,6 +146,8 @@ def _present(index: Index, request: SearchRequest, formatter: Formatter, hits: D
         fetched["doc"], formatted["doc"] = F.col("doc"), formatter.fields(F.col("doc"), terms)
     if request.with_payloads:
         fetched["hit_payload"] = F.col("_payload")
+    if request.highlight or request.summarize:
+        fetched["_lang"] = F.col("_lang")
     rows = index.attach(hits, fetched)
     rows = (spread(rows, "doc_key") if request.highlight or request.summarize else rows).withColumns(formatted)
 

@@ -66,10 +66,10 @@ def has_flag(name: str) -> Column:
     return F.coalesce(F.array_contains("flags", name), F.lit(False))
 
 
-def flagged_words(spec: IndexSpec) -> Column:
+def flagged_words(spec: IndexSpec, language_name: Column | None = None) -> Column:
     """The words of ``query_text``. Stop words stay only under the flag ``NOSTOPWORDS``."""
-    text = F.col("query_text")
-    return F.when(has_flag("NOSTOPWORDS"), spec.analyzer.words(text)).otherwise(spec.analyzer.terms(text))
+    cutter, text = spec.query_cutter(language_name), F.col("query_text")
+    return F.when(has_flag("NOSTOPWORDS"), cutter.words(text)).otherwise(cutter.terms(text))
 
 
 def query_language(spec: IndexSpec) -> Column:
@@ -97,7 +97,7 @@ def match_within_slop(index: Index, searches: DataFrame) -> DataFrame:
 def match_excluding(index: Index, searches: DataFrame) -> DataFrame:
     """The verbatim hits, or all documents for an empty query, less those with any term of ``exclude_text``."""
     hits = find_hits(index, Queries.of(index, searches.select("query_id", "query_text")))
-    everything = filters.match_everything(index, searches.where(has_no_query()))
+    everything = filters.match_everything(index, searches.where(has_no_query()).select("query_id"))
     return without_excluded(index, hits.select("query_id", "doc_key").unionByName(everything), searches)
 
 
@@ -132,11 +132,15 @@ def sort_hits(index: Index, queries: Queries, searches: DataFrame) -> DataFrame:
     return ranked.select("query_id", "place", "doc_key")
 
 
-def with_content(index: Index, hits: DataFrame, searches: DataFrame, returnable: list[str]) -> DataFrame:
-    """Add ``content``, a map of the ``returnable`` fields that are in ``return_fields``, or all if it is empty."""
+def with_content(index: Index, hits: DataFrame, searches: DataFrame, returnable: list[str], *options: str) -> DataFrame:
+    """Add ``content``, a map of the ``returnable`` fields that are in ``return_fields``, or all if it is empty.
+
+    The document's ``_lang`` and the named ``options`` of its search come along.
+    """
     values = F.array(*(index.stored(name).cast("string") for name in returnable))
-    asked = lookup_join(hits, searches.select("query_id", "return_fields"), "query_id", salt_by="doc_key", costly=True)
-    fetched = index.attach(asked, {"content": F.map_from_arrays(F.lit(returnable), values)})
+    wishes = searches.select("query_id", "return_fields", *options)
+    asked = lookup_join(hits, wishes, "query_id", salt_by="doc_key", costly=True)
+    fetched = index.attach(asked, {"content": F.map_from_arrays(F.lit(returnable), values), "_lang": F.col("_lang")})
 
     def is_returned(name: Column, value: Column) -> Column:
         return value.isNotNull() & (~is_given(F.col("return_fields")) | F.array_contains("return_fields", name))
@@ -156,6 +160,6 @@ def search_across(indexes: list[Index], searches: DataFrame, top: int, scorer: S
 
 
 def _located_hits(index: Index, searches: DataFrame, *options: str) -> DataFrame:
-    searches = searches.withColumn("words", index.spec.analyzer.terms(F.col("query_text")))
+    searches = searches.withColumn("words", index.spec.query_cutter().terms(F.col("query_text")))
     phrases = searches.select("query_id", phrase_slots(F.col("words")).alias("phrase"), *options)
     return find_hits(index, Queries.of(index, searches), locations(index.spec), options=phrases)

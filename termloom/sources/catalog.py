@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 from functools import cached_property
 from urllib.parse import quote, unquote
 
@@ -15,18 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom import settings
 from termloom.errors import IndexExists, InvalidDefinition, InvalidRequest, UnknownIndex
-from termloom.index import ALL_TERMS, Index, TermFilter
+from termloom.index import Index
 from termloom.operators import indexing
 from termloom.operators.records import delete_keys
+from termloom.sources import retention
 from termloom.sources.files import Folder
+from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, TermFilter
 from termloom.sources.scratch import materialize, spread
 from termloom.sources.segments import (
-    Files,
     Segment,
+    Written,
     current_rows,
     current_vocabulary,
     merge_segments,
-    write_keys,
+    postings_under,
+    share_of,
     write_segment,
 )
 from termloom.sources.tables import Table, Version, merge_start
@@ -54,6 +58,8 @@ class _State:
 class SavedIndex(Index):
     """One version of a saved index. It stays the same while the index is refreshed, rebuilt or dropped."""
 
+    keeps_vocabulary = True
+
     def __init__(self, root: Folder, state: _State):
         self.spec = state.spec
         self._root = root
@@ -109,51 +115,69 @@ class Catalog:
         return self.create_all([spec], documents if initial_scan else documents.limit(0), rebuild=rebuild)[0]
 
     def create_all(
-        self, specs: Sequence[IndexSpec], documents: DataFrame, *, rebuild: bool = False
+        self, specs: Sequence[IndexSpec], documents: DataFrame, *, rebuild: bool = False, for_refreshes: bool = False
     ) -> list[SavedIndex]:
-        """Build several indexes together, with no more jobs than one takes. Each can be searched or dropped alone."""
+        """Build several indexes together, with no more jobs than one takes. Each can be searched or dropped alone.
+
+        ``for_refreshes`` makes indexes without content list each document's terms, so that a refresh need not look
+        for them in the postings.
+        """
         if len({spec.name for spec in specs}) < len(specs):
             raise InvalidDefinition("two indexes have the same name")
         if len({(s.positions, s.field_identity, s.frequencies, s.content) for s in specs}) > 1:
             raise InvalidDefinition("indexes that are built together must keep the same details")
         if not specs:
             return []
+        versions = self._free_versions(specs, rebuild)
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
-        return self._create(specs, docs, None, rebuild)
+        written = write_segment(self.root, specs, docs, documents.count(), for_refreshes=for_refreshes)
+        return self._commit_new(specs, versions, written)
 
     def save(self, index: Index, *, rebuild: bool = False) -> SavedIndex:
         """Save an index from its tables, for instance a reduced copy of another."""
-        return self._create([index.spec], index.docs, index.postings(), rebuild)[0]
+        versions = self._free_versions([index.spec], rebuild)
+        written = write_segment(self.root, [index.spec], index.docs, index.n_docs, index.postings())
+        return self._commit_new([index.spec], versions, written)[0]
 
     def compact(self, name: str) -> SavedIndex:
         """Rewrite an index as one segment, without the rows that refreshes have replaced."""
         version, state = self._existing(name)
+        if len(state.segments) == 1:
+            return SavedIndex(self.root, state)
         return self._commit(version, self._merged(state, start=0))
 
     def refresh(self, name: str, keys: DataFrame, documents: DataFrame) -> SavedIndex:
         """Bring an index in step with the documents under ``keys``, which were added, changed or deleted.
 
         ``documents`` holds their current state; a key without a row there has been deleted. Only these
-        documents are analyzed and written, as a new segment. Repeating a refresh changes nothing.
+        documents are looked up, analyzed and written, as a new segment. If the index covers none of them, before
+        or after, nothing is written. Repeating a refresh changes nothing.
         """
+        return self.refresh_keys(name, KeyFilter.of(keys.where(indexing.has_prefix(self.open(name).spec))), documents)
+
+    def refresh_keys(self, name: str, changed: KeyFilter, documents: DataFrame) -> SavedIndex:
+        """``refresh``, for keys that have been gathered once for several indexes."""
         version, state = self._existing(name)
-        spec, old = state.spec, SavedIndex(self.root, state)
-        replaces = write_keys(self.root, keys.where(indexing.has_prefix(spec)))
-        changed = replaces.read(self.root)
-        docs = indexing.build_docs(documents.join(changed, "doc_key", "left_semi"), [spec])
+        spec, n_keys = state.spec, changed.table.n_rows
+        docs = indexing.build_docs(changed.apply(documents), [spec])
         docs = docs if spec.content else materialize(docs)
-        removed = old.postings().join(changed, "doc_key", "left_semi")
-        segment, [n_added], [n_tokens] = write_segment(self.root, [spec], docs, removed=removed)
-
-        n_docs = state.n_docs + n_added - old.docs.join(changed, "doc_key", "left_semi").count()
-        state = _State(spec, [*state.segments, {**segment, "replaces": replaces}], n_docs, state.n_tokens + n_tokens)
+        n_stale = current_rows(self.root, state.segments, "docs", changed).count()
+        if not n_stale and docs.isEmpty():
+            return SavedIndex(self.root, state)
+
+        removed = postings_under(self.root, state.segments, spec, changed) if n_stale else None
+        written = write_segment(self.root, [spec], docs, n_keys, removed=removed, for_refreshes=True)
+        segment, [n_added], [n_tokens] = written
+        covered_keys = changed.table.frame.where(indexing.has_prefix(spec))
+        segment["replaces"], _ = Files.write(self.root, covered_keys, "doc_key", n_keys)
+        state = _State(spec, [*state.segments, segment], state.n_docs + n_added - n_stale, state.n_tokens + n_tokens)
         if len(state.segments) > settings.MAX_SEGMENTS.get(self.spark):
             sizes = [self.root.size(each["postings"].path) for each in state.segments]
             state = self._merged(state, merge_start(sizes))
         return self._commit(version, state)
 
     def drop(self, name: str) -> None:
-        """Take an index out of the catalog. Its documents stay, and its files become ``unused_folders``."""
+        """Take an index out of the catalog. Its documents stay, and so do its files until ``reclaim``."""
         self._existing(name)[0].succeed_with(None)
 
     def purge(self, name: str, documents: DataFrame, remaining: Table) -> DataFrame:
@@ -163,10 +187,20 @@ class Catalog:
         return kept
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no current index uses, for a retention job to remove once no job reads them."""
-        segments = [segment for name in self.names() for segment in self._existing(name)[1].segments]
-        used = {files.path.split("/")[1] for segment in segments for files in segment.values()}
-        return [self.root / f"data/{name}" for name in self.root.children("data") if name not in used]
+        """The data folders that no current index uses."""
+        return [self.root / path for path in retention.unused_data(self.root, self._used(timedelta(0)))]
+
+    def reclaim(self, grace: timedelta = retention.DEFAULT_GRACE) -> retention.Reclaimed:
+        """Remove the folders that this application wrote and that no index has used for at least ``grace``.
+
+        The old rows of changed and deleted documents lie in segments that are still in use; ``compact`` first.
+        """
+        return retention.reclaim(self.root, self._used(grace), grace)
+
+    def _used(self, grace: timedelta) -> set[str]:
+        versions = [self._version(unquote(name)) for name in self.root.children("indexes")]
+        states = [state for version in versions for state in version.recent_states(grace)]
+        return {files["path"] for state in states for segment in state["segments"] for files in segment.values()}
 
     def _version(self, name: str) -> Version:
         if not name:
@@ -183,18 +217,18 @@ class Catalog:
         version.succeed_with(state.to_dict())
         return SavedIndex(self.root, state)
 
-    def _create(
-        self, specs: Sequence[IndexSpec], docs: DataFrame, postings: DataFrame | None, rebuild: bool
-    ) -> list[SavedIndex]:
+    def _free_versions(self, specs: Sequence[IndexSpec], rebuild: bool) -> list[Version]:
         versions = [self._version(spec.name) for spec in specs]
         taken = [spec.name for spec, version in zip(specs, versions) if version.state]
         if taken and not rebuild:
             raise IndexExists(f"index {taken[0]!r} exists already")
-        segment, n_docs, n_tokens = write_segment(self.root, specs, docs, postings)
+        return versions
+
+    def _commit_new(self, specs: Sequence[IndexSpec], versions: list[Version], written: Written) -> list[SavedIndex]:
         created = []
         for number, (spec, version) in enumerate(zip(specs, versions)):
-            own = {table: files.share_of(number, self.root) for table, files in segment.items()}
-            created.append(self._commit(version, _State(spec, [own], n_docs[number], n_tokens[number])))
+            own = share_of(self.root, written.segment, number)
+            created.append(self._commit(version, _State(spec, [own], written.n_docs[number], written.n_tokens[number])))
         return created
 
     def _merged(self, state: _State, start: int) -> _State:

@@ -14,6 +14,10 @@ SEARCH_OPTIONS = """query_text string, exclude_text string, any_tags array<strin
     flags array<string>, expander string, scorer string, payload binary, sort_field string, sort_desc boolean,
     page_offset int, page_size int"""
 
+# How a search in a table of searches wants its hits shown; see ``termloom.functions.snippets.in_own_style``.
+STYLE_OPTIONS = """highlight struct<field_names: array<string>, open_tag: string, close_tag: string>,
+    summarize struct<field_names: array<string>, max_fragments: int, context_words: int, separator: string>"""
+
 SCHEMAS = {
     # Typed document collections, one row per document.
     "articles": """doc_key string, publisher string, title string, body string, author string, tags string,
@@ -35,8 +39,15 @@ SCHEMAS = {
     "search_requests": """request_id bigint, index_name string, query_text string,
         geo struct<lon: double, lat: double, radius: double, unit: string>, min_population bigint,
         page_offset int, page_size int, requested_at timestamp, received_at timestamp""",
+    # Requests that combine conditions: Boolean ones on articles, and a name with a circle on cities.
+    "compound_requests": """request_id bigint, index_name string,
+        conditions array<struct<clause_no: int, kind: string, operand: string, negated: boolean>>,
+        query_text string, geo struct<lon: double, lat: double, radius: double, unit: string>,
+        page_offset int, page_size int, received_at timestamp""",
     # Standing searches on articles, and relevance labels for them.
     "saved_searches": f"search_id bigint, {SEARCH_OPTIONS}",
+    "styled_searches": f"search_id bigint, query_text string, {STYLE_OPTIONS}",
+    "chinese_searches": "search_id bigint, query_text string, lang string",
     "judgments": "judgment_id bigint, search_id bigint, doc_key string, grade int, judged_at timestamp",
     # Definitions: indexes over the keyspace, query expansions, languages and the default stop list.
     "index_specs": """index_name string, prefixes array<string>, filter_field string, filter_value string,

@@ -1,27 +1,34 @@
 """Index definitions over an untyped keyspace, read from a table with one row per index."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from termloom.functions.expressions import sql_string
 from termloom.functions.text import Analyzer
-from termloom.sources.scratch import configuration_rows
+from termloom.operators.coverage import KEY_FIELD
+from termloom.operators.rejects import Checked, check_rows
 from termloom.spec import FIELD_TYPES, Field, Geo, IndexSpec, Numeric, Tag, Text
 
-# The name under which a filter sees the document's key.
-_KEY_FIELD = "__key"
 
+def check_definitions(table: DataFrame) -> Checked:
+    """Reject a definition that could not be saved under its name (``no_index_name``)."""
+    return check_rows(table, "index_name", {"no_index_name": F.expr("coalesce(index_name, '') = ''")})
 
-def read_definitions(table: DataFrame, analyzer: Analyzer = Analyzer()) -> list[IndexSpec]:
-    """One spec per row of an ``index_specs`` table, ordered by name.
+
+def read_definitions(table: DataFrame, analyzer: Analyzer = Analyzer(), at_once: int = 64) -> Iterator[list[IndexSpec]]:
+    """The accepted rows of an ``index_specs`` table of any size, as lists of specs that are few enough for one plan.
 
     The table is edited by hand, and one slip should not hold up the other indexes: an unusable option
     takes its default, and a field without a name or a known type is left out.
     """
-    rows = configuration_rows(table, "the table of index definitions")
-    return [_spec(row, analyzer) for row in sorted(rows, key=lambda row: row.index_name)]
+    rows = check_definitions(table).accepted.toLocalIterator()
+    while specs := [_spec(row, analyzer) for row in islice(rows, at_once)]:
+        yield specs
 
 
 def _spec(row: Row, analyzer: Analyzer) -> IndexSpec:
@@ -45,7 +52,7 @@ def _spec(row: Row, analyzer: Analyzer) -> IndexSpec:
 def _filter(field: str | None, value: str | None) -> str | None:
     if field is None:
         return None
-    subject = "doc_key" if field == _KEY_FIELD else f"doc[{sql_string(field)}]"
+    subject = "doc_key" if field == KEY_FIELD else f"doc[{sql_string(field)}]"
     return f"{subject} = {sql_string(value)}"
 
 

@@ -7,6 +7,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The data folders that this application has made. No others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Its methods take names relative to it."""
@@ -45,6 +48,21 @@ class Folder:
         self._fs.deleteOnExit(self._new_path(self / name))
         return self / name
 
+    def new_data_folder(self) -> str:
+        """The name of a subfolder that no job has used, for the caller to write."""
+        name = f"data/{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(self / name)
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a folder that ``new_data_folder`` named, or a subfolder of one. Any other is left, with False."""
+        is_own = self / name in _OWN_FOLDERS or self / name.rpartition("/")[0] in _OWN_FOLDERS
+        return is_own and ".." not in name and self._fs.delete(self._new_path(self / name), True)
+
+    def modified_at(self, name: str) -> float:
+        """In seconds since the epoch."""
+        return self._fs.getFileStatus(self._new_path(self / name)).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self / name))
         try:

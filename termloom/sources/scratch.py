@@ -20,6 +20,7 @@ from termloom.sources.files import Folder, input_file_sizes
 _MAX_CONFIGURATION_ROWS = 10_000
 _SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
+_TASK_ROWS = 1_000_000
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -61,6 +62,10 @@ class Measured:
         """A selection of these rows, perhaps with some more numeric columns, and an upper bound on its size."""
         return Measured(frame, self.n_rows, self.n_bytes + 8 * extra_numbers * self.n_rows, self.figures)
 
+    def part(self, frame: DataFrame) -> "Measured":
+        """A selection or summary of these rows. It is measured anew only if that could make it fit a broadcast."""
+        return self.derive(frame) if self.fits_broadcast else measure(frame)
+
 
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Materialize the rows and, in the same job, take their size and any further aggregates."""
@@ -96,9 +101,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > len(sizes) else rows
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows among all cores before a step that multiplies them. Spark would size its tasks by their input."""
-    return rows.repartition(settings.cores(rows.sparkSession), key)
+def on_all_cores(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Share rows out before a step that makes about ``n_rows`` of them. Spark would size its tasks by their input."""
+    spark = rows.sparkSession
+    return rows.repartition(max(settings.cores(spark), math.ceil(n_rows / _TASK_ROWS)), key)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -1,61 +1,29 @@
-"""How the tables of an index are laid out as Parquet.
+"""How the tables of an index are saved.
 
-An index is a list of segments, each with the tables ``docs``, ``postings`` and ``vocabulary``. In every segment
-but the first, ``replaces`` has the keys whose rows in older segments are out of date, and the vocabulary holds
-changes to the older counts.
+An index is a list of segments, each with the tables ``docs``, laid out by key, and ``postings`` and ``vocabulary``,
+laid out by term. In every segment but the first, ``replaces`` has the keys whose rows in older segments are out of
+date, and the vocabulary holds changes to the older counts.
+
+To work out those changes, a refresh needs the terms that the changed documents had. If the index keeps no content to
+analyze again, a segment can list them in ``doc_terms``, laid out by key.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from termloom import settings
-from termloom.index import ALL_TERMS, TermFilter
 from termloom.operators import indexing
 from termloom.operators.indexing import INDEX_NUMBER
 from termloom.operators.joins import unite
 from termloom.sources.files import Folder
-from termloom.sources.tables import new_data_folder
+from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, ValueFilter
 from termloom.spec import IndexSpec
 
-_BUCKET = "_bucket"
-_MAX_BUCKETS = 4096
-
-
-@dataclass(frozen=True)
-class Files:
-    """One saved table: its path under the catalog, its schema, and how many term folders it has."""
-
-    path: str
-    schema: dict
-    n_buckets: int = 1
-
-    def read(self, root: Folder, terms: TermFilter = ALL_TERMS) -> DataFrame:
-        """The rows that pass the filter. The folders of other terms are not even listed."""
-        paths = [self.path]
-        if self.n_buckets > 1 and terms.listed is not None:
-            buckets = {zlib.crc32(term.encode()) % self.n_buckets for term in terms.listed}
-            paths = filter(root.exists, (f"{self.path}/{_BUCKET}={bucket}" for bucket in sorted(buckets)))
-        rows = root.spark.read.schema(T.StructType.fromJson(self.schema)).parquet(*(root / path for path in paths))
-        return terms.apply(rows.drop(_BUCKET))
-
-    def share_of(self, number: int, root: Folder) -> Files:
-        """One index's part of a table that may have been written for several."""
-        fields = [field for field in self.schema["fields"] if field["name"] != INDEX_NUMBER]
-        if fields == self.schema["fields"]:
-            return self
-        path = f"{self.path}/{INDEX_NUMBER}={number}"
-        root.make(path)
-        return replace(self, path=path, schema={**self.schema, "fields": fields})
-
-
 Segment = dict[str, Files]
 
 
@@ -67,14 +35,15 @@ class Written(NamedTuple):
     n_tokens: list[int]
 
 
-def current_rows(root: Folder, segments: Sequence[Segment], table: str, terms: TermFilter = ALL_TERMS) -> DataFrame:
+def current_rows(root: Folder, segments: Sequence[Segment], table: str, wanted: ValueFilter = ALL_TERMS) -> DataFrame:
     """The ``docs`` or ``postings`` of the segments, without those that a newer one replaces."""
-    *older, newest = (segment[table].read(root, terms) for segment in segments)
+    *older, newest = (segment[table].read(root, wanted) for segment in segments)
     if not older:
         return newest
     rows = unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(older))
+    keys = wanted if isinstance(wanted, KeyFilter) else ALL_TERMS
     replaced = unite(
-        segment["replaces"].read(root).selectExpr("doc_key AS _replaced", f"{number} AS _by")
+        segment["replaces"].read(root, keys).selectExpr("doc_key AS _replaced", f"{number} AS _by")
         for number, segment in enumerate(segments[1:], start=1)
     )
     current = rows.join(replaced, F.expr("doc_key = _replaced AND _segment < _by"), "left_anti")
@@ -82,77 +51,84 @@ def current_rows(root: Folder, segments: Sequence[Segment], table: str, terms: T
 
 
 def current_vocabulary(
-    root: Folder, segments: Sequence[Segment], spec: IndexSpec, terms: TermFilter = ALL_TERMS
+    root: Folder, segments: Sequence[Segment], spec: IndexSpec, terms: ValueFilter = ALL_TERMS
 ) -> DataFrame:
     parts = [segment["vocabulary"].read(root, terms) for segment in segments]
     return indexing.add_vocabularies(unite(parts), [spec]) if len(parts) > 1 else parts[0]
 
 
-def write_keys(root: Folder, keys: DataFrame) -> Files:
-    """Save a ``replaces`` table."""
-    return _write(root, keys.select("doc_key").distinct())[0]
+def postings_under(root: Folder, segments: Sequence[Segment], spec: IndexSpec, keys: KeyFilter) -> DataFrame:
+    """The current postings of some documents, perhaps without positions."""
+    if spec.content:
+        return indexing.build_postings(current_rows(root, segments, "docs", keys), [spec])
+    by_key = [{**segment, "postings": segment.get("doc_terms", segment["postings"])} for segment in segments]
+    return indexing.reduce_postings(current_rows(root, by_key, "postings", keys), spec)
 
 
 def write_segment(
     root: Folder,
     specs: Sequence[IndexSpec],
     docs: DataFrame,
+    most_docs: int,
     postings: DataFrame | None = None,
     removed: DataFrame | None = None,
+    for_refreshes: bool = False,
 ) -> Written:
     """Save documents, their postings, which are built unless given, and their vocabulary less ``removed``."""
-    spec = specs[0]
-    saved_docs, n_docs = _write(root, docs if spec.content else indexing.without_content(docs, specs), len(specs))
+    spec, n_indexes = specs[0], len(specs)
+    kept = docs if spec.content else indexing.without_content(docs, specs)
+    saved_docs, n_docs = _write(root, kept, "doc_key", most_docs, n_indexes)
     if postings is None:
         # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
-        postings = indexing.build_postings(saved_docs.read(root) if spec.content and len(specs) == 1 else docs, specs)
-    n_buckets = _n_buckets(root, max(n_docs))
+        postings = indexing.build_postings(saved_docs.read(root) if spec.content and n_indexes == 1 else docs, specs)
     stored = postings if spec.frequencies else postings.drop("tf", "max_tf")
-    saved_postings, _ = _write(root, stored, len(specs), n_buckets)
+    segment = {"docs": saved_docs, "postings": _write(root, stored, "term", max(n_docs), n_indexes)[0]}
 
-    vocabulary = indexing.build_vocabulary(indexing.reduce_postings(saved_postings.read(root), spec), specs, removed)
-    saved_vocabulary, n_tokens = _write(root, vocabulary, len(specs), n_buckets, counted="tf")
-    return Written({"docs": saved_docs, "postings": saved_postings, "vocabulary": saved_vocabulary}, n_docs, n_tokens)
+    postings = segment["postings"].read(root)
+    vocabulary = indexing.build_vocabulary(indexing.reduce_postings(postings, spec), specs, removed)
+    segment["vocabulary"], n_tokens = _write(root, vocabulary, "term", max(n_docs), n_indexes, counted="tf")
+    if for_refreshes and not spec.content:
+        segment["doc_terms"] = _write_doc_terms(root, postings, max(n_docs), n_indexes)
+    return Written(segment, n_docs, n_tokens)
 
 
 def merge_segments(root: Folder, segments: Sequence[Segment], spec: IndexSpec) -> Segment:
     """Rewrite consecutive segments as one that can take their place."""
-    docs, [n_docs] = _write(root, current_rows(root, segments, "docs"))
-    n_buckets = _n_buckets(root, n_docs)
-    postings, _ = _write(root, current_rows(root, segments, "postings"), n_buckets=n_buckets)
-    vocabulary, _ = _write(root, current_vocabulary(root, segments, spec), n_buckets=n_buckets)
-    merged = {"docs": docs, "postings": postings, "vocabulary": vocabulary}
+    n_docs = current_rows(root, segments, "docs").count()
+    merged = {
+        "docs": Files.write(root, current_rows(root, segments, "docs"), "doc_key", n_docs)[0],
+        "postings": Files.write(root, current_rows(root, segments, "postings"), "term", n_docs)[0],
+        "vocabulary": Files.write(root, current_vocabulary(root, segments, spec), "term", n_docs)[0],
+    }
+    if "doc_terms" in segments[-1]:
+        merged["doc_terms"] = _write_doc_terms(root, merged["postings"].read(root), n_docs)
     if "replaces" in segments[0]:
-        merged["replaces"] = write_keys(root, unite(segment["replaces"].read(root) for segment in segments))
+        keys = unite(segment["replaces"].read(root) for segment in segments).distinct()
+        merged["replaces"] = Files.write(root, keys, "doc_key", n_docs)[0]
     return merged
 
 
-def _n_buckets(root: Folder, n_docs: int) -> int:
-    return min(1 + n_docs // settings.BUCKET_DOCS.get(root.spark), _MAX_BUCKETS)
+def share_of(root: Folder, segment: Segment, number: int) -> Segment:
+    """One index's part of a segment that may have been written for several."""
+    own = {}
+    for table, files in segment.items():
+        fields = [field for field in files.schema["fields"] if field["name"] != INDEX_NUMBER]
+        path = files.path if fields == files.schema["fields"] else f"{files.path}/{INDEX_NUMBER}={number}"
+        root.make(path)
+        own[table] = replace(files, path=path, schema={**files.schema, "fields": fields})
+    return own
+
+
+def _write_doc_terms(root: Folder, postings: DataFrame, n_docs: int, n_indexes: int = 1) -> Files:
+    counts = postings.drop("positions", "lang", "doc_rank", "n_tokens", "max_tf")
+    return _write(root, counts, "doc_key", n_docs, n_indexes)[0]
 
 
 def _write(
-    root: Folder, rows: DataFrame, n_indexes: int = 1, n_buckets: int | None = None, counted: str = "1"
+    root: Folder, rows: DataFrame, by: str, n_docs: int, n_indexes: int, counted: str = "1"
 ) -> tuple[Files, list[int]]:
-    """Write a table to a new folder and, in the same job, add up ``counted`` for each of its indexes.
-
-    A table with ``n_buckets`` is laid out by term. Every file is sorted, which lets Parquet statistics skip
-    its other terms. A large table is also divided into folders by a hash of the term, and rebalancing splits
-    the folder of a hot term among tasks.
-    """
-    folders = [INDEX_NUMBER] if n_indexes > 1 else []
-    if n_buckets and n_buckets > 1:
-        rows = rows.withColumn(_BUCKET, F.expr(f"int(crc32(term) % {n_buckets})")).hint("rebalance", _BUCKET)
-        folders.append(_BUCKET)
-
-    # The sums are taken after the last shuffle: before it, a stage that has to be run again would count twice.
+    """Write a table of one or several indexes and, in the same job, add up ``counted`` for each of them."""
     owners = [f"{INDEX_NUMBER} = {number}" for number in range(n_indexes)] if n_indexes > 1 else ["true"]
-    sums = [F.expr(f"sum(IF({owner}, {counted}, 0)) AS sum_{n}") for n, owner in enumerate(owners)]
-    observation = Observation()
-    rows = rows.observe(observation, *sums)
-
-    files = Files(new_data_folder(), rows.schema.jsonValue(), n_buckets or 1)
-    ordered = rows.sortWithinPartitions(*folders, "term") if n_buckets else rows
-    ordered.write.partitionBy(*folders).parquet(root / files.path)
-    taken = observation.get
-    return files, [taken[f"sum_{n}"] or 0 for n in range(n_indexes)]
+    sums = {f"sum_{n}": F.expr(f"sum(IF({owner}, {counted}, 0))") for n, owner in enumerate(owners)}
+    files, taken = Files.write(root, rows, by, n_docs, [INDEX_NUMBER] if n_indexes > 1 else [], **sums)
+    return files, [taken[name] or 0 for name in sums]

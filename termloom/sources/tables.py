@@ -2,13 +2,13 @@
 
 Data is only ever written to a new folder. A small numbered JSON file then names the folders that make up
 the new state, and readers follow the highest number. A job that stops early leaves the previous state in
-use, and can simply be run again. Nothing is deleted.
+use, and can simply be run again. Nothing is deleted unless ``reclaim`` is called.
 """
 
 import bisect
 import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,11 @@ from pyspark.sql import types as T
 
 from termloom import settings
 from termloom.errors import ConcurrentWrite, UnknownTable
+from termloom.operators import records
+from termloom.operators.joins import unite
+from termloom.sources import retention
 from termloom.sources.files import Folder
+from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, ValueFilter
 from termloom.sources.scratch import measure
 
 
@@ -28,13 +32,24 @@ class Version:
         self.path = root / name
         self._root, self._name = root, name
         self.number = self._highest_number()
-        self.state: dict[str, Any] | None = json.loads(root.read_text(self._file(self.number))) if self.number else None
+        self.state = self._state(self.number)
 
     def succeed_with(self, state: dict[str, Any] | None) -> None:
         """Commit the next state, or None for "absent". Fails if another job has committed meanwhile."""
         if not self._root.publish(self._file(self.number + 1), json.dumps(state)):
             raise ConcurrentWrite(f"{self.path} was changed by another job")
 
+    def recent_states(self, grace: timedelta) -> Iterator[dict[str, Any]]:
+        """This state, and those that were replaced less than ``grace`` ago and so may still have readers."""
+        for number in range(self.number, 0, -1):
+            if state := self._state(number):
+                yield state
+            if not retention.is_young(self._root, self._file(number), grace):
+                return
+
+    def _state(self, number: int) -> dict[str, Any] | None:
+        return json.loads(self._root.read_text(self._file(number))) if number else None
+
     def _file(self, number: int) -> str:
         return f"{self._name}/{number:010d}.json"
 
@@ -50,11 +65,6 @@ class Version:
         return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
 
-def new_data_folder() -> str:
-    """A relative path that no job has used."""
-    return f"data/{uuid.uuid4().hex}"
-
-
 def merge_start(sizes: Sequence[int]) -> int:
     """From which piece on the newest pieces of a table should be merged into one.
 
@@ -67,22 +77,45 @@ def merge_start(sizes: Sequence[int]) -> int:
     return max(len(sizes) - 2, 0)
 
 
-class Table:
-    """A Parquet table under ``root``. It may be overwritten with a result that was computed from it."""
+class _Pieces:
+    """Folders of rows under ``root``, and the versions that say which of them count."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
 
+    def exists(self) -> bool:
+        return self._version().state is not None
+
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current state."""
+        return [self.root / path for path in retention.unused_data(self.root, self._used(timedelta(0)))]
+
+    def reclaim(self, grace: timedelta = retention.DEFAULT_GRACE) -> retention.Reclaimed:
+        """Remove the folders that this application wrote and that have been out of use for at least ``grace``."""
+        return retention.reclaim(self.root, self._used(grace), grace)
+
     def _version(self) -> Version:
         return Version(self.root, "versions")
 
-    def exists(self) -> bool:
-        return self._version().state is not None
+    def _used(self, grace: timedelta) -> set[str]:
+        return {folder for state in self._version().recent_states(grace) for folder in state["folders"]}
+
+    def _merge_start(self, version: Version) -> int | None:
+        """From which piece on to merge, if appends have left too many."""
+        folders = version.state["folders"] if version.state else []
+        too_many = len(folders) > settings.MAX_SEGMENTS.get(self.spark)
+        return merge_start([self.root.size(folder) for folder in folders]) if too_many else None
+
+
+class Table(_Pieces):
+    """A Parquet table under ``root``. It may be overwritten with a result that was computed from it."""
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later commits."""
-        return self._read(self._version())
+        version = self._version()
+        rows = self._read(version)
+        return records.unstamp(records.latest_fields(rows)) if version.state.get("stamped") else rows
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the rows, and return them as read back."""
@@ -92,6 +125,14 @@ class Table:
         version = self._version()
         self._commit(version, rows, kept=version.state["folders"] if version.state else [])
 
+    def upsert(self, stamped: DataFrame) -> None:
+        """Add stamped rows (see ``termloom.operators.records``) to a document table that holds no other kind.
+
+        Only these rows are written. ``read`` merges them and gives one plain row per key.
+        """
+        version = self._version()
+        self._commit(version, stamped, version.state["folders"] if version.state else [], stamped=True)
+
     def append_new(self, rows: DataFrame, identity: str) -> None:
         """Append the rows whose ``identity`` the table lacks, so that a replay adds nothing.
 
@@ -107,20 +148,13 @@ class Table:
             known = self._read(version).where(in_range).select(identity)
             self._commit(version, batch.frame.join(known, identity, "left_anti"), version.state["folders"])
 
-    def tidy(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """If appends have left too many pieces, merge the newest ones, passing their rows through ``reduce``."""
+    def tidy(self) -> None:
+        """If appends have left too many pieces, merge the newest ones."""
         version = self._version()
-        folders = version.state["folders"] if version.state else []
-        if len(folders) > settings.MAX_SEGMENTS.get(self.spark):
-            start = merge_start([self.root.size(folder) for folder in folders])
-            self._commit(version, reduce(self._read(version, start)), kept=folders[:start])
-
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the current state, for a retention job to remove once no job uses them."""
-        state = self._version().state
-        used = set(state["folders"]) if state else set()
-        found = (f"data/{name}" for name in self.root.children("data"))
-        return [self.root / folder for folder in found if folder not in used]
+        if (start := self._merge_start(version)) is not None:
+            rows, stamped = self._read(version, start), version.state.get("stamped", False)
+            merged = records.latest_fields(rows) if stamped else rows
+            self._commit(version, merged, version.state["folders"][:start], stamped)
 
     def _read(self, version: Version, start: int = 0) -> DataFrame:
         if version.state is None:
@@ -128,8 +162,52 @@ class Table:
         paths = [self.root / folder for folder in version.state["folders"][start:]]
         return self.spark.read.schema(T.StructType.fromJson(version.state["schema"])).parquet(*paths)
 
-    def _commit(self, version: Version, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = new_data_folder()
+    def _commit(self, version: Version, rows: DataFrame, kept: list[str], stamped: bool = False) -> DataFrame:
+        folder = self.root.new_data_folder()
         rows.write.parquet(self.root / folder)
-        version.succeed_with({"folders": [*kept, folder], "schema": rows.schema.jsonValue()})
+        version.succeed_with({"folders": [*kept, folder], "schema": rows.schema.jsonValue(), "stamped": stamped})
         return self.spark.read.schema(rows.schema).parquet(self.root / folder)
+
+
+class ChangeLog(_Pieces):
+    """Rows with a ``doc_key`` and a ``seq``, laid out so that those of a few keys are cheap to read."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        super().__init__(spark, root)
+        self._schema = schema
+
+    @property
+    def highest_seq(self) -> int:
+        """At least 0. It is noted at every commit, so no row is read for it."""
+        return (self._version().state or {}).get("highest_seq", 0)
+
+    def read(self, keys: KeyFilter | None = None) -> DataFrame:
+        """The rows under some keys, or all."""
+        return self._read(self._version(), keys or ALL_TERMS)
+
+    def append(self, rows: DataFrame, n_keys: int) -> None:
+        version = self._version()
+        self._commit(version, rows, n_keys, kept=self._pieces(version))
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame], *, whole: bool = False) -> None:
+        """Merge the newest pieces through ``reduce`` if there are too many; or with ``whole``, all of them anyway."""
+        version = self._version()
+        pieces, start = self._pieces(version), 0 if whole else self._merge_start(version)
+        if pieces and start is not None:
+            n_keys = sum(piece["n_keys"] for piece in pieces[start:])
+            self._commit(version, reduce(self._read(version, ALL_TERMS, start)), n_keys, kept=pieces[:start])
+
+    @staticmethod
+    def _pieces(version: Version) -> list[dict]:
+        return version.state["pieces"] if version.state else []
+
+    def _read(self, version: Version, wanted: ValueFilter, start: int = 0) -> DataFrame:
+        frames = [Files(**piece["files"]).read(self.root, wanted) for piece in self._pieces(version)[start:]]
+        return unite(frames) if frames else self.spark.read.schema(self._schema).parquet()
+
+    def _commit(self, version: Version, rows: DataFrame, n_keys: int, kept: list[dict]) -> None:
+        files, figures = Files.write(self.root, rows, "doc_key", n_keys, highest=F.max("seq"))
+        pieces = [*kept, {"files": vars(files), "n_keys": n_keys}]
+        highest = max(figures["highest"] or 0, (version.state or {}).get("highest_seq", 0))
+        folders = [piece["files"]["path"] for piece in pieces]
+        version.succeed_with({"folders": folders, "pieces": pieces, "highest_seq": highest})

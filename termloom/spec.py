@@ -7,10 +7,13 @@ from collections.abc import Mapping
 from dataclasses import KW_ONLY, asdict, dataclass
 from typing import Any, ClassVar, TypeVar
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.phonetic import MATCHERS
 from termloom.functions.snippets import Formatter, Highlight, Summarize
-from termloom.functions.text import Analyzer, Language
+from termloom.functions.text import CHINESE, Analyzer, Cutter, Language
 
 
 @dataclass(frozen=True)
@@ -177,11 +180,20 @@ class IndexSpec:
             if not getattr(self, feature):
                 raise InvalidRequest(f"index {self.name!r} was built without {feature.replace('_', ' ')}")
 
+    def document_cutter(self) -> Cutter:
+        """How documents are cut into words. If they name their own language, it reads their column ``_lang``."""
+        return self.analyzer.cutter(F.col("_lang") if self.language_field else self.language)
+
+    def query_cutter(self, language_name: str | Column | None = None) -> Cutter:
+        """How a query in a language is cut into words. On a Chinese index, every query is cut as Chinese."""
+        return self.analyzer.cutter(CHINESE if self.language == CHINESE else language_name)
+
     def formatter(self, highlight: Highlight | None = None, summarize: Summarize | None = None) -> Formatter:
         """How to show this index's hits. Highlights and summaries are refused if it does not allow them."""
         if highlight or summarize:
             self.require("positions", "highlights", "content")
-        return Formatter(self.analyzer, tuple(field.name for field in self.searchable(Text)), highlight, summarize)
+        text_fields = tuple(field.name for field in self.searchable(Text))
+        return Formatter(self.document_cutter(), text_fields, highlight, summarize)
 
     def to_dict(self) -> dict[str, Any]:
         """The definition as plain values, ready for JSON."""

@@ -1,8 +1,11 @@
 """Documents and the indexes that follow them, behind one object."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,15 +13,19 @@ from pyspark.sql import types as T
 from termloom.errors import InvalidRequest
 from termloom.functions.expressions import any_of, sql_name
 from termloom.operators import codec, keyspace
-from termloom.operators.indexing import fields_read, has_prefix, is_untyped
-from termloom.operators.joins import lookup_join
+from termloom.operators.indexing import fields_kept, has_prefix, is_untyped
 from termloom.operators.rejects import lacks_key
 from termloom.plans.search import SearchRequest, count, search
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import local_table, materialize, measure
-from termloom.sources.tables import Table
+from termloom.sources.layout import KeyFilter
+from termloom.sources.retention import DEFAULT_GRACE, Reclaimed
+from termloom.sources.scratch import materialize
+from termloom.sources.tables import ChangeLog
 from termloom.spec import IndexSpec
 
+# Work on one index is a chain of mostly small jobs, so this many indexes are served side by side.
+_INDEXES_AT_ONCE = 8
+
 
 class SearchResult(NamedTuple):
     """The number of all hits, and the requested page of them."""
@@ -30,14 +37,14 @@ class SearchResult(NamedTuple):
 class DocumentStore:
     """An untyped keyspace under one folder. Every index in its ``catalog`` is refreshed by every write.
 
-    Each call takes a whole DataFrame of documents or keys, and writes only what changed. A store has one
-    writer at a time; a call that was interrupted is completed by repeating it.
+    Each call takes a whole DataFrame of documents or keys, and reads and writes only what concerns them. A
+    store has one writer at a time; a call that was interrupted is completed by repeating it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.catalog = Catalog(spark, f"{root}/catalog")
-        self._cells = Table(spark, f"{root}/cells")
+        self._cells = ChangeLog(spark, f"{root}/cells", keyspace.CELL_SCHEMA)
 
     def seed(self, fields: DataFrame) -> None:
         """Start from an existing keyspace, ``doc_key, field_name, field_value``, unless the store has started."""
@@ -47,22 +54,24 @@ class DocumentStore:
     def put(
         self, documents: DataFrame, *, override: bool = False, stored_as: codec.StoredAs | None = None
     ) -> DataFrame:
-        """Store typed or untyped documents, one row per ``doc_key``, and return those refused for lack of a key.
+        """Store typed or untyped documents, one row per ``doc_key``, and return the rows that were refused.
 
-        The given fields are merged into what is stored; with ``override`` they replace it.
+        The given fields are merged into what is stored; with ``override`` they replace it. A row without a key, or
+        whose map ``doc`` is null, is refused and changes nothing.
         """
-        accepted = documents.where(~lacks_key())
+        refused = lacks_key() | F.col("doc").isNull() if is_untyped(documents) else lacks_key()
+        accepted = documents.where(~refused)
         if not is_untyped(documents):
             values = F.struct(*(sql_name(name) for name in documents.columns if name != "doc_key"))
             accepted = accepted.select("doc_key", values.alias("doc"))
-        seq = self._next_seq()
+        seq = self._cells.highest_seq + 1
         cells = keyspace.stored_cells(codec.encode_records(accepted, "doc", stored_as), seq)
         self._commit(cells.unionByName(keyspace.clearings(accepted, F.lit(seq))) if override else cells, accepted)
-        return documents.where(lacks_key())
+        return documents.where(refused)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the documents under these ``doc_key`` values. Unknown keys are ignored."""
-        self._commit(keyspace.clearings(keys, F.lit(self._next_seq())), keys)
+        self._commit(keyspace.clearings(keys, F.lit(self._cells.highest_seq + 1)), keys)
 
     def apply(self, writes: DataFrame) -> None:
         """Apply accepted rows of a write log, in any order and any number of times. Their ``seq`` decides."""
@@ -70,15 +79,21 @@ class DocumentStore:
 
     def fields(self) -> DataFrame:
         """The keyspace: ``doc_key, field_name, field_value``."""
-        return keyspace.live_fields(self._all_cells())
+        return keyspace.live_fields(self._cells.read())
 
     def documents(self) -> DataFrame:
         """The documents: ``doc_key`` and the map ``doc``."""
-        return keyspace.live_documents(self._all_cells())
+        return keyspace.live_documents(self._cells.read())
 
     def create_index(self, spec: IndexSpec, *, rebuild: bool = False, initial_scan: bool = True) -> None:
         """See ``Catalog.create``."""
-        self.catalog.create(spec, _documents_for([spec], self._all_cells()), rebuild=rebuild, initial_scan=initial_scan)
+        self.create_indexes([spec], rebuild=rebuild, initial_scan=initial_scan)
+
+    def create_indexes(self, specs: Sequence[IndexSpec], *, rebuild: bool = False, initial_scan: bool = True) -> None:
+        """Build several indexes in one pass over the keyspace."""
+        documents = keyspace.live_documents(self._cells.read(), fields_kept(specs))
+        documents = documents if initial_scan else documents.limit(0)
+        self.catalog.create_all(specs, documents, rebuild=rebuild, for_refreshes=True)
 
     def index_exists(self, name: str) -> bool:
         return self.catalog.exists(name)
@@ -89,6 +104,19 @@ class DocumentStore:
             self.delete(self.catalog.open(name).docs)
         self.catalog.drop(name)
 
+    def reclaim(self, grace: timedelta = DEFAULT_GRACE) -> Reclaimed:
+        """Free the storage of dropped indexes, deleted documents and replaced values.
+
+        The keyspace and the indexes are rewritten without them. Then the folders are removed that this application
+        wrote and that have been out of use for ``grace``, which should outlast every job that reads the store; what
+        this call rewrote is thus freed by a later one, unless ``grace`` is zero. Of a deleted document only the key
+        stays, to overrule writes that arrive late.
+        """
+        self._cells.compact(keyspace.compact_cells, whole=True)
+        self._for_each_index(self.catalog.compact, self.catalog.names())
+        cells, indexes = self._cells.reclaim(grace), self.catalog.reclaim(grace)
+        return Reclaimed(cells.removed + indexes.removed, cells.left + indexes.left)
+
     def search(
         self,
         index_name: str,
@@ -106,24 +134,19 @@ class DocumentStore:
             page = page.withColumn("doc", F.struct(*codec.typed_columns(model, stored_as)))
         return SearchResult(first.total if first else count(index, request), page.drop("total"))
 
-    def _all_cells(self) -> DataFrame:
-        return self._cells.read() if self._cells.exists() else local_table(self.spark, [], keyspace.CELL_SCHEMA)
-
-    def _next_seq(self) -> int:
-        return (self._all_cells().agg(F.max("seq")).first()[0] or 0) + 1
-
     def _commit(self, cells: DataFrame, touched: DataFrame) -> None:
         """Add cells and index the touched keys again, also those whose write set no field."""
-        self._cells.append(cells)
-        if specs := [self.catalog.open(name).spec for name in self.catalog.names()]:
-            keys = measure(keyspace.written_keys(touched).where(any_of(map(has_prefix, specs))))
-            changed = _documents_for(specs, lookup_join(self._cells.read(), keys, "doc_key", "left_semi"))
+        keys = KeyFilter.of(touched)
+        self._cells.append(cells, keys.table.n_rows)
+        if names := self.catalog.names():
+            specs = [self.catalog.open(name).spec for name in names]
+            concerned = self._cells.read(keys).where(any_of(map(has_prefix, specs)))
+            changed = keyspace.live_documents(concerned, fields_kept(specs))
             changed = materialize(changed) if len(specs) > 1 else changed
-            for spec in specs:
-                self.catalog.refresh(spec.name, keys.frame, changed)
-        self._cells.tidy(keyspace.compact_cells)
-
+            self._for_each_index(lambda name: self.catalog.refresh_keys(name, keys, changed), names)
+        self._cells.compact(keyspace.compact_cells)
 
-def _documents_for(specs: Sequence[IndexSpec], cells: DataFrame) -> DataFrame:
-    """Whole documents if some index keeps their content, and otherwise only the fields that the indexes read."""
-    return keyspace.live_documents(cells, None if any(spec.content for spec in specs) else fields_read(specs))
+    def _for_each_index(self, work: Callable[[str], object], names: Sequence[str]) -> None:
+        with ThreadPoolExecutor(_INDEXES_AT_ONCE) as pool:
+            for running in [pool.submit(inheritable_thread_target(self.spark)(work), name) for name in names]:
+                running.result()

@@ -21,7 +21,10 @@ from termloom.store import DocumentStore
 
 @dataclass(frozen=True)
 class RecordSink:
-    """Merges records, whose fields are in the struct column ``value``, into a typed document table."""
+    """Merges records, whose fields are in the struct column ``value``, into a typed document table.
+
+    Reading the table gives the current documents, with the ``last_record_id`` of each.
+    """
 
     table: Table
     rejects: Table
@@ -30,20 +33,16 @@ class RecordSink:
     def seed(self, documents: DataFrame) -> None:
         """Start the table from these documents, unless an earlier run has started it."""
         if not self.table.exists():
-            self.table.overwrite(records.stamp_documents(documents))
+            self.table.upsert(records.stamp_documents(documents))
 
     def __call__(self, batch: DataFrame) -> None:
         accepted, rejected = records.check_records(batch, self.value)
         self.rejects.append_new(rejected, "record_id")
         stamped = records.stamp_records(accepted, self.value, records.field_names(self.table.read()))
-        self.table.append(records.latest_fields(stamped))
-        self.table.tidy(records.latest_fields)
+        self.table.upsert(records.latest_fields(stamped))
+        self.table.tidy()
         self.rejects.tidy()
 
-    def documents(self) -> DataFrame:
-        """The current documents, with the ``last_record_id`` of each."""
-        return records.unstamp(records.latest_fields(self.table.read()))
-
 
 @dataclass(frozen=True)
 class WriteSink:

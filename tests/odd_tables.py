@@ -26,6 +26,7 @@ RARE_WORDS = f"""velmars velmaring velmared velmar_2 velmer velm kels kelsa ospr
     sings running haus hausen zeitungen zeit rapidement rapid canción can café café Straße ВИГЫК 搚懯 搚懯之山 懯
     𝔞𝔟𝔠s 𝔞𝔟𝔠 𝔞𝔟s x ab ba 42 ½ {LONG_WORD} {LONG_WORD[:25]} {LONG_WORD[:23]}""".split()
 TYPOS = [LONG_WORD[1:], f"x{LONG_WORD[:10]}{LONG_WORD[11:]}", LONG_WORD[:24], LONG_WORD[1:27], "vlemar", "zz", "qqqqqq"]
+HAN_QUERIES = [None, "。", "懯", "搚懯", "懯之山", "搚懯之山", "之山懯", "山 搚", "velmar搚懯"]
 SPACING = [" "] * 8 + [", ", "-", ".\n", "\t", "\r\n", " ", " <b>", " 🌿 ", "  ", "\x0b", "'s ", " $1\\ "]
 NAMES = "Smith Smyth Schmidt Philip Filip Knight Night Velmar Felmer Müller h Thomas Tomas the".split()
 LANGUAGES = [None, "", "english", " EN ", "French", "de", "es", "zh", "chinese", "russian", "elvish"]
@@ -176,6 +177,30 @@ def _request(make: _Maker, number: int) -> dict:
     }
 
 
+def _compound_request(make: _Maker, number: int) -> dict:
+    def condition():
+        kind = make.choice(["words", "phrase", "prefix"] * 5 + ["Words", None])
+        prefix = make.choice(["Vel", "velmar", "th", "the", "kels", "", " vel", "搚", "vel*", None])
+        operand = prefix if kind == "prefix" else make.query()
+        clause_no, negated = make.choice([None, 0, 1, 1]), make.choice([None, False, True])
+        return make.maybe({"clause_no": clause_no, "kind": kind, "operand": operand, "negated": negated}, 0.03)
+
+    conditions = make.maybe([condition() for _ in range(make.randint(0, 4))], 0.05)
+    return {**_request(make, number), "query_text": make.city()["city_name"], "conditions": conditions}
+
+
+def _styled_search(make: _Maker, number: int) -> dict:
+    def names():
+        return make.maybe(make.some(["title", "body", "body", "author", None], 2))
+
+    marks, counts = [None, "", "[", "$1\\", " velmar ", "s", "\n"], [None, -1, 0, 1, 2, 5, INT_MAX]
+    highlight = {"field_names": names(), "open_tag": make.choice(marks), "close_tag": make.choice(marks)}
+    sizes = {"max_fragments": make.choice(counts), "context_words": make.choice(counts)}
+    summarize = {"field_names": names(), **sizes, "separator": make.choice(marks)}
+    styles = {"highlight": make.maybe(highlight), "summarize": make.maybe(summarize)}
+    return {"search_id": number, "query_text": make.hot("velmar", make.query()), **styles}
+
+
 def _write(make: _Maker, seq: int, keys: list[str]) -> dict:
     fields = [make.field() for _ in range(make.randint(0, 4))]
     pairs = [
@@ -217,6 +242,9 @@ def _index_specs() -> list[dict]:
             "custom_stop_words": ["VELMAR", None, "dé"],
             "schema_fields": [field("title", "TEXT", no_index=True), field("Title", "TEXT"), title],
         },
+        {"index_name": "drafts", "prefixes": ["post:draft:"], "schema_fields": [title]},
+        {"index_name": "expired", "filter_field": "status", "filter_value": "expired", "schema_fields": [title]},
+        {"index_name": "", "prefixes": ["offer:"], "schema_fields": numbers},
         {"index_name": "no stops", "custom_stop_words": [None], "schema_fields": [body]},
     ]
 
@@ -271,6 +299,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "judgments": [judgment(number) for number in range(600)],
         "index_specs": _index_specs(),
         "synonyms": make.with_repeats([{"term": term, "expansion": expansion} for term, expansion in links]),
+        "compound_requests": make.with_repeats([_compound_request(make, number) for number in range(300)]),
+        "styled_searches": [_styled_search(make, number) for number in range(80)],
+        "chinese_searches": [{"search_id": n, "query_text": text} for n, text in enumerate(HAN_QUERIES)],
     }
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from termloom import DocumentStore, Highlight, IndexSpec, Numeric, SearchRequest, Table, Tag, Text
 from termloom.errors import InvalidDefinition, UnknownIndex
-from termloom.jobs import documents, logs
+from termloom.jobs import documents
 from termloom.operators.codec import decode_maps, decode_typed, encode_records
 from termloom.sources.scratch import local_table
 from tests.support import keys_of, rows_of, run_sql
@@ -73,17 +73,8 @@ def test_every_write_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
     assert sorted(written) == run_sql(odd_dir, "SELECT DISTINCT seq FROM doc_writes ORDER BY seq")["seq"].to_pylist()
 
 
-@pytest.mark.parametrize(
-    ("job", "reasons"),
-    [
-        (documents.put_merge, {"bad_key", "no_value"}),
-        (documents.apply_changes, {"bad_op", "bad_key", "no_value"}),
-        (logs.search_batch, {"no_index_name", "negative_paging"}),
-        (logs.search_nearby_batch, {"bad_centre", "bad_radius", "bad_unit", "negative_paging"}),
-    ],
-)
-def test_refused_rows_are_set_aside_once_with_a_reason(spark, odd_dir, tmp_path, job, reasons):
-    job(spark, odd_dir, tmp_path)
-    rejects = Table(spark, tmp_path / "rejects").read().collect()
-    assert {row.reason for row in rejects} == reasons
-    assert len({row[0] for row in rejects}) == len(rejects)
+def test_a_null_document_is_refused_and_removes_nothing(spark, tmp_path):
+    store, schema = DocumentStore(spark, tmp_path), "doc_key string, doc map<string, string>"
+    store.put(local_table(spark, [("k", [("a", "1")])], schema))
+    assert rows_of(store.put(local_table(spark, [("k", None)], schema), override=True)) == [("k", None)]
+    assert rows_of(store.fields()) == [("k", "a", "1")]

@@ -140,14 +140,14 @@ def test_phrase_tests_equal_brute_force(apply):
 
 def test_highlight_keeps_case_spacing_and_literal_tags(check):
     def mark(text):
-        return Highlight(tags=("$1\\", "]")).apply(text, F.lit(["sea"]), ANALYZER)
+        return Highlight(tags=("$1\\", "]")).apply(text, F.lit(["sea"]), ANALYZER.cutter())
 
     check(mark, {"SEA,\n sea-Sea seas": "$1\\SEA],\n $1\\sea]-$1\\Sea] seas", "": "", None: None})
 
 
 def test_summary_fragments_do_not_overlap(check):
     def summary(text):
-        return Summarize(fragments=2, length=2, separator=" | ").apply(text, F.lit(["x"]), ANALYZER)
+        return Summarize(fragments=2, length=2, separator=" | ").apply(text, F.lit(["x"]), ANALYZER.cutter())
 
     check(
         summary,
@@ -165,8 +165,8 @@ def test_first_excerpt_is_the_summary_with_one_fragment(apply):
     draw = random.Random(3)
     texts = [None, *(" ".join(draw.choices(["a", "b-c", "?", "X,", "a/y"], [9, 9, 9, 1, 1], k=n)) for n in range(60))]
     terms = F.lit(["y", "x"])
-    summaries = apply(lambda text: Summarize(fragments=1).apply(text, terms, ANALYZER)["text"], texts)
-    assert apply(lambda text: first_excerpt(locate_words(text, ANALYZER), terms), texts) == summaries
+    summaries = apply(lambda text: Summarize(fragments=1).apply(text, terms, ANALYZER.cutter())["text"], texts)
+    assert apply(lambda text: first_excerpt(locate_words(text, ANALYZER.cutter()), terms), texts) == summaries
 
 
 def test_formatting_options_are_checked():

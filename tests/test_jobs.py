@@ -1,12 +1,17 @@
 """Every job with an exact result returns what its SQL states, on ordinary tables and on odd ones."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from inspect import signature
 
 import pytest
 
+from termloom import Catalog, SearchRequest, Table, find
+from termloom.jobs.common_sql import WRITTEN_KEYSPACE
 from termloom.jobs.registry import JOBS
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.event_log import event_log
+from tests.support import assert_same_rows, rows_of, run_sql
 
 STATED = {
     name: sql
@@ -16,6 +21,47 @@ STATED = {
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+BAD_RECORDS = {"bad_key", "no_value"}
+BAD_CIRCLES = {"bad_centre", "bad_radius", "bad_unit", "negative_paging"}
+REASONS = {
+    **dict.fromkeys(("put_merge", "put_replace", "doc_encode", "city_index_lifecycle"), BAD_RECORDS),
+    **dict.fromkeys(("apply_changes", "catalog_purge_reclaim"), {"bad_op", *BAD_RECORDS}),
+    **dict.fromkeys(("search_nearby_batch", "search_places_batch"), BAD_CIRCLES),
+    "search_batch": {"no_index_name", "negative_paging"},
+    "search_boolean_batch": {"negative_paging"},
+    "index_catalog_build": {"no_index_name"},
+    "match_stemmed": {"unsupported_language"},
+    "sort_by": {"unsortable_field"},
+}
+
+
+class Runs:
+    """Jobs that are started side by side, since on small tables each one mostly waits."""
+
+    def __init__(self, inputs, folder, log):
+        self._inputs, self._folder, self._log = inputs, folder, log
+        self._steps = defaultdict(list)
+        self.started = {}
+
+    def run(self, name, tables):
+        spark, data_dir = self._inputs[tables]
+        spark.sparkContext.setJobDescription(f"{name} on {tables}")
+        out_dir = {"out_dir": self._folder / tables / name} if "out_dir" in signature(JOBS[name]).parameters else {}
+        return JOBS[name](spark, data_dir, **out_dir).toArrow()
+
+    def rows(self, name, tables):
+        return self.started[name, tables].result()
+
+    def out_dir(self, name, tables):
+        self.rows(name, tables)
+        return self._folder / tables / name
+
+    def unscalable_steps(self, name, tables):
+        """A list for each query that the job ran, those behind checkpoints and saved tables included."""
+        for description, plan in self._log.take_plans():
+            self._steps[description].append([step for step in UNSCALABLE_STEPS if step in plan])
+        return self._steps[f"{name} on {tables}"]
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, large_scale_spark, sample_dir, odd_dir):
@@ -23,26 +69,52 @@ def inputs(spark, large_scale_spark, sample_dir, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def runs(request, inputs):
-    """The selected jobs, started side by side: on small tables each one mostly waits."""
-
-    def run(name, tables):
-        result = JOBS[name](*inputs[tables])
-        return result.toArrow(), plan_of(result)
-
+def runs(request, spark, inputs, tmp_path_factory):
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    folder, pool = tmp_path_factory.mktemp("jobs"), ThreadPoolExecutor(6)
+    with event_log(spark, folder / "events") as log:
+        runs = Runs(inputs, folder, log)
+        for case in dict.fromkeys((each["name"], each["tables"]) for each in selected):
+            runs.started[case] = pool.submit(runs.run, *case)
+        yield runs
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", list(reversed(STATED)))
 def test_job_returns_what_its_sql_states(runs, inputs, name, tables):
-    rows, plan = runs[name, tables].result()
+    rows = runs.rows(name, tables)
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(inputs[tables][1], STATED[name]))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    steps = runs.unscalable_steps(name, tables)
+    assert steps and not any(steps)
+
+
+@pytest.mark.parametrize(("name", "tables"), [(name, "odd") for name in REASONS])
+def test_refused_rows_are_set_aside_once_with_a_reason(spark, runs, name, tables):
+    rejects = Table(spark, runs.out_dir(name, tables) / "rejects").read().collect()
+    assert {row.reason for row in rejects} == REASONS[name]
+    assert len({row[0] for row in rejects}) == len(rejects)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables", "keyspace"),
+    [("index_catalog_build", "sample", "hash_fields"), ("index_refresh", "sample", "written")],
+)
+def test_saved_indexes_return_whole_documents(spark, runs, sample_dir, name, tables, keyspace):
+    stored = defaultdict(dict)
+    for field in run_sql(sample_dir, f"WITH {WRITTEN_KEYSPACE} FROM {keyspace}").to_pylist():
+        stored[field["doc_key"]][field["field_name"]] = field["field_value"]
+    catalog = Catalog(spark, runs.out_dir(name, tables) / "catalog")
+    found = [row for each in catalog.names() for row in find(catalog.open(each), SearchRequest(scorer=None)).collect()]
+    assert found and all(row.doc == stored[row.doc_key] for row in found)
+
+
+@pytest.mark.parametrize(("name", "tables"), [("catalog_purge_reclaim", "sample")])
+def test_purging_reports_the_indexes_absent_and_leaves_no_unused_data(spark, runs, name, tables):
+    folder = runs.out_dir(name, tables)
+    assert rows_of(Table(spark, folder / "dropped").read()) == [("drafts", False), ("expired", False)]
+    assert Catalog(spark, folder / "catalog").unused_folders() == Table(spark, folder / "cells").unused_folders() == []
 
 
 def test_jobs_without_sql_are_those_with_tests_of_their_own():

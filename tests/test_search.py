@@ -59,6 +59,15 @@ def test_what_a_request_finds(index, query, options, expected):
     assert found(index, query, **options) == expected
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"), [("the*", [1]), ("for*", [3]), ("old the*", [1]), ("old -the*", [2]), ("%%of%%", [1, 2])]
+)
+def test_a_prefix_or_misspelling_may_spell_a_stop_word(spark, query, expected):
+    rows = [("town:1", "old theatre"), ("town:2", "old harbour"), ("town:3", "forest")]
+    documents = local_table(spark, rows, "doc_key string, name string")
+    assert found(ScanIndex(IndexSpec("towns", (Text("name"),)), documents), query) == expected
+
+
 def test_an_expander_replaces_the_stemmer(spark, index):
     links = local_table(spark, [("Boat", "HILLS"), ("hills", "market")], "term string, expansion string")
     assert found(index, "boat", verbatim=False, expander=synonyms(links)) == [3]

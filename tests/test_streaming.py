@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows_of, run_sql
 # Each job is stopped right after this commit, which lies inside one of its batches.
 CRASH_POINTS = {
     "stream_documents": ("cities/versions", 3),
-    "stream_index": ("cells/versions", 3),
+    "stream_index": ("stream_index/cells/versions", 3),
+    "stream_skip_initial": ("stream_skip_initial/catalog/indexes/posts", 3),
     "stream_search_requests": ("answers/versions", 2),
     "stream_search_alerts": ("alerts/versions", 2),
 }
@@ -42,6 +43,13 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir
     with ThreadPoolExecutor() as pool:
         list(pool.map(crash_and_resume, CRASH_POINTS))
 
+    saved = Table(spark, tmp_path / "stream_documents/cities").read()
+    assert_same_rows(saved.toArrow(), run_sql(odd_dir, streams_sql.STREAM_DOCUMENTS))
+    for name, reasons in (("stream_documents", set()), ("stream_index", {"bad_op"})):
+        rejects = Table(spark, tmp_path / name / "rejects").read().collect()
+        assert {row.reason for row in rejects} == {"bad_key", "no_value", *reasons}
+        assert len({row[0] for row in rejects}) == len(rejects)
+
 
 def test_a_live_stream_orders_late_writes_by_seq(large_scale_spark, tmp_path):
     spark, inbox = large_scale_spark, tmp_path / "inbox"
