@@ -41,7 +41,7 @@ class TextEncoder:
         """The ids of each text; none for a null."""
         if self._cache:
             texts = Ragged.of_text(column)
-            return self._cache.encode(texts, _word_cuts(texts.values, self._starts_word))
+            return self._cache.encode(texts, _word_cuts(texts, self._starts_word))
         ids = [self._ids([text or ""]) for text in column.to_pylist()]
         return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
@@ -55,13 +55,15 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
-def _word_cuts(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+def _word_cuts(texts: Ragged, starts_word: np.ndarray) -> np.ndarray:
     """Some places where byte-level pre-tokenization always cuts, whatever stands further away.
 
-    They lie before the last space or line feed of a gap, and before a full stop or comma that follows a letter.
+    They lie before the space or line feed in front of a word, and before a full stop or comma that follows a letter.
     """
-    cuts = np.zeros(len(data), bool)
-    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & starts_word[data[1:]]
+    data = texts.values
+    word_follows = np.append(starts_word[data], False)
+    word_follows[texts.bounds] = False
+    cuts = ((data == ord(" ")) | (data == ord("\n"))) & word_follows[1:]
     cuts[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _LETTER[data[:-1]]
     return cuts
 
