@@ -5,10 +5,13 @@ from termloom.functions.text import Analyzer, Language
 from termloom.index import Index, ScanIndex
 from termloom.operators.scoring import Hit, bm25, hamming, tfidf
 from termloom.plans.all_options import run_searches
+from termloom.plans.boolean_log import boolean_pages
 from termloom.plans.conditions import Condition, Everything, Fuzzy, HasTag, InRange, Near, Phrase, Prefix, Words
+from termloom.plans.history import answers_on_arrival
 from termloom.plans.keyword_log import KeywordLog
-from termloom.plans.radius_log import Places
+from termloom.plans.radius_log import Places, pages_by_relevance
 from termloom.plans.search import SearchRequest, SortBy, count, find, search
+from termloom.plans.styled import styled_pages
 from termloom.session import get_spark
 from termloom.sources.catalog import Catalog
 from termloom.sources.tables import Table
@@ -44,12 +47,16 @@ __all__ = [
     "Tag",
     "Text",
     "Words",
+    "answers_on_arrival",
     "bm25",
+    "boolean_pages",
     "count",
     "find",
     "get_spark",
     "hamming",
+    "pages_by_relevance",
     "run_searches",
     "search",
+    "styled_pages",
     "tfidf",
 ]
