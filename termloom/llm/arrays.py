@@ -60,9 +60,6 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
-    def to_lists(self) -> pa.Array:
-        return lists(self.bounds, self.values)
-
 
 def whole(column: pa.Array | pa.ChunkedArray | np.ndarray) -> pa.Array:
     """A column as one Arrow array."""

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import Ragged
+from termloom.llm.arrays import Ragged, covered
+from termloom.llm.hashing import Words
 from termloom.llm.sampling import label_counts, sample_by_label
 
 _LEVEL = 3
@@ -27,6 +29,7 @@ _SMOOTHING_BYTES = 256
 # A dictionary that held more than this share of its texts would memorize them.
 _DICTIONARY_SHARE = 0.05
 _SMALLEST_DICTIONARY_BYTES = 512
+_PASSAGE_WORDS = 4
 _FOLDS = 3
 
 
@@ -39,6 +42,7 @@ class Dictionaries:
 
     @classmethod
     def train(cls, good: list[bytes], bad: list[bytes], most_bytes: int) -> Dictionaries:
+        good, bad = _without_common_passages(good, bad)
         supported = int(_DICTIONARY_SHARE * min(sum(map(len, good)), sum(map(len, bad))))
         n_bytes = min(most_bytes, max(supported, _SMALLEST_DICTIONARY_BYTES))
         return cls(_dictionary(good, n_bytes), _dictionary(bad, n_bytes))
@@ -106,6 +110,17 @@ class QualityModel:
         return quality_score(text.cast("string"))
 
 
+def _without_common_passages(good: list[bytes], bad: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+    """Cut out what occurs under both labels, such as boilerplate. It would favour whichever dictionary took it in."""
+    words = Words.of(pa.array(good + bad, pa.binary()))
+    grams, n_good = words.gram_hashes(_PASSAGE_WORDS), words.bounds[len(good)]
+    firsts = np.flatnonzero(pc.and_(*(pc.is_in(grams, pa.array(kind)) for kind in np.split(grams, [n_good]))))
+    ends = np.minimum(firsts + _PASSAGE_WORDS, words.bounds[np.searchsorted(words.bounds, firsts, side="right")])
+    common = covered(len(words.texts.values), words.starts[firsts], words.ends[ends - 1])
+    texts = [text.tobytes() for text in words.texts.keep(~common)]
+    return texts[: len(good)], texts[len(good) :]
+
+
 def _parts(text: bytes | np.ndarray) -> list:
     return [text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES)]
 

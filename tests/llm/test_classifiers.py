@@ -50,6 +50,12 @@ def test_quality_of_unseen_texts(spark):
     assert mostly_junk < 0.3 < 0.7 < long_good
 
 
+def test_boilerplate_under_both_labels_does_not_condemn_a_text(spark):
+    notice = "Subscribe to our weekly newsletter and accept every cookie on this site to go on reading."
+    rows = [(n, f"{notice}\n{text}" if n < 20 or not good else text, good) for n, text, good in labelled_texts(0, 200)]
+    assert scores(spark, fit_quality(spark, rows), [f"{notice}\n{rows[21][1][:100]}"])[0] >= 0.7
+
+
 def test_quality_without_both_labels(spark):
     assert scores(spark, fit_quality(spark, []), ["text", None]) == [0.5, 0.5]
     [score] = scores(spark, fit_quality(spark, [(1, "fine", 1), (2, "also fine", 1)]), ["text"])
