@@ -101,7 +101,8 @@ def bit_distance(a: str, b: str) -> str:
 
 def highlighted(text: str, terms: str, opening: str = "'<b>'", closing: str = "'</b>'") -> str:
     pieces = rf"regexp_extract_all({text}, '[\p{{L}}\p{{M}}\p{{N}}_]+|[^\p{{L}}\p{{M}}\p{{N}}_]+')"
-    wrapped = f"list_transform({pieces}, lambda p: if(list_contains({terms}, lower(p)), {opening} || p || {closing}, p))"
+    marked = f"{opening} || p || {closing}"
+    wrapped = f"list_transform({pieces}, lambda p: if(list_contains({terms}, lower(p)), {marked}, p))"
     return f"CASE WHEN {text} IS NOT NULL THEN coalesce(array_to_string({wrapped}, ''), '') END"
 
 

@@ -16,7 +16,6 @@ from termloom.jobs.common_sql import (
     segmented,
     stem,
     tokens,
-    words,
 )
 
 _CUSTOM_STOP_LIST = "'the', 'lu', 'dé', 'dar', 'unt', 'ol', 'da', 'torvin'"

@@ -17,8 +17,8 @@ def stem_groups(index: Index) -> DataFrame:
     A stem has at most one term per suffix, so its list is short.
     """
     stem = index.spec.analyzer.language(index.spec.language).stem(F.col("term")).alias("stem")
-    terms = index.terms.groupBy(stem).agg(F.expr("sort_array(collect_list(term)) AS terms"))
-    return terms.join(index.postings().groupBy(stem).agg(F.count_distinct("doc_key").alias("df")), "stem")
+    terms = F.expr("sort_array(collect_set(term)) AS terms")
+    return index.postings().groupBy(stem).agg(terms, F.count_distinct("doc_key").alias("df"))
 
 
 def stems_by_language(index: Index) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results. They go to the cluster's shared checkpoint folder, so they outlive any executor."""
 
+import atexit
 import math
 import tempfile
 from collections.abc import Iterable, Mapping, Sequence
@@ -30,10 +31,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not context.master.startswith("local"):
             raise InvalidDefinition("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="termloom-"))
+        context.setCheckpointDir(shared or _local_folder())
     return context.getCheckpointDir()
 
 
+def _local_folder() -> str:
+    """A new folder on this machine, which is removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="termloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one that lasts as long as the application."""
     return str(chosen) if chosen else Folder(spark, checkpoint_folder(spark)).make_temporary()
