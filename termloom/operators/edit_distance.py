@@ -41,7 +41,7 @@ def closest_terms(words: DataFrame, vocabulary: DataFrame, distance: int) -> Dat
         .agg(F.expr("min(struct(-df AS rarity, term, df)) AS best"))
         .select("key", "best.*")
     )
-    candidates = _verified(lookup_join(leaders, word_keys, "key", salt_by="places", costly=True), distance)
+    candidates = _verified(lookup_join(leaders, word_keys, "key", salt_by="term", costly=True), distance)
     best = candidates.groupBy("word").agg(F.expr("min(struct(distance, rarity, term, df)) AS best"))
     return best.select("word", "best.term", "best.distance", "best.df")
 

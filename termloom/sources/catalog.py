@@ -21,7 +21,7 @@ from termloom.operators import indexing
 from termloom.operators.records import delete_keys
 from termloom.sources import retention
 from termloom.sources.files import Folder
-from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, TermFilter
+from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, TermFilter, docs_to_plan_for
 from termloom.sources.scratch import materialize, spread
 from termloom.sources.segments import (
     Segment,
@@ -130,7 +130,7 @@ class Catalog:
             return []
         versions = self._free_versions(specs, rebuild)
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
-        written = write_segment(self.root, specs, docs, documents.count(), for_refreshes=for_refreshes)
+        written = write_segment(self.root, specs, docs, docs_to_plan_for(documents), for_refreshes=for_refreshes)
         return self._commit_new(specs, versions, written)
 
     def save(self, index: Index, *, rebuild: bool = False) -> SavedIndex:

@@ -19,11 +19,12 @@ from termloom import settings
 from termloom.functions.expressions import sql_in
 from termloom.operators.joins import lookup_join, narrow
 from termloom.sources.files import Folder
-from termloom.sources.scratch import Measured, measure
+from termloom.sources.scratch import Measured, input_file_sizes, measure
 
 _BUCKET = "_bucket"
 _MAX_BUCKETS = 4096
 _MAX_LISTED_KEYS = 200
+_SMALL_DOCUMENT_BYTES = 32
 
 # Short pages, and a Bloom filter for the files that lack a key, bound what finding one key has to read.
 _KEY_OPTIONS = {
@@ -89,6 +90,14 @@ class KeyFilter(ValueFilter):
 ALL_TERMS = TermFilter()
 
 
+def docs_to_plan_for(documents: DataFrame) -> int:
+    """The ``n_docs`` for ``Files.write``. Documents are not counted if their files are too small to need subfolders."""
+    spark = documents.sparkSession
+    sizes = input_file_sizes(documents, most=settings.cores(spark))
+    at_most = sum(sizes or ()) // _SMALL_DOCUMENT_BYTES
+    return at_most if sizes and at_most < settings.BUCKET_DOCS.get(spark) else documents.count()
+
+
 @dataclass(frozen=True)
 class Files:
     """One saved table: its path under a root, its schema, and its number of subfolders by the column ``by``."""
