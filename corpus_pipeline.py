@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLES RESULTS
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Every stage but the last returns the columns that it was
-given, whatever they are besides ``doc_id`` and ``text``. An empty table passes through all stages.
+given, whatever they are besides ``doc_id`` and ``text``. Texts of any length are read whole, nulls in other columns are
+passed on, and an empty table passes through all stages.
 """
 
 import argparse
@@ -22,22 +23,32 @@ from termloom.llm.word_cache import tokenizer_file
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is scored as an empty one."""
+    """Drop the documents that the quality classifier rejects, by text alone. A null text is scored as an empty one."""
     return docs.where(jobs.fit_quality(spark, docs, sf_dir).score(F.col("text")) >= jobs.GOOD_SCORE)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts are equal but for whitespace: the longest, then the one with the least id."""
+    """Keep one row of those whose texts are equal but for whitespace: the longest, then the one with the least id.
+
+    Null, empty and blank texts are all equal. A null id comes last, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by four fifths of its five-word shingles. Blank texts stay."""
+    """Keep the least id of each group that is linked by four fifths of its five-word shingles.
+
+    Rows without words or without an id stay. Rows with the same id stay or go together.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all runs of 13 words that an earlier document has, and correct ``n_chars``. One that loses all words goes."""
+    """Cut all runs of 13 words that a document with a smaller id has, and correct ``n_chars``.
+
+    A document that loses all its words goes; one that loses none, such as a null or empty text, is unchanged. A null id
+    comes last, and rows with the same id take nothing from each other.
+    """
     # The other columns travel under numbers, so that none of them can clash with the operator's counts.
     names = [name if name.lower() in ("doc_id", "text", "n_chars") else f"_{i}" for i, name in enumerate(docs.columns)]
     cut = remove_repeated_words(docs.toDF(*names), window=13).where("n_removed = 0 OR n_removed < n_words")
@@ -48,7 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ``ids``, in sequences of 1,024 tokens."""
+    """Tokenize every row and place its pieces, with their ``ids``, in sequences of 1,024 tokens.
+
+    A null or empty text is the end id alone. Repeated rows and those with a null id are packed like any other.
+    """
     return jobs.piece_report(pack(docs, tokenizer_file(jobs.BYTE_PAIR_FILE)), "ids")
 
 
