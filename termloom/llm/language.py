@@ -77,7 +77,7 @@ class LanguageModel:
         """A struct of ``lang`` and ``score`` (0 to 1) for a whole text of any length.
 
         A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no language. A tie
-        goes to the language that sorts first.
+        goes to the language that sorts first. Only the text counts, so repeated rows get the same answer.
         """
 
         @F.arrow_udf("struct<lang: string, score: double>")
@@ -110,6 +110,7 @@ def fit_languages(
 
     A machine sees at most ``docs_per_side`` texts of each rival, and of each at most ``sample_chars`` characters.
     A repeated text is used once. With no such rows the model knows no language; with one it always says that one.
+    More than a thousand languages are refused.
     """
     excerpt = F.substring("text", 1, sample_chars).alias("text")
     labelled = docs.where(_has_letter(F.col("text"))).select(F.col("lang").cast("string").alias("label"), excerpt)

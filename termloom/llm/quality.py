@@ -100,7 +100,10 @@ class QualityModel:
         return cls(Dictionaries.train(good, bad, dictionary_bytes), curve)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text of any length is good. A null or empty one measures 0 in both respects."""
+        """The probability that a whole text of any length is good. A null or empty one measures 0 in both respects.
+
+        Only the text counts, so equal texts score alike whatever their rows' ids and other columns are.
+        """
 
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

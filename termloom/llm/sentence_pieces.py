@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding (Kudo and Richardson, 2018) as column functions, without a shuffle.
 
 The ``sentencepiece`` library reads the model and normalizes the text. The cutting is a batched Viterbi search over the
-words that a task has not met before, and gives the ids that the library gives.
+words that a task has not met before, and gives the ids that the library gives. A row's result depends on its text
+alone, so ids, repeated rows, other columns and empty tables need no special care.
 """
 
 import re

@@ -56,6 +56,12 @@ def test_odd_rows_and_the_exact_threshold(spark):
     ]
 
 
+def test_very_long_texts_are_compared_to_their_ends(spark):
+    words = [f"w{n}" for n in range(60_000)]
+    texts = [words, words[:57_000], words[:50_000] + words[:50_000:-1], ["x" * 300_000], ["x" * 300_000 + "y"]]
+    assert_equals_brute_force(spark, [(n, " ".join(text)) for n, text in enumerate(texts)], 3, 0.9)
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     kept = drop_near_copies(docs)
