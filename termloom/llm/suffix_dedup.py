@@ -63,11 +63,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     open_counts = blocks.count(lambda block: _RankedCores.of(block, length).to_count(), ranks)
     sent = blocks.map(lambda block: _send_flanks(block, length, crowded), _FLANKS, ranks, open_counts)
     ends = blocks.compare(sent, lambda items: _compare_flanks(items, length))
-    return blocks.map(lambda block: _cut_bytes(block, length), _RESULT, ranks, ends)
+    return blocks.map(lambda block: _cut_bytes(block, length), _RESULT, ranks.where("is_long"), ends)
 
 
 def _double_prefixes(phrases: DataFrame, length: int) -> DataFrame:
-    """Mail with the ``positions`` and ``ranks`` of the repeated runs of ``2 ** level`` phrases, for each level."""
+    """Mail with the repeated runs of ``2 ** level`` phrases, by level and by whether they have reached the length.
+
+    A run's position is given by the number of positions ``skipped`` before it, which seldom changes and so takes hardly
+    any space. Only the shorter runs, which can be part of a core, come with their ``ranks``.
+    """
     prefixes = phrases.select("block", "position", F.octet_length("phrase").alias("n_bytes"), "phrase")
     keys, levels, n_growing = ["phrase"], [], 1
     while n_growing:
@@ -78,14 +82,15 @@ def _double_prefixes(phrases: DataFrame, length: int) -> DataFrame:
         )
         growing = (F.col("n_bytes") < length) & F.col("next_rank").isNotNull()
         paired, n_growing = save_observing(paired, F.count_if(growing))
-        levels.append(paired.select("block", F.lit(len(levels)).alias("level"), "position", "rank"))
+        levels.append(paired.select("block", F.lit(len(levels)).alias("level"), "position", "rank", "n_bytes"))
         prefixes = paired.where(growing).selectExpr(
             "block", "position", "n_bytes + next_bytes AS n_bytes", "rank AS first_half", "next_rank AS second_half"
         )
         keys = ["first_half", "second_half"]
-    grouped = reduce(DataFrame.union, levels).groupBy("block", "level")
-    runs = grouped.agg(F.collect_list(F.struct("position", "rank")).alias("runs"))
-    return runs.selectExpr("block", "level", "runs.position AS positions", "runs.rank AS ranks")
+    grouped = reduce(DataFrame.union, levels).groupBy("block", "level", (F.col("n_bytes") >= length).alias("is_long"))
+    runs = grouped.agg(F.sort_array(F.collect_list(F.struct("position", "rank"))).alias("runs"))
+    skipped = "transform(runs, (run, i) -> run.position - i) AS skipped"
+    return runs.selectExpr("block", "level", "is_long", skipped, "IF(is_long, NULL, runs.rank) AS ranks")
 
 
 def _rerank(prefixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,13 +131,12 @@ class _Parse:
 
 @dataclass(frozen=True)
 class _RankedCores:
-    """What the ranks say about a block: the long repeats, and the runs of windows whose core may be repeated.
+    """The runs of windows whose core may be repeated, and whether each ``is_open``: not inside a long repeat.
 
     A core is named by its number of phrases and by the ranks of the longest power of two at its head and at its tail.
     """
 
     parse: _Parse
-    repeats: tuple[np.ndarray, np.ndarray]
     runs: np.ndarray
     cores: np.ndarray
     is_open: np.ndarray
@@ -140,11 +144,8 @@ class _RankedCores:
     @classmethod
     def of(cls, block: Block, length: int) -> _RankedCores:
         parse = _Parse.of(block, length)
-        positions = block.received("positions")
-        levels = np.repeat(block.mail["level"].fill_null(0).to_numpy(), Ragged.of_lists(block.mail["positions"]).sizes)
-        starts, ends = parse.anchors[positions], parse.anchors[positions + 2**levels]
-        starts, ends = merge_spans(starts[ends - starts >= length], ends[ends - starts >= length])
-
+        starts, ends = _long_repeats(block, parse)
+        levels, positions = _repeated_runs(block, is_long=False)
         n_phrases = parse.last - parse.first
         level = np.frexp(n_phrases)[1] - 1
         ranks = np.full((max(level.max(initial=0), levels.max(initial=0)) + 1, len(parse.anchors)), -1)
@@ -154,7 +155,7 @@ class _RankedCores:
 
         covered_to = np.append(0, ends)[np.searchsorted(starts, parse.starts[runs], side="right")]
         is_open = covered_to < (parse.starts + parse.n_windows)[runs] - 1 + length
-        return cls(parse, (starts, ends), runs, cores[:, runs], is_open)
+        return cls(parse, runs, cores[:, runs], is_open)
 
     def hashes(self) -> np.ndarray:
         return reduce(lambda hashes, part: mix(hashes + part), self.cores.astype(np.uint64), np.uint64(0))
@@ -164,6 +165,27 @@ class _RankedCores:
         hashes = self.hashes()
         return np.concatenate([hashes, mix(hashes)]), np.concatenate([np.ones(len(hashes)), self.is_open])
 
+    def items(self, chosen: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, length: int) -> pa.Table:
+        """For some windows of each chosen run: the core's name, and the bytes that they hold on both sides of it."""
+        parse, runs = self.parse, self.runs[chosen]
+        core_starts, core_ends = parse.anchors[parse.first[runs]], parse.anchors[parse.last[runs]]
+        left = excerpts(parse.texts.values, starts, core_starts)
+        right = excerpts(parse.texts.values, core_ends, starts + n_windows - 1 + length)
+        around = {"n_left": core_starts - starts, "flanks": pc.binary_join_element_wise(left, right, b"")}
+        return pa.table({**dict(zip(_CORE, self.cores[:, chosen])), **around, "start": starts, "n_windows": n_windows})
+
+
+def _repeated_runs(block: Block, is_long: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The levels and positions in the mail of ``_double_prefixes``."""
+    mail = block.mail.filter(pc.equal(block.mail["is_long"], is_long))
+    skipped = Ragged.of_lists(mail["skipped"])
+    return np.repeat(mail["level"].to_numpy(), skipped.sizes), skipped.values + ranges(0, skipped.sizes)
+
+
+def _long_repeats(block: Block, parse: _Parse) -> tuple[np.ndarray, np.ndarray]:
+    levels, positions = _repeated_runs(block, is_long=True)
+    return merge_spans(parse.anchors[positions], parse.anchors[positions + 2**levels])
+
 
 def _shared_phrases(block: Block, length: int) -> pa.Table:
     parse = _Parse.of(block, length)
@@ -175,23 +197,22 @@ def _shared_phrases(block: Block, length: int) -> pa.Table:
 
 def _send_flanks(block: Block, length: int, crowded: int) -> pa.Table:
     ranked = _RankedCores.of(block, length)
-    parse, data = ranked.parse, ranked.parse.texts.values
+    starts, n_windows = ranked.parse.starts[ranked.runs], ranked.parse.n_windows[ranked.runs]
     n_runs, n_open = np.split(block.totals(ranked.to_count()[0]), 2)
-    apart = n_runs > crowded
-    n_items = np.where(apart, parse.n_windows[ranked.runs], 1) * ((n_runs > 1) & (n_open > 0))
-    sent = np.repeat(np.arange(len(n_items)), n_items)
-    runs, apart = ranked.runs[sent], apart[sent]
+    matters, apart = (n_runs > 1) & (n_open > 0), n_runs > crowded
 
-    starts, n_windows = parse.starts[runs] + ranges(0, n_items), np.where(apart, 1, parse.n_windows[runs])
-    core_starts, core_ends = parse.anchors[parse.first[runs]], parse.anchors[parse.last[runs]]
-    left, right = excerpts(data, starts, core_starts), excerpts(data, core_ends, starts + n_windows - 1 + length)
-    flanks = pc.binary_join_element_wise(left, right, b"")
+    # A run inside a long repeat is only a witness for open ones, and periodic text has very many equal witnesses.
+    is_sent, witnesses = matters & ranked.is_open, np.flatnonzero(matters & ~ranked.is_open)
+    for some in np.split(witnesses, range(_WINDOWS_AT_ONCE, len(witnesses), _WINDOWS_AT_ONCE)):
+        items = ranked.items(some, starts[some], n_windows[some], length)
+        is_sent[some[group_numbers(*items.select(_CONTENT).columns)[1]]] = True
 
-    keys, alone = ranked.hashes()[sent], Ragged.of_text(flanks.filter(apart))
-    keys[apart] += hash_ranges(alone.values, alone.bounds[:-1], alone.bounds[1:])
-    items = dict(zip(_CORE, ranked.cores[:, sent]))
-    items |= {"n_left": core_starts - starts, "flanks": flanks, "start": starts, "n_windows": n_windows}
-    return block.to_shards(keys, pa.table(items), _CONTENT, holder="start")
+    n_items = np.where(apart, n_windows, 1) * is_sent
+    sent = np.repeat(np.arange(len(n_items)), n_items)
+    items = ranked.items(sent, starts[sent] + ranges(0, n_items), np.where(apart, 1, n_windows)[sent], length)
+    keys, alone = ranked.hashes()[sent], Ragged.of_text(items["flanks"].filter(apart[sent]))
+    keys[apart[sent]] += hash_ranges(alone.values, alone.bounds[:-1], alone.bounds[1:])
+    return block.to_shards(keys, items, _CONTENT, holder="start")
 
 
 def _compare_flanks(items: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:
@@ -221,9 +242,9 @@ def _compare_flanks(items: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:
 
 
 def _cut_bytes(block: Block, length: int) -> pa.Table:
-    ranked = _RankedCores.of(block, length)
-    texts = ranked.parse.texts
-    starts, ends = (np.append(long, block.received(name)) for long, name in zip(ranked.repeats, ("start", "end")))
+    parse = _Parse.of(block, length)
+    texts, (starts, ends) = parse.texts, _long_repeats(block, parse)
+    starts, ends = np.append(starts, block.received("start")), np.append(ends, block.received("end"))
     gone = covered(len(texts.values), starts, ends)
     goes_on = np.append(gone, False) & np.append(False, gone)
     goes_on[texts.bounds] = False
