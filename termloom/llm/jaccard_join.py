@@ -105,7 +105,7 @@ def _entries(groups: DataFrame, share: Fraction) -> DataFrame:
 
 def _pivot_pairs(members: DataFrame, share: Fraction) -> DataFrame:
     """Pair members with their group's leader, and with the leader of the most typical group under each shingle."""
-    groups = members.groupBy("group", "size", "prefix").agg(F.min("id").alias("leader"))
+    groups = save(members.groupBy("group", "size", "prefix").agg(F.min("id").alias("leader")))
     entries = _entries(groups, share)
     pivot = F.min(F.struct("n_unique", "leader", "size", "reach")).alias("pivot")
     pivots = entries.groupBy("shingle").agg(pivot, F.count("*").alias("n_groups")).where("n_groups > 1")
