@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.hashing import WHITESPACE
 from termloom.llm.storage import save
+from termloom.operators.joins import lookup_join
 from termloom.sources.files import Folder
 from termloom.sources.scratch import output_folder
 
@@ -43,8 +44,10 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Take in a batch of ``line_hashes``. Lines that some run knows to be frequent need no further counting."""
         counts = lines.select("line_hash", "doc_id").distinct().groupBy("line_hash").agg(F.count("*").alias("n_docs"))
-        settled = self._read(self.levels).where(F.col("n_docs") >= self._min_docs)
-        run = counts.join(settled.hint("merge"), "line_hash", "left_anti")
+        settled = self._read(self.levels).toDF("known_hash", "known_docs").where(f"known_docs >= {self._min_docs}")
+        # Unless the condition reads the count, Spark joins before counting, and a hot line's rows meet in one task.
+        adds_nothing = F.expr(f"line_hash = known_hash AND known_docs + n_docs > {self._min_docs}")
+        run = counts.join(settled.hint("merge"), adds_nothing, "left_anti")
 
         levels = [*self.levels, []]
         level = next(number for number, runs in enumerate(levels) if len(runs) < self._fanout - 1)
@@ -86,7 +89,7 @@ def line_hashes(docs: DataFrame) -> DataFrame:
 
 def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``n_lines`` and ``n_dropped`` after dropping lines by hash; ``lines`` is their table."""
-    hits = lines.join(unwanted, "line_hash", "left_semi")
+    hits = lookup_join(lines, unwanted, "line_hash", "left_semi", salt_by="doc_id")
     dropped = hits.groupBy(F.col("doc_id").alias("owner"), F.col("row_hash").alias("owner_hash")).agg(
         F.collect_set("line_no").alias("dropped")
     )
