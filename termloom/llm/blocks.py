@@ -161,7 +161,8 @@ class Blocks:
         return self._grouped(sent, "shard").applyInArrow(search, "block int, start array<bigint>, end array<bigint>")
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(self._n_tasks, key).groupBy(key)
+        """Deal the groups out in turn. By hash, some tasks would get none and others several times their share."""
+        return rows.repartitionById(self._n_tasks, key).groupBy(key)
 
 
 def _opened(batch: pa.RecordBatch) -> pa.Table:
