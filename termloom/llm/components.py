@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.joins import lookup_join
 from termloom.sources.scratch import materialize
 
 
@@ -10,30 +11,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that it is connected to, for every linked id but those smallest ones.
 
     ``links`` has two columns of ids. Large-star and small-star steps (Kiveris et al., 2014) hang each id from ever
-    smaller ones, and take a logarithmic number of passes in practice. Both are a minimum per id and a join, so no task
-    gathers the links of one id.
+    smaller ones, and take a logarithmic number of passes in practice. Both are a minimum per id and a salted join, so
+    no task gathers the links of one id.
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component"))
     edges = materialize(edges.where("id != component").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
     return edges
 
 
-def _with_least(edges: DataFrame, end: str) -> DataFrame:
+def _with_least(edges: DataFrame, end: str, other_end: str) -> DataFrame:
     """The edges with ``least``, the smallest of the id at one end and its neighbours."""
-    least = edges.groupBy(F.col("id").alias("centre")).agg(F.min("component").alias("least"))
-    return edges.join(least, F.col(end) == F.col("centre"), "left").withColumn("least", F.coalesce("least", end))
+    least = edges.groupBy(F.col("id").alias(end)).agg(F.min("component").alias("least"))
+    return lookup_join(edges, least, end, "left", salt_by=other_end).withColumn("least", F.coalesce("least", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    return _with_least(edges, "component").selectExpr("id", "least AS component").distinct()
+    return materialize(_with_least(edges, "component", "id").selectExpr("id", "least AS component").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    moved = _with_least(edges, "id").selectExpr("if(component = least, id, component) AS id", "least AS component")
-    return moved.distinct()
+    moved = "if(component = least, id, component) AS id", "least AS component"
+    return materialize(_with_least(edges, "id", "component").selectExpr(*moved).distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -8,6 +8,9 @@ to their members and verified on the shingles themselves.
 Only connections matter, so sets that are already connected are never compared. The first pass compares each group with
 one pivot per shingle, which connects a crowd of near copies in linear time. Later passes compare what is still apart,
 with growing shares of each shingle's holders and finally with all of them. No link is lost.
+
+A crowd makes its digest, its group and its shingles hot. Spark splits a skewed join only between two plain shuffles, so
+the joins that hand a figure back to all rows of such a key are salted.
 """
 
 import hashlib
@@ -26,6 +29,7 @@ from termloom.llm.blocks import Block, Blocks
 from termloom.llm.components import connected_components
 from termloom.llm.hashing import Words
 from termloom.llm.storage import save, save_observing
+from termloom.operators.joins import lookup_join
 
 # A set's signature holds the parity of its shingles in each of 512 buckets. Sets differ in at least as many shingles
 # as their signatures do in bits (Sandes, Teodoro and Melo, 2020).
@@ -57,8 +61,10 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
     members = save(members.withColumn("group", F.xxhash64("size", "prefix")))
     components = _connect(members, shingle_words, share)
 
-    named = sets.select("doc_id", "size", "digest").join(members.select("digest", "id"), "digest", "left")
-    placed = named.withColumn("id", F.coalesce("id", "doc_id")).join(components, "id", "left")
+    rows = sets.select("doc_id", "size", "digest")
+    named = lookup_join(rows, members.select("digest", "id"), "digest", "left", salt_by="doc_id")
+    named = named.selectExpr("doc_id", "size", "nvl(id, doc_id) AS id")
+    placed = lookup_join(named, components, "id", "left", salt_by="doc_id", costly=True)
     return placed.selectExpr("doc_id", "size AS n_shingles", "nvl2(doc_id, nvl(component, id), NULL) AS component_id")
 
 
@@ -75,9 +81,9 @@ def _connect(members: DataFrame, shingle_words: int, share: Fraction) -> DataFra
     unfinished, budget = None, _GROWTH
     while True:
         placed = members.drop("text").join(components, "id", "left").withColumn("component", F.nvl("component", "id"))
-        entries = _entries(placed.select("group", "component", "size", "prefix").distinct(), share)
+        entries = _entries(save(placed.select("group", "component", "size", "prefix").distinct()), share)
         if unfinished is not None:
-            entries = entries.join(unfinished, "shingle", "left_semi")
+            entries = lookup_join(entries, unfinished, "shingle", "left_semi", salt_by="group")
         entries, most_outside = save_observing(_contested(entries), F.max("n_outside"))
         if most_outside is None:
             return components
@@ -109,9 +115,11 @@ def _pivot_pairs(members: DataFrame, share: Fraction) -> DataFrame:
     entries = _entries(groups, share)
     pivot = F.min(F.struct("n_unique", "leader", "size", "reach")).alias("pivot")
     pivots = entries.groupBy("shingle").agg(pivot, F.count("*").alias("n_groups")).where("n_groups > 1")
-    possible = entries.join(pivots, "shingle").where("size <= pivot.reach AND pivot.size <= reach")
+    possible = lookup_join(entries, pivots.drop("n_groups"), "shingle", salt_by="group")
+    possible = possible.where("size <= pivot.reach AND pivot.size <= reach")
     leaders = possible.select("group", "pivot.leader").union(groups.select("group", "leader")).distinct()
-    return members.join(leaders, "group").where("id != leader").selectExpr("id AS a", "leader AS b")
+    pairs = lookup_join(members.select("group", "id"), leaders, "group", salt_by="id")
+    return pairs.where("id != leader").selectExpr("id AS a", "leader AS b")
 
 
 def _contested(entries: DataFrame) -> DataFrame:
@@ -119,12 +127,13 @@ def _contested(entries: DataFrame) -> DataFrame:
     # The smaller set of a pair has its own size within reach.
     smallest = F.min(F.when(F.col("size") <= F.col("reach"), F.col("size"))).alias("smallest")
     mixed = entries.groupBy("shingle").agg(smallest, F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    entries = entries.join(mixed, "shingle").where("smallest <= reach").drop("smallest", "mixed", "n_unique")
+    entries = lookup_join(entries, mixed.where("smallest IS NOT NULL").drop("mixed"), "shingle", salt_by="group")
+    entries = save(entries.where("smallest <= reach").drop("smallest", "n_unique"))
     shares = entries.groupBy("shingle", "component").count()
     outside = shares.groupBy("shingle").agg(
         F.expr("max(struct(count, component)).component AS largest"), F.expr("sum(count) - max(count) AS n_outside")
     )
-    return entries.join(outside.where("n_outside > 0"), "shingle")
+    return lookup_join(entries, outside.where("n_outside > 0"), "shingle", salt_by="group")
 
 
 def _pairs_across(entries: DataFrame, placed: DataFrame, budget: int, share: Fraction) -> DataFrame:
