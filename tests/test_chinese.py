@@ -4,6 +4,8 @@ import pytest
 
 from termloom import Catalog, Highlight, IndexSpec, KeywordLog, ScanIndex, SearchRequest, Text, find, run_searches
 from termloom.errors import InvalidRequest
+from termloom.plans.boolean_log import boolean_pages
+from termloom.sources.dataset import SCHEMAS
 from termloom.sources.scratch import local_table
 from tests.support import rows_of
 
@@ -61,3 +63,11 @@ def test_a_chinese_index_segments_every_document_and_query(spark):
     assert rows_of(KeywordLog(index, log).pages(), "doc_key") == [("a",), ("d",)]
     with pytest.raises(InvalidRequest):
         keys(index.without("positions", name="small"), "北京大学")
+
+
+def test_boolean_requests_need_their_words_unbroken(spark):
+    index = ScanIndex(IndexSpec("chinese", (Text("body"),), language="chinese"), documents(spark))
+    cases = [[(1, "words", "北京大学", False)], [(1, "words", "大学 北京", False), (2, "words", "北京大学", True)]]
+    rows = [(n, None, conditions, None, None, 0, 9, None) for n, conditions in enumerate(cases)]
+    pages = boolean_pages(index, local_table(spark, rows, SCHEMAS["compound_requests"]))
+    assert rows_of(pages, "request_id", "doc_key") == [(0, "a"), (0, "d"), (1, "b")]
