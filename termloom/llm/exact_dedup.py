@@ -2,7 +2,7 @@
 
 Texts are compared byte for byte. Their length and content hash only choose the partition that owns them. Each input
 partition first folds its own copies in a trie, so the owner gets a text about once per partition, however often it
-occurs.
+occurs. Only the verdicts on texts with copies are joined back to the rows, and a large group is salted for that.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.hashing import WHITESPACE
+from termloom.operators.joins import lookup_join
 
 _CLAIMS = "content binary, n_chars long, keep_id long, group_size long"
 _NODE_BYTES = 400
@@ -108,7 +109,9 @@ def find_copies(
     """
     digests = docs.select(F.col("doc_id").cast("long"), F.sha2(_content(normalize), 256).alias("text_sha256"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    owned = digests.join(_owners(docs, normalize, trie_bytes), "text_sha256", "left")
+    copied = _owners(docs, normalize, trie_bytes).where("group_size > 1")
+    owned = lookup_join(digests, copied, "text_sha256", "left", salt_by="doc_id", costly=True)
+    owned = owned.withColumn("keep_id", F.expr("nvl2(group_size, keep_id, doc_id)")).fillna({"group_size": 1})
     return owned.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
