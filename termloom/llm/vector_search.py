@@ -99,15 +99,19 @@ def top_k(
             found = ApproximationFile(*_matrix(shard, width), bits).search(*_matrix(block, width), k)
         return pa.table(list(found.T), ["query_id", "vec_id", "score"])
 
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards)
-    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks)
+    tile = F.col("block").cast("long") * n_shards + F.col("shard")
+    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards, tile)
+    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks, tile)
     found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-    """The usable rows, each in one part of its own side and paired with every part of the other side."""
+def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int, tile: Column) -> GroupedData:
+    """The usable rows, each in one part of its own side and paired with every part of the other side.
+
+    ``tile`` numbers those pairs of parts, and the tasks take them in turn.
+    """
     usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     tiles = usable.select(
         F.col("vec_id").cast("long").alias("vec_id"),
@@ -115,7 +119,8 @@ def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -
         F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
     ).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
     n_tasks = min(n_own * n_other, 4 * settings.parallelism(vectors.sparkSession))
-    return tiles.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
+    tiles = tiles.withColumn("task", (tile % n_tasks).cast("int"))
+    return tiles.repartitionById(n_tasks, "task").groupBy("task", "block", "shard")
 
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
