@@ -11,6 +11,7 @@ from termloom.plans.history import answers_on_arrival
 from termloom.plans.keyword_log import KeywordLog
 from termloom.plans.radius_log import Places, pages_by_relevance
 from termloom.plans.search import SearchRequest, SortBy, count, find, search
+from termloom.plans.string_log import string_pages
 from termloom.plans.styled import styled_pages
 from termloom.session import get_spark
 from termloom.sources.catalog import Catalog
@@ -57,6 +58,7 @@ __all__ = [
     "pages_by_relevance",
     "run_searches",
     "search",
+    "string_pages",
     "styled_pages",
     "tfidf",
 ]

@@ -7,6 +7,7 @@ from termloom.functions.geo import parse_point
 from termloom.functions.text import Analyzer
 from termloom.index import ScanIndex
 from termloom.jobs.common import (
+    ARTICLE_FIELDS,
     COUNTS,
     PRESENCE,
     TITLE_AND_BODY,
@@ -25,6 +26,7 @@ from termloom.plans.boolean_log import boolean_pages
 from termloom.plans.history import answers_on_arrival
 from termloom.plans.keyword_log import KeywordLog, check_requests
 from termloom.plans.radius_log import Places, check_radius_requests, pages_by_relevance
+from termloom.plans.string_log import check_strings, string_pages
 from termloom.sources.dataset import Dataset
 from termloom.spec import Geo, IndexSpec, Numeric, Text
 
@@ -58,6 +60,16 @@ def search_boolean_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return out.table("pages").overwrite(boolean_pages(index, accepted))
 
 
+def search_query_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged query string with its ten best hits and its total. Writes ``pages`` and ``rejects``."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    spec = articles_spec(data, ARTICLE_FIELDS, analyzer=analyzer(data, stemming=True), content=False)
+    out.table("rejects").overwrite(check_strings(spec, data["query_log"]).rejected)
+    index = out.catalog.create(spec, data["articles"], rebuild=True)
+    first_pages = data["query_log"].withColumns({"page_offset": F.lit(0), "page_size": F.lit(DEFAULT_PAGE_SIZE)})
+    return out.table("pages").overwrite(string_pages(index, first_pages))
+
+
 def search_places_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged request for a name within a radius, best match first. Writes ``pages`` and ``rejects``."""
     data, out = Dataset(spark, data_dir), Output(spark, out_dir)

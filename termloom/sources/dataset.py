@@ -39,6 +39,8 @@ SCHEMAS = {
     "search_requests": """request_id bigint, index_name string, query_text string,
         geo struct<lon: double, lat: double, radius: double, unit: string>, min_population bigint,
         page_offset int, page_size int, requested_at timestamp, received_at timestamp""",
+    # The log of searches on articles that are written with operators.
+    "query_log": "request_id bigint, query_string string, received_at timestamp",
     # Requests that combine conditions: Boolean ones on articles, and a name with a circle on cities.
     "compound_requests": """request_id bigint, index_name string,
         conditions array<struct<clause_no: int, kind: string, operand: string, negated: boolean>>,

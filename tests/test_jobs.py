@@ -122,6 +122,7 @@ def test_jobs_without_sql_are_those_with_tests_of_their_own():
         "index_size_estimate",
         "learn_scorer",
         "match_phonetic",
+        "search_query_log",
         "search_top_approx",
         "stop_word_candidates",
         "total_hits_estimate",
