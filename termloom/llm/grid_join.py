@@ -1,0 +1,36 @@
+"""An equi-join whose keys may be hot on either side or on both (Okcan and Riedewald, 2011)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom import settings
+from termloom.sources.scratch import measure
+
+# Only this many keys are split. Each of the others yields less than one part in this many of the result.
+_MOST_HOT_KEYS = 10_000
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, split_by: tuple[str, str], row_cost: int = 1) -> DataFrame:
+    """The inner join on a ``key`` of fixed size. Both sides are read twice, the first time to count their keys.
+
+    The pairs of a hot key are cut into a grid of tiles, each for one task: a side is divided by the hash of its column
+    in ``split_by``, and each part is copied for every part of the other side. A pair weighs ``row_cost`` plain rows.
+    Null keys match nothing, and repeated rows each give their pairs.
+    """
+    spark = left.sparkSession
+    sizes = (rows.groupBy(key).agg(F.count("*").alias(name)) for rows, name in ((left, "_left"), (right, "_right")))
+    work = F.col("_left").cast("double") * F.col("_right") * row_cost / settings.KEY_ROWS.get(spark)
+    n_tiles = F.least(F.ceil(work), F.lit(4 * settings.parallelism(spark)))
+    n_left = F.least(n_tiles, F.ceil(F.sqrt(n_tiles * F.col("_left") / F.col("_right"))), F.col("_left"))
+    hot = DataFrame.join(*sizes, key).where(work > 1).orderBy(work.desc()).limit(_MOST_HOT_KEYS)
+    grids = measure(hot.select(key, F.array(n_left, F.ceil(n_tiles / n_left)).alias("_parts")))
+    if not grids.n_rows:
+        return left.join(right, key)
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        n_own, n_other = (F.coalesce(F.col("_parts")[each], F.lit(1)) for each in (side, 1 - side))
+        own = F.pmod(F.xxhash64(split_by[side]), n_own).alias(f"_part_{side}")
+        others = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"_part_{1 - side}")
+        return rows.join(F.broadcast(grids.frame), key, "left").select(*rows.columns, own, others)
+
+    return tiled(left, 0).join(tiled(right, 1).hint("merge"), [key, "_part_0", "_part_1"]).drop("_part_0", "_part_1")

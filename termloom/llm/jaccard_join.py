@@ -9,8 +9,8 @@ Only connections matter, so sets that are already connected are never compared.
 one pivot per shingle, which connects a crowd of near copies in linear time. Later passes compare what is still apart,
 with growing shares of each shingle's holders and finally with all of them. No link is lost.
 
-A crowd makes its digest, its group and its shingles hot. Spark splits a skewed join only between two plain shuffles, so
-the joins that hand a figure back to all rows of such a key are salted.
+A crowd makes its digest, its group, its shingles and its leader hot. The joins that hand a figure back to all rows of
+such a key are salted, and those that pair groups, expand them and fetch texts are cut into tiles.
 """
 
 import hashlib
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from termloom.llm.arrays import Ragged, ranges
 from termloom.llm.blocks import Block, Blocks
 from termloom.llm.components import connected_components
+from termloom.llm.grid_join import grid_join
 from termloom.llm.hashing import Words
 from termloom.llm.storage import save, save_observing
 from termloom.operators.joins import lookup_join
@@ -35,6 +36,8 @@ from termloom.operators.joins import lookup_join
 # as their signatures do in bits (Sandes, Teodoro and Melo, 2020).
 _SIGNATURE_WORDS = 8
 _GROWTH = 64
+# Verifying a pair of texts counts as this many plain rows when a hot id is shared among tasks.
+_VERIFICATION_COST = 20
 _SETS = "doc_id long, size long, digest binary, prefix array<bigint>, signature array<bigint>, text string"
 
 
@@ -148,17 +151,18 @@ def _pairs_across(entries: DataFrame, placed: DataFrame, budget: int, share: Fra
         F.array(*(F.bit_and(F.col("signature")[i]) for i in words)).alias("in_all"),
         F.array(*(F.bit_or(F.col("signature")[i]) for i in words)).alias("in_any"),
     )
-    signed = entries.join(signatures, ["group", "component"])
-    outsiders = signed.where("component != largest").alias("x")
-    partners = signed.where(f"pmod(xxhash64(group, component), n_outside) < {budget}").alias("y")
+    signed = entries.join(save(signatures), ["group", "component"]).selectExpr("shingle", "struct(*) AS x")
+    outsiders = signed.where("x.component != x.largest")
+    partners = signed.where(f"pmod(xxhash64(x.group, x.component), x.n_outside) < {budget}").toDF("shingle", "y")
     differing = (f"bit_count(x.in_all[{i}] & ~y.in_any[{i}] | y.in_all[{i}] & ~x.in_any[{i}])" for i in words)
-    possible = f"""x.shingle = y.shingle AND x.component != y.component AND x.size <= y.reach AND y.size <= x.reach
+    possible = f"""x.component != y.component AND x.size <= y.reach AND y.size <= x.reach
         AND (x.component < y.component OR y.component = y.largest OR y.n_outside > {budget})
         AND ({" + ".join(differing)}) * {p + q}L <= (x.size + y.size) * {q - p}"""
-    groups = outsiders.join(partners, F.expr(possible))
+    groups = grid_join(outsiders, partners, "shingle", ("x.group", "y.group")).where(possible)
     groups = groups.selectExpr("struct(x.group, x.component) AS x", "struct(y.group, y.component) AS y").distinct()
-    pairs = groups.join(placed.selectExpr("struct(group, component) AS x", "id AS a"), "x")
-    return pairs.join(placed.selectExpr("struct(group, component) AS y", "id AS b"), "y").select("a", "b")
+    ids = placed.selectExpr("struct(group, component)", "id")
+    pairs = grid_join(save(groups), ids.toDF("x", "a"), "x", ("y", "a"))
+    return grid_join(pairs, ids.toDF("y", "b"), "y", ("a", "b")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
@@ -179,8 +183,10 @@ def _verified(pairs: DataFrame, members: DataFrame, shingle_words: int, share: F
             links = pa.array(map(similar, batch["a_text"], batch["b_text"]), pa.bool_())
             yield batch.select(["a", "b"]).filter(links)
 
-    for side in "ab":
-        pairs = pairs.join(members.selectExpr(f"id AS {side}", f"CAST(text AS BINARY) AS {side}_text"), side)
+    pairs = save(pairs)
+    for side, other in ("ab", "ba"):
+        texts = members.selectExpr(f"id AS {side}", f"CAST(text AS BINARY) AS {side}_text")
+        pairs = grid_join(pairs, texts, side, (other, side), _VERIFICATION_COST)
     return pairs.mapInArrow(verify, "a long, b long")
 
 

@@ -6,6 +6,7 @@ from termloom import settings
 from termloom.llm.blocks import BLOCK_BYTES
 from termloom.llm.components import connected_components
 from termloom.llm.exact_dedup import find_copies
+from termloom.llm.grid_join import grid_join
 from termloom.llm.jaccard_join import near_copy_groups
 from tests.event_log import event_log
 from tests.support import rows_of
@@ -15,7 +16,7 @@ GROUP_ROWS = 3000
 
 @pytest.fixture(scope="module")
 def shuffling_spark(spark):
-    """A session that broadcasts nothing, merges no partitions and finds a few hundred rows many."""
+    """A session that broadcasts nothing, neither merges nor splits partitions, and finds a few hundred rows many."""
     session = spark.newSession()
     options = {
         BLOCK_BYTES.key: 20_000,
@@ -24,10 +25,7 @@ def shuffling_spark(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+        "spark.sql.adaptive.skewJoin.enabled": False,
     }
     for key, value in options.items():
         session.conf.set(key, str(value))
@@ -46,6 +44,15 @@ def passage(letter):
     return " ".join(f"{letter}{n}" for n in range(60))
 
 
+def test_tiles_hold_every_pair_once(shuffling_spark):
+    """Key 0 is hot on the left, key 1 on the right and key 2 on both sides. Some rows are repeated."""
+    sizes = {0: (400, 1), 1: (2, 400), 2: (60, 60), 3: (2, 2), 4: (1, 0), None: (200, 200)}
+    left, right = ([(key, n % 390) for key, size in sizes.items() for n in range(size[side])] for side in (0, 1))
+    frames = map(shuffling_spark.createDataFrame, (left, right), ("key long, a long", "key long, b long"))
+    expected = [(key, a, b) for key, a in left for other, b in right if key == other and key is not None]
+    assert rows_of(grid_join(*frames, "key", ("a", "b"))) == sorted(expected, key=repr)
+
+
 def test_the_links_of_one_id_are_shared_out(shuffling_spark, tmp_path):
     links = shuffling_spark.range(1, GROUP_ROWS + 1, 1, 16).selectExpr("id AS a", "IF(id = 1, 0L, 1L) AS b")
     sizes, most = sizes_and_largest_task(shuffling_spark, tmp_path, lambda: connected_components(links), "component")
