@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.chunked_bpe import ByteLevelBpe, little_endian
 from termloom.llm.exact_dedup import find_copies
 from termloom.llm.jaccard_join import near_copy_groups
 from termloom.llm.language import fit_languages
 from termloom.llm.line_dedup import drop_frequent_lines
 from termloom.llm.packing import pack
+from termloom.llm.prefix_trie import PrefixTrie
 from termloom.llm.quality import QualityModel
+from termloom.llm.resampling import HashedGrams, resample
 from termloom.llm.sentence_pieces import SentencePieces
 from termloom.llm.substring_dedup import remove_repeated_words
 from termloom.llm.suffix_dedup import remove_repeated_bytes
@@ -18,11 +21,12 @@ from termloom.sources.scratch import spread
 
 GOOD_SCORE = 0.7
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) or ``embeddings`` (vec_id, embedding)."""
+    """``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (text) and the like."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
@@ -109,3 +113,29 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 def piece_report(pieces: DataFrame, *more_columns: str) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more_columns)
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many byte-level BPE tokens each document has, with digests of their ids and of what those decode to."""
+    tokenizer, ids = ByteLevelBpe(tokenizer_file(RANKS_FILE, tokenizer_dir)), F.col("ids")
+    return tokenizer.encode(spread(read_table(spark, data_dir, "documents"), "doc_id")).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(little_endian(ids), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How like the benchmark each document's words are, and its rank if it is in the tenth that is drawn by that."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return resample(spread(docs, "doc_id"), target, 0.1, min_words=20, seed=2024, features=HashedGrams(longest=1))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The figures of each node, counting a token per byte, and a digest of the conversations that end there."""
+    return trie.nodes.join(trie.end_digests(), "node_id", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_bytes AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )

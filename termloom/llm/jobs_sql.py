@@ -71,3 +71,37 @@ shingles AS (
 )
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+IMPORTANCE_RESAMPLING = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, true AS in_corpus, text FROM documents UNION ALL SELECT NULL, false, text FROM benchmark
+), words AS (
+    SELECT doc_id, in_corpus,
+           unnest(regexp_extract_all({_LOWER.format(text="text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), remainders(word, bits, n, crc) AS (
+    -- CRC-32, a bit at a time and the lowest bit of each byte first.
+    SELECT DISTINCT word, encode(word)::BIT, 0, 4294967295 FROM words
+    UNION ALL
+    SELECT word, bits, n + 1, xor(crc >> 1, xor(crc & 1, get_bit(bits, xor(n, 7))) * 3988292384)
+    FROM remainders WHERE n < bit_length(bits)
+), features AS (
+    SELECT doc_id, in_corpus, xor(crc, 4294967295) % 10000 AS bucket
+    FROM words JOIN remainders USING (word) WHERE n = bit_length(bits)
+), counts AS (
+    SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           ('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN (FROM features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), places AS (
+    SELECT *, weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score,
+           row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id) AS place,
+           count_if(n_features >= 20) OVER () // 10 AS n_drawn
+    FROM weights
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= n_drawn THEN place END AS rank FROM places
+"""

@@ -16,10 +16,10 @@ from tests.llm.test_classifiers import labelled_texts
 from tests.support import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("name", ["nearest_vectors", "substring_dedup", "line_dedup", "exact_dedup", "jaccard_join"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(jobs_sql) if not name.startswith("_")])
 def test_job_equals_its_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         expected = connection.sql(getattr(jobs_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(jobs, name)(spark, sample_dir).toArrow(), expected)
