@@ -3,6 +3,7 @@
 from termloom.functions.snippets import Highlight, Summarize
 from termloom.functions.text import Analyzer, Language
 from termloom.index import Index, ScanIndex
+from termloom.operators.reranking import predicted_by
 from termloom.operators.scoring import Hit, bm25, hamming, tfidf
 from termloom.plans.all_options import run_searches
 from termloom.plans.boolean_log import boolean_pages
@@ -13,6 +14,8 @@ from termloom.plans.radius_log import Places, pages_by_relevance
 from termloom.plans.search import SearchRequest, SortBy, count, find, search
 from termloom.plans.string_log import string_pages
 from termloom.plans.styled import styled_pages
+from termloom.plans.tag_log import tag_pages
+from termloom.pool import IndexPool
 from termloom.session import get_spark
 from termloom.sources.catalog import Catalog
 from termloom.sources.tables import Table
@@ -32,6 +35,7 @@ __all__ = [
     "Hit",
     "InRange",
     "Index",
+    "IndexPool",
     "IndexSpec",
     "KeywordLog",
     "Language",
@@ -56,9 +60,11 @@ __all__ = [
     "get_spark",
     "hamming",
     "pages_by_relevance",
+    "predicted_by",
     "run_searches",
     "search",
     "string_pages",
     "styled_pages",
+    "tag_pages",
     "tfidf",
 ]

@@ -51,9 +51,9 @@ def sql_string(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def sql_in(value: str, texts: Iterable[str]) -> str:
-    """SQL that tests ``value`` against a list of strings. For long lists it builds faster than ``isin``."""
-    listed = ", ".join(map(sql_string, texts))
+def sql_in(value: str, constants: Iterable[str | int]) -> str:
+    """SQL that tests ``value`` against strings or long integers. For long lists it builds faster than ``isin``."""
+    listed = ", ".join(f"{each}L" if isinstance(each, int) else sql_string(each) for each in constants)
     return f"{value} IN ({listed})" if listed else "false"
 
 

@@ -5,6 +5,7 @@ no trigonometry per pair, and needs no special case at the poles or the antimeri
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,13 +58,18 @@ def squared_chord(metres: Column) -> Column:
     return F.when(angle >= math.pi, math.inf).otherwise(F.pow(F.sin(angle / 2) * 2, 2))
 
 
+def in_circle(point: Column, circle: Column | Mapping[str, Column]) -> Column:
+    """Whether a point lies within ``metres`` of a circle's ``lon`` and ``lat``, boundary included."""
+    here, centre = unit_vector(point["lon"], point["lat"]), unit_vector(circle["lon"], circle["lat"])
+    dx, dy, dz = (a - b for a, b in zip(here, centre))
+    return dx * dx + dy * dy + dz * dz <= squared_chord(circle["metres"])
+
+
 def within(point: Column, lon: float, lat: float, metres: float) -> Column:
-    """Whether a point lies within a radius, boundary included.
+    """``in_circle``, for one circle.
 
     The test on latitude alone is implied by the other, but unlike it can be pushed into a Parquet scan.
     """
     band = math.degrees(metres / EARTH_RADIUS_M) + 1e-9
-    here, centre = unit_vector(point["lon"], point["lat"]), unit_vector(F.lit(lon), F.lit(lat))
-    dx, dy, dz = (a - b for a, b in zip(here, centre))
-    near = dx * dx + dy * dy + dz * dz <= squared_chord(F.lit(metres))
+    near = in_circle(point, {"lon": F.lit(lon), "lat": F.lit(lat), "metres": F.lit(metres)})
     return point["lat"].between(lat - band, lat + band) & near

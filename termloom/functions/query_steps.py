@@ -1,7 +1,7 @@
 """A column of query strings as arrays of *steps*: conditions, bars and parentheses, in reading order.
 
-Conditions are words, prefixes, phrases, tags and ranges, spelled as in ``termloom.plans.query_syntax``. A condition or
-a parenthesis may follow a ``-``, and a text or a parenthesis the name of one text field.
+The conditions are those of ``termloom.plans.query_syntax``. A condition or a parenthesis may follow one sign, ``-`` or
+``~``, and a text or a parenthesis the names of text fields.
 """
 
 from collections.abc import Callable
@@ -10,17 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termloom.functions.expressions import let, regex_literal
-from termloom.spec import Field, IndexSpec, Numeric, Tag, Text
+from termloom.functions.geo import METRES_PER_UNIT, on_globe, radius_in_metres
+from termloom.functions.values import NUMERAL
+from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
-_TEXT = r'[\p{L}\p{M}\p{N}_]++\*?|"[^"]*+"'
+_WORD = r"[\p{L}\p{M}\p{N}_]++"
+_TEXT = rf'{_WORD}\*?|%{_WORD}%|%%{_WORD}%%|%%%{_WORD}%%%|"[^"]*+"'
 _TAGS = r"\{[^{}]++\}"
-_BOUND = r"\(?[+-]?(?:[0-9]++(?:\.[0-9]++)?|inf)"
-_PARTS = r"(?s)(-?)(?:@([^:]*):)?(.*)"
-_STEPS = "array<struct<body: string, negated: boolean, field: string, wanted: boolean>>"
+_BOUND = rf"\(?(?:{NUMERAL}|[+-]?inf)"
+_CIRCLE = rf"\[{NUMERAL} ++{NUMERAL} ++{NUMERAL} ++(?:{'|'.join(METRES_PER_UNIT)})\]"
+_PARTS = r"(?s)([-~]?)(?:@([^:]*):)?(.*)"
+_STEP_FIELDS = {"body": "string", "sign": "string", "field": "string", "wanted": "boolean", "optional": "boolean"}
+_STEPS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _STEP_FIELDS.items())}>>"
 
 
 def is_malformed(spec: IndexSpec, text: Column) -> Column:
-    """Whether a string has stray characters, an unknown field, a missing operand or an unmatched parenthesis."""
+    """Whether a string has stray characters, an unknown field, a bad circle, a missing operand or a lone bracket."""
 
     def deeper(depth: Column, mark: Column) -> Column:
         return F.when(depth >= 0, depth + (mark == "(").cast("int") - (mark == ")").cast("int")).otherwise(depth)
@@ -28,24 +33,42 @@ def is_malformed(spec: IndexSpec, text: Column) -> Column:
     def misarranged(marks: Column) -> Column:
         return F.array_join(marks, "").rlike(r"\A[|)]|[(|][|)]|[(|]\z") | (F.aggregate(marks, F.lit(0), deeper) != 0)
 
-    has_stray = F.trim(F.regexp_replace(text, _token_pattern(spec), "")) != ""
-    return has_stray | let(F.transform(_tokens(spec, text), lambda token: F.right(token, F.lit(1))), misarranged)
+    def is_bad_circle(token: Column) -> Column:
+        body = F.regexp_extract(token, _PARTS, 3)
+        return F.when(body.rlike(rf"\A{_CIRCLE}"), circle_of(body).isNull()).otherwise(False)
+
+    def has_fault(tokens: Column) -> Column:
+        marks = F.transform(tokens, lambda token: F.right(token, F.lit(1)))
+        return let(marks, misarranged) | F.exists(tokens, is_bad_circle)
+
+    return (F.trim(F.regexp_replace(text, _token_pattern(spec), "")) != "") | let(_tokens(spec, text), has_fault)
+
+
+def circle_of(body: Column) -> Column:
+    """``struct<metres, lon, lat>`` for the body of a step that is a valid circle; null for any other."""
+
+    def checked(parts: Column) -> Column:
+        lon, lat, radius = (parts[n].try_cast("double") for n in (1, 2, 3))
+        circle = F.struct(radius_in_metres(radius, parts[4]).alias("metres"), lon.alias("lon"), lat.alias("lat"))
+        return F.when(on_globe(lon, lat) & (radius >= 0) & (radius < float("inf")), circle)
+
+    return F.when(body.rlike(rf"\A{_CIRCLE}"), let(F.split(body, r"[\[\] ]+"), checked))
 
 
 def steps_of(spec: IndexSpec, text: Column) -> Column:
-    """The steps of a well-formed string, as ``struct<body, negated, field, wanted>``.
+    """The steps of a well-formed string, as ``struct<body, sign, field, wanted, optional>``.
 
-    ``field`` is the innermost one named for the step, or empty. A step is ``wanted`` under an even number of negations.
+    ``field`` has the innermost names given for the step, or is empty. A step is ``wanted`` under an even number of
+    negations, and ``optional`` under any ``~``.
     """
 
-    def step(body: Column, negated: Column, field: Column, wanted: Column) -> Column:
-        return F.struct(body.alias("body"), negated.alias("negated"), field.alias("field"), wanted.alias("wanted"))
-
     def read(state: Column, token: Column) -> Column:
-        minus, field, body = (F.regexp_extract(token, _PARTS, part) for part in (1, 2, 3))
+        sign, field, body = (F.regexp_extract(token, _PARTS, part) for part in (1, 2, 3))
         groups, around = state["groups"], F.get(state["groups"], 0)
         field = F.coalesce(F.when(field != "", field), around["field"], F.lit(""))
-        this = step(body, minus == "-", field, F.coalesce(around["wanted"], F.lit(True)) != (minus == "-"))
+        wanted = F.coalesce(around["wanted"], F.lit(True)) != (sign == "-")
+        optional = F.coalesce(around["optional"], F.lit(False)) | (sign == "~")
+        this = F.struct(*(part.alias(name) for part, name in zip((body, sign, field, wanted, optional), _STEP_FIELDS)))
         groups = F.when(body == "(", _pushed(groups, this)).when(body == ")", _popped(groups)).otherwise(groups)
         return F.struct(groups.alias("groups"), F.concat(state["steps"], F.array(this)).alias("steps"))
 
@@ -59,46 +82,49 @@ def combine(
     value_type: str,
     both: Callable[[Column, Column], Column],
     opposite: Callable[[Column], Column],
+    always: Column,
 ) -> Column:
     """The value of a whole query from those of its conditions. Alternatives follow from De Morgan's law.
 
-    Null stands for a condition that is ignored: ``both`` must pass over it and ``opposite`` must keep it.
+    Null stands for a condition that is ignored: ``both`` must pass over it and ``opposite`` must keep it. What is
+    optional, and ``*``, has the value ``always``.
     """
     nothing = F.lit(None).cast(value_type)
 
-    def group(negated: Column, no_earlier: Column = nothing, current: Column = nothing) -> Column:
+    def group(sign: Column, no_earlier: Column = nothing, current: Column = nothing) -> Column:
         """An open parenthesis: that none of its earlier alternatives holds, and the current one so far."""
-        return F.struct(negated.alias("negated"), no_earlier.alias("no_earlier"), current.alias("current"))
+        return F.struct(sign.alias("sign"), no_earlier.alias("no_earlier"), current.alias("current"))
 
     def advance(groups: Column, step: Column) -> Column:
         top, body = groups[0], step["body"]
         none = let(opposite(top["current"]), lambda fails: both(top["no_earlier"], fails))
 
-        def joined(value: Column, flips: Column, n_closed: int) -> Column:
+        def joined(value: Column, is_moot: Column, flips: Column, n_closed: int) -> Column:
             outer = groups[n_closed]
             signed = let(value, lambda plain: F.when(flips, opposite(plain)).otherwise(plain))
-            current = let(signed, lambda operand: both(outer["current"], operand))
-            return _pushed(_popped(groups, n_closed + 1), group(outer["negated"], outer["no_earlier"], current))
+            current = let(F.when(is_moot, always).otherwise(signed), lambda operand: both(outer["current"], operand))
+            return _pushed(_popped(groups, n_closed + 1), group(outer["sign"], outer["no_earlier"], current))
 
         return (
-            F.when(body == "(", _pushed(groups, group(step["negated"])))
-            .when(body == "|", _pushed(_popped(groups), group(top["negated"], none)))
-            .when(body == ")", joined(none, ~top["negated"], 1))
-            .otherwise(joined(value_of(step), step["negated"], 0))
+            F.when(body == "(", _pushed(groups, group(step["sign"])))
+            .when(body == "|", _pushed(_popped(groups), group(top["sign"], none)))
+            .when(body == ")", joined(none, top["sign"] == "~", top["sign"] != "-", 1))
+            .otherwise(joined(value_of(step), (step["sign"] == "~") | (body == "*"), step["sign"] == "-", 0))
         )
 
     def finish(groups: Column) -> Column:
         return let(let(opposite(groups[0]["current"]), lambda fails: both(groups[0]["no_earlier"], fails)), opposite)
 
-    return F.aggregate(steps, F.array(group(F.lit(False))), advance, finish)
+    return F.aggregate(steps, F.array(group(F.lit(""))), advance, finish)
 
 
 def _token_pattern(spec: IndexSpec) -> str:
-    def named(kind: type[Field]) -> str:
-        return f"@(?:{'|'.join(regex_literal(field.name) for field in spec.searchable(kind)) or '(?!)'}):"
+    def name(kind: type[Field]) -> str:
+        return f"(?:{'|'.join(regex_literal(field.name) for field in spec.searchable(kind)) or '(?!)'})"
 
-    operand = rf"{named(Tag)}{_TAGS}|{named(Numeric)}\[{_BOUND} ++{_BOUND}\]|(?:{named(Text)})?(?:{_TEXT}|\()"
-    return rf"(?<![^ (|])-?(?:{operand})|[|)]"
+    filters = rf"@{name(Tag)}:{_TAGS}|@{name(Numeric)}:\[{_BOUND} ++{_BOUND}\]|@{name(Geo)}:{_CIRCLE}"
+    operand = rf"{filters}|(?:@{name(Text)}(?:\|{name(Text)})*:)?(?:{_TEXT}|\()"
+    return rf"(?<![^ (|])(?:[-~]?(?:{operand})|\*)|[|)]"
 
 
 def _tokens(spec: IndexSpec, text: Column) -> Column:

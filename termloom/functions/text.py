@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termloom.functions.expressions import regex_literal, sql_string
+from termloom.functions.expressions import regex_literal, sql_in, sql_string
 
 # Unicode letters, marks and numbers, and the underscore.
 _WORD_CHARS = r"\p{L}\p{M}\p{N}_"
@@ -88,7 +88,8 @@ class Cutter:
         return self.without_stop_words(self.words(text))
 
     def without_stop_words(self, words: Column) -> Column:
-        return F.filter(words, lambda word: ~word.isin(*self.stop_words)) if self.stop_words else words
+        is_term = F.expr(f"_word -> NOT {sql_in('_word', self.stop_words)}")
+        return F.call_function("filter", words, is_term) if self.stop_words else words
 
     def han_phrases(self, text: Column) -> Column:
         """The terms of each run of Han characters that is too long to be one term. A hit must hold them in a row."""

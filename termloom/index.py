@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -13,15 +13,13 @@ from pyspark.sql import types as T
 
 from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.expressions import all_of, sql_in
-from termloom.operators import indexing
+from termloom.operators import bitsets, indexing
 from termloom.operators.joins import lookup_join
-from termloom.sources.layout import ALL_TERMS, TermFilter
+from termloom.sources.access import AccessPaths
 from termloom.sources.scratch import materialize, measure, spread
+from termloom.sources.selection import ALL_TERMS, KeyFilter, KeyHint, TermFilter, Wanted
 from termloom.spec import Field, IndexSpec, Numeric, Text
 
-# The keys of up to this many hits, a page or so, are pushed into the scan of the documents.
-_PUSHDOWN_KEYS = 100
-
 _DETAILS = ("positions", "highlights", "field_identity", "frequencies", "content")
 
 
@@ -32,6 +30,10 @@ class Index(ABC):
     docs: DataFrame
     # Whether the counts of a few terms can be had without reading their postings.
     keeps_vocabulary = False
+    # The ways to find documents by tag, number and point without reading all of ``docs``, if there are any.
+    paths: AccessPaths | None = None
+    # Into how many buckets by term the postings are divided.
+    n_buckets = 1
     # Whether every posting's document is in ``docs``.
     _shows_all = True
 
@@ -58,6 +60,25 @@ class Index(ABC):
         """Every ``term`` of the index, once."""
         return self.vocabulary().select("term")
 
+    def term_sets(self, terms: TermFilter) -> DataFrame:
+        """The documents of some terms, as in ``termloom.operators.bitsets``. Unless saved, they are made anew."""
+        if self.paths and self.spec.bitsets:
+            return self.paths.term_sets(terms)
+        held = self.postings(terms).select("term", "doc_key")
+        return bitsets.build(bitsets.number_documents(held, self.n_docs), "term")
+
+    def docs_under(self, keys: Wanted) -> DataFrame:
+        """The rows of ``docs`` that pass a filter on their key."""
+        return keys.apply(self.docs)
+
+    def candidates(self, field: Field, wanted: DataFrame) -> DataFrame:
+        """The documents that may have some tags, numbers or points; see ``AccessPaths.reach``."""
+        return self.paths.reach(field, wanted).rows() if self.paths else self.docs
+
+    def join_in_buckets(self, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an inner join on ``term`` to the postings in such a way that those in buckets are not shuffled."""
+        return join(self.postings())
+
     def pinned(self, terms: TermFilter = ALL_TERMS) -> Index:
         """An equivalent index whose postings of these terms are cheap to read again and again."""
         return self
@@ -104,19 +125,16 @@ class Index(ABC):
     def attach(self, hits: DataFrame, columns: Mapping[str, Column], *, many: bool = False) -> DataFrame:
         """Add named columns over ``docs`` to rows that have a ``doc_key``.
 
-        While the hits are few enough to broadcast, the documents are only scanned and never shuffled. Finding that out
-        materializes the hits; say that they are ``many`` to join them at once instead.
+        While the hits are few enough to broadcast, the documents are never shuffled, and a saved index reads only
+        their pages. Finding that out materializes the hits; say that they are ``many`` to join them at once instead.
         """
         if not columns and self._shows_all:
             return hits
-        docs = self.docs.select("doc_key", *(column.alias(name) for name, column in columns.items()))
+        named = ["doc_key", *(column.alias(name) for name, column in columns.items())]
         if many:
-            return hits.join(docs, "doc_key")
+            return hits.join(self.docs.select(*named), "doc_key")
         measured = measure(hits)
-        if measured.n_rows <= _PUSHDOWN_KEYS:
-            keys = measured.frame.select("doc_key").collect()
-            docs = docs.where(sql_in("doc_key", {row.doc_key for row in keys}))
-        return lookup_join(docs, measured, "doc_key")
+        return lookup_join(self.docs_under(KeyHint.among(measured)).select(*named), measured, "doc_key")
 
 
 class ScanIndex(Index):
@@ -193,14 +211,26 @@ class _DerivedIndex(_Borrowing):
 
 
 class _View(_Borrowing):
-    """Some rows of ``source`` with the vocabulary of ``origin``. The keys are pushed into both scans."""
+    """Some rows of ``source`` with the vocabulary and paths of ``origin``. The keys are pushed into both scans."""
 
     def __init__(self, origin: Index, source: Index, keys: Sequence[str], conditions: Sequence[Column]):
         self.spec, self.keeps_vocabulary = origin.spec, origin.keeps_vocabulary
-        self.docs = source.docs.where(all_of([_has_key_in(keys), *conditions]))
+        self.paths = origin.paths
         self._origin, self._source, self._keys = origin, source, keys
+        self._is_shown = all_of([_has_key_in(keys), *conditions])
         self._shows_all = not conditions
 
+    @cached_property
+    def docs(self) -> DataFrame:
+        return self.docs_under(KeyFilter(tuple(key for key in self._keys if key is not None) or None))
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._origin.spark
+
+    def docs_under(self, keys: Wanted) -> DataFrame:
+        return self._source.docs_under(keys).where(self._is_shown)
+
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
         return self._source.postings(terms).where(_has_key_in(self._keys))
 

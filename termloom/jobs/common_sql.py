@@ -10,6 +10,10 @@ NUMERAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 BY_SCORE = "round(score, 6) DESC, doc_key"
 
+# The radius of a request's ``geo``.
+METRES = """geo.radius * CASE coalesce(geo.unit, '') WHEN '' THEN 1 WHEN 'm' THEN 1 WHEN 'km' THEN 1000
+                                                    WHEN 'mi' THEN 1609.344 WHEN 'ft' THEN 0.3048 END"""
+
 
 def words(text: str) -> str:
     return rf"regexp_extract_all(lower(coalesce({text}, '')), '[\p{{L}}\p{{M}}\p{{N}}_]+')"

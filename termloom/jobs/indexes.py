@@ -1,5 +1,6 @@
 """Jobs that build, change and inspect indexes."""
 
+import warnings
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,22 +14,29 @@ from termloom.jobs.common import (
     ARTICLE_FIELDS,
     FIELD_COUNTS,
     PRESENCE,
+    TITLE_AND_BODY,
     Output,
     accepted_city_records,
     analyzer,
     articles_index,
     articles_spec,
     keyspace_documents,
+    logged_requests,
     posts_spec,
 )
 from termloom.operators import audit, codec, coverage, indexing, keyspace, records, vocabulary
 from termloom.operators.filters import tag_postings
 from termloom.operators.joins import unite
+from termloom.operators.ranking import DEFAULT_PAGE_SIZE
+from termloom.plans.radius_log import Places, check_radius_requests
 from termloom.plans.search import SearchRequest, find
+from termloom.plans.tag_log import tag_pages
+from termloom.pool import IndexPool
+from termloom.session import side_by_side
 from termloom.sources.dataset import Dataset
 from termloom.sources.definitions import check_definitions, read_definitions
-from termloom.sources.layout import KeyFilter
 from termloom.sources.scratch import local_table, materialize
+from termloom.sources.selection import KeyFilter
 from termloom.spec import Geo, IndexSpec, Numeric, Tag, Text
 from termloom.store import DocumentStore
 from termloom.streaming.sinks import WriteSink
@@ -101,6 +109,9 @@ def catalog_purge_reclaim(
 
     Returns the documents of the remaining indexes. Skipped writes go to ``rejects``, definitions without a name to
     ``rejected_definitions``, and ``dropped`` says of the two indexes whether they are still present.
+
+    Folders that are younger than ``grace``, or that an earlier run wrote, are not removed and may still hold purged
+    documents. The purge is then incomplete: the job warns, and lists them in ``left_behind`` with a reason.
     """
     data, out = Dataset(spark, data_dir), Output(spark, out_dir)
     store = DocumentStore(spark, out.folder)
@@ -115,7 +126,11 @@ def catalog_purge_reclaim(
         store.drop_index(name, purge=purges[name])
     presence = [(name, store.index_exists(name)) for name in purges]
     out.table("dropped").overwrite(local_table(spark, presence, "index_name string, is_present boolean"))
-    store.reclaim(grace)
+    of_other_runs = store.reclaim(grace).left
+    left = [(path, "other_run" if path in of_other_runs else "grace") for path in store.unused_folders()]
+    out.table("left_behind").overwrite(local_table(spark, left, "folder string, reason string"))
+    if left:
+        warnings.warn(f"the purge is incomplete: see the {len(left)} folders in {out.folder}/left_behind", stacklevel=2)
 
     nothing = local_table(spark, [], "index_name string, doc_key string, doc map<string, string>")
     held = (store.catalog.open(name).docs.withColumn("index_name", F.lit(name)) for name in store.catalog.names())
@@ -137,6 +152,69 @@ def index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return old.join(after.vocabulary().selectExpr("term", "df AS df_after"), "term", "full").fillna(0)
 
 
+def browse_updated_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the cities' tags, numbers and points, load the records, and then answer searches that have no words.
+
+    Saved searches ask by tag, and logged requests by circle and least population; each gets its ten most populous hits.
+    Writes ``pages``, refused records to ``rejects``, and requests with a bad circle to ``rejected_requests``.
+    """
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    spec = IndexSpec("cities", (Tag("tags"), Numeric("population", sortable=True), Geo("lon_lat")), content=False)
+    out.catalog.create(spec, data["cities"], rebuild=True)
+    loaded = accepted_city_records(data, out)
+    keys = KeyFilter.of(loaded)
+    index = out.catalog.refresh_keys(spec.name, keys, records.merge_records(keys.apply(data["cities"]), loaded, "city"))
+
+    searches = data["saved_searches"].selectExpr("search_id AS request_id", "any_tags")
+    circles, rejected = check_radius_requests(logged_requests(data, spec.name), paged=False)
+    out.table("rejected_requests").overwrite(rejected)
+    circles = circles.withColumns({"page_offset": F.lit(0), "page_size": F.lit(DEFAULT_PAGE_SIZE)})
+    answers = {
+        "saved_searches": lambda: tag_pages(index, "tags", "population", searches),
+        "search_requests": lambda: Places(index, "lon_lat", "population").pages(circles, min_size="min_population"),
+    }
+    columns = ["request_id AS search_id", "int(place) AS place", "doc_key", "total"]
+    pages = zip(answers, side_by_side(spark, list(answers.values())))
+    pages = unite(rows.selectExpr(f"'{table}' AS search_table", *columns) for table, rows in pages)
+    return out.table("pages").overwrite(pages)
+
+
+def temporary_indexes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    definitions: DataFrame | None = None,
+    idle: timedelta = timedelta(hours=168),
+    query: str = "velmar",
+) -> DataFrame:
+    """Keep many small indexes in step with the write log, let the idle ones expire, and search all that remain.
+
+    ``definitions`` has ``index_name, prefixes``. By default, every stored key without its last two characters is the
+    name and the prefix of an index. They are created when the log begins. Skipped writes go to ``rejects``, and the
+    names that are absent at its end to ``expired``.
+    """
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    if definitions is None:
+        names = data["hash_fields"].selectExpr("left(doc_key, length(doc_key) - 2) AS index_name").distinct()
+        definitions = names.where("index_name != ''").withColumn("prefixes", F.array("index_name"))
+    times = data["doc_writes"].selectExpr("min(received_at) AS first", "max(received_at) AS last")
+    [times] = times.toArrow().to_pylist()
+
+    store = DocumentStore(spark, out.folder)
+    store.seed(data["hash_fields"])
+    pool = IndexPool(store, IndexSpec("temporary", TITLE_AND_BODY, analyzer=analyzer(data), content=False))
+    if not pool.is_started:
+        pool.create(definitions, idle, at=times["first"])
+    accepted, rejected = keyspace.check_writes(data["doc_writes"])
+    out.table("rejects").overwrite(rejected)
+    pool.apply(accepted)
+    pool.expire(at=times["last"])
+
+    absent = definitions.select("index_name").distinct().join(pool.definitions(), "index_name", "left_anti")
+    out.table("expired").overwrite(absent)
+    return pool.survey(SearchRequest(query, verbatim=True))
+
+
 def index_reduced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save three ever smaller indexes, each made from the one before, and report what each keeps per term."""
     data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog

@@ -4,16 +4,20 @@ from termloom.jobs.common_sql import (
     ARTICLE_LANGUAGES,
     ENGLISH,
     MERGED_CITIES,
+    METRES,
     NUMERAL,
     WRITTEN_KEYSPACE,
     counts,
     covered,
     language,
+    metres_between,
+    normalized_tags,
     point,
     postings,
     posts,
     stem,
     tags,
+    tokens,
     words,
 )
 
@@ -28,6 +32,38 @@ WHERE starts_with(doc_key, 'city:')
   AND list_has_any({words("city_name")}, ['velmar', 'velmaring', 'velmared', 'velmarly', 'velmares', 'velmars'])
 """
 
+BROWSE_UPDATED_INDEX = f"""
+WITH {MERGED_CITIES},
+places AS (FROM (SELECT doc_key, population, {point("lon_lat")} AS p FROM merged) WHERE p IS NOT NULL),
+circles AS (SELECT DISTINCT request_id, geo, min_population FROM search_requests
+            WHERE index_name = 'cities' AND abs(geo.lon) <= 180 AND abs(geo.lat) <= 90 AND isfinite(geo.radius)),
+found AS (
+    SELECT 'saved_searches' AS search_table, search_id, doc_key, population FROM saved_searches, merged
+    WHERE list_has_any({normalized_tags("any_tags")}, {tags("tags")})
+    UNION ALL
+    SELECT 'search_requests', request_id, doc_key, population FROM circles, places
+    WHERE {metres_between("geo", "p")} <= {METRES} AND (min_population IS NULL OR population >= min_population))
+SELECT search_table, search_id, (row_number() OVER (search ORDER BY population DESC NULLS LAST, doc_key))::INT AS place,
+       doc_key, count(*) OVER search AS total
+FROM found WINDOW search AS (PARTITION BY search_table, search_id) QUALIFY place <= 10
+"""
+
+TEMPORARY_INDEXES = f"""
+WITH {WRITTEN_KEYSPACE},
+names AS (SELECT DISTINCT left(doc_key, length(doc_key) - 2) AS index_name FROM hash_fields WHERE length(doc_key) > 2),
+uses AS (SELECT index_name, epoch_us(received_at) AS moment FROM names, doc_writes
+         WHERE starts_with(doc_key, index_name) AND op IN ('put', 'add') AND pairs IS NOT NULL
+         UNION ALL
+         FROM names, (SELECT epoch_us(unnest([min(received_at), max(received_at)])) FROM doc_writes)),
+expired AS (FROM uses QUALIFY moment - lag(moment) OVER (PARTITION BY index_name ORDER BY moment) > 168 * 3600e6),
+docs AS (SELECT doc_key, max(field_value) FILTER (field_name = 'title') AS title,
+                max(field_value) FILTER (field_name = 'body') AS body FROM written GROUP BY doc_key)
+SELECT index_name, count(DISTINCT doc_key) AS n_docs, count(DISTINCT term) AS n_terms,
+       count(DISTINCT doc_key) FILTER (term = 'velmar') AS total
+FROM (FROM names ANTI JOIN expired USING (index_name)) LEFT JOIN docs ON starts_with(doc_key, index_name)
+LEFT JOIN {tokens("docs")} USING (doc_key) GROUP BY index_name
+"""
+
 INDEX_BUILD = f"""
 SELECT term, count(*) AS df, sum(in_title)::BIGINT AS title_count, sum(in_body)::BIGINT AS body_count
 FROM {counts()} GROUP BY term

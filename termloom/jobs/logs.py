@@ -1,6 +1,8 @@
 """Jobs that answer or analyze a whole log of requests or records."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.geo import parse_point
@@ -9,6 +11,7 @@ from termloom.index import ScanIndex
 from termloom.jobs.common import (
     ARTICLE_FIELDS,
     COUNTS,
+    FIELD_COUNTS,
     PRESENCE,
     TITLE_AND_BODY,
     Output,
@@ -21,12 +24,14 @@ from termloom.jobs.common import (
 from termloom.operators.expansion import stems
 from termloom.operators.keyspace import check_writes
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE
+from termloom.operators.reranking import Model, predicted_by
+from termloom.operators.scoring import Hit
 from termloom.operators.vocabulary import spelling_suggestions
 from termloom.plans.boolean_log import boolean_pages
 from termloom.plans.history import answers_on_arrival
 from termloom.plans.keyword_log import KeywordLog, check_requests
 from termloom.plans.radius_log import Places, check_radius_requests, pages_by_relevance
-from termloom.plans.string_log import check_strings, string_pages
+from termloom.plans.string_log import by_optional_words, check_strings, string_pages, tolerant_string
 from termloom.sources.dataset import Dataset
 from termloom.spec import Geo, IndexSpec, Numeric, Text
 
@@ -66,8 +71,49 @@ def search_query_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     spec = articles_spec(data, ARTICLE_FIELDS, analyzer=analyzer(data, stemming=True), content=False)
     out.table("rejects").overwrite(check_strings(spec, data["query_log"]).rejected)
     index = out.catalog.create(spec, data["articles"], rebuild=True)
-    first_pages = data["query_log"].withColumns({"page_offset": F.lit(0), "page_size": F.lit(DEFAULT_PAGE_SIZE)})
-    return out.table("pages").overwrite(string_pages(index, first_pages))
+    return out.table("pages").overwrite(string_pages(index, _first_pages(data["query_log"])))
+
+
+def search_tolerant_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged request for a city leniently: its first word may be mistyped, and the others are optional.
+
+    Each request becomes a query string, with its circle if it has one. The ten hits with the most optional words come
+    first. Writes ``pages``, and requests with a bad circle to ``rejects``.
+    """
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    requests = data["compound_requests"].where("index_name = 'cities'")
+    accepted, rejected = check_radius_requests(requests, paged=False, optional=True)
+    out.table("rejects").overwrite(rejected)
+    spec = IndexSpec("cities", (Text("city_name"), Geo("lon_lat")), analyzer=analyzer(data), content=False, typos=1)
+    index = out.catalog.create(spec, data["cities"], rebuild=True)
+    strings = accepted.withColumn("query_string", tolerant_string(spec, F.col("query_text"), "lon_lat", F.col("geo")))
+    pages = string_pages(index, _first_pages(strings), verbatim=True, score=by_optional_words)
+    pages = pages.selectExpr("request_id", "int(place) AS place", "doc_key", "int(score) AS n_optional", "total")
+    return out.table("pages").overwrite(pages)
+
+
+def rank_and_title_model(hit: Hit, first_score: Column) -> Column:
+    """An example of a user's model: damped relevance times the article's rank, plus the query's share in its title."""
+
+    def predict(hits: pd.DataFrame) -> pd.Series:
+        return hits["doc_rank"].fillna(1).clip(0, 1) * np.log1p(hits["relevance"]) + hits["in_title"]
+
+    in_title = hit.sum((hit.field_tf("title") > 0).cast("double")) / hit.n_words
+    return predicted_by(predict, relevance=first_score, doc_rank=hit.field("doc_rank"), in_title=in_title)
+
+
+def rerank_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: Model = rank_and_title_model,
+    n_rescored: int | None = 100,
+) -> DataFrame:
+    """Let a model reorder the best hits of every logged keyword request, or with None all of them. Writes ``pages``."""
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
+    index = out.catalog.create(articles_spec(data, **FIELD_COUNTS), data["articles"], rebuild=True)
+    pages = KeywordLog(index, logged_requests(data, index.spec.name)).reranked(model, n_rescored, DEFAULT_PAGE_SIZE)
+    return out.table("pages").overwrite(_with_int_place(pages).withColumn("first_place", F.expr("int(first_place)")))
 
 
 def search_places_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,9 +134,11 @@ def search_point_in_time(spark: SparkSession, data_dir: str, out_dir: str | None
     return Output(spark, out_dir).table("answers").overwrite(answers)
 
 
-def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the hits of every logged keyword request, and how many of them are on its page."""
-    return _keyword_log(Dataset(spark, data_dir), PRESENCE).totals()
+def total_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the hits of every logged keyword request from saved bitsets, and how many of them are on its page."""
+    data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
+    index = catalog.create(articles_spec(data, content=False, bitsets=True, **PRESENCE), data["articles"], rebuild=True)
+    return KeywordLog(index, logged_requests(data, index.spec.name)).totals()
 
 
 def total_hits_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +202,9 @@ def _cities(data: Dataset, names: Analyzer = Analyzer()) -> Places:
     return Places(index, geo_field="lon_lat", size_field="population")
 
 
+def _first_pages(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"page_offset": F.lit(0), "page_size": F.lit(DEFAULT_PAGE_SIZE)})
+
+
 def _with_int_place(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.col("place").cast("int"))

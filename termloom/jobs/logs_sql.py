@@ -5,6 +5,7 @@ from termloom.jobs.common_sql import (
     CITY_POINTS,
     ENGLISH,
     LOGGED_HITS,
+    METRES,
     STOP_LIST,
     WRITTEN_KEYSPACE,
     counts,
@@ -20,9 +21,6 @@ from termloom.jobs.common_sql import (
     words,
 )
 
-_METRES = """geo.radius * CASE coalesce(geo.unit, '') WHEN '' THEN 1 WHEN 'm' THEN 1 WHEN 'km' THEN 1000
-                                                     WHEN 'mi' THEN 1609.344 WHEN 'ft' THEN 0.3048 END"""
-
 _PAGING = "coalesce(page_offset, 0)::BIGINT AS page_offset, coalesce(page_size, 10) AS page_size"
 
 # The requested pages of ``found``, which has ``request_id, doc_key, score``.
@@ -34,7 +32,7 @@ QUALIFY page_offset >= 0 AND place > page_offset AND place <= page_offset + page
 
 _CIRCLES = f"""{CITY_POINTS},
     circles AS (
-        SELECT DISTINCT request_id, geo.lon, geo.lat, min_population, {_PAGING}, {_METRES} AS metres
+        SELECT DISTINCT request_id, geo.lon, geo.lat, min_population, {_PAGING}, {METRES} AS metres
         FROM search_requests
         WHERE index_name = 'cities' AND abs(geo.lon) <= 180 AND abs(geo.lat) <= 90
           AND isfinite(geo.radius) AND metres >= 0),
@@ -84,10 +82,41 @@ asked AS {query_terms("requests", "request_id")},
 found AS (SELECT request_id, doc_key, score FROM {hits(counts("cities", "city_name"), "request_id")}
           JOIN requests USING (request_id) LEFT JOIN places USING (doc_key)
           WHERE CASE WHEN abs(geo.lon) <= 180 AND abs(geo.lat) <= 90 AND isfinite(geo.radius) AND places.lon IS NOT NULL
-                     THEN {metres_between("geo", "places")} <= {_METRES} ELSE geo IS NULL END)
+                     THEN {metres_between("geo", "places")} <= {METRES} ELSE geo IS NULL END)
 {_PAGES}
 """
 
+SEARCH_TOLERANT_LOG = f"""
+WITH {CITY_POINTS}, names AS {counts("cities", "city_name")},
+requests AS (SELECT DISTINCT request_id, query_text, geo FROM compound_requests WHERE index_name = 'cities'),
+asked AS (SELECT request_id, term AS word, pos FROM {tokens("requests", "query_text", key="request_id")}),
+alike AS (FROM (SELECT DISTINCT word FROM asked WHERE pos = 0), (SELECT DISTINCT term FROM names)
+          WHERE CASE WHEN abs(length(word) - length(term)) <= 1 THEN {edit_distance("word", "term")} <= 1 END),
+found AS (SELECT DISTINCT request_id, doc_key FROM asked JOIN alike USING (word) JOIN names USING (term)
+          JOIN requests USING (request_id) LEFT JOIN places USING (doc_key)
+          WHERE pos = 0 AND
+                CASE WHEN abs(geo.lon) <= 180 AND abs(geo.lat) <= 90 AND isfinite(geo.radius) AND places.lon IS NOT NULL
+                     THEN {metres_between("geo", "places")} <= {METRES} ELSE geo IS NULL END),
+extras AS (SELECT request_id, doc_key, count(DISTINCT term) AS n FROM asked JOIN names ON word = term
+           WHERE pos > 0 GROUP BY ALL)
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY n DESC NULLS LAST, doc_key))::INT AS place,
+       doc_key, coalesce(n, 0)::INT AS n_optional, count(*) OVER (PARTITION BY request_id) AS total
+FROM found LEFT JOIN extras USING (request_id, doc_key) QUALIFY place <= 10
+"""
+
+RERANK_WITH_MODEL = f"""
+WITH {LOGGED_HITS},
+rescored AS (
+    SELECT request_id, doc_key, place::INT AS first_place, total,
+           if(isnan(doc_rank), 1, least(1, greatest(0, coalesce(doc_rank, 1)))) * ln(1 + score) + share AS score
+    FROM (SELECT request_id, doc_key, place, total, score, avg((in_title > 0)::INT) AS share
+          FROM ranked JOIN asked USING (request_id) JOIN counts USING (doc_key, term) WHERE place <= 100 GROUP BY ALL)
+    JOIN articles USING (doc_key))
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY {BY_SCORE}))::INT AS place, doc_key,
+       first_place, score, total
+FROM rescored QUALIFY place <= 10
+"""
+
 SEARCH_POINT_IN_TIME = f"""
 WITH {WRITTEN_KEYSPACE}, arrivals AS (SELECT DISTINCT seq, received_at AS arrived FROM doc_writes),
 requests AS (SELECT DISTINCT request_id, query_text, received_at FROM search_requests WHERE index_name = 'articles'),

@@ -66,6 +66,15 @@ def match_not(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_search(hits, "doc_key")
 
 
+def match_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count each saved search's hits for all its words and for any, less its unwanted words, from saved bitsets."""
+    data, catalog = Dataset(spark, data_dir), Output(spark, out_dir).catalog
+    index = catalog.create(articles_spec(data, content=False, bitsets=True, **PRESENCE), data["articles"], rebuild=True)
+    both_ways = saved_searches(data, "exclude_text", "explode(array(false, true)) AS any_word")
+    totals = search_table.count_matches(index, both_ways.withColumn("query_id", F.struct("query_id", "any_word")))
+    return per_search(totals.select("query_id.*", "total"), "any_word", "total")
+
+
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the articles that hold each saved query as an exact phrase, and count its occurrences."""
     data = Dataset(spark, data_dir)
@@ -183,19 +192,21 @@ def expand_synonym_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_search(find_hits(index, queries, word_costs()), "doc_key", "array_max(word_costs) AS n_links")
 
 
-def search_chinese(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run two tables of searches on the Chinese articles, whose words are found without the help of spaces.
+def search_chinese(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index all articles as Chinese, whose words are found without the help of spaces, and run two tables of searches.
 
-    A hit holds each run of Han characters in the query unbroken, and each other word as written.
+    A hit holds each run of Han characters in the query unbroken, and each other word as written. Searches that name an
+    unsupported language are written to ``rejects``.
     """
     data = Dataset(spark, data_dir)
-    rules = analyzer(data, stemming=True, segmenting=True)
-    chinese = data["articles"].where(rules.language_name(F.col("lang")) == CHINESE)
-    index = ScanIndex(articles_spec(data, analyzer=rules, language=CHINESE), chinese)
+    index = articles_index(data, analyzer=analyzer(data, stemming=True, segmenting=True), language=CHINESE)
     searches = unite(
-        data[table].selectExpr(f"struct('{table}' AS search_table, search_id) AS query_id", "query_text")
+        data[table].selectExpr(f"struct('{table}' AS search_table, search_id) AS query_id", "query_text", "lang")
         for table in ("saved_searches", "chinese_searches")
     )
+    faults = {"unsupported_language": search_table.query_language(index.spec).isNull()}
+    searches, rejected = check_rows(searches, "query_id", faults)
+    Output(spark, out_dir).table("rejects").overwrite(rejected.select("query_id.*", "lang", "reason"))
     hits = find_hits(index, Queries.of(index, searches), matched_terms(), scorer=tfidf)
     return hits.select("query_id.*", "doc_key", "matched_terms", "score")
 

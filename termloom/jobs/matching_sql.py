@@ -161,18 +161,30 @@ SELECT search_id, doc_key, max(n)::INT AS n_links
 FROM per_word GROUP BY search_id, doc_key, n_terms HAVING count(*) = n_terms
 """
 
+MATCH_TOTALS = f"""
+WITH counts AS {counts()}, asked AS {query_terms()},
+unwanted AS {query_terms("(SELECT search_id, exclude_text AS query_text FROM saved_searches)")},
+matched AS (SELECT search_id, doc_key, count(*) = n_terms AS has_all FROM asked JOIN counts USING (term)
+            GROUP BY search_id, doc_key, n_terms
+            UNION ALL SELECT search_id, doc_key, true FROM saved_searches, articles WHERE coalesce(query_text, '') = ''),
+kept AS (FROM matched ANTI JOIN (FROM unwanted JOIN counts USING (term)) USING (search_id, doc_key))
+SELECT search_id, any_word, count(doc_key) FILTER (any_word OR has_all) AS total
+FROM (SELECT search_id, unnest([false, true]) AS any_word FROM saved_searches) LEFT JOIN kept USING (search_id)
+GROUP BY ALL
+"""
+
 SEARCH_CHINESE = f"""
-WITH originals AS (FROM articles a WHERE {language("a.lang")} = 'chinese'),
-chinese AS (SELECT doc_key, {segmented("title")} AS title, {segmented("body")} AS body FROM originals),
+WITH chinese AS (SELECT doc_key, {segmented("title")} AS title, {segmented("body")} AS body FROM articles),
 searches AS (SELECT (search_table, search_id) AS id, search_table, search_id, query_text AS typed,
                     {segmented("s.query_text")} AS query_text
-             FROM (SELECT 'saved_searches' AS search_table, search_id, query_text FROM saved_searches
-                   UNION ALL SELECT 'chinese_searches', search_id, query_text FROM chinese_searches) s)
+             FROM (SELECT 'saved_searches' AS search_table, search_id, query_text, lang FROM saved_searches
+                   UNION ALL SELECT 'chinese_searches', search_id, query_text, lang FROM chinese_searches) s
+             WHERE trim(coalesce(s.lang, ''), ' ') = '' OR {language("s.lang")} IS NOT NULL)
 SELECT search_table, search_id, doc_key, matched_terms, score
 FROM (SELECT id, doc_key, list(term ORDER BY term) AS matched_terms, sum(weight) AS score
       FROM {query_terms("searches", "id")} JOIN {counts("chinese")} USING (term)
       GROUP BY id, doc_key, n_terms HAVING count(*) = n_terms)
-JOIN searches USING (id) JOIN originals USING (doc_key) WHERE {holds_han_runs("concat_ws(' ', title, body)", "typed")}
+JOIN searches USING (id) JOIN articles USING (doc_key) WHERE {holds_han_runs("concat_ws(' ', title, body)", "typed")}
 """
 
 HIT_CHANGES = f"""

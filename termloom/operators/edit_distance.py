@@ -6,14 +6,15 @@ instead, of which d edits must leave one intact and shifted by at most d. Neithe
 every candidate is then verified.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.errors import InvalidRequest
 from termloom.operators.joins import lookup_join, narrow
 from termloom.sources.scratch import measure, on_all_cores
-
-MAX_DISTANCE = 3
+from termloom.spec import MAX_TYPOS
 
 _LONGEST_SHORT_WORD = 24
 _KEYS_PER_EDIT = 7
@@ -22,11 +23,20 @@ _KEYS_PER_EDIT = 7
 def terms_within(words: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
     """Every ``word, term, distance`` within the given distance, counted in code points."""
     candidates = lookup_join(
-        _term_keys(vocabulary.select("term"), distance), _word_keys(words, distance), "key", salt_by="term"
+        term_keys(vocabulary.select("term"), distance), _word_keys(words, distance), "key", salt_by="term"
     )
     return _verified(candidates, distance).select("word", "term", "distance").distinct()
 
 
+def saved_terms_within(
+    words: DataFrame, forms: Callable[[DataFrame], DataFrame], saved_for: int, distance: int
+) -> DataFrame:
+    """``terms_within``, from the ``term_keys`` for a distance at least as large, which ``forms`` reads by ``form``."""
+    keys = measure(_word_keys(words, saved_for).withColumnRenamed("key", "form"))
+    candidates = lookup_join(forms(keys.frame), keys, "form", salt_by="term")
+    return _verified(candidates, distance).select("word", "term", "distance").distinct()
+
+
 def closest_terms(words: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
     """For each word that has one, ``word, term, distance, df`` of the nearest term; ties go to the commonest.
 
@@ -34,9 +44,9 @@ def closest_terms(words: DataFrame, vocabulary: DataFrame, distance: int) -> Dat
     the commonest of them is compared. That bounds the work per word however dense the vocabulary is.
     """
     word_keys = measure(_word_keys(words, distance))
-    term_keys = _term_keys(vocabulary.select("term", "df"), distance)
+    keys = term_keys(vocabulary.select("term", "df"), distance)
     leaders = (
-        narrow(term_keys, word_keys, ["key"])
+        narrow(keys, word_keys, ["key"])
         .groupBy("key", "places")
         .agg(F.expr("min(struct(-df AS rarity, term, df)) AS best"))
         .select("key", "best.*")
@@ -57,9 +67,10 @@ def _word_keys(words: DataFrame, distance: int) -> DataFrame:
     return short.select("key", "word").unionByName(long.select("key", "word"))
 
 
-def _term_keys(vocabulary: DataFrame, distance: int) -> DataFrame:
-    if not 0 <= distance <= MAX_DISTANCE:
-        raise InvalidRequest(f"the edit distance must lie from 0 to {MAX_DISTANCE}")
+def term_keys(vocabulary: DataFrame, distance: int) -> DataFrame:
+    """Each row with every ``key`` under which a word within the distance can meet its ``term``."""
+    if not 0 <= distance <= MAX_TYPOS:
+        raise InvalidRequest(f"the edit distance must lie from 0 to {MAX_TYPOS}")
     terms = on_all_cores(vocabulary, "term", vocabulary.count() * _KEYS_PER_EDIT**distance)
     short = _remainders(terms.where(f"length(term) <= {_LONGEST_SHORT_WORD + distance}"), "term", distance)
     word_sizes = F.expr(f"explode(sequence(length(term) - {distance}, length(term) + {distance}))")

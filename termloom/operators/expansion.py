@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.expressions import any_of
-from termloom.functions.phonetic import double_metaphone
 from termloom.index import Index
-from termloom.operators.edit_distance import terms_within
+from termloom.operators.edit_distance import saved_terms_within, terms_within
+from termloom.operators.forms import sound_forms, with_sounds
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.matching import Expander
-from termloom.sources.scratch import materialize, measure, on_all_cores
+from termloom.sources.scratch import measure
+from termloom.sources.selection import RangeFilter
 from termloom.spec import IndexSpec, Text
 
 DEFAULT_QUERY_LANGUAGE = "english"
@@ -56,20 +57,20 @@ def stems(index: Index, words: DataFrame) -> DataFrame:
 def sounds(index: Index, words: DataFrame) -> DataFrame:
     """Terms with the word's Double Metaphone code, in the fields that are declared phonetic."""
     phonetic = [bool(field.phonetic) for field in index.spec.searchable(Text)]
-    occurs = " OR ".join(f"field_tf[{n}] > 0" for n, wanted in enumerate(phonetic) if wanted) or "false"
-    # Unless it is materialized, Spark pushes the code below the vocabulary's aggregation, to every posting.
-    vocabulary = measure(index.vocabulary().where(occurs).select("term"))
-    terms = on_all_cores(vocabulary.frame, "term", vocabulary.n_rows)
-    terms = materialize(terms.select("term", double_metaphone("term").alias("form")))
-    coded = _distinct_words(words).withColumn("form", double_metaphone("word"))
-    return _only_in(_expand(words, lookup_join(terms, coded, "form", salt_by="term").drop("form")), phonetic)
+    coded = with_sounds(_distinct_words(words), "word")
+    if index.paths and any(phonetic):
+        terms = index.paths.forms(coded)
+    else:
+        terms = sound_forms(index.vocabulary(), [index.spec])
+    alike = lookup_join(terms, coded, ["form", "sound"], salt_by="term")
+    return _only_in(_expand(words, alike.select("word", "term")), phonetic)
 
 
 def completions(index: Index, words: DataFrame) -> DataFrame:
     """Terms that start with the word. Each term is cut to the lengths of the words, for an equi-join."""
     prefixes = measure(_distinct_words(words), lengths=F.collect_set(F.length("word")))
     lengths = F.lit(sorted(prefixes.figures["lengths"])).cast("array<int>")
-    terms = index.terms
+    terms = index.vocabulary(RangeFilter.of_prefixes("term", prefixes.frame)) if index.paths else index.terms
     if prefixes.n_rows <= _PUSHDOWN_PREFIXES:
         terms = terms.where(any_of(F.col("term").startswith(row.word) for row in prefixes.frame.collect()))
     cut = (
@@ -84,7 +85,10 @@ def misspellings(distance: int = 1) -> Expander:
     """Terms within a Levenshtein distance of the word, which is their cost."""
 
     def expand(index: Index, words: DataFrame) -> DataFrame:
-        near = terms_within(words, index.terms, distance)
+        if index.paths and 0 < distance <= index.spec.typos:
+            near = saved_terms_within(words, index.paths.forms, index.spec.typos, distance)
+        else:
+            near = terms_within(words, index.terms, distance)
         return _expand(words, near.withColumnRenamed("distance", "cost"))
 
     return expand

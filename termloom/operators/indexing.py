@@ -40,7 +40,7 @@ from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
 INDEX_NUMBER = "_index"
 
-_DERIVED_COLUMN = re.compile(r"_(index|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
+_DERIVED_COLUMN = re.compile(r"_(index|doc_no|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
 _NAMED_FIELD = re.compile(r"\bdoc\['([^'\\]*)'\]")
 
 # Looking for more substrings than this costs more than analyzing a text.

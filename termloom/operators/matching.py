@@ -22,9 +22,10 @@ from termloom.functions.expressions import is_given
 from termloom.functions.positions import field_of, phrase_count, smallest_gap
 from termloom.index import Index
 from termloom.operators.joins import lookup_join, unite
+from termloom.operators.postings_join import join_postings
 from termloom.operators.scoring import Hit, Scorer
-from termloom.sources.layout import TermFilter
 from termloom.sources.scratch import Measured, materialize, measure
+from termloom.sources.selection import TermFilter
 from termloom.spec import IndexSpec, Text
 
 # Takes rows with a ``word`` and returns them with a ``term`` that it also stands for, as often as there are
@@ -116,6 +117,7 @@ def find_hits(
     options: DataFrame | None = None,
     also: DataFrame | None = None,
     many: bool = False,
+    hit: Hit | None = None,
 ) -> DataFrame:
     """One row per query and document that matches all of the query's words, or ``any_word``.
 
@@ -128,8 +130,9 @@ def find_hits(
         options: Further columns by ``query_id``, such as ``query_payload`` for the scorer.
         also: ``query_id, doc_key`` rows that are hits without matching any word.
         many: The caller will drop many of the hits, so they are joined to ``docs`` without being materialized.
+        hit: What the scorer is given, if a later step has already read statistics from it.
     """
-    hit = Hit(index)
+    hit = hit or Hit(index)
     score = scorer(hit) if scorer else None
     matches = match_terms(index, queries, with_df=hit.uses_df, all_words=not any_word)
     han_phrases = None if any_word else queries.han_phrases
@@ -174,7 +177,7 @@ def match_terms(index: Index, queries: Queries, *, with_df: bool = False, all_wo
         # Counting the terms, or finding the hot ones for a large join, reads the postings a second time.
         index = index.pinned(queries.terms) if with_df or not queries.table.fits_broadcast else index
         table = _with_df(index, queries) if with_df else queries.table
-        matches = lookup_join(index.postings(queries.terms), table, "term", salt_by="doc_key")
+        matches = join_postings(index, queries.terms, table)
     return _follow_routes(index.spec, queries, matches)
 
 
@@ -183,7 +186,7 @@ def match_pairs(index: Index, queries: Queries, pairs: DataFrame, *, with_df: bo
     index = index.pinned(queries.terms) if with_df else index
     table = _with_df(index, queries) if with_df else queries.table
     probes = lookup_join(pairs.select("query_id", "doc_key"), table, "query_id", salt_by="doc_key")
-    return _follow_routes(index.spec, queries, lookup_join(index.postings(queries.terms), probes, ["term", "doc_key"]))
+    return _follow_routes(index.spec, queries, join_postings(index, queries.terms, measure(probes)))
 
 
 def matched_terms() -> Column:
@@ -282,12 +285,11 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
         .where("leads AND df > 0")
         .select("query_id", "n_words", "term", "df", "routes", "others")
     )
-    postings = index.postings(queries.terms)
-    first = materialize(lookup_join(postings, leading, "term", salt_by="doc_key"))
+    first = materialize(join_postings(index, queries.terms, leading))
     found = first.where("size(others) > 0").select("query_id", "n_words", "doc_key", "others")
     found = found if queries.one_route_each else found.distinct()
     probes = found.selectExpr("query_id", "n_words", "doc_key", "inline(others)")
-    return first.drop("others").unionByName(lookup_join(postings, probes, ["term", "doc_key"]))
+    return first.drop("others").unionByName(join_postings(index, queries.terms, measure(probes)))
 
 
 def _follow_routes(spec: IndexSpec, queries: Queries, matches: DataFrame) -> DataFrame:

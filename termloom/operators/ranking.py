@@ -21,6 +21,7 @@ _PARTIAL_LIMIT_DEPTH = 1000
 _USUAL_DEPTH = 100
 
 _FEWEST_SHARDS = 16
+_BAND_PLACES = 1024
 _PAGE = ["query_id", "page_offset", "page_size"]
 
 
@@ -97,6 +98,13 @@ def rank_in_groups(
     )
 
 
+def first_places(needs: DataFrame, ranked: DataFrame, *on: str) -> DataFrame:
+    """Each row ``query_id, n_places`` with that many leading rows of a ranking that all share, or that ``on`` names."""
+    bands = needs.withColumn("_band", F.expr(f"explode(sequence(0, n_places DIV {_BAND_PLACES}))"))
+    ranked = ranked.withColumn("_band", F.expr(f"place DIV {_BAND_PLACES}"))
+    return lookup_join(bands, ranked, [*on, "_band"], salt_by="query_id").where("place <= n_places").drop("_band")
+
+
 def with_page_defaults(requests: DataFrame) -> DataFrame:
     """Fill in ``page_offset`` 0 and ``page_size`` 10, as longs so that their sum cannot overflow."""
     return requests.withColumns(

@@ -4,7 +4,10 @@
         return hit.sum(F.sqrt(hit.tf)) * hit.field("pub_year")
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from copy import copy
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,9 +28,19 @@ class Hit:
         self._index = index
         self._sums: list[Column] = []
         self._document_figures: set[str] = set()
-        self.uses_df = False
+        self._term_figures: set[str] = set()
         self.doc_columns: dict[str, Column] = {}
 
+    @property
+    def uses_df(self) -> bool:
+        return "df" in self._term_figures
+
+    def for_later_phase(self) -> Hit:
+        """A hit whose statistics are gathered with this one's, but whose document fields are fetched on their own."""
+        later = copy(self)
+        later.doc_columns = {}
+        return later
+
     def sum(self, per_term: Column) -> Column:
         """Add up an expression over the document's distinct matching terms; 0 if there are none."""
         self._sums.append(per_term)
@@ -55,7 +68,7 @@ class Hit:
     @property
     def df(self) -> Column:
         """Inside ``sum``: how many documents hold the term."""
-        self.uses_df = True
+        self._term_figures.add("df")
         return F.col("df")
 
     @property
@@ -73,6 +86,11 @@ class Hit:
         """The document's own rank, from 0 to 1."""
         return self._from_postings("doc_rank")
 
+    @property
+    def n_words(self) -> Column:
+        """The number of distinct words in the query."""
+        return F.col("n_words")
+
     @property
     def coverage(self) -> Column:
         """The share of the query's words that the document matches."""

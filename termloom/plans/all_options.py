@@ -15,7 +15,7 @@ from termloom.operators import filters
 from termloom.operators.expansion import default_expanders, only_where
 from termloom.operators.joins import unite
 from termloom.operators.matching import Expander, Queries, find_hits, locations, matched_terms, phrase_gap, phrase_slots
-from termloom.operators.ranking import Pages, has_negative_paging
+from termloom.operators.ranking import Pages, first_places, has_negative_paging, top_per_group
 from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import SCORERS, Hit, Scorer, tfidf
 from termloom.plans import search_table
@@ -29,7 +29,8 @@ _NARROWING_OPTIONS = ("in_keys", "any_tags", "filters")
 
 # Searches that agree in these options have the same hits in the same order. The first concern only their words.
 _WORD_OPTIONS = ("query_text", "words", "lang", "expander", "in_fields", "slop")
-_HIT_OPTIONS = (*_WORD_OPTIONS, *_NARROWING_OPTIONS, "exclude_text", "scorer", "payload", "sort_field", "sort_desc")
+_ORDER_OPTIONS = ("scorer", "payload", "sort_field", "sort_desc")
+_HIT_OPTIONS = (*_WORD_OPTIONS, *_NARROWING_OPTIONS, "exclude_text", *_ORDER_OPTIONS)
 
 
 class Answers(NamedTuple):
@@ -130,7 +131,8 @@ class _Batch:
             .withColumn("query_id", fingerprint(*_HIT_OPTIONS)),
             **{name: F.sort_array(F.collect_set(name)) for name in ("expander", "scorer", "sort_field", "source")},
             **{name: F.bool_or(is_given(F.col(name))) for name in ("in_fields", *_NARROWING_OPTIONS)},
-            **{name: F.count(name) > 0 for name in ("slop", "exclude_text")},
+            slop=F.count("slop") > 0,
+            exclude_text=F.expr("bool_or(exclude_text IS NOT NULL AND source IS DISTINCT FROM 'exclude_text')"),
         )
         self._used = asked.figures
         self._pages = Pages(asked.frame.select("request_id", "query_id", "page_offset", "page_size"))
@@ -149,17 +151,47 @@ class _Batch:
         order = [*sorting.order(), F.desc("relevance"), F.asc("doc_key")]
         ranked = [self._pages.rank(hits, order)]
         if "nothing" in self._used["source"]:
-            leaders = self._pages.rank(self._all_documents(sorting).select(*columns), order, with_total=False)
+            docs = self._all_documents(sorting, self._searches.where("source = 'nothing'")).select(*columns)
+            leaders = self._pages.rank(docs, order, with_total=False)
             ranked.append(leaders.withColumn("total", F.lit(self._index.n_docs)))
+        if "exclude_text" in self._used["source"]:
+            ranked.append(self._all_but_excluded(sorting, columns, order))
         ranked = unite(ranked).select("query_id", "place", "doc_key", "score", "total", "matched_terms")
         pages = self._pages.deal(ranked)
         return pages.withColumns({"query_id": F.col("request_id"), "matched_terms": F.nvl("matched_terms", F.array())})
 
-    def _all_documents(self, sorting: ChosenOrder) -> DataFrame:
-        """Every document, once for each distinct order that searches without any condition ask for."""
+    def _all_but_excluded(self, sorting: ChosenOrder, columns: list, order: list[Column]) -> DataFrame:
+        """The leading hits and the totals of the searches that do nothing but exclude words.
+
+        The documents are ranked once per distinct order. A search takes as many leaders as its pages and its excluded
+        documents can use up.
+        """
+        index, searches = self._index, self._searches.where("source = 'exclude_text'")
+        unwanted = Queries.of(index, searches.selectExpr("query_id", "exclude_text AS query_text"))
+        excluded = materialize(find_hits(index, unwanted, any_word=True).select("query_id", "doc_key"))
+        counted = searches.join(self._pages.depths(), "query_id")
+        counted = counted.join(excluded.groupBy("query_id").count(), "query_id", "left").fillna({"count": 0})
+        figures = {
+            "order_id": fingerprint(*_ORDER_OPTIONS),
+            "n_hits": index.n_docs - F.col("count"),
+            "n_places": F.expr(f"least(depth + count, {index.n_docs})"),
+        }
+        needs = measure(counted.withColumns(figures), most=F.max("n_places"))
+
+        orders = needs.frame.groupBy(F.col("order_id").alias("query_id"), *_ORDER_OPTIONS)
+        docs = self._all_documents(sorting, orders.agg(F.max("n_places").alias("depth")), "depth")
+        deepest = needs.figures["most"] or 0
+        leaders = top_per_group(docs.select(*columns, "depth"), "query_id", order, deepest, own_depth="depth")
+        leaders = leaders.selectExpr("query_id AS order_id", "place", "doc_key", "score")
+        listed = first_places(needs.frame.select("query_id", *figures), leaders, "order_id")
+        hits = listed.join(excluded, ["query_id", "doc_key"], "left_anti").withColumnRenamed("place", "among_all")
+        return self._pages.rank(hits, [F.asc("among_all")], with_total=False).withColumnRenamed("n_hits", "total")
+
+    def _all_documents(self, sorting: ChosenOrder, orders: DataFrame, *carried: str) -> DataFrame:
+        """Every document, scored, once for each of some searches that differ in their order."""
         hit = Hit(self._index)
         score = self._score(hit)
-        orders = self._searches.where("source = 'nothing'").select(*_order_options())
+        orders = orders.select(*_order_options(), *carried)
         docs = filters.match_everything(self._index, orders, sorting.doc_columns() | hit.doc_columns)
         return docs.withColumns(hit.without_matches()).withColumn("score", score)
 
@@ -213,7 +245,6 @@ class _Batch:
             "in_keys": lambda chosen: filters.listed_keys(chosen).join(index.docs, "doc_key", "left_semi"),
             "any_tags": lambda chosen: filters.match_tags(index, self._tag_field, chosen).drop("n_tags"),
             "filters": lambda chosen: filters.match_ranges(index, chosen),
-            "exclude_text": lambda chosen: filters.match_everything(index, chosen.select("query_id")),
         }
         used = [name for name in sources if name in self._used["source"]]
         return unite(sources[name](self._searches.where(F.col("source") == name)) for name in used) if used else None

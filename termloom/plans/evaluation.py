@@ -3,6 +3,7 @@
 However the conditions nest, the postings of all their words are read once and grouped by document. Each
 condition is then one Boolean column over those rows and the documents' own fields. What every hit must
 satisfy is tested as early as it can be: keys and fields in the scans, and words right after the grouping.
+A search that requires no word starts from the cheapest access path of a saved index, if one leads to all its hits.
 """
 
 from collections import Counter
@@ -23,6 +24,7 @@ from termloom.operators import expansion
 from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Expander, Queries, locations, match_terms, phrase_gap, phrase_occurrences
 from termloom.operators.scoring import Hit
+from termloom.plans import field_access
 from termloom.plans.conditions import (
     AllOf,
     AnyOf,
@@ -119,31 +121,37 @@ class Evaluation:
         self._required = [part for each in required for part in (self._test(each, True) or nothing).conjuncts()]
         self._others = [self._test(condition, wanted=True) or nothing for condition in others]
         self.tests = [test.column for test in self._others]
+        self._whole = AllOf(tuple(required)) if required else AnyOf(tuple(others))
 
-    def rows(self, hit: Hit, columns: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    def rows(self, hit: Hit, columns: Mapping[str, Column], keys: Sequence[str] = (), **numbers: Column) -> DataFrame:
         """Documents with ``matched_terms``, the named columns over ``docs``, and all that the scorer reads.
 
         They meet the required conditions and have one of the ``keys``, if any are given. If nothing is required,
-        documents that meet no condition may be left out.
+        documents that meet no condition may be left out. ``numbers`` are further columns that read only numeric
+        fields, so that an access path can supply them.
         """
-        index = self._index.showing(keys, [test.over_docs for test in self._required if test.over_docs is not None])
+        on_fields = [test.over_docs for test in self._required if test.over_docs is not None]
+        index = self._index.showing(keys, on_fields)
         pending = [test for test in self._required if test.over_docs is None]
-        columns = {**columns, **hit.doc_columns}
+        content, parsed = {**columns, **hit.doc_columns}, dict(numbers)
         for test in (*pending, *self._others):
-            columns |= test.reads
+            parsed |= test.reads
 
         matched = self._matched_documents(index, hit)
         wordless = [True in test.without_words for test in self._required or self._others]
         if not (all(wordless) if self._required else any(wordless)):
             matched = matched.where(all_of(test.column for test in pending if not test.reads))
-            return index.attach(matched, columns).where(all_of(test.column for test in pending if test.reads))
-        docs = index.docs.select("doc_key", *(column.alias(name) for name, column in columns.items()))
+            return index.attach(matched, content | parsed).where(all_of(test.column for test in pending if test.reads))
+        docs = None if keys else field_access.candidates(self._index, self._whole)
+        if docs is None:
+            docs, content, parsed = index.docs, {}, content | parsed
+        docs = docs.where(all_of(on_fields)).select("doc_key", *(column.alias(name) for name, column in parsed.items()))
         if self._words:
             docs = lookup_join(docs, matched, "doc_key", "left")
         else:
             # Spark reduces this join to null columns.
             docs = docs.join(matched.limit(0), "doc_key", "left")
-        return docs.where(all_of(test.column for test in pending))
+        return self._index.attach(docs.where(all_of(test.column for test in pending)), content)
 
     def _matched_documents(self, index: Index, hit: Hit) -> DataFrame:
         queries = self._queries(index, self._words)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from termloom.functions.snippets import Highlight, first_excerpt, locate_words
 from termloom.functions.text import Cutter
 from termloom.index import Index
+from termloom.operators import bitsets
 from termloom.operators.estimates import estimate_any_word_hits
 from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Expander, Queries, find_hits
 from termloom.operators.pruning import approximate_top
 from termloom.operators.ranking import Pages, by_score, has_negative_paging, top_per_group, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
+from termloom.operators.reranking import Model, rerank
 from termloom.operators.scoring import Scorer, tfidf
 from termloom.sources.scratch import measure, on_all_cores, spread
 from termloom.spec import IndexSpec
@@ -71,6 +73,11 @@ class KeywordLog:
         """``request_id, place, doc_key, score, total`` for each request's best hits, whatever its paging."""
         return self._deal(self._ranked(depth, scorer)).select("request_id", "place", "doc_key", "score", "total")
 
+    def reranked(self, model: Model, n_rescored: int | None, depth: int, first: Scorer = tfidf) -> DataFrame:
+        """``request_id, place, doc_key, first_place, score, total`` after two phases of ranking; see ``rerank``."""
+        ranked = rerank(self._index, self._queries, model, n_rescored, depth, first)
+        return self._deal(ranked).select("request_id", "place", "doc_key", "first_place", "score", "total")
+
     def best(self, scorer: Scorer = tfidf) -> DataFrame:
         """``request_id, total, best_key, best_score`` for every request, also one without hits."""
         return self._deal(self._ranked(1, scorer), "left").selectExpr(
@@ -79,7 +86,13 @@ class KeywordLog:
 
     def totals(self) -> DataFrame:
         """``request_id, total, page_rows``: all hits of every request, and how many are on its page."""
-        totals = find_hits(self._index, self._queries).groupBy("query_id").agg(F.count("*").alias("total"))
+        index, queries = self._index, self._queries
+        if queries.one_route_each and not queries.han_phrases:
+            clauses = F.transform("words", lambda word: bitsets.clause(F.array(word))).alias("clauses")
+            asked = self._distinct.where("size(words) > 0").select("query_id", clauses)
+            totals = bitsets.count_hits(index.term_sets(queries.terms), asked, index.n_docs)
+        else:
+            totals = find_hits(index, queries).groupBy("query_id").agg(F.count("*").alias("total"))
         on_page = F.expr("least(greatest(total - page_offset, 0), page_size)")
         page_rows = F.when(has_negative_paging(), 0).otherwise(on_page).alias("page_rows")
         return self._deal(totals, "left").fillna({"total": 0}).select("request_id", "total", page_rows)

@@ -45,7 +45,7 @@ def check_radius_requests(requests: DataFrame, *, paged: bool = True, optional:
 
 @dataclass(frozen=True)
 class Places:
-    """The documents of an index as places: located by one field, and ordered by another, largest first."""
+    """The documents of an index as places: located by one field, and ordered by a number, largest first."""
 
     index: Index
     geo_field: str
@@ -59,13 +59,14 @@ class Places:
         asked = requests.select("request_id", *_circle(), F.col(min_size).alias("min_size"), *_PAGING)
         asked, circles = _distinct_circles(asked, "min_size")
         pages = Pages(asked.selectExpr("request_id", "circle_id AS query_id", *_PAGING))
-        ranked = _ranked(PlaceGrid(self._all()), circles, pages)
+        near = self.index.candidates(self.index.spec.field(self.geo_field, Geo), circles)
+        ranked = _ranked(self._grid(near), circles, pages)
         return pages.deal(ranked).select("request_id", "place", "doc_key", "total")
 
     def widen(self, requests: DataFrame, enough: int) -> DataFrame:
         """``request_id, n_doublings, radius_m, total`` once each positive radius holds ``enough`` places."""
         asked, circles = _distinct_circles(requests.where("geo.radius > 0").select("request_id", *_circle()))
-        widened = PlaceGrid(self._all()).widen(circles, enough).withColumnRenamed("metres", "radius_m")
+        widened = self._grid(self.index.docs).widen(circles, enough).withColumnRenamed("metres", "radius_m")
         dealt = lookup_join(asked, widened, "circle_id", salt_by="request_id")
         return dealt.select("request_id", "n_doublings", "radius_m", "total")
 
@@ -88,8 +89,8 @@ class Places:
     def _columns(self) -> dict[str, Column]:
         return {"point": self.index.parsed(self.geo_field, Geo), "size": self.index.sort_key(self.size_field)}
 
-    def _all(self) -> DataFrame:
-        return self.index.docs.select("doc_key", *(column.alias(name) for name, column in self._columns().items()))
+    def _grid(self, docs: DataFrame) -> PlaceGrid:
+        return PlaceGrid(docs.select("doc_key", *(column.alias(name) for name, column in self._columns().items())))
 
 
 def pages_by_relevance(index: Index, geo_field: str, requests: DataFrame, scorer: Scorer = tfidf) -> DataFrame:

@@ -12,10 +12,12 @@ from termloom.index import Index
 from termloom.operators.indexing import is_untyped, stored_columns
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE, by_score, top_per_group
 from termloom.operators.scoring import Hit, Scorer, tfidf
-from termloom.plans.conditions import Condition, Everything
+from termloom.plans.conditions import AllOf, Condition, Everything, InRange
 from termloom.plans.evaluation import Evaluation, MatchOptions
+from termloom.plans.field_access import known_total
 from termloom.plans.query_syntax import read_query
-from termloom.sources.scratch import measure, spread
+from termloom.sources.scratch import Measured, measure, spread
+from termloom.spec import Numeric
 
 # A returned field with one of these names gets the prefix "doc_".
 _RESULT_COLUMNS = ("place", "score", "total", "hit_payload", "sort_key")
@@ -81,10 +83,10 @@ def search(index: Index, request: SearchRequest) -> DataFrame:
         order = [direction("sort_key"), F.asc("doc_key")]
     else:
         order = by_score() if request.scorer else [F.asc("doc_key")]
-    hits = measure(_hits(index, request).withColumn("query_id", F.lit(0)))
-    ranked = top_per_group(hits.frame, "query_id", order, request.offset + request.limit)
+    hits, total = _leading_hits(index, request)
+    ranked = top_per_group(hits.frame.withColumn("query_id", F.lit(0)), "query_id", order, _depth(request))
     page = _present(index, request, formatter, ranked.where(F.col("place") > request.offset))
-    return page.withColumn("total", F.lit(hits.n_rows).cast("long")).orderBy("place").limit(request.limit)
+    return page.withColumn("total", F.lit(total).cast("long")).orderBy("place").limit(request.limit)
 
 
 def find(index: Index, request: SearchRequest) -> DataFrame:
@@ -95,6 +97,8 @@ def find(index: Index, request: SearchRequest) -> DataFrame:
 
 def count(index: Index, request: SearchRequest) -> int:
     """The number of hits, whatever page the request asks for."""
+    if (total := _known_total(index, request)) is not None:
+        return total
     return _hits(index, replace(request, scorer=None, sort_by=None, with_sort_keys=False)).count()
 
 
@@ -122,13 +126,42 @@ def match_each(
     return rows.select(F.explode(names).alias("request"), "doc_key", *fields).where("request IS NOT NULL")
 
 
+def _depth(request: SearchRequest) -> int:
+    return request.offset + request.limit
+
+
+def _known_total(index: Index, request: SearchRequest) -> int | None:
+    return None if request.in_keys else known_total(index, AllOf((request.query, *request.filters)))
+
+
+def _leading_hits(index: Index, request: SearchRequest) -> tuple[Measured, int]:
+    """The hits, at least as far as the end of the page, and their total.
+
+    If they are sorted by a number and their total is known, they are read along that number's order, ever further,
+    until the page is full.
+    """
+    field = index.spec.sort_fields.get(request.sort_by.field) if request.sort_by else None
+    if field in index.spec.searchable(Numeric) and (total := _known_total(index, request)):
+        descending = request.sort_by.descending
+        for edge in index.paths.edges(field, 2 * _depth(request) * index.n_docs / total, descending=descending):
+            so_far = InRange(field.name, low=edge) if descending else InRange(field.name, high=edge)
+            hits = measure(_hits(index, replace(request, filters=[*request.filters, so_far])))
+            if hits.n_rows >= min(_depth(request), total):
+                return hits, total
+    hits = measure(_hits(index, request))
+    return hits, hits.n_rows
+
+
 def _hits(index: Index, request: SearchRequest) -> DataFrame:
     """``doc_key`` and ``matched_terms`` of every hit, with its ``score`` and ``sort_key`` if there are any."""
     sort_key = {"sort_key": index.sort_key(request.sort_by.field)} if request.sort_by else {}
     evaluation = Evaluation(index, [request.query, *request.filters], [], request)
     hit = Hit(index)
     score = [request.scorer(hit).alias("score")] if request.scorer else []
-    rows = evaluation.rows(hit, sort_key, request.in_keys)
+    if sort_key and isinstance(index.spec.sort_fields[request.sort_by.field], Numeric):
+        rows = evaluation.rows(hit, {}, request.in_keys, **sort_key)
+    else:
+        rows = evaluation.rows(hit, sort_key, request.in_keys)
     rows = rows.withColumn("query_payload", F.lit(request.payload).cast("binary"))
     return rows.select("doc_key", "matched_terms", *score, *sort_key)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.expressions import is_given, sql_in
 from termloom.index import Index
-from termloom.operators import filters
+from termloom.operators import bitsets, filters
 from termloom.operators.expansion import DEFAULT_QUERY_LANGUAGE
 from termloom.operators.joins import lookup_join, unite
 from termloom.operators.matching import (
@@ -26,6 +26,7 @@ from termloom.operators.matching import (
 from termloom.operators.ranking import by_score, rank_in_groups, top_per_group
 from termloom.operators.scoring import Scorer, tfidf
 from termloom.sources.scratch import materialize
+from termloom.sources.selection import TermFilter
 from termloom.spec import IndexSpec, Numeric
 
 
@@ -101,6 +102,23 @@ def match_excluding(index: Index, searches: DataFrame) -> DataFrame:
     return without_excluded(index, hits.select("query_id", "doc_key").unionByName(everything), searches)
 
 
+def count_matches(index: Index, searches: DataFrame) -> DataFrame:
+    """``query_id, total`` for every search, from bitsets, so without a row for any hit.
+
+    A hit holds all terms of ``query_text`` as written, or ``any_word`` of them, and no term of ``exclude_text``. An
+    empty query stands for all documents.
+    """
+    wanted, unwanted = (index.spec.analyzer.terms(F.col(name)) for name in ("query_text", "exclude_text"))
+    required = (
+        F.when(has_no_query(), F.array())
+        .when(F.col("any_word") | (F.size(wanted) == 0), F.array(bitsets.clause(wanted)))
+        .otherwise(F.transform(wanted, lambda term: bitsets.clause(F.array(term))))
+    )
+    forbidden = F.transform(unwanted, lambda term: bitsets.clause(lacks=F.array(term)))
+    queries = searches.select("query_id", F.array_union(required, forbidden).alias("clauses"))
+    return bitsets.count_hits(index.term_sets(TermFilter.of(bitsets.terms_of(queries))), queries, index.n_docs)
+
+
 def without_excluded(index: Index, hits: DataFrame, searches: DataFrame) -> DataFrame:
     """The hits that hold no term of their search's ``exclude_text``.
 

@@ -1,10 +1,20 @@
 """A Spark session with the settings that suit the library. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Up to this length, Spark has Parquet look for each value of an IN list. Of a longer list only the range counts.
+PUSHED_LIST_LENGTH = 256
+_PUSHED_LIST_OPTION = "spark.sql.parquet.pushdown.inFilterThreshold"
+
+_STEPS_AT_ONCE = 8
+
 _DEFAULTS = {
+    _PUSHED_LIST_OPTION: str(PUSHED_LIST_LENGTH),
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,3 +32,18 @@ def get_spark(master: str | None = None, config: Mapping[str, str] | None = None
     """Get or start a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("termloom").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def push_long_lists(spark: SparkSession) -> None:
+    """Give ``PUSHED_LIST_LENGTH`` to a session that has no value of its own for it. That changes no result."""
+    if spark.conf.get(_PUSHED_LIST_OPTION, None) is None:
+        spark.conf.set(_PUSHED_LIST_OPTION, str(PUSHED_LIST_LENGTH))
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list:
+    """The results of independent steps. They run several at once, since a chain of small jobs mostly waits."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -28,12 +28,21 @@ KEY_ROWS = Setting("spark.termloom.keyRowsPerTask", 100_000)
 # A geographic cell with more points than this is split instead of being checked point by point.
 CELL_POINTS = Setting("spark.termloom.cellPoints", 512)
 
-# Saved postings get one more folder of terms for every so many documents.
+# From this many documents on, the files of a saved table get ranges of their own and a zone map.
+ORDERED_DOCS = Setting("spark.termloom.orderedDocs", 16_384)
+
+# Up to this many keys or ranges are looked up in such a table page by page. More keys are matched to whole files.
+SEEK_VALUES = Setting("spark.termloom.seekValues", 100_000)
+
+# A saved table gets one more file, or bucket of terms, for every so many documents.
 BUCKET_DOCS = Setting("spark.termloom.docsPerTermBucket", 500_000)
 
 # A saved index or a streamed table is compacted when it has more pieces than this.
 MAX_SEGMENTS = Setting("spark.termloom.maxSegments", 16)
 
+# A stop list becomes part of every plan. One with more rows than this is refused as a likely mistake.
+DEFINITION_ROWS = Setting("spark.termloom.definitionRows", 1_000_000)
+
 
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ under ``<root>/indexes/<name>`` then puts it to use. A stopped build or refresh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import cached_property
@@ -19,20 +19,23 @@ from termloom.errors import IndexExists, InvalidDefinition, InvalidRequest, Unkn
 from termloom.index import Index
 from termloom.operators import indexing
 from termloom.operators.records import delete_keys
+from termloom.session import side_by_side
 from termloom.sources import retention
+from termloom.sources.access import AccessPaths
 from termloom.sources.files import Folder
-from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, TermFilter, docs_to_plan_for
-from termloom.sources.scratch import materialize, spread
+from termloom.sources.layout import DOC_NUMBER, Files, docs_to_plan_for
+from termloom.sources.scratch import materialize, measure, spread
 from termloom.sources.segments import (
     Segment,
+    SegmentWriter,
     Written,
+    current_matches,
     current_rows,
     current_vocabulary,
     merge_segments,
     postings_under,
-    share_of,
-    write_segment,
 )
+from termloom.sources.selection import ALL_TERMS, KeyFilter, TermFilter, Wanted
 from termloom.sources.tables import Table, Version, merge_start
 from termloom.spec import IndexSpec
 
@@ -45,6 +48,7 @@ class _State:
     segments: list[Segment]
     n_docs: int
     n_tokens: int
+    next_number: int
 
     def to_dict(self) -> dict:
         return {**asdict(self), "spec": self.spec.to_dict()}
@@ -52,7 +56,7 @@ class _State:
     @classmethod
     def from_dict(cls, values: dict) -> _State:
         segments = [{name: Files(**files) for name, files in each.items()} for each in values["segments"]]
-        return cls(IndexSpec.from_dict(values["spec"]), segments, values["n_docs"], values["n_tokens"])
+        return cls(**{**values, "spec": IndexSpec.from_dict(values["spec"]), "segments": segments})
 
 
 class SavedIndex(Index):
@@ -62,19 +66,36 @@ class SavedIndex(Index):
 
     def __init__(self, root: Folder, state: _State):
         self.spec = state.spec
+        self.paths = AccessPaths(root, state.segments, state.spec, state.n_docs)
+        self.n_buckets = max(segment["postings"].n_buckets for segment in state.segments)
         self._root = root
         self._state = state
 
     @cached_property
     def docs(self) -> DataFrame:
-        return current_rows(self._root, self._state.segments, "docs")
+        return self.docs_under(KeyFilter())
+
+    def docs_under(self, keys: Wanted) -> DataFrame:
+        return current_rows(self._root, self._state.segments, "docs", keys).drop(DOC_NUMBER)
 
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
         return indexing.reduce_postings(current_rows(self._root, self._state.segments, "postings", terms), self.spec)
 
-    def vocabulary(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
+    def postings_under(self, keys: Wanted) -> DataFrame:
+        """The postings under some keys, perhaps without positions, at a cost that follows those documents."""
+        return postings_under(self._root, self._state.segments, self.spec, keys, self.docs_under(keys))
+
+    def join_in_buckets(self, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        segments = self._state.segments
+        return current_matches(self._root, segments, lambda rows: join(indexing.reduce_postings(rows, self.spec)))
+
+    def vocabulary(self, terms: Wanted = ALL_TERMS) -> DataFrame:
         return current_vocabulary(self._root, self._state.segments, self.spec, terms)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._root.spark
+
     @property
     def n_docs(self) -> int:
         return self._state.n_docs
@@ -124,19 +145,20 @@ class Catalog:
         """
         if len({spec.name for spec in specs}) < len(specs):
             raise InvalidDefinition("two indexes have the same name")
-        if len({(s.positions, s.field_identity, s.frequencies, s.content) for s in specs}) > 1:
+        if len({(s.positions, s.field_identity, s.frequencies, s.content, s.typos, s.bitsets) for s in specs}) > 1:
             raise InvalidDefinition("indexes that are built together must keep the same details")
         if not specs:
             return []
         versions = self._free_versions(specs, rebuild)
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
-        written = write_segment(self.root, specs, docs, docs_to_plan_for(documents), for_refreshes=for_refreshes)
+        n_docs = docs_to_plan_for(indexing.assign(documents, specs))
+        written = SegmentWriter(self.root, specs, for_refreshes=for_refreshes).write(docs, n_docs)
         return self._commit_new(specs, versions, written)
 
     def save(self, index: Index, *, rebuild: bool = False) -> SavedIndex:
         """Save an index from its tables, for instance a reduced copy of another."""
         versions = self._free_versions([index.spec], rebuild)
-        written = write_segment(self.root, [index.spec], index.docs, index.n_docs, index.postings())
+        written = SegmentWriter(self.root, [index.spec]).write(index.docs, index.n_docs, postings=index.postings())
         return self._commit_new([index.spec], versions, written)[0]
 
     def compact(self, name: str) -> SavedIndex:
@@ -153,24 +175,25 @@ class Catalog:
         documents are looked up, analyzed and written, as a new segment. If the index covers none of them, before
         or after, nothing is written. Repeating a refresh changes nothing.
         """
-        return self.refresh_keys(name, KeyFilter.of(keys.where(indexing.has_prefix(self.open(name).spec))), documents)
+        changed = KeyFilter.of(keys.where(indexing.has_prefix(self.open(name).spec)))
+        return self.refresh_keys(name, changed, changed.apply(documents))
 
     def refresh_keys(self, name: str, changed: KeyFilter, documents: DataFrame) -> SavedIndex:
-        """``refresh``, for keys that have been gathered once for several indexes."""
+        """``refresh``, for keys that have been gathered already and for no documents but theirs."""
         version, state = self._existing(name)
-        spec, n_keys = state.spec, changed.table.n_rows
-        docs = indexing.build_docs(changed.apply(documents), [spec])
-        docs = docs if spec.content else materialize(docs)
-        n_stale = current_rows(self.root, state.segments, "docs", changed).count()
-        if not n_stale and docs.isEmpty():
+        spec = state.spec
+        docs = indexing.build_docs(documents, [spec])
+        old_docs = current_rows(self.root, state.segments, "docs", changed)
+        steps = [lambda: measure(old_docs), lambda: docs if spec.content else materialize(docs)]
+        stale, fresh = side_by_side(self.spark, steps)
+        if not stale.n_rows and fresh.isEmpty():
             return SavedIndex(self.root, state)
 
-        removed = postings_under(self.root, state.segments, spec, changed) if n_stale else None
-        written = write_segment(self.root, [spec], docs, n_keys, removed=removed, for_refreshes=True)
-        segment, [n_added], [n_tokens] = written
-        covered_keys = changed.table.frame.where(indexing.has_prefix(spec))
-        segment["replaces"], _ = Files.write(self.root, covered_keys, "doc_key", n_keys)
-        state = _State(spec, [*state.segments, segment], state.n_docs + n_added - n_stale, state.n_tokens + n_tokens)
+        removed = postings_under(self.root, state.segments, spec, changed, stale.frame) if stale.n_rows else None
+        writer = SegmentWriter(self.root, [spec], state.next_number, for_refreshes=True)
+        [new] = writer.write(fresh, changed.table.n_rows, replaced=stale.frame, removed=removed)
+        n_docs, n_tokens = state.n_docs + new.n_docs - stale.n_rows, state.n_tokens + new.n_tokens
+        state = _State(spec, [*state.segments, new.segment], n_docs, n_tokens, new.next_number)
         if len(state.segments) > settings.MAX_SEGMENTS.get(self.spark):
             sizes = [self.root.size(each["postings"].path) for each in state.segments]
             state = self._merged(state, merge_start(sizes))
@@ -224,14 +247,13 @@ class Catalog:
             raise IndexExists(f"index {taken[0]!r} exists already")
         return versions
 
-    def _commit_new(self, specs: Sequence[IndexSpec], versions: list[Version], written: Written) -> list[SavedIndex]:
-        created = []
-        for number, (spec, version) in enumerate(zip(specs, versions)):
-            own = share_of(self.root, written.segment, number)
-            created.append(self._commit(version, _State(spec, [own], written.n_docs[number], written.n_tokens[number])))
-        return created
+    def _commit_new(
+        self, specs: Sequence[IndexSpec], versions: list[Version], written: list[Written]
+    ) -> list[SavedIndex]:
+        states = [_State(spec, [segment], *figures) for spec, (segment, *figures) in zip(specs, written)]
+        return list(map(self._commit, versions, states))
 
     def _merged(self, state: _State, start: int) -> _State:
         """The same index with the segments from ``start`` on rewritten as one."""
-        merged = merge_segments(self.root, state.segments[start:], state.spec)
-        return replace(state, segments=[*state.segments[:start], merged])
+        merged = merge_segments(self.root, state.segments[start:], state.spec, state.next_number)
+        return replace(state, segments=[*state.segments[:start], merged.segment], next_number=merged.next_number)

@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute(self, name: str) -> str:
+        """The whole path, with its file system."""
+        return self._fs.makeQualified(self._new_path(self / name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self / name))
 

@@ -1,138 +1,185 @@
-"""Parquet folders that are laid out so that a few terms or keys can be read without the others.
+"""Parquet folders that are laid out so that some rows can be read without the others.
 
-Every file is sorted by that column, which lets Parquet's statistics skip most of its pages. A large table is also
-divided into subfolders by a hash of the column, and those that hold no wanted value are not even listed.
+Every file is sorted by one column, which lets Parquet's statistics skip most of its pages. Beyond that, a large table
+has one of two layouts. An *ordered* one gives each file its own range of values and notes them in a zone map. A
+*bucketed* one is divided by Spark's own hash of the column, so it can be joined on that column where it lies.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any, ClassVar
+import math
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termloom import settings
-from termloom.functions.expressions import sql_in
-from termloom.operators.joins import lookup_join, narrow
+from termloom.functions.expressions import sql_string
 from termloom.sources.files import Folder
-from termloom.sources.scratch import Measured, input_file_sizes, measure
+from termloom.sources.scratch import input_file_sizes, local_table
+from termloom.sources.selection import ALL_TERMS, NumberFilter, ValueFilter, Wanted
+from termloom.sources.zones import ZoneMap, write_zones
 
+DOC_NUMBER = NumberFilter.column
+
+# Finding a key in an ordered table reads one page, with the rows of about this many keys.
+KEYS_PER_PAGE = 16
+
+_PAGE_ROWS = 512
 _BUCKET = "_bucket"
 _MAX_BUCKETS = 4096
-_MAX_LISTED_KEYS = 200
 _SMALL_DOCUMENT_BYTES = 32
 
-# Short pages, and a Bloom filter for the files that lack a key, bound what finding one key has to read.
-_KEY_OPTIONS = {
-    "parquet.page.row.count.limit": "512",
-    "parquet.bloom.filter.enabled#doc_key": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
-
-
-@dataclass(frozen=True)
-class ValueFilter:
-    """The wanted values of a column: ``listed`` if they are few, else in a ``table``, else all."""
-
-    column: ClassVar[str]
-
-    listed: tuple[str, ...] | None = None
-    table: Measured | None = None
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows with other values, as far as that is possible without a shuffle."""
-        if self.listed is not None:
-            return rows.where(sql_in(self.column, self.listed))
-        if self.table is None:
-            return rows
-        if self.table.fits_broadcast:
-            return lookup_join(rows, self.table, self.column, "left_semi")
-        return narrow(rows, self.table, [self.column])
-
-    def buckets(self, n_buckets: int) -> set[int] | None:
-        """The subfolders that can hold wanted values, if that is known."""
-        if self.listed is None:
-            return None
-        return {zlib.crc32(value.encode()) % n_buckets for value in self.listed}
-
-
-class TermFilter(ValueFilter):
-    """The terms that a search can need."""
-
-    column = "term"
-
-
-class KeyFilter(ValueFilter):
-    """The keys of the documents that a change concerns."""
-
-    column = "doc_key"
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> KeyFilter:
-        """The distinct ``doc_key`` values of some rows."""
-        keys = rows.select("doc_key").where("doc_key IS NOT NULL").distinct()
-        table = measure(keys, hashes=F.expr(f"collect_set(crc32(doc_key) % {_MAX_BUCKETS})"))
-        few = table.n_rows <= min(_MAX_LISTED_KEYS, settings.PUSHDOWN_TERMS.get(rows.sparkSession))
-        return cls(tuple(row.doc_key for row in table.frame.collect()) if few else None, table)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows under these keys."""
-        return lookup_join(rows, self.table, self.column, "left_semi") if self.listed is None else super().apply(rows)
-
-    def buckets(self, n_buckets: int) -> set[int]:
-        return {value % n_buckets for value in self.table.figures["hashes"]}
-
-
-ALL_TERMS = TermFilter()
+# A Bloom filter spares reading the files that lack a key.
+_KEY_OPTIONS = {"parquet.bloom.filter.enabled#doc_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def docs_to_plan_for(documents: DataFrame) -> int:
-    """The ``n_docs`` for ``Files.write``. Documents are not counted if their files are too small to need subfolders."""
+    """The ``n_docs`` for ``Files.write``. Documents are not counted if their files are too small to need a layout."""
     spark = documents.sparkSession
     sizes = input_file_sizes(documents, most=settings.cores(spark))
     at_most = sum(sizes or ()) // _SMALL_DOCUMENT_BYTES
-    return at_most if sizes and at_most < settings.BUCKET_DOCS.get(spark) else documents.count()
+    return at_most if sizes and at_most < settings.ORDERED_DOCS.get(spark) else documents.count()
+
+
+@dataclass(frozen=True)
+class Order:
+    """How an ordered table is written.
+
+    Attributes:
+        by: The column by which rows can be found. It must not be null.
+        then: Further sort columns, which let a hot value fill several files. Such a table is only read by ranges.
+        parted_by: Columns whose values each get a subfolder.
+        page_rows: The rows in a page of a large table.
+        first_number: If given, rows get rising numbers from there on, without gaps inside a file, in ``DOC_NUMBER``.
+    """
+
+    by: str
+    then: Sequence[str] = ()
+    parted_by: Sequence[str] = ()
+    page_rows: int = _PAGE_ROWS
+    first_number: int | None = None
 
 
 @dataclass(frozen=True)
 class Files:
-    """One saved table: its path under a root, its schema, and its number of subfolders by the column ``by``."""
+    """One saved table: its path under a root and its schema, and its buckets or its zone map by the column ``by``."""
 
     path: str
     schema: dict
     n_buckets: int = 1
     by: str = "term"
+    zones: str | None = None
 
     @classmethod
     def write(
-        cls, root: Folder, rows: DataFrame, by: str, n_docs: int, parted_by: Sequence[str] = (), **figures: Column
+        cls, root: Folder, rows: DataFrame, order: Order, n_docs: int, **figures: Column
     ) -> tuple[Files, dict[str, Any]]:
         """Write the rows of about ``n_docs`` documents to a new folder, and take some aggregates in the same job."""
-        needed = n_docs // settings.BUCKET_DOCS.get(root.spark)
-        n_buckets, folders = min(2 ** needed.bit_length(), _MAX_BUCKETS), list(parted_by)
-        if n_buckets > 1:
-            # Rebalancing splits the folder of a hot value among tasks.
-            rows = rows.withColumn(_BUCKET, F.expr(f"int(crc32({by}) % {n_buckets})")).hint("rebalance", _BUCKET)
-            folders.append(_BUCKET)
+        spark, columns = root.spark, [*order.parted_by, order.by, *order.then]
+        is_large = n_docs >= settings.ORDERED_DOCS.get(spark)
+        options = {"parquet.page.row.count.limit": order.page_rows if is_large else _PAGE_ROWS}
+        options |= _KEY_OPTIONS if order.by == "doc_key" else {}
+        if is_large:
+            rows = rows.repartitionByRange(_n_files(spark, n_docs), *columns)
+            # Parquet would unpack the column's dictionary once for every value that is looked for.
+            options[f"parquet.enable.dictionary#{order.by}"] = "false"
+        rows = rows.sortWithinPartitions(*columns)
+        if order.first_number is not None:
+            rows = rows.withColumn(DOC_NUMBER, F.monotonically_increasing_id() + order.first_number)
 
         # Figures are taken after the last shuffle: before it, a stage that has to be run again would count twice.
         observation = Observation()
         if figures:
             rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        files = cls(root.new_data_folder(), rows.schema.jsonValue(), n_buckets, by)
-        writer = rows.sortWithinPartitions(*folders, by).write.options(**(_KEY_OPTIONS if by == "doc_key" else {}))
-        writer.partitionBy(*folders).parquet(root / files.path)
+        files = cls(root.new_data_folder(), rows.schema.jsonValue(), by=order.by)
+        rows.write.options(**options).partitionBy(*order.parted_by).parquet(root / files.path)
+        if is_large:
+            mapped = [order.by] if order.first_number is None else [order.by, DOC_NUMBER]
+            zones = write_zones(root, files.path, files.read(root), mapped, _n_files(spark, n_docs))
+            files = replace(files, zones=zones)
         return files, observation.get if figures else {}
 
-    def read(self, root: Folder, wanted: ValueFilter = ALL_TERMS) -> DataFrame:
+    @classmethod
+    def write_bucketed(cls, root: Folder, rows: DataFrame, order: Order, n_docs: int) -> Files:
+        """Write the rows of about ``n_docs`` documents to a new folder, with a subfolder for each bucket."""
+        needed = n_docs // settings.BUCKET_DOCS.get(root.spark)
+        n_buckets = min(2 ** needed.bit_length(), _MAX_BUCKETS)
+        files = cls(root.new_data_folder(), rows.schema.jsonValue(), n_buckets, order.by)
+        if n_buckets == 1:
+            rows = rows.sortWithinPartitions(*order.parted_by, order.by)
+            rows.write.partitionBy(*order.parted_by).parquet(root / files.path)
+            return files
+        # Rebalancing splits the bucket of a hot value among tasks.
+        rows = rows.withColumn(_BUCKET, files._bucket()).hint("rebalance", _BUCKET)
+        writer = rows.write.partitionBy(*order.parted_by, _BUCKET).bucketBy(n_buckets, order.by)
+        with _passing_name(root.spark) as name:
+            writer.sortBy(order.by, *order.then).saveAsTable(name, "parquet", path=root.absolute(files.path))
+        return files
+
+    def part(self, root: Folder, column: str, value: object) -> Files:
+        """The table in one of the subfolders that a write has just made, or would have made had it had such rows."""
+        path = f"{self.path}/{column}={value}"
+        root.make(path)
+        fields = [field for field in self.schema["fields"] if field["name"] != column]
+        return replace(self, path=path, schema={**self.schema, "fields": fields})
+
+    def read(self, root: Folder, wanted: Wanted = ALL_TERMS) -> DataFrame:
         """The rows that pass the filter."""
+        if self.zones and wanted.column in (self.by, DOC_NUMBER) and not wanted.wants_all:
+            return wanted.seek(partial(self._scan, root), self.zone_map(root, wanted.column))
         paths = [self.path]
-        buckets = wanted.buckets(self.n_buckets) if self.n_buckets > 1 and wanted.column == self.by else None
-        if buckets is not None and len(buckets) < self.n_buckets:
+        if self.n_buckets > 1 and isinstance(wanted, ValueFilter) and wanted.column == self.by and wanted.listed:
+            values = local_table(root.spark, zip(wanted.listed), f"{self.by} string")
+            buckets = {bucket for (bucket,) in values.select(self._bucket()).collect()}
             paths = filter(root.exists, (f"{self.path}/{_BUCKET}={bucket}" for bucket in sorted(buckets)))
-        rows = root.spark.read.schema(T.StructType.fromJson(self.schema)).parquet(*(root / path for path in paths))
-        return wanted.apply(rows.drop(_BUCKET))
+        return wanted.apply(self._scan(root, paths))
+
+    def read_buckets(self, root: Folder) -> DataFrame:
+        """All rows, with their buckets made known to Spark: a join on the column ``by`` will not shuffle them."""
+        if self.n_buckets == 1:
+            return self.read(root)
+        with _passing_name(root.spark) as name:
+            root.spark.sql(
+                f"""CREATE TABLE {name} ({T.StructType.fromJson(self.schema).toNullable().toDDL()})
+                    USING parquet OPTIONS (recursiveFileLookup true)
+                    CLUSTERED BY ({self.by}) INTO {self.n_buckets} BUCKETS
+                    LOCATION {sql_string(root.absolute(self.path))}"""
+            )
+            return root.spark.table(name)
+
+    def zone_map(self, root: Folder, column: str | None = None) -> ZoneMap | None:
+        """None for a table that is too small to be ordered."""
+        return ZoneMap.read(root, self.zones, column or self.by, self.path) if self.zones else None
+
+    def _scan(self, root: Folder, paths: Iterable[str]) -> DataFrame:
+        reader = root.spark.read.schema(T.StructType.fromJson(self.schema))
+        return reader.parquet(*(root / path for path in paths)).drop(_BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(hash({self.by}), {self.n_buckets})")
+
+
+def _n_files(spark: SparkSession, n_docs: int) -> int:
+    """Enough files to bound their size, and to keep the cores busy as long as that does not make them tiny."""
+    to_keep_busy = min(settings.cores(spark), 4 * n_docs // max(settings.ORDERED_DOCS.get(spark), 1))
+    return max(math.ceil(n_docs / settings.BUCKET_DOCS.get(spark)), to_keep_busy, 1)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table in the session's catalog, which alone can tell Spark of buckets.
+
+    The entry is dropped again at once. The files stay, and so does a DataFrame that was made from it.
+    """
+    name = f"termloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -18,7 +18,6 @@ from termloom.errors import InvalidDefinition
 from termloom.functions.expressions import sql_name
 from termloom.sources.files import Folder, input_file_sizes
 
-_MAX_CONFIGURATION_ROWS = 10_000
 _SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
 _TASK_ROWS = 1_000_000
@@ -124,7 +123,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def configuration_rows(table: DataFrame, what: str) -> list[Row]:
     """Fetch a table that is part of a definition, such as a stop list. An oversized one is an error."""
-    rows = table.limit(_MAX_CONFIGURATION_ROWS + 1).collect()
-    if len(rows) > _MAX_CONFIGURATION_ROWS:
-        raise InvalidDefinition(f"{what} has more than {_MAX_CONFIGURATION_ROWS} rows")
+    most = settings.DEFINITION_ROWS.get(table.sparkSession)
+    rows = table.limit(most + 1).collect()
+    if len(rows) > most:
+        raise InvalidDefinition(f"{what} has more than {most} rows; raise {settings.DEFINITION_ROWS.key} to allow it")
     return rows

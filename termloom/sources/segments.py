@@ -1,134 +1,272 @@
 """How the tables of an index are saved.
 
-An index is a list of segments, each with the tables ``docs``, laid out by key, and ``postings`` and ``vocabulary``,
-laid out by term. In every segment but the first, ``replaces`` has the keys whose rows in older segments are out of
-date, and the vocabulary holds changes to the older counts.
+An index is a list of segments. Each has ``docs``, ordered by key and numbered in that order, ``postings``, bucketed by
+term, and a ``vocabulary``, ordered by term. As far as the definition calls for them, it also has:
+
+``tags``, ``bitsets``
+    The documents of each tag and of each term, as in ``termloom.operators.bitsets``.
+``_numeric_0``, ``_geo_0`` and so on
+    For each parsed number or point, the documents that have one, without their content, in its order or Z-order.
+``forms``
+    See ``termloom.operators.forms``.
+
+In every segment but the first, ``replaces`` has the key and number of each older document that is out of date, and the
+vocabulary holds changes to the older counts. No number is used twice while a segment could still name it.
 
 To work out those changes, a refresh needs the terms that the changed documents had. If the index keeps no content to
-analyze again, a segment can list them in ``doc_terms``, laid out by key.
+analyze again, a segment can list them in ``doc_terms``, ordered by key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from termloom.operators import indexing
+from termloom.functions.cubes import z_order
+from termloom.functions.expressions import sql_name
+from termloom.operators import bitsets, indexing
+from termloom.operators.forms import build_forms, has_forms
 from termloom.operators.indexing import INDEX_NUMBER
 from termloom.operators.joins import unite
+from termloom.session import side_by_side
 from termloom.sources.files import Folder
-from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, ValueFilter
-from termloom.spec import IndexSpec
+from termloom.sources.layout import DOC_NUMBER, KEYS_PER_PAGE, Files, Order
+from termloom.sources.selection import ALL_TERMS, Wanted
+from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag
 
 Segment = dict[str, Files]
 
+# The column by which the copies for numbers and points are ordered.
+ORDER_VALUE = "_order"
+
+_COPY = "_copy"
+_IS_REPLACED = "doc_key = _replaced AND _segment < _by"
+
 
 class Written(NamedTuple):
-    """A new segment, with the documents that it holds and the tokens that it adds for each of its indexes."""
+    """A new segment of one index: the documents that it holds, the tokens that it adds, and the first unused number."""
 
     segment: Segment
-    n_docs: list[int]
-    n_tokens: list[int]
+    n_docs: int
+    n_tokens: int
+    next_number: int
 
 
-def current_rows(root: Folder, segments: Sequence[Segment], table: str, wanted: ValueFilter = ALL_TERMS) -> DataFrame:
-    """The ``docs`` or ``postings`` of the segments, without those that a newer one replaces."""
+def tag_term(column: str, tag: Column) -> Column:
+    """The name in the table ``tags`` of a tag in a parsed column."""
+    return F.concat(F.lit(f"{column}:"), tag)
+
+
+def current_rows(root: Folder, segments: Sequence[Segment], table: str, wanted: Wanted = ALL_TERMS) -> DataFrame:
+    """The rows of a table with a ``doc_key`` in all segments, without those that a newer one replaces."""
     *older, newest = (segment[table].read(root, wanted) for segment in segments)
     if not older:
         return newest
-    rows = unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(older))
-    keys = wanted if isinstance(wanted, KeyFilter) else ALL_TERMS
-    replaced = unite(
+    replaced = _replaced_keys(root, segments, wanted if wanted.column == "doc_key" else ALL_TERMS)
+    return unite([_by_segment(older).join(replaced, F.expr(_IS_REPLACED), "left_anti").drop("_segment"), newest])
+
+
+def current_matches(root: Folder, segments: Sequence[Segment], join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What an inner join makes of the current postings, which it gets in their buckets."""
+    joined = [join(segment["postings"].read_buckets(root)) for segment in segments]
+    if len(joined) == 1:
+        return joined[0]
+    # Spark would move an anti join in front of the given one, and so take the postings out of their buckets.
+    marked = _by_segment(joined).join(_replaced_keys(root, segments, ALL_TERMS), F.expr(_IS_REPLACED), "left")
+    return marked.where("_replaced IS NULL").select(*joined[0].columns)
+
+
+def _by_segment(frames: Sequence[DataFrame]) -> DataFrame:
+    return unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(frames))
+
+
+def _replaced_keys(root: Folder, segments: Sequence[Segment], keys: Wanted) -> DataFrame:
+    return unite(
         segment["replaces"].read(root, keys).selectExpr("doc_key AS _replaced", f"{number} AS _by")
         for number, segment in enumerate(segments[1:], start=1)
     )
-    current = rows.join(replaced, F.expr("doc_key = _replaced AND _segment < _by"), "left_anti")
-    return unite([current.drop("_segment"), newest])
 
 
 def current_vocabulary(
-    root: Folder, segments: Sequence[Segment], spec: IndexSpec, terms: ValueFilter = ALL_TERMS
+    root: Folder, segments: Sequence[Segment], spec: IndexSpec, terms: Wanted = ALL_TERMS
 ) -> DataFrame:
     parts = [segment["vocabulary"].read(root, terms) for segment in segments]
     return indexing.add_vocabularies(unite(parts), [spec]) if len(parts) > 1 else parts[0]
 
 
-def postings_under(root: Folder, segments: Sequence[Segment], spec: IndexSpec, keys: KeyFilter) -> DataFrame:
-    """The current postings of some documents, perhaps without positions."""
+def current_sets(root: Folder, segments: Sequence[Segment], table: str, terms: Wanted) -> DataFrame:
+    """The ``tags`` or ``bitsets`` of the segments, without the documents that were replaced."""
+    sets = unite(segment[table].read(root, terms) for segment in segments)
+    replaced = [segment["replaces"].read(root) for segment in segments[1:]]
+    return bitsets.without(sets, unite(replaced)) if replaced else sets
+
+
+def postings_under(
+    root: Folder, segments: Sequence[Segment], spec: IndexSpec, keys: Wanted, docs: DataFrame
+) -> DataFrame:
+    """The current postings, perhaps without positions, under some keys whose current ``docs`` are given."""
     if spec.content:
-        return indexing.build_postings(current_rows(root, segments, "docs", keys), [spec])
+        return indexing.build_postings(docs, [spec])
     by_key = [{**segment, "postings": segment.get("doc_terms", segment["postings"])} for segment in segments]
     return indexing.reduce_postings(current_rows(root, by_key, "postings", keys), spec)
 
 
-def write_segment(
-    root: Folder,
-    specs: Sequence[IndexSpec],
-    docs: DataFrame,
-    most_docs: int,
-    postings: DataFrame | None = None,
-    removed: DataFrame | None = None,
-    for_refreshes: bool = False,
-) -> Written:
-    """Save documents, their postings, which are built unless given, and their vocabulary less ``removed``."""
-    spec, n_indexes = specs[0], len(specs)
-    kept = docs if spec.content else indexing.without_content(docs, specs)
-    saved_docs, n_docs = _write(root, kept, "doc_key", most_docs, n_indexes)
-    if postings is None:
-        # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
-        postings = indexing.build_postings(saved_docs.read(root) if spec.content and n_indexes == 1 else docs, specs)
-    stored = postings if spec.frequencies else postings.drop("tf", "max_tf")
-    segment = {"docs": saved_docs, "postings": _write(root, stored, "term", max(n_docs), n_indexes)[0]}
-
-    postings = segment["postings"].read(root)
-    vocabulary = indexing.build_vocabulary(indexing.reduce_postings(postings, spec), specs, removed)
-    segment["vocabulary"], n_tokens = _write(root, vocabulary, "term", max(n_docs), n_indexes, counted="tf")
-    if for_refreshes and not spec.content:
-        segment["doc_terms"] = _write_doc_terms(root, postings, max(n_docs), n_indexes)
-    return Written(segment, n_docs, n_tokens)
-
-
-def merge_segments(root: Folder, segments: Sequence[Segment], spec: IndexSpec) -> Segment:
+def merge_segments(root: Folder, segments: Sequence[Segment], spec: IndexSpec, first_number: int) -> Written:
     """Rewrite consecutive segments as one that can take their place."""
-    n_docs = current_rows(root, segments, "docs").count()
-    merged = {
-        "docs": Files.write(root, current_rows(root, segments, "docs"), "doc_key", n_docs)[0],
-        "postings": Files.write(root, current_rows(root, segments, "postings"), "term", n_docs)[0],
-        "vocabulary": Files.write(root, current_vocabulary(root, segments, spec), "term", n_docs)[0],
-    }
-    if "doc_terms" in segments[-1]:
-        merged["doc_terms"] = _write_doc_terms(root, merged["postings"].read(root), n_docs)
+    docs = current_rows(root, segments, "docs")
+    replaced = None
     if "replaces" in segments[0]:
-        keys = unite(segment["replaces"].read(root) for segment in segments).distinct()
-        merged["replaces"] = Files.write(root, keys, "doc_key", n_docs)[0]
-    return merged
-
-
-def share_of(root: Folder, segment: Segment, number: int) -> Segment:
-    """One index's part of a segment that may have been written for several."""
-    own = {}
-    for table, files in segment.items():
-        fields = [field for field in files.schema["fields"] if field["name"] != INDEX_NUMBER]
-        path = files.path if fields == files.schema["fields"] else f"{files.path}/{INDEX_NUMBER}={number}"
-        root.make(path)
-        own[table] = replace(files, path=path, schema={**files.schema, "fields": fields})
-    return own
-
-
-def _write_doc_terms(root: Folder, postings: DataFrame, n_docs: int, n_indexes: int = 1) -> Files:
-    counts = postings.drop("positions", "lang", "doc_rank", "n_tokens", "max_tf")
-    return _write(root, counts, "doc_key", n_docs, n_indexes)[0]
-
-
-def _write(
-    root: Folder, rows: DataFrame, by: str, n_docs: int, n_indexes: int, counted: str = "1"
-) -> tuple[Files, list[int]]:
-    """Write a table of one or several indexes and, in the same job, add up ``counted`` for each of them."""
-    owners = [f"{INDEX_NUMBER} = {number}" for number in range(n_indexes)] if n_indexes > 1 else ["true"]
-    sums = {f"sum_{n}": F.expr(f"sum(IF({owner}, {counted}, 0))") for n, owner in enumerate(owners)}
-    files, taken = Files.write(root, rows, by, n_docs, [INDEX_NUMBER] if n_indexes > 1 else [], **sums)
-    return files, [taken[name] or 0 for name in sums]
+        # Of the numbers that a key has had, only the oldest can lie outside these segments.
+        all_replaced = unite(segment["replaces"].read(root) for segment in segments)
+        replaced = all_replaced.groupBy("doc_key").agg(F.min(DOC_NUMBER).alias(DOC_NUMBER))
+    else:
+        first_number = 0
+    writer = SegmentWriter(root, [spec], first_number, for_refreshes="doc_terms" in segments[-1])
+    return writer.write(
+        docs,
+        docs.count(),
+        postings=current_rows(root, segments, "postings"),
+        vocabulary=current_vocabulary(root, segments, spec),
+        replaced=replaced,
+    )[0]
+
+
+class SegmentWriter:
+    """Writes one segment for each of some indexes, all in the same jobs. Independent tables go side by side."""
+
+    def __init__(self, root: Folder, specs: Sequence[IndexSpec], first_number: int = 0, *, for_refreshes: bool = False):
+        self._root, self._specs, self._spec = root, specs, specs[0]
+        self._first_number = first_number
+        self._lists_doc_terms = for_refreshes and not self._spec.content
+        self._owner = [INDEX_NUMBER] if len(specs) > 1 else []
+        self._segments: list[Segment] = [{} for _ in specs]
+
+    def write(
+        self,
+        docs: DataFrame,
+        most_docs: int,
+        *,
+        postings: DataFrame | None = None,
+        vocabulary: DataFrame | None = None,
+        replaced: DataFrame | None = None,
+        removed: DataFrame | None = None,
+    ) -> list[Written]:
+        """Save documents and all that is derived from them. ``postings`` and ``vocabulary`` are built unless given.
+
+        For a refresh, ``replaced`` has the older rows of ``docs`` that go out of date, and ``removed`` their postings.
+        """
+        spec, specs = self._spec, self._specs
+        kept = docs if spec.content else indexing.without_content(docs, specs)
+        order = Order("doc_key", page_rows=KEYS_PER_PAGE, first_number=self._first_number)
+        saved, figures = self._save("docs", kept, order, most_docs, last=F.max(DOC_NUMBER), **self._sums("1"))
+        last_number = figures.pop("last")
+        n_docs = [count or 0 for count in figures.values()]
+        if postings is None:
+            # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
+            postings = indexing.build_postings(saved() if spec.content and len(specs) == 1 else docs, specs)
+
+        steps = [partial(self._write_terms, postings, vocabulary, removed, n_docs)]
+        if self._columns(Tag):
+            steps.append(partial(self._write_tags, saved(), sum(n_docs)))
+        if self._columns(Numeric) or self._columns(Geo):
+            steps.append(partial(self._write_ordered_copies, saved(), sum(n_docs)))
+        if replaced is not None:
+            numbered_keys = replaced.select("doc_key", DOC_NUMBER)
+            by_key = Order("doc_key", page_rows=KEYS_PER_PAGE)
+            steps.append(partial(self._save, "replaces", numbered_keys, by_key, most_docs))
+        n_tokens, *_ = side_by_side(self._root.spark, steps)
+
+        # A block of a bitset never spans two segments.
+        next_number = ((last_number or self._first_number) // bitsets.BLOCK_DOCS + 1) * bitsets.BLOCK_DOCS
+        return [Written(*own, next_number) for own in zip(self._segments, n_docs, n_tokens)]
+
+    def _write_terms(
+        self, postings: DataFrame, vocabulary: DataFrame | None, removed: DataFrame | None, n_docs: list[int]
+    ) -> list[int]:
+        """Save the postings and what follows from them. Returns the tokens that each index gains."""
+        spec, specs = self._spec, self._specs
+        stored = postings if spec.frequencies else postings.drop("tf", "max_tf")
+        files = Files.write_bucketed(self._root, stored, Order("term", ["doc_key"], self._owner), max(n_docs))
+        self._note("postings", files)
+        postings = files.read(self._root)
+        if vocabulary is None:
+            vocabulary = indexing.build_vocabulary(indexing.reduce_postings(postings, spec), specs, removed)
+        figures = {"n_postings": F.sum(F.abs("df")), **self._sums("tf")}
+        terms, figures = self._save("vocabulary", vocabulary, Order("term"), sum(n_docs), **figures)
+        terms_per_doc = (figures.pop("n_postings") or 0) // max(sum(n_docs), 1) + 1
+
+        steps = []
+        if self._lists_doc_terms:
+            counts = postings.drop("positions", "lang", "doc_rank", "n_tokens", "max_tf")
+            by_key = Order("doc_key", page_rows=KEYS_PER_PAGE * terms_per_doc)
+            steps.append(partial(self._save, "doc_terms", counts, by_key, sum(n_docs)))
+        if any(map(has_forms, specs)):
+            steps.append(lambda: self._save("forms", build_forms(terms(), specs), Order("form"), sum(n_docs)))
+        if spec.bitsets:
+            steps.append(partial(self._write_bitsets, postings, sum(n_docs)))
+        side_by_side(self._root.spark, steps)
+        return [count or 0 for count in figures.values()]
+
+    def _write_bitsets(self, postings: DataFrame, n_docs: int) -> None:
+        numbers = unite(
+            segment["docs"].read(self._root).select("doc_key", DOC_NUMBER, F.lit(number).alias(INDEX_NUMBER))
+            for number, segment in enumerate(self._segments)
+        )
+        numbered = postings.join(numbers, [*self._owner, "doc_key"])
+        self._save("bitsets", bitsets.build(numbered, *self._owner, "term"), Order("term"), n_docs)
+
+    def _write_tags(self, docs: DataFrame, n_docs: int) -> None:
+        def terms(column: str) -> Column:
+            return F.transform(F.nvl(column, F.array()), lambda tag: tag_term(column, tag))
+
+        carried = docs.select(*self._owner, DOC_NUMBER, F.concat(*map(terms, self._columns(Tag))).alias("term"))
+        sets = bitsets.build(carried.withColumn("term", F.explode("term")), *self._owner, "term")
+        self._save("tags", sets, Order("term", page_rows=4 * KEYS_PER_PAGE), n_docs)
+
+    def _write_ordered_copies(self, docs: DataFrame, n_docs: int) -> None:
+        """One write makes the copies for all numbers and points of all indexes, each in a subfolder."""
+        values = {name: F.col(name) + 0.0 for name in self._columns(Numeric)}
+        values |= {name: z_order(F.col(name)).cast("double") for name in self._columns(Geo)}
+        owner = F.col(INDEX_NUMBER) if self._owner else F.lit(0)
+        copies = (
+            F.struct(F.concat(owner, F.lit(name)).alias(_COPY), value.alias(ORDER_VALUE))
+            for name, value in values.items()
+        )
+        # Integers are sorted by as they were stored.
+        numbers = {field.name for spec in self._specs for field in spec.declared(Numeric)}
+        integers = [sql_name(name) for name in sorted(numbers) if indexing.has_type(docs, name, T.IntegralType)]
+        parsed = [name for kind in (Tag, Numeric, Geo) for name in self._columns(kind, IndexSpec.declared)]
+        rows = docs.select("doc_key", *parsed, *integers, F.inline(F.array(*copies))).dropna(subset=[ORDER_VALUE])
+        order = Order(ORDER_VALUE, ["doc_key"], [_COPY], page_rows=8 * KEYS_PER_PAGE)
+        files, _ = Files.write(self._root, rows, order, n_docs)
+        for number, (spec, segment) in enumerate(zip(self._specs, self._segments)):
+            for field in (*spec.searchable(Numeric), *spec.searchable(Geo)):
+                name = indexing.parsed_column(spec, field)
+                segment[name] = files.part(self._root, _COPY, f"{number}{name}")
+
+    def _save(
+        self, table: str, rows: DataFrame, order: Order, n_docs: int, **figures: Column
+    ) -> tuple[Callable[[], DataFrame], dict]:
+        """Write an ordered table. Returns a way to read it back, and the figures."""
+        files, taken = Files.write(self._root, rows, replace(order, parted_by=self._owner), n_docs, **figures)
+        self._note(table, files)
+        return partial(files.read, self._root), {name: taken[name] for name in figures}
+
+    def _note(self, table: str, files: Files) -> None:
+        for number, segment in enumerate(self._segments):
+            segment[table] = files.part(self._root, INDEX_NUMBER, number) if self._owner else files
+
+    def _sums(self, counted: str) -> dict[str, Column]:
+        """The sum of an SQL expression for each index."""
+        owners = [f"{INDEX_NUMBER} = {number}" for number in range(len(self._specs))] if self._owner else ["true"]
+        return {f"sum_{n}": F.expr(f"sum(IF({owner}, {counted}, 0))") for n, owner in enumerate(owners)}
+
+    def _columns(self, kind: type[Field], fields: Callable = IndexSpec.searchable) -> list[str]:
+        """The parsed columns of one type in any of the indexes."""
+        return sorted({indexing.parsed_column(spec, field) for spec in self._specs for field in fields(spec, kind)})

@@ -21,8 +21,9 @@ from termloom.operators import records
 from termloom.operators.joins import unite
 from termloom.sources import retention
 from termloom.sources.files import Folder
-from termloom.sources.layout import ALL_TERMS, Files, KeyFilter, ValueFilter
+from termloom.sources.layout import KEYS_PER_PAGE, Files, Order
 from termloom.sources.scratch import measure
+from termloom.sources.selection import ALL_TERMS, KeyFilter, ValueFilter
 
 
 class Version:
@@ -170,7 +171,7 @@ class Table(_Pieces):
 
 
 class ChangeLog(_Pieces):
-    """Rows with a ``doc_key`` and a ``seq``, laid out so that those of a few keys are cheap to read."""
+    """Rows with a ``doc_key`` and a ``seq``, laid out so that those of any batch of keys are cheap to read."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         super().__init__(spark, root)
@@ -206,7 +207,8 @@ class ChangeLog(_Pieces):
         return unite(frames) if frames else self.spark.read.schema(self._schema).parquet()
 
     def _commit(self, version: Version, rows: DataFrame, n_keys: int, kept: list[dict]) -> None:
-        files, figures = Files.write(self.root, rows, "doc_key", n_keys, highest=F.max("seq"))
+        order = Order("doc_key", page_rows=2 * KEYS_PER_PAGE)
+        files, figures = Files.write(self.root, rows, order, n_keys, highest=F.max("seq"))
         pieces = [*kept, {"files": vars(files), "n_keys": n_keys}]
         highest = max(figures["highest"] or 0, (version.state or {}).get("highest_seq", 0))
         folders = [piece["files"]["path"] for piece in pieces]

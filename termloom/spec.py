@@ -15,6 +15,9 @@ from termloom.functions.phonetic import MATCHERS
 from termloom.functions.snippets import Formatter, Highlight, Summarize
 from termloom.functions.text import CHINESE, Analyzer, Cutter, Language
 
+# The largest edit distance of a fuzzy word.
+MAX_TYPOS = 3
+
 
 @dataclass(frozen=True)
 class Field:
@@ -107,6 +110,8 @@ class IndexSpec:
         field_identity: Keep the field that a term came from. Field weights and restrictions need it.
         frequencies: Keep how often a term occurs in a document; otherwise it counts once.
         content: Keep a copy of the documents to return; otherwise only their keys and sort values.
+        typos: Save the forms that find terms within this many edits. Otherwise a fuzzy word reads the whole vocabulary.
+        bitsets: Save each term's documents as bitmaps too, from which Boolean totals are counted without the postings.
     """
 
     name: str
@@ -125,6 +130,8 @@ class IndexSpec:
     field_identity: bool = True
     frequencies: bool = True
     content: bool = True
+    typos: int = 0
+    bitsets: bool = False
 
     def __post_init__(self):
         if not isinstance(self.name, str) or not self.name:
@@ -136,6 +143,8 @@ class IndexSpec:
             raise InvalidDefinition(f"unsupported language {self.language!r}")
         if not 0 <= self.rank <= 1:
             raise InvalidDefinition("the default rank must lie from 0 to 1")
+        if self.typos not in range(MAX_TYPOS + 1):
+            raise InvalidDefinition(f"forms can be saved for 0 to {MAX_TYPOS} typing errors")
         object.__setattr__(self, "language", language.name)
         object.__setattr__(self, "fields", tuple(self.fields))
         object.__setattr__(self, "prefixes", tuple(self.prefixes))

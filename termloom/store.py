@@ -1,11 +1,10 @@
 """Documents and the indexes that follow them, behind one object."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,16 +15,14 @@ from termloom.operators import codec, keyspace
 from termloom.operators.indexing import fields_kept, has_prefix, is_untyped
 from termloom.operators.rejects import lacks_key
 from termloom.plans.search import SearchRequest, count, search
+from termloom.session import side_by_side
 from termloom.sources.catalog import Catalog
-from termloom.sources.layout import KeyFilter
 from termloom.sources.retention import DEFAULT_GRACE, Reclaimed
 from termloom.sources.scratch import materialize
+from termloom.sources.selection import KeyFilter
 from termloom.sources.tables import ChangeLog
 from termloom.spec import IndexSpec
 
-# Work on one index is a chain of mostly small jobs, so this many indexes are served side by side.
-_INDEXES_AT_ONCE = 8
-
 
 class SearchResult(NamedTuple):
     """The number of all hits, and the requested page of them."""
@@ -42,7 +39,7 @@ class DocumentStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark, self.root = spark, str(root)
         self.catalog = Catalog(spark, f"{root}/catalog")
         self._cells = ChangeLog(spark, f"{root}/cells", keyspace.CELL_SCHEMA)
 
@@ -117,6 +114,10 @@ class DocumentStore:
         cells, indexes = self._cells.reclaim(grace), self.catalog.reclaim(grace)
         return Reclaimed(cells.removed + indexes.removed, cells.left + indexes.left)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither the keyspace nor an index uses. Deleted documents may still lie in them."""
+        return self._cells.unused_folders() + self.catalog.unused_folders()
+
     def search(
         self,
         index_name: str,
@@ -147,6 +148,4 @@ class DocumentStore:
         self._cells.compact(keyspace.compact_cells)
 
     def _for_each_index(self, work: Callable[[str], object], names: Sequence[str]) -> None:
-        with ThreadPoolExecutor(_INDEXES_AT_ONCE) as pool:
-            for running in [pool.submit(inheritable_thread_target(self.spark)(work), name) for name in names]:
-                running.result()
+        side_by_side(self.spark, [partial(work, name) for name in names])

@@ -16,6 +16,7 @@ LARGE_SCALE = {
     settings.PUSHDOWN_TERMS.key: 0,
     settings.KEY_ROWS.key: 4,
     settings.CELL_POINTS.key: 2,
+    settings.ORDERED_DOCS.key: 30,
     settings.BUCKET_DOCS.key: 40,
     settings.MAX_SEGMENTS.key: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,

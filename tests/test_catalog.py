@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom import Catalog, ScanIndex, SearchRequest, Table, find
 from termloom.errors import ConcurrentWrite, IndexExists, InvalidRequest, UnknownIndex, UnknownTable
 from termloom.sources.files import Folder
-from termloom.sources.layout import TermFilter
+from termloom.sources.selection import TermFilter
 from termloom.sources.tables import Version, merge_start
 from tests.support import plan_of, rows_of
 from tests.towns import PLAIN_SPEC, ROWS, SPEC, towns

@@ -1,5 +1,6 @@
 """What operations read and materialize must follow what they are asked, not the size of the collection."""
 
+import random
 import re
 from dataclasses import replace
 
@@ -75,6 +76,32 @@ def test_one_write_reads_about_as_much_in_a_store_ten_times_larger(spark, tmp_pa
     assert 0 < read[1] < 2 * read[0] and read[1] < 5_000, read
 
 
+@pytest.fixture(scope="module")
+def stores(spark, tmp_path_factory):
+    """Stores by size, each with an index that keeps content and one that does not. Their keys arrive in no order."""
+    stores = {n_docs: DocumentStore(spark, tmp_path_factory.mktemp("store")) for n_docs in (20_000, 200_000)}
+    for n_docs, store in stores.items():
+        store.put(numbered(spark, n_docs).repartition(5))
+        store.create_index(SPEC)
+        store.create_index(replace(SPEC, name="lean", content=False))
+    return stores
+
+
+@pytest.mark.parametrize("spacing", ["clustered", "scattered"])
+def test_a_thousand_writes_read_about_as_much_in_a_store_ten_times_larger(spark, stores, tmp_path, spacing):
+    read = []
+    for n_docs, store in stores.items():
+        numbers = range(7000, 8000) if spacing == "clustered" else random.Random(0).sample(range(n_docs), 1000)
+        with event_log(spark, tmp_path / f"events-{n_docs}") as log:
+            store.put(local_table(spark, [(f"doc:{n:05d}", spacing) for n in numbers], "doc_key string, body string"))
+            read.append(log.take_records_read())
+        for index in map(store.catalog.open, ("docs", "lean")):
+            counts = dict(index.vocabulary().where("NOT startswith(term, 'own')").select("term", "df").collect())
+            assert counts[spacing] == 1000
+            assert sum(counts.get(term, 0) for term in ("common", "clustered", "scattered")) == index.n_docs == n_docs
+    assert 0 < read[1] < 2 * read[0], read
+
+
 def test_a_write_outside_an_index_leaves_it_alone(spark, tmp_path):
     store = DocumentStore(spark, tmp_path)
     store.create_index(replace(SPEC, prefixes=("town:",)))
@@ -119,6 +146,22 @@ def test_searches_without_conditions_materialize_only_their_pages(spark, catalog
     assert len(documents_in(checkpoints)) == len(expected) + n_distinct_page_rows
 
 
+def test_searches_that_only_exclude_share_one_pass_over_the_documents(spark, catalog_folder, tmp_path):
+    options = ["'rare own' || id AS exclude_text", "IF(id % 2 = 0, 'size', NULL) AS sort_field", "true AS sort_desc"]
+    searches = spark.range(1000).selectExpr("id AS query_id", "1 AS page_offset", "2 AS page_size", *options)
+    with event_log(spark, tmp_path) as log:
+        pages = run_searches(Catalog(spark, catalog_folder).open(SPEC.name), searches, returnable=["body"]).pages
+        found = rows_of(pages, "query_id", "place", "doc_key", "total")
+        tasks = [task["Task Metrics"] for task in log.take("TaskEnd")]
+    expected = []
+    for n in range(1000):
+        hits = sorted((doc for doc in range(1000) if doc != n and doc % 100), reverse=n % 2 == 0)
+        expected += [(n, place, f"doc:{hits[place - 1]:05d}", len(hits)) for place in (2, 3)]
+    assert found == sorted(expected, key=repr)
+    moved = (t["Input Metrics"]["Records Read"] + t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks)
+    assert sum(moved) < 200_000
+
+
 def test_one_deep_page_sends_only_its_own_hits_through_a_full_sort(spark, checkpoints):
     hits = spark.range(40_000).selectExpr("id % 2 AS query_id", "id AS doc_key")
     wanted = [(1, 0, 15_000, 1), (2, 1, 0, 1), (3, 1, 500, 1)]

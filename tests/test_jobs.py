@@ -20,13 +20,16 @@ STATED = {
 }
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+USERS_OWN_CODE = {"rerank_with_model": {"EvalPython"}}
 
 BAD_RECORDS = {"bad_key", "no_value"}
 BAD_CIRCLES = {"bad_centre", "bad_radius", "bad_unit", "negative_paging"}
 REASONS = {
     **dict.fromkeys(("put_merge", "put_replace", "doc_encode", "city_index_lifecycle"), BAD_RECORDS),
-    **dict.fromkeys(("apply_changes", "catalog_purge_reclaim"), {"bad_op", *BAD_RECORDS}),
+    "browse_updated_index": BAD_RECORDS,
+    **dict.fromkeys(("apply_changes", "catalog_purge_reclaim", "temporary_indexes"), {"bad_op", *BAD_RECORDS}),
     **dict.fromkeys(("search_nearby_batch", "search_places_batch"), BAD_CIRCLES),
+    "search_tolerant_log": BAD_CIRCLES - {"negative_paging"},
     "search_batch": {"no_index_name", "negative_paging"},
     "search_boolean_batch": {"negative_paging"},
     "index_catalog_build": {"no_index_name"},
@@ -87,7 +90,7 @@ def test_job_returns_what_its_sql_states(runs, inputs, name, tables):
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(inputs[tables][1], STATED[name]))
     steps = runs.unscalable_steps(name, tables)
-    assert steps and not any(steps)
+    assert steps and {step for plan in steps for step in plan} == USERS_OWN_CODE.get(name, set())
 
 
 @pytest.mark.parametrize(("name", "tables"), [(name, "odd") for name in REASONS])

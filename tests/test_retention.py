@@ -6,9 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from termloom import DocumentStore, IndexSpec, SearchRequest, Table, Text
+from termloom.jobs.indexes import catalog_purge_reclaim
+from termloom.jobs.indexes_sql import CATALOG_PURGE_RECLAIM
+from termloom.sources import files
 from termloom.sources.files import Folder
 from termloom.sources.scratch import local_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def is_on_disk(word: str, folder: Path) -> bool:
@@ -41,3 +44,20 @@ def test_only_folders_that_this_run_wrote_are_removed(spark, tmp_path):
     assert left == [str(foreign)] == table.unused_folders()
     assert not any(Folder(spark, tmp_path).remove_own(name) for name in ("versions", "data", "", ".."))
     assert table.read().count() == 2
+
+
+def test_a_purge_that_a_new_process_completes_lists_what_it_leaves(spark, odd_dir, tmp_path, monkeypatch):
+    def crash(store, grace):
+        raise RuntimeError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(DocumentStore, "reclaim", crash)
+        catalog_purge_reclaim(spark, odd_dir, tmp_path)
+    # All that a process remembers of its own folders is this set.
+    monkeypatch.setattr(files, "_OWN_FOLDERS", set())
+    with pytest.warns(UserWarning, match="incomplete"):
+        held = catalog_purge_reclaim(spark, odd_dir, tmp_path)
+    assert_same_rows(held.toArrow(), run_sql(odd_dir, CATALOG_PURGE_RECLAIM))
+    unused = DocumentStore(spark, tmp_path).unused_folders()
+    listed = dict(Table(spark, tmp_path / "left_behind").read().collect())
+    assert unused and listed == dict.fromkeys(unused, "other_run")

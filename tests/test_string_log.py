@@ -41,12 +41,28 @@ TOWNS_FOUND = {
     "@size:[900 50]": set(),
     "-@size:[-inf +inf]": {3},
     " old  @size:[(900 inf] | @tags:{sea} ": {1, 2},
+    "%harbor%": {1, 3},
+    "%%harbor%% -%quit%": {1, 2},
+    "@name|about:%%%lightmoosy%%%": {1},
+    "%to%": {2},
+    "market ~quiet": {2},
+    "~quiet": {1, 2, 3, 4},
+    "~the": {1, 2, 3, 4},
+    "old ~(quiet hills)": {1, 2, 3},
+    "*": {1, 2, 3, 4},
+    "@spot:[10 50 10 km]": {1, 2},
+    "@spot:[1.0E1 +50. 0 m] | quiet": {1, 3},
+    "-@spot:[10 50 1 mi]": {2, 3, 4},
+    "old @spot:[10 50 900 km] @spot:[11 50 1000 ft]": {3},
+    "-(-old | -@spot:[10 50 10 km]) @tags:{market}": {2},
+    "@size:[1e3 1e5]": {2},
     "": set(),
     "  ": set(),
     None: set(),
 }
-MALFORMED = ['"old', "(old", "old)", ")old(", "()", "old |", "| old", "old || boat", "old -", "*", "@mayor:old"]
+MALFORMED = ['"old', "(old", "old)", ")old(", "()", "old |", "| old", "old || boat", "old -", "old ~", "@mayor:old"]
 MALFORMED += ["@name:", "@tags:{old", "@tags:old", "@name:{old}", "@size:[1]", "@size:[1 many]", "old-boat"]
+MALFORMED += ["%old", "%%%%old%%%%", "@spot:[181 0 1 m]", "@spot:[0 0 -1 m]", "@spot:[0 0 1 yd]", "@size:[0 0 1 m]"]
 
 
 def requests_for(spark, strings):
@@ -69,6 +85,7 @@ def test_malformed_strings_are_set_aside_once(spark):
 def test_scores_are_those_of_single_searches(spark):
     index = ScanIndex(SPEC, towns(spark))
     strings = ["harbour harb* -market", "@name:harbour | @about:harbour | @size:[0 99]"]
+    strings += ["%harbor% ~boats @spot:[10 50 99 km]", "~quiet ~(old market)", "market | -quiet"]
     expected = [
         (number, row.place, row.doc_key, pytest.approx(row.score), row.total)
         for number, text in enumerate(strings)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from termloom import Table
 from termloom.jobs import matching, requests, tuning
 from tests.odd_tables import write_tables
 from tests.support import rows_of
@@ -67,6 +68,20 @@ def test_chinese_searches(spark, tmp_path):
     ]
 
 
+def test_chinese_searches_cover_all_articles_and_refuse_unknown_languages(spark, tmp_path):
+    searches = {"query_text": "harbour", "lang": " EN "}, {"query_text": "harbour", "lang": "elvish"}
+    (tmp_path / "tables").mkdir()
+    hits = matching.search_chinese(spark, dataset(tmp_path / "tables", *searches), tmp_path)
+    assert rows_of(hits, "search_id", "doc_key") == [(0, "b")]
+    assert rows_of(Table(spark, tmp_path / "rejects").read(), "search_id", "reason") == [(1, "unsupported_language")]
+
+
+def test_a_very_long_stop_list(spark, tmp_path):
+    stop_words = [{"word": word} for word in ("old", *(f"stop{number}" for number in range(10_000)))]
+    folder = dataset(tmp_path, {"query_text": "old"}, {"query_text": "stop9999 harbour"}, stop_words=stop_words)
+    assert rows_of(matching.match_and(spark, folder), "search_id", "doc_key") == [(1, "b")]
+
+
 def test_expansions_come_from_distinct_texts(spark, tmp_path):
     bodies = ["sea salt 1", "sea salt 2", "3 salt of the sea", "sea", "land", *["hot news"] * 5]
     articles = [{"doc_key": str(number), "body": body} for number, body in enumerate(bodies)]
