@@ -1,28 +1,32 @@
 """Language identification in two steps: first the family, then the language within it.
 
-At both levels, each pair of rivals has its own linear support vector machine over hashed byte trigrams. Close relatives
-are thus told apart by a machine that has seen nothing but those two.
+At each level, each pair of rivals has its own linear support vector machine over hashed byte trigrams. Close relatives
+are thus told apart by a machine that has seen nothing but those two. Where there are too many rivals, those that look
+alike are grouped under a further level, so the model grows only in proportion to the languages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom import settings
 from termloom.llm.arrays import Ragged, by_bytes, whole
 from termloom.llm.sampling import label_counts, sample_by_label
 from termloom.sources.scratch import local_table
 
 UNDETERMINED = "und"
 
-# Groups of related languages, by ISO 639-1 code. Any other language is a family of its own.
+# Groups of related languages, by ISO 639-1 code. Any other language starts as a family of its own.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -35,6 +39,10 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 
+# A language, or a family of languages and of smaller families.
+Kin = str | tuple
+
+_MOST_RIVALS = 12
 _FEATURE_BITS = 12
 _N_FEATURES = 2**_FEATURE_BITS
 _SLICE_BYTES = 256 * 1024
@@ -68,10 +76,10 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A contest between families, and one within each family."""
+    """A contest ``between`` families, and a model ``within`` each; None for a rival that is a single language."""
 
     between: Contest
-    within: tuple[Contest, ...]
+    within: tuple[LanguageModel | None, ...]
 
     def predict(self, text: Column) -> Column:
         """A struct of ``lang`` and ``score`` (0 to 1) for a whole text of any length.
@@ -84,48 +92,49 @@ class LanguageModel:
         def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 parts = by_bytes(texts, _SLICE_BYTES, row_bytes=_N_FEATURES // 4)
-                yield pa.concat_arrays([self._decide(trigram_features(texts[part])) for part in parts])
+                guesses = (self._decide(trigram_features(texts[part])) for part in parts)
+                languages, scores = map(np.concatenate, zip(*guesses))
+                yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang", "score"])
 
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return F.when(_has_letter(text), language(text.cast("string"))).otherwise(unknown) if self.within else unknown
 
-    def _decide(self, features: np.ndarray) -> pa.Array:
+    def _decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         families, scores = self.between.decide(features)
-        languages = np.empty(len(features), object)
+        languages = np.array([rival[0] for rival in self.between.rivals], object)[families]
         for family in np.unique(families):
-            rows, contest = families == family, self.within[family]
-            winners, confidence = contest.decide(features[rows])
-            languages[rows] = [contest.rivals[winner][0] for winner in winners]
-            scores[rows] *= confidence
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
+            if model := self.within[family]:
+                rows = families == family
+                languages[rows], confidence = model._decide(features[rows])
+                scores[rows] *= confidence
+        return languages, scores
 
 
 def fit_languages(
     docs: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     docs_per_side: int = 1000,
-    sample_chars: int = 2048,
+    model_bytes: int = 1024**3,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter; each machine in a task.
 
-    A machine sees at most ``docs_per_side`` texts of each rival, and of each at most ``sample_chars`` characters.
-    A repeated text is used once. With no such rows the model knows no language; with one it always says that one.
-    More than a thousand languages are refused.
+    A machine sees about ``docs_per_side`` whole texts of each rival, shared among its languages. A repeated text is
+    used once, and other columns are ignored. With no such rows the model knows no language; with one it always says
+    that one. A language adds at most 100 KB to the model. More than fit in ``model_bytes`` are refused; the default has
+    room for all that are spoken.
     """
-    excerpt = F.substring("text", 1, sample_chars).alias("text")
-    labelled = docs.where(_has_letter(F.col("text"))).select(F.col("lang").cast("string").alias("label"), excerpt)
-    counts = label_counts(labelled)
+    labelled = docs.where(_has_letter(F.col("text"))).select(F.col("lang").cast("string").alias("label"), "text")
+    counts = label_counts(labelled, most=model_bytes // (_MOST_RIVALS // 2 * 4 * _N_FEATURES))
+    sample = sample_by_label(labelled, counts, docs_per_side, _as_examples)
+
     family_of = {language: (family,) for family, languages in families.items() for language in languages}
-    members: dict[object, list[str]] = {}
+    members: dict[object, list[Kin]] = {}
     for language in counts:
         members.setdefault(family_of.get(language, language), []).append(language)
-    groups = tuple(map(tuple, members.values()))
-    contests = [groups, *(tuple((language,) for language in group) for group in groups)]
-
-    duels = [pair for rivals in contests for pair in combinations(rivals, 2)]
-    trained = _train(duels, sample_by_label(labelled, counts, docs_per_side), docs_per_side) if duels else {}
-    between, *within = (Contest(c, np.float32([trained[pair] for pair in combinations(c, 2)])) for c in contests)
-    return LanguageModel(between, tuple(within))
+    centres = cache(partial(_centres, sample))
+    everything = _family([_family(group, centres) for group in members.values()], centres)
+    duels = list(_duels(everything))
+    return _model(everything, _train(duels, sample, docs_per_side) if duels else {})
 
 
 def trigram_features(column: pa.Array) -> np.ndarray:
@@ -145,28 +154,87 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _train(duels: list[tuple], sample: DataFrame, docs_per_side: int) -> dict[tuple, list[float]]:
+def _as_examples(rows: DataFrame) -> DataFrame:
+    """Put the ``features`` of each whole text, and its ``opening``, in the text's place."""
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        parts = by_bytes(texts, _SLICE_BYTES, row_bytes=_N_FEATURES // 4)
+        return pa.array([row.tobytes() for part in parts for row in np.float16(trigram_features(texts[part]))])
+
+    opening = F.substring("text", 1, _OPENING_CHARS)
+    return rows.withColumns({"features": features("text"), "opening": opening}).drop("text")
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return np.float32(Ragged.of_text(features).values.view(np.float16).reshape(-1, _N_FEATURES))
+
+
+def _centres(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The mean features of each language."""
+
+    def centre(rows: pa.Table) -> pa.Table:
+        return pa.table({"label": rows["label"][:1], "centre": [_matrix(rows["features"]).mean(axis=0).tobytes()]})
+
+    centres = sample.groupBy("label").applyInArrow(centre, "label string, centre binary").collect()
+    return {label: np.frombuffer(values, np.float32) for label, values in centres}
+
+
+def _languages(kin: Kin) -> tuple[str, ...]:
+    return (kin,) if isinstance(kin, str) else tuple(sorted(name for member in kin for name in _languages(member)))
+
+
+def _family(members: list[Kin], centres: Callable[[], dict[str, np.ndarray]]) -> tuple:
+    """The members as rivals. While they are too many, the first one left forms a group with those most like it."""
+    while len(members) > _MOST_RIVALS:
+        looks = np.array([sum(map(centres().get, _languages(member))) for member in members])
+        looks /= np.linalg.norm(looks, axis=1, keepdims=True)
+        size = min(math.isqrt(len(members) - 1) + 1, _MOST_RIVALS)
+        left, groups = np.arange(len(members)), []
+        while len(left):
+            alike = np.sort(left[np.argsort(-(looks[left] @ looks[left[0]]), kind="stable")[:size]])
+            groups.append(tuple(members[number] for number in alike))
+            left = np.setdiff1d(left, alike)
+        members = sorted(groups, key=_languages)
+    return tuple(members)
+
+
+def _duels(kin: Kin) -> Iterator[tuple]:
+    if not isinstance(kin, str):
+        yield from combinations(map(_languages, kin), 2)
+        for member in kin:
+            yield from _duels(member)
+
+
+def _model(family: tuple, trained: dict[tuple, np.ndarray]) -> LanguageModel:
+    rivals = tuple(map(_languages, family))
+    within = (_model(member, trained) if len(rival) > 1 else None for member, rival in zip(family, rivals))
+    weights = np.float32([trained[pair] for pair in combinations(rivals, 2)])
+    return LanguageModel(Contest(rivals, weights), tuple(within))
+
+
+def _train(duels: list[tuple], sample: DataFrame, docs_per_side: int) -> dict[tuple, np.ndarray]:
     """The weights of each duel's machine, positive for its first rival."""
+    spark = sample.sparkSession
     sides = [
-        (number, sign, language)
+        (number, sign, language, math.ceil(docs_per_side / len(rival)))
         for number, duel in enumerate(duels)
         for sign, rival in zip((1, -1), duel)
         for language in rival
     ]
-    sides = F.broadcast(local_table(sample.sparkSession, sides, "duel int, sign int, label string"))
-    place = F.row_number().over(Window.partitionBy("duel", "sign").orderBy("draw", "label"))
-    examples = sample.join(sides, "label").repartition(4 * len(duels), "duel").withColumn("place", place)
+    sides = F.broadcast(local_table(spark, sides, "duel int, sign int, label string, quota int"))
+    examples = sample.join(sides, "label").where("draw <= quota")
+    examples = examples.repartitionById(min(len(duels), 4 * settings.parallelism(spark)), "duel")
 
     def train(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("sign", "ascending"), ("place", "ascending")])
-        texts = whole(rows["text"])
-        texts = pa.concat_arrays([texts, pc.utf8_slice_codeunits(texts, 0, _OPENING_CHARS)])
-        weights = _support_vector_machine(trigram_features(texts), np.tile(np.float32(rows["sign"].to_numpy()), 2))
-        return pa.table({"duel": rows["duel"][:1], "weights": pa.array([weights], pa.list_(pa.float32()))})
-
-    examples = examples.where(F.col("place") <= docs_per_side)
-    machines = dict(examples.groupBy("duel").applyInArrow(train, "duel int, weights array<float>").collect())
-    return {duel: machines.get(number, [0.0] * _N_FEATURES) for number, duel in enumerate(duels)}
+        rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])
+        features = np.vstack([_matrix(rows["features"]), trigram_features(whole(rows["opening"]))])
+        weights = _support_vector_machine(features, np.tile(np.float32(rows["sign"].to_numpy()), 2))
+        return pa.table({"duel": rows["duel"][:1], "weights": [np.float32(weights).tobytes()]})
+
+    machines = dict(examples.groupBy("duel").applyInArrow(train, "duel int, weights binary").collect())
+    untrained = bytes(4 * _N_FEATURES)
+    return {duel: np.frombuffer(machines.get(number, untrained), np.float32) for number, duel in enumerate(duels)}
 
 
 def _support_vector_machine(features: np.ndarray, signs: np.ndarray) -> np.ndarray:

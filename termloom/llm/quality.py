@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import Ragged, covered
@@ -23,11 +23,11 @@ from termloom.llm.sampling import label_counts, sample_by_label
 
 _LEVEL = 3
 # Texts are compressed in parts. Deep inside a long one, its own past would outweigh either dictionary.
-_PART_BYTES = 1024
+_PART_BYTES = 512
 # Added to every text's length, so that a byte or two of difference cannot decide about a short one.
-_SMOOTHING_BYTES = 256
+_SMOOTHING_BYTES = 64
 # A dictionary that held more than this share of its texts would memorize them.
-_DICTIONARY_SHARE = 0.05
+_DICTIONARY_SHARE = 0.15
 _SMALLEST_DICTIONARY_BYTES = 512
 _PASSAGE_WORDS = 4
 _FOLDS = 3
@@ -69,24 +69,29 @@ class QualityModel:
         docs: DataFrame,
         labels: DataFrame,
         docs_per_label: int = 2000,
-        sample_chars: int = 4096,
+        bytes_per_label: int = 5 * 1024 * 1024,
         dictionary_bytes: int = 112 * 1024,
     ) -> QualityModel:
         """Learn from ``labels`` (``doc_id``, and ``quality``: 1 good, 0 bad) and the texts that they name.
 
-        At most ``docs_per_label`` documents of each label are used, and of each at most ``sample_chars`` characters.
-        For the curve, each third of them is measured by dictionaries of the other two, and the labels are weighted back
-        to their true shares. Other label values and null ids are ignored, and a repeated text is used once. Without
-        labels every score is 0.5; with only one kind, every score is that kind's smoothed share.
+        Texts are learned whole. Of each label, documents are drawn until there are ``docs_per_label`` or they fill
+        ``bytes_per_label``; one that alone exceeds that is passed over. For the curve, each third of them is measured
+        by dictionaries of the other two, and the labels are weighted back to their true shares.
+
+        Other label values and null ids are ignored. A null text is learned as an empty one, a repeated text once, and
+        an id with both labels under both. Without labels every score is 0.5; with only one kind, every score is that
+        kind's smoothed share.
         """
         labelled = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         labelled = labelled.select("doc_id", F.col("quality").cast("int").alias("label"))
         labelled = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
         counts = label_counts(labelled)
         chosen = F.broadcast(sample_by_label(labelled, counts, docs_per_label))
-        excerpt = F.substring(F.coalesce("text", F.lit("")), 1, sample_chars)
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("label", "draw").agg(F.min(excerpt))
-        sample = sorted(map(tuple, texts.collect()))
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+        size = F.octet_length("text")
+        texts = texts.where(size <= bytes_per_label).groupBy("label", "draw").agg(F.min("text").alias("text"))
+        filled = texts.withColumn("filled", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
+        sample = sorted(map(tuple, filled.where(F.col("filled") <= bytes_per_label).drop("filled").collect()))
         good, bad = (list({text.encode(): None for label, _, text in sample if label == kind}) for kind in (1, 0))
 
         measured_good, measured_bad = [], []

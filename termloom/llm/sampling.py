@@ -1,27 +1,33 @@
 """Bounded, repeatable samples of labelled text, for fitting classifiers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DRAWS = 2**31
-_MOST_LABELS = 1000
 
 
-def label_counts(labelled: DataFrame) -> dict:
-    """The number of rows with each ``label`` that is not null, in order of label."""
-    counts = labelled.where(F.col("label").isNotNull()).groupBy("label").count().limit(_MOST_LABELS + 1).collect()
-    if len(counts) > _MOST_LABELS:
-        raise ValueError(f"a classifier can tell at most {_MOST_LABELS} labels apart")
+def label_counts(labelled: DataFrame, most: int = 2) -> dict:
+    """The number of rows with each ``label`` that is not null, in order of label. More than ``most`` are an error."""
+    counts = labelled.where(F.col("label").isNotNull()).groupBy("label").count().limit(most + 1).collect()
+    if len(counts) > most:
+        raise ValueError(f"there are more than {most} labels")
     return dict(sorted(map(tuple, counts)))
 
 
-def sample_by_label(labelled: DataFrame, counts: dict, per_label: int) -> DataFrame:
+def sample_by_label(
+    labelled: DataFrame, counts: dict, per_label: int, digest: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Up to ``per_label`` distinct rows of each label, numbered from 1 in ``draw``. The rows' hashes choose them.
 
-    Each label is first thinned to about twice that number, so no task meets all rows of a frequent one.
+    Each label is first thinned to about twice that number, so no task meets all rows of a frequent one. ``digest`` can
+    then put something small in the place of large columns, before any row is shuffled.
     """
-    lot = F.pmod(F.xxhash64(*labelled.columns), F.lit(_DRAWS))
     limits = [min(_DRAWS, _DRAWS * (2 * per_label + 32) // count) for count in counts.values()]
     limit = F.try_element_at(F.map_from_arrays(F.lit(list(counts)), F.lit(limits)), "label") if counts else F.lit(0)
-    draw = F.row_number().over(Window.partitionBy("label").orderBy(lot, *labelled.columns))
-    return labelled.where(lot < limit).distinct().withColumn("draw", draw).where(F.col("draw") <= per_label)
+    lot = F.pmod(F.xxhash64(*labelled.columns), F.lit(_DRAWS))
+    thinned = labelled.withColumn("lot", lot).where(F.col("lot") < limit)
+    rows = (digest(thinned) if digest else thinned).distinct()
+    draw = F.row_number().over(Window.partitionBy("label").orderBy("lot", *rows.columns))
+    return rows.withColumn("draw", draw).where(F.col("draw") <= per_label).drop("lot")

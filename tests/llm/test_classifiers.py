@@ -1,8 +1,14 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from termloom.llm.language import fit_languages
+from termloom.llm.language import Contest, LanguageModel, fit_languages
 from termloom.llm.quality import QualityModel
 from termloom.llm.sampling import label_counts, sample_by_label
 from termloom.sources.scratch import local_table
@@ -98,3 +104,82 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     samples = [rows_of(sample_by_label(rows, label_counts(rows), 10)) for rows in (labelled, labelled.repartition(3))]
     assert samples[0] == samples[1]
     assert sorted(label for _, label, _ in samples[0]) == ["common"] * 10 + ["rare"] * 3
+
+
+def test_both_classifiers_learn_what_follows_a_long_shared_header(spark):
+    header = " ".join(prose(random.Random(1), 1200))
+    rows = [(n, f"{header} {text * 5}", good) for n, text, good in labelled_texts(4, 60)]
+    _, texts, labels = zip(*rows)
+    assert [score >= 0.7 for score in scores(spark, fit_quality(spark, rows), texts)] == list(labels)
+
+    languages, texts = zip(*((lang, f"{header} {text * 9}") for lang, text in language_rows(0, 30) if lang < "nb"))
+    taught = documents(spark, enumerate(texts)).withColumn("lang", F.lit(list(languages))[F.col("doc_id")])
+    model = fit_languages(taught.withColumns({name: F.lit(name) for name in ("lot", "features", "opening", "duel")}))
+    assert tuple(language for language, _ in guesses(spark, model, texts)) == languages
+
+
+def test_the_byte_budget_takes_whole_texts_and_passes_over_one_that_exceeds_it(spark):
+    rows = [(1, "x" * 101, 1), (2, "good " * 12, 1), (3, "fine " * 12, 1), (4, "#" * 90, 0)]
+    dictionaries = fit_quality(spark, rows, bytes_per_label=100).dictionaries
+    assert dictionaries.good in (b"good " * 12, b"fine " * 12) and dictionaries.bad == b"#" * 90
+
+
+def test_an_id_with_both_labels_teaches_nothing(spark):
+    model = fit_quality(spark, [(1, "one and the same text", 1), (1, "one and the same text", 0)])
+    assert scores(spark, model, ["one and the same text"]) == [pytest.approx(0.5)]
+
+
+def test_a_score_is_the_curve_of_two_compressed_sizes(spark):
+    model = fit_quality(spark, list(labelled_texts(0, 80)))
+
+    def by_hand(text):
+        data, sizes = (text or "").encode(), []
+        for content in (model.dictionaries.good, model.dictionaries.bad):
+            loaded = zstandard.ZstdCompressionDict(content)
+            compress = zstandard.ZstdCompressor(3, loaded, write_content_size=False, write_dict_id=False).compress
+            sizes.append(sum(len(compress(data[at : at + 512])) for at in range(0, len(data), 512)))
+        bias, per_lead, per_saving = model.curve
+        logit = bias + (per_lead * (sizes[1] - sizes[0]) + per_saving * (len(data) - sizes[0])) / (len(data) + 64)
+        return 1 / (1 + math.exp(-logit))
+
+    texts = [*ODD_TEXTS, *(text for _, text, _ in labelled_texts(1, 12))]
+    assert scores(spark, model, texts) == pytest.approx(list(map(by_hand, texts)))
+
+
+def vote_by_hand(model, text):
+    data = f" {text.lower()} ".encode()
+    trigrams = (int.from_bytes(data[at : at + 3], "little") for at in range(len(data) - 2))
+    counts = Counter(trigram * 0x9E3779B1 % 2**32 >> 20 for trigram in trigrams)
+    leads = {rival: [] for rival in model.between.rivals}
+    for (first, second), weights in zip(combinations(leads, 2), model.between.weights):
+        margin = sum(float(weights[bucket]) * math.sqrt(n / counts.total()) for bucket, n in counts.items())
+        leads[first].append(margin)
+        leads[second].append(-margin)
+    winner = max(leads, key=lambda rival: (sum(lead > 0 for lead in leads[rival]), min(leads[rival], default=0)))
+    below = model.within[model.between.rivals.index(winner)]
+    language, score = vote_by_hand(below, text) if below else (winner[0], 1)
+    return language, score / (1 + math.exp(-4 * min(leads[winner], default=math.inf)))
+
+
+def n_machines(model):
+    return len(model.between.weights) + sum(n_machines(below) for below in model.within if below)
+
+
+def test_two_hundred_languages_make_a_small_model_that_votes_as_by_hand(spark):
+    rng = random.Random(0)
+    syllables = {f"x{n}": ["".join(rng.choices("bdfgklmnprstaeiou", k=3)) for _ in range(5)] for n in range(200)}
+    rows = [(lang, " ".join(prose(rng, 40, own))) for _ in range(4) for lang, own in syllables.items()]
+    model = fit_languages(local_table(spark, rows[200:], "lang string, text string"))
+    assert n_machines(model) <= 6 * 200
+    languages, texts = zip(*rows[:200])
+    found = guesses(spark, model, texts)
+    assert sum(guess == language for (guess, _), language in zip(found, languages)) >= 196
+    by_hand = [vote_by_hand(model, text) for text in texts[:40]]
+    assert found[:40] == [(language, pytest.approx(score, rel=1e-4)) for language, score in by_hand]
+    with pytest.raises(ValueError, match="labels"):
+        fit_languages(local_table(spark, rows, "lang string, text string"), model_bytes=10**6)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    undecided = LanguageModel(Contest((("aa",), ("bb",), ("cc",)), np.zeros((3, 4096), np.float32)), (None,) * 3)
+    assert guesses(spark, undecided, ["text"]) == [("aa", 0.5)]

@@ -27,6 +27,18 @@ def test_a_plan_holds_every_piece(histogram):
     assert sum(n_packs for pattern, n_packs in plan if sum(pattern) <= 8) <= 1
 
 
+@given(st.dictionaries(st.integers(1, 16), st.integers(1, 40)))
+def test_a_plan_fills_its_packs_as_placing_piece_by_piece_would(histogram):
+    packs = []
+    for length in sorted(Counter(histogram).elements(), reverse=True):
+        packs.sort()
+        if packs and packs[0] + length <= 16:
+            packs[0] += length
+        else:
+            packs.append(length)
+    assert sorted(sum(pattern) for pattern, n in plan_packs(histogram, 16) for _ in range(n)) == sorted(packs)
+
+
 def test_the_shortest_pack_is_filled_first():
     assert sorted(plan_packs({7: 1, 5: 1, 2: 1}, 10)) == [((5, 2), 1), ((7,), 1)]
 
