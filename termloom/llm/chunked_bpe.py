@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ class Chunking:
     """How texts are cut: a chunk starts every ``size`` characters and reaches ``overlap`` into the next.
 
     The ``pattern`` must leave no character unmatched, must not look behind a match, and may look at most ``lookahead``
-    characters beyond one. Sizes never change the result.
+    characters beyond one. Sizes never change the result. What counts as a letter or number follows the Unicode version
+    of the ``regex`` package, which may know the very newest characters before other tokenizers do.
     """
 
     pattern: str = SPLIT_PATTERN
@@ -44,12 +46,12 @@ class Chunking:
     def __post_init__(self):
         if not 0 <= self.lookahead < self.overlap <= self.size:
             raise ValueError("the overlap must exceed the lookahead and cannot exceed the chunk size")
-        if regex.compile(self.pattern).groups:
+        if self._compiled.groups:
             raise ValueError("the pattern must not have capturing groups")
 
     def scan(self, chunk: str) -> np.ndarray:
         """0, and the ends of the chunk's pieces as far as the text after the chunk cannot change them."""
-        ends = offsets(np.fromiter(map(len, regex.findall(self.pattern, chunk)), np.int64))
+        ends = offsets(np.fromiter(map(len, self._compiled.findall(chunk, concurrent=False)), np.int64))
         if ends[-1] != len(chunk):
             raise ValueError("the pattern leaves some characters unmatched")
         is_cut_off = len(chunk) == self.size + self.overlap
@@ -72,6 +74,10 @@ class Chunking:
             at = int(ends[-1][-1])
         return np.concatenate(ends)
 
+    @cached_property
+    def _compiled(self) -> regex.Pattern:
+        return regex.compile(self.pattern)
+
 
 class ByteLevelBpe:
     """A tokenizer from a ``.tiktoken`` file of ranks. It has no special tokens: their spellings are ordinary text."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,9 @@ from termloom.llm.arrays import Ragged, ranges, run_bounds
 _SHORT_PIECE_BYTES = 128
 _NO_MERGE = 2**31 - 1
 _INSIDE = -1
+_SLOT_BITS = 20
+# Few enough pieces for the arrays of a step to stay in the processor's cache.
+_PIECES_AT_ONCE = 8192
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +58,8 @@ class RankedVocabulary:
         ids[starts[is_token]] = own_id[is_token]
 
         is_short = sizes <= _SHORT_PIECE_BYTES
-        self._merge_together(ids, starts[~is_token & is_short], sizes[~is_token & is_short])
+        for some in np.array_split(np.flatnonzero(~is_token & is_short), len(sizes) // _PIECES_AT_ONCE + 1):
+            self._merge_together(ids, starts[some], sizes[some])
         for start, size in zip(starts[~is_token & ~is_short], sizes[~is_token & ~is_short]):
             ids[start : start + size] = self._merge_by_heap(ids[start : start + size])
         return Ragged(ids, pieces.bounds).keep(ids != _INSIDE)
@@ -70,9 +75,19 @@ class RankedVocabulary:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
+        found = self._slots[_slot(pairs)]
+        unsure = np.flatnonzero(found < 0)
+        found[unsure] = np.searchsorted(self._pairs, pairs[unsure])
         return np.where(self._pairs[found] == pairs, self._merged[found], _NO_MERGE)
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """For each hash, the place of the only pair that can have it, or -1 if several do."""
+        slots, hashes = np.zeros(2**_SLOT_BITS, np.int32), _slot(self._pairs)
+        slots[hashes] = np.arange(len(hashes))
+        slots[np.bincount(hashes, minlength=len(slots)) > 1] = -1
+        return slots
+
     def _merge_together(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Merge in place. Each step takes the best pair of every piece that has one, and drops the other pieces."""
         at, piece = ranges(starts, sizes), np.repeat(np.arange(len(sizes)), sizes)
@@ -87,7 +102,8 @@ class RankedVocabulary:
             ids[at[left]], ids[at[left + 1]] = rank[left], _INSIDE
             changed, stays = np.zeros(len(at), bool), np.repeat(merging, np.diff(bounds))
             rank[left], changed[left], stays[left + 1] = _NO_MERGE, True, False
-            at, piece, rank, changed = at[stays], piece[stays], rank[stays], changed[stays]
+            kept = np.flatnonzero(stays)
+            at, piece, rank, changed = at[kept], piece[kept], rank[kept], changed[kept]
 
     def _merge_by_heap(self, byte_ids: np.ndarray) -> list[int]:
         """Merge one long piece, as a linked list of tokens with a heap of candidate pairs."""
@@ -115,3 +131,7 @@ class RankedVocabulary:
                 if left:
                     offer(before[left])
         return ids
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _SLOT_BITS).view(np.int64)
