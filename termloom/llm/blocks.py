@@ -1,8 +1,9 @@
 """Documents dealt into blocks of bounded size, for operators that go over the same text several times.
 
 The text is shuffled once. Each pass is a grouped map over the blocks, and within one query Spark feeds all passes from
-that one shuffle. Only keys, excerpts and positions travel between passes. They go in *parcels*: one row per sender and
-receiver, with an array for each column, which saves most of the space that a row per item would take.
+that one shuffle. Only keys, excerpts and positions travel between passes. They go in *parcels*, one row per sender and
+receiver. Where there are many blocks they go by way of relays (see ``termloom.llm.network``), so that parcels stay full
+and their number grows with the blocks and not with its square.
 
 A block's content and order follow from the rows alone, so a position in it means the same in every pass and in every
 attempt of a task.
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from termloom import settings
 from termloom.llm.arrays import Ragged, group_numbers, lists, run_bounds
 from termloom.llm.hashing import mix
+from termloom.llm.network import PARCELS, Network, opened
 
-# The text in one block. A task needs some forty times as much memory; larger blocks mean fewer, fuller parcels.
+# The text in one block. A task needs some forty times as much memory; larger blocks mean fewer relays.
 BLOCK_BYTES = settings.Setting("spark.termloom.blockBytes", 4 * 1024 * 1024)
 
 # The windows of a key with more holders than this are dealt out one by one, by their own content.
@@ -30,9 +32,14 @@ CROWDED_KEY = settings.Setting("spark.termloom.crowdedKey", 4096)
 
 _SMALLEST_BLOCK_BYTES = 512 * 1024
 _ROW_BYTES = 32
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = range(4, 257)
+_TASKS_PER_CORE = 16
+# A block has a receiver for every so many of its bytes.
+_BYTES_PER_RECEIVER = 8192
+_SMALLEST_FAN_OUT = 8
 _SHARDS_PER_BLOCK = 2
 _LARGEST_COUNT = 2**31 - 1
+_TOTALS = "block int, counter int, totals array<int>"
 
 
 @dataclass(frozen=True)
@@ -48,10 +55,17 @@ class Block:
         """One column of all parcels that have it."""
         return pc.list_flatten(self.mail[column]).to_numpy().astype(np.int64)
 
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends that ``Blocks.compare`` found in this block."""
+        parcels = self.mail["repeats"].drop_null()
+        if not len(parcels):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        found = opened(parcels)
+        return found["start"].to_numpy(), found["end"].to_numpy()
+
     def totals(self, keys: np.ndarray) -> np.ndarray:
         """The corpus-wide count of each key that this block gave to ``Blocks.count``."""
-        replies = self.mail.select(["counter", "totals"]).drop_null().sort_by("counter")
-        return pc.list_flatten(replies["totals"]).to_numpy()[self.slots(keys)[1]]
+        return _totals_by_slot(self.mail)[self.slots(keys)[1]]
 
     def slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys are counted in slots: a counter's number and 32 more bits. Returns the slots in use, and each key's."""
@@ -69,21 +83,12 @@ class Block:
         leading, copied = np.flatnonzero(leads), np.flatnonzero(np.bincount(numbers, ~leads)[numbers])
         hashes = np.concatenate([mix(keys[leading]), mix(keys[copied] + np.uint64(self.number + 1))])
         shards = hashes % np.uint64(self.n_blocks * _SHARDS_PER_BLOCK)
-        return self.sign(parcels("shard", shards, items.take(np.concatenate([leading, copied]))))
+        return self.sign(items.take(np.concatenate([leading, copied]))).append_column("to", [shards.astype(np.int32)])
 
     def sign(self, rows: pa.Table) -> pa.Table:
         return rows.append_column("block", pa.array(np.full(len(rows), self.number, np.int32)))
 
 
-def parcels(address: str, receivers: np.ndarray, items: pa.Table) -> pa.Table:
-    """One row per receiver, with its number in the column ``address`` and its items in arrays."""
-    order = np.argsort(receivers, kind="stable")
-    receivers, items = receivers[order].astype(np.int32), items.take(order)
-    bounds = run_bounds(receivers)
-    arrays = {name: lists(bounds, items[name]) for name in items.schema.names}
-    return pa.table({address: receivers[bounds[:-1]], **arrays})
-
-
 class Blocks:
     """The ``doc_id``, ``text`` and ``carried`` columns of ``docs``, dealt evenly by hash."""
 
@@ -95,7 +100,10 @@ class Blocks:
         self.schema = docs.schema.toNullable().toDDL()
         self._block_bytes = BLOCK_BYTES.get(spark)
         self._n_blocks = max(math.ceil(n_bytes / self._block_bytes), to_keep_busy)
-        self._n_tasks = max(math.ceil(self._n_blocks / _BLOCKS_PER_TASK), to_keep_busy)
+        self._fan_out = max(self._block_bytes // _BYTES_PER_RECEIVER, _SMALLEST_FAN_OUT)
+        per_task = self._n_blocks // (_TASKS_PER_CORE * settings.parallelism(spark))
+        per_task = min(max(per_task, _BLOCKS_PER_TASK[0]), _BLOCKS_PER_TASK[-1])
+        self._n_tasks = max(math.ceil(self._n_blocks / per_task), to_keep_busy)
         self._rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._n_blocks)).cast("int"))
 
     def map(self, work: Callable[[Block], pa.Table], schema: str, *mail: DataFrame) -> DataFrame:
@@ -117,56 +125,113 @@ class Blocks:
     def count(self, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray | None]], *mail: DataFrame) -> DataFrame:
         """Count 64-bit keys, with optional weights, over the whole corpus. Returns the mail for ``Block.totals``.
 
-        Each block adds up its own keys first. About one key in ten thousand shares its slot with another, so a total
-        may be too high; it is never too low, and it is the same wherever the key occurs.
+        Each block, and each relay after it, adds up its own keys first, so a frequent key burdens no task. About one
+        key in ten thousand shares its slot with another, so a total may be too high; it is never too low, and it is the
+        same wherever the key occurs.
         """
+        network = Network.of(self._n_blocks, self._fan_out)
 
         def ask(block):
             keys, weights = keys_of(block)
             slots, slot_of_key = block.slots(keys)
-            counts = {"slots": slots.astype(np.int32), "counts": np.bincount(slot_of_key, weights).astype(np.int32)}
-            return block.sign(parcels("counter", slots >> 32, pa.table(counts)))
-
-        def add_up(asked):
-            counts = Ragged.of_lists(asked["counts"])
-            numbers, _ = group_numbers(pc.list_flatten(asked["slots"]))
-            totals = np.minimum(np.bincount(numbers, counts.values), _LARGEST_COUNT).astype(np.int32)
-            return asked.select(["block", "counter"]).append_column("totals", lists(counts.bounds, totals[numbers]))
+            return _questions(network, 0, block.number, slots, np.bincount(slot_of_key, weights))
 
-        asked = self.map(ask, "counter int, slots array<int>, counts array<int>, block int", *mail)
-        return self._grouped(asked, "counter").applyInArrow(add_up, "block int, counter int, totals array<int>")
+        return self._answered(self.map(ask, _question_schema(network, 0), *mail), network, hop=1)
 
-    def compare(self, sent: DataFrame, find: Callable[[pa.Table], tuple[pa.Table, pa.Table]]) -> DataFrame:
-        """Search each shard of ``Block.to_shards`` for repeats. Returns mail with their ``start`` and ``end``.
+    def compare(
+        self, send: Callable[[Block], pa.Table], find: Callable[[pa.Table], tuple[pa.Table, pa.Table]], *mail: DataFrame
+    ) -> DataFrame:
+        """Search each shard for repeats among what blocks ``send`` through ``to_shards``. Returns mail for ``repeats``.
 
         ``find`` takes items and returns the repeats (``block``, ``start``, ``end``) and the items of each content's
         first holder. A shard that outgrows a block is searched in parts, and only those are carried to the next part.
         """
-        block_bytes = self._block_bytes
+        network, block_bytes = Network.of(self._n_blocks * _SHARDS_PER_BLOCK, self._fan_out), self._block_bytes
 
-        def replies(found):
-            return parcels("block", found["block"].to_numpy(), found.select(["start", "end"])).to_batches()
+        def replies(shard, found):
+            return network.post(0, shard, found.rename_columns({"block": "to"})).to_batches()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, room = [], block_bytes
             for batch in batches:
+                shard = batch["node"][0].as_py()
                 if room < 0:
                     found, distinct = find(pa.concat_tables(held))
                     held, room = [distinct], max(block_bytes, distinct.nbytes)
-                    yield from replies(found)
-                held.append(_opened(batch))
+                    yield from replies(shard, found)
+                held.append(opened(batch["items"]).drop_columns("to"))
                 room -= held[-1].nbytes
-            yield from replies(find(pa.concat_tables(held))[0])
+            yield from replies(shard, find(pa.concat_tables(held))[0])
 
-        return self._grouped(sent, "shard").applyInArrow(search, "block int, start array<bigint>, end array<bigint>")
+        sent = self.map(lambda block: network.post(0, block.number, send(block)), PARCELS, *mail)
+        found = self._grouped(self._relayed(sent, network), "node").applyInArrow(search, PARCELS)
+        return self._relayed(found, network).selectExpr("node AS block", "items AS repeats")
+
+    def _relayed(self, parcels: DataFrame, network: Network, hop: int = 1) -> DataFrame:
+        """Pass parcels on from a hop, until they are on their way to their items' addresses."""
+
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from network.post(hop, batch["node"][0].as_py(), opened(batch["items"])).to_batches()
+
+        if hop == network.n_hops:
+            return parcels
+        return self._relayed(self._grouped(parcels, "node").applyInArrow(pass_on, PARCELS), network, hop + 1)
+
+    def _answered(self, questions: DataFrame, network: Network, hop: int) -> DataFrame:
+        """The totals for each row of questions. A relay asks on behalf of its senders and deals the answers back."""
+
+        def add_up(asked):
+            numbers, _ = group_numbers(pc.list_flatten(asked["slots"]))
+            return _answers(asked, _capped(np.bincount(numbers, Ragged.of_lists(asked["counts"]).values))[numbers])
+
+        def ask_on(key, asked):
+            slots, numbers = np.unique(Ragged.of_lists(asked["slots"]).values, return_inverse=True)
+            counts = np.bincount(numbers, Ragged.of_lists(asked["counts"]).values)
+            return _questions(network, hop, key[0].as_py(), slots, counts)
+
+        def deal_back(asked, replies):
+            _, numbers = np.unique(Ragged.of_lists(asked["slots"]).values, return_inverse=True)
+            return _answers(asked, _totals_by_slot(replies)[numbers])
+
+        received = self._grouped(questions, "counter")
+        if hop == network.n_hops:
+            return received.applyInArrow(add_up, _TOTALS)
+        replies = self._answered(received.applyInArrow(ask_on, _question_schema(network, hop)), network, hop + 1)
+        return received.cogroup(self._grouped(replies, "block")).applyInArrow(deal_back, _TOTALS)
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
         """Deal the groups out in turn. By hash, some tasks would get none and others several times their share."""
         return rows.repartitionById(self._n_tasks, key).groupBy(key)
 
 
-def _opened(batch: pa.RecordBatch) -> pa.Table:
-    """The items in parcels for a shard, each with the block that sent it."""
-    names = [name for name in batch.schema.names if name not in ("shard", "block")]
-    senders = np.repeat(batch["block"].to_numpy(), pc.list_value_length(batch[names[0]]).to_numpy())
-    return pa.table({"block": senders, **{name: batch[name].flatten() for name in names}})
+def _question_schema(network: Network, hop: int) -> str:
+    slot = "int" if hop + 1 == network.n_hops else "bigint"
+    return f"counter int, slots array<{slot}>, counts array<int>, block int"
+
+
+def _questions(network: Network, hop: int, sender: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A row for each receiver of some rising slots. At the last hop, its number stands for the slots' upper halves."""
+    receivers = network.next_nodes(hop, sender, slots >> 32)
+    bounds = run_bounds(receivers)
+    return pa.table(
+        {
+            "counter": receivers[bounds[:-1]],
+            "slots": lists(bounds, slots.astype(np.int32 if hop + 1 == network.n_hops else np.int64)),
+            "counts": lists(bounds, _capped(counts)),
+            "block": np.full(len(bounds) - 1, sender, np.int32),
+        }
+    )
+
+
+def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    bounds = Ragged.of_lists(asked["counts"]).bounds
+    return asked.select(["block", "counter"]).append_column("totals", lists(bounds, totals))
+
+
+def _totals_by_slot(replies: pa.Table) -> np.ndarray:
+    return pc.list_flatten(replies.select(["counter", "totals"]).drop_null().sort_by("counter")["totals"]).to_numpy()
+
+
+def _capped(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, _LARGEST_COUNT).astype(np.int32)

@@ -71,13 +71,17 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes of each document lie in 400 that also occur elsewhere, and a digest of the others."""
+    """How many bytes of each document lie in 400 that also occur elsewhere, and the others with their digest.
+
+    A cut may fall inside a character. In ``text``, what is left of such a character becomes U+FFFD.
+    """
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -11,6 +11,8 @@ Streaming every document past every shard would take quadratic time, so shards a
 Hashes only decide where passages meet. The index compares the words themselves.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +25,6 @@ from termloom.llm.hashing import Words, minimizers, window_runs
 
 _GRAM_WORDS = 5
 _LAST_ID = 2**63 - 1
-_PASSAGES = "shard int, passage array<binary>, owner array<bigint>, start array<int>, block int"
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -45,8 +46,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
 
     blocks = Blocks(docs.toDF(*names), *(name for name in names if name.startswith("other_")))
     counts = blocks.count(lambda block: (_passages(Words.of(block.docs["text"]), window)[0], None))
-    sent = blocks.map(lambda block: _send_shared_passages(block, window, crowded), _PASSAGES, counts)
-    repeats = blocks.compare(sent, lambda passages: _find_repeats(passages, window))
+    send = partial(_send_shared_passages, window=window, crowded=crowded)
+    repeats = blocks.compare(send, partial(_find_repeats, window=window), counts)
     cut = blocks.map(_cut_words, f"{blocks.schema}, n_words long, n_removed long", repeats)
     return cut.select(*names, "n_words", "n_removed").toDF(*docs.columns, "n_words", "n_removed")
 
@@ -104,7 +105,7 @@ def _find_repeats(items: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
 
 def _cut_words(block: Block) -> pa.Table:
     words = Words.of(block.docs["text"])
-    removed = covered(len(words.starts), block.received("start"), block.received("end"))
+    removed = covered(len(words.starts), *block.repeats())
     text_ends = np.repeat(words.texts.bounds[1:], np.diff(words.bounds))
     gap_ends = np.minimum(np.append(words.starts, len(words.texts.values))[1:], text_ends)
     gone = covered(len(words.texts.values), words.starts[removed], gap_ends[removed])

@@ -12,13 +12,15 @@ same places. The text from one anchor to the next is a *phrase*.
 3. That leaves the ends of each repeat to be found to the byte. Two overlapping ranks name any core, so windows that
    are not yet covered need only compare their flanks with those around the same core.
 
+In periodic text nearly every byte is an anchor, so long stretches of it are first shortened by whole periods.
 Hashes only decide what is compared; ranks and bytes decide what is equal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ _SHORTEST_LENGTH = 24
 _WINDOWS_AT_ONCE = 1 << 16
 _CORE = ["n_phrases", "head", "tail"]
 _CONTENT = [*_CORE, "n_left", "flanks"]
-_FLANKS = """shard int, n_phrases array<bigint>, head array<bigint>, tail array<bigint>, n_left array<bigint>,
-    flanks array<binary>, start array<bigint>, n_windows array<bigint>, block int"""
+# A stretch is shortened if its period divides one of these. The first leaves little of the commonest periods.
+_PERIODS = (12, 5040)
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -61,8 +63,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     ranks = save(_double_prefixes(phrases, length))
 
     open_counts = blocks.count(lambda block: _RankedCores.of(block, length).to_count(), ranks)
-    sent = blocks.map(lambda block: _send_flanks(block, length, crowded), _FLANKS, ranks, open_counts)
-    ends = blocks.compare(sent, lambda items: _compare_flanks(items, length))
+    send = partial(_send_flanks, length=length, crowded=crowded)
+    ends = blocks.compare(send, partial(_compare_flanks, length=length), ranks, open_counts)
     return blocks.map(lambda block: _cut_bytes(block, length), _RESULT, ranks.where("is_long"), ends)
 
 
@@ -103,6 +105,45 @@ def _rerank(prefixes: DataFrame, keys: list[str]) -> DataFrame:
     return prefixes.join(ranks, keys).drop(*keys)
 
 
+@dataclass(frozen=True)
+class _Shortened:
+    """A block's texts without the inside of long periodic stretches, and for each period where how much was cut.
+
+    What stays of a stretch still has each of its windows twice, so all of it is removed and nothing else changes.
+    """
+
+    texts: Ragged
+    cuts: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, block: Block, length: int) -> _Shortened:
+        texts, cuts = Ragged.of_text(block.docs["text"]), []
+        for period in _PERIODS:
+            starts, sizes = [], []
+            for row in np.flatnonzero(texts.sizes >= length + 3 * period):
+                text = texts.values[texts.bounds[row] : texts.bounds[row + 1]]
+                for start, end in _long_runs(text[period:] == text[:-period], length + 2 * period):
+                    starts.append(texts.bounds[row] + start + 1)
+                    sizes.append((end - start - length - period) // period * period)
+            if starts:
+                starts, sizes = np.array(starts), np.array(sizes)
+                cuts.append((starts - offsets(sizes)[:-1], offsets(sizes)))
+                texts = texts.keep(~covered(len(texts.values), starts, starts + sizes))
+        return cls(texts, cuts)
+
+    def restored(self, positions: np.ndarray) -> np.ndarray:
+        """Where positions lie in the whole texts."""
+        for places, n_cut in reversed(self.cuts):
+            positions = positions + n_cut[np.searchsorted(places, positions)]
+        return positions
+
+
+def _long_runs(marks: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
+    spelled, end = marks.tobytes() + b"\0", 0
+    while (start := spelled.find(b"\1" * shortest, end)) >= 0:
+        yield start, (end := spelled.index(0, start))
+
+
 @dataclass(frozen=True)
 class _Parse:
     """A block's anchors, and its windows in runs that share a core: the phrases from ``first`` up to ``last``."""
@@ -117,7 +158,7 @@ class _Parse:
     @classmethod
     def of(cls, block: Block, length: int) -> _Parse:
         """A core reaches from the anchor that the window's first third chooses to the one that its last third does."""
-        texts, third = Ragged.of_text(block.docs["text"]), length // 3
+        texts, third = _Shortened.of(block, length).texts, length // 3
         choosers, anchors = minimizers(octets(texts.values), third - 7)
         starts, n_windows = window_runs(texts.bounds, length, np.concatenate([choosers, choosers - (length - third)]))
         first, last = (np.searchsorted(choosers, at, side="right") - 1 for at in (starts, starts + length - third))
@@ -244,17 +285,18 @@ def _compare_flanks(items: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:
 def _cut_bytes(block: Block, length: int) -> pa.Table:
     parse = _Parse.of(block, length)
     texts, (starts, ends) = parse.texts, _long_repeats(block, parse)
-    starts, ends = np.append(starts, block.received("start")), np.append(ends, block.received("end"))
+    starts, ends = map(np.append, (starts, ends), block.repeats())
     gone = covered(len(texts.values), starts, ends)
     goes_on = np.append(gone, False) & np.append(False, gone)
     goes_on[texts.bounds] = False
     starts, ends = np.flatnonzero(gone & ~goes_on[:-1]), np.flatnonzero(gone & ~goes_on[1:]) + 1
-    text_starts = texts.bounds[texts.row_at(starts)]
-    spans = pa.StructArray.from_arrays([starts - text_starts, ends - text_starts], ["start", "end"])
+    restored = _Shortened.of(block, length).restored
+    text_starts = restored(texts.bounds[texts.row_at(starts)])
+    spans = pa.StructArray.from_arrays([restored(starts) - text_starts, restored(ends) - text_starts], ["start", "end"])
     return pa.table(
         {
             "doc_id": block.docs["doc_id"],
-            "n_bytes": texts.sizes,
+            "n_bytes": np.diff(restored(texts.bounds)),
             "spans": lists(np.searchsorted(starts, texts.bounds), spans),
             "kept": texts.keep(~gone).to_binary(),
         }

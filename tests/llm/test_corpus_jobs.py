@@ -1,10 +1,14 @@
+import hashlib
 import random
+import struct
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from termloom.llm import jobs, jobs_sql
@@ -13,6 +17,7 @@ from termloom.llm.word_cache import tokenizer_file
 from termloom.sources.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.llm.test_classifiers import labelled_texts
+from tests.llm.test_suffix_dedup import brute_force
 from tests.support import assert_same_rows, rows_of
 
 
@@ -58,6 +63,31 @@ def test_sentence_piece_ids_equal_the_library(spark, sample_dir):
     assert all(row.decodes_back for row in coded)
 
 
+def test_suffix_dedup_reports_what_brute_force_finds(spark, sample_dir):
+    folder = f"{sample_dir.removesuffix('sf0.01')}sf0.001"
+    rows = jobs.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
+        for doc_id, size, spans, kept in brute_force(rows, 400)
+    ]
+    assert any(row[2] for row in expected) and rows_of(jobs.suffix_dedup(spark, folder)) == sorted(expected, key=repr)
+
+
+def test_packing_reports_every_id_once_in_sequences_without_gaps(spark, sample_dir):
+    library, expected = Tokenizer.from_file(tokenizer_file(jobs.BYTE_PAIR_FILE)), []
+    for doc_id, text in jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        pieces = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
+        checksums = {start: zlib.crc32(struct.pack(f"<{len(piece)}I", *piece)) for start, piece in pieces.items()}
+        expected += [(doc_id, start, len(piece), checksums[start], len(ids)) for start, piece in pieces.items()]
+    placed, filled = jobs.packing(spark, sample_dir).orderBy("offset").collect(), Counter()
+    assert sorted(piece[:5] for piece in placed) == sorted(expected)
+    for piece in placed:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= 1024 and filled.total() > 0.99 * 1024 * len(filled)
+
+
 def write_labels(spark, folder, rows):
     labels = local_table(spark, [(doc_id, good) for doc_id, _, good in rows], "doc_id long, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -93,6 +123,44 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces.collect())
 
 
+@pytest.fixture(scope="module")
+def odd_rows():
+    """Null, empty, very long, tied and repeated rows."""
+    rng = random.Random(5)
+    short, long = (" ".join(prose(rng, n_words)) for n_words in (80, 40_000))
+    return [(1, None), (2, ""), (3, long), (4, short), (4, short), (5, short), (None, short), (6, f"{long} more")]
+
+
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        (corpus_pipeline.keep_one_copy, [1, 3, 4, 6]),
+        (corpus_pipeline.keep_one_near_copy, [1, 2, 3, 4, 4, None]),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, 3, 4, 4, 6]),
+    ],
+)
+def test_a_deduplicating_stage_on_odd_rows(spark, odd_rows, stage, survivors):
+    docs = documents(spark, odd_rows)
+    kept = stage(spark, docs, "").orderBy(F.asc_nulls_last("doc_id")).collect()
+    assert [row.doc_id for row in kept] == survivors
+    assert all(list(row[2:]) == docs.columns[2:] for row in kept)
+    assert {row[:2] for row in kept} <= {*odd_rows, (6, "more"), (6, " more")}
+
+
+def test_the_first_and_last_stage_on_odd_rows(spark, odd_rows, tmp_path):
+    labelled = [(100 + doc_id, text, good) for doc_id, text, good in labelled_texts(3, 120)]
+    write_labels(spark, tmp_path, labelled)
+    docs = documents(spark, [*odd_rows, (7, "### " * 50_000), *(row[:2] for row in labelled)])
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).where("doc_id IS NULL OR doc_id < 100")
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert kept.dtypes == docs.dtypes and ids.pop(1, 0) == ids.pop(2, 0)
+    assert ids == {3: 1, 4: 2, 5: 1, None: 1, 6: 1}
+
+    firsts = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows), "").where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in odd_rows)
+    assert {piece.doc_id for piece in firsts if piece.doc_tokens == 1} == {1, 2}
+
+
 def test_an_empty_table_passes_through_the_pipeline(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from termloom.llm.suffix_dedup import remove_repeated_bytes
+from tests.event_log import event_log
 from tests.llm.corpora import documents, prose, tangled_corpus
 
 
@@ -49,3 +50,13 @@ def test_tables_without_repeats(spark):
 def test_a_length_below_the_anchors_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_bytes(documents(spark, []), 5)
+
+
+def test_long_periodic_stretches_make_few_rows(spark, tmp_path):
+    # Made up: stretches of several periods that meet each other, the ends of texts and shorter stretches.
+    texts = ["-" * 1_000_000, f"a{'-' * 436}b{'xyz' * 700}{'zy' * 900}c", f"d{'seven77' * 9000}{'7' * 500}e", "-" * 399]
+    texts += [f"f{'=' * 435}", f"{'=' * 30}g", f"h{'-' * 400}i", f"start{'+' * 9000}", f"start{'+' * 395}end"]
+    with event_log(spark, tmp_path) as log:
+        assert_equals_brute_force(spark, list(enumerate(texts)), 400)
+        written = [task["Task Metrics"]["Output Metrics"]["Records Written"] for task in log.take("TaskEnd")]
+    assert sum(written) < 50_000
