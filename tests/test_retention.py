@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from termloom import DocumentStore, IndexSpec, SearchRequest, Table, Text
 from termloom.jobs.indexes import catalog_purge_reclaim
