@@ -120,15 +120,16 @@ class _Shortened:
         texts, cuts = Ragged.of_text(block.docs["text"]), []
         for period in _PERIODS:
             starts, sizes = [], []
-            for row in np.flatnonzero(texts.sizes >= length + 3 * period):
+            for row in _maybe_periodic(texts, period, length + 2 * period):
                 text = texts.values[texts.bounds[row] : texts.bounds[row + 1]]
                 for start, end in _long_runs(text[period:] == text[:-period], length + 2 * period):
                     starts.append(texts.bounds[row] + start + 1)
                     sizes.append((end - start - length - period) // period * period)
             if starts:
-                starts, sizes = np.array(starts), np.array(sizes)
-                cuts.append((starts - offsets(sizes)[:-1], offsets(sizes)))
-                texts = texts.keep(~covered(len(texts.values), starts, starts + sizes))
+                starts, n_cut = np.array(starts), offsets(np.array(sizes))
+                cuts.append((starts - n_cut[:-1], n_cut))
+                kept = np.split(texts.values, np.column_stack([starts, starts + sizes]).ravel())[::2]
+                texts = Ragged(np.concatenate(kept), texts.bounds - n_cut[np.searchsorted(starts, texts.bounds)])
         return cls(texts, cuts)
 
     def restored(self, positions: np.ndarray) -> np.ndarray:
@@ -138,6 +139,13 @@ class _Shortened:
         return positions
 
 
+def _maybe_periodic(texts: Ragged, period: int, shortest: int) -> np.ndarray:
+    """At least the rows in which ``shortest`` bytes in a row recur a period later. Such a run fills a whole tile."""
+    recurs, tile = texts.values[period:] == texts.values[:-period], shortest // 2
+    filled = recurs[: len(recurs) // tile * tile].reshape(-1, tile).all(axis=1)
+    return np.unique(texts.row_at(np.flatnonzero(filled) * tile))
+
+
 def _long_runs(marks: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
     spelled, end = marks.tobytes() + b"\0", 0
     while (start := spelled.find(b"\1" * shortest, end)) >= 0:
@@ -148,7 +156,7 @@ def _long_runs(marks: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
 class _Parse:
     """A block's anchors, and its windows in runs that share a core: the phrases from ``first`` up to ``last``."""
 
-    texts: Ragged
+    shortened: _Shortened
     anchors: np.ndarray
     starts: np.ndarray
     n_windows: np.ndarray
@@ -158,11 +166,16 @@ class _Parse:
     @classmethod
     def of(cls, block: Block, length: int) -> _Parse:
         """A core reaches from the anchor that the window's first third chooses to the one that its last third does."""
-        texts, third = _Shortened.of(block, length).texts, length // 3
+        shortened = _Shortened.of(block, length)
+        texts, third = shortened.texts, length // 3
         choosers, anchors = minimizers(octets(texts.values), third - 7)
         starts, n_windows = window_runs(texts.bounds, length, np.concatenate([choosers, choosers - (length - third)]))
         first, last = (np.searchsorted(choosers, at, side="right") - 1 for at in (starts, starts + length - third))
-        return cls(texts, anchors, starts, n_windows, first, last)
+        return cls(shortened, anchors, starts, n_windows, first, last)
+
+    @property
+    def texts(self) -> Ragged:
+        return self.shortened.texts
 
     def core_hashes(self) -> np.ndarray:
         phrase_hashes = hash_ranges(self.texts.values, self.anchors[:-1], self.anchors[1:])
@@ -290,7 +303,7 @@ def _cut_bytes(block: Block, length: int) -> pa.Table:
     goes_on = np.append(gone, False) & np.append(False, gone)
     goes_on[texts.bounds] = False
     starts, ends = np.flatnonzero(gone & ~goes_on[:-1]), np.flatnonzero(gone & ~goes_on[1:]) + 1
-    restored = _Shortened.of(block, length).restored
+    restored = parse.shortened.restored
     text_starts = restored(texts.bounds[texts.row_at(starts)])
     spans = pa.StructArray.from_arrays([restored(starts) - text_starts, restored(ends) - text_starts], ["start", "end"])
     return pa.table(
