@@ -1,6 +1,7 @@
 """A table of searches, each run with all of its options at once."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from termloom.operators.rejects import check_rows
 from termloom.operators.scoring import SCORERS, Hit, Scorer, tfidf
 from termloom.plans import search_table
 from termloom.plans.search_table import ChosenOrder, has_flag, has_no_query, query_language
+from termloom.session import side_by_side
 from termloom.sources.dataset import SEARCH_OPTIONS, STYLE_OPTIONS
 from termloom.sources.scratch import materialize, measure, spread
 from termloom.spec import Tag, Text
@@ -142,23 +144,27 @@ class _Batch:
         sorting = ChosenOrder(self._index, self._used["sort_field"])
         relevance = F.expr("IF(sort_field IS NULL, round(score, 6), NULL) AS relevance")
         columns = ["query_id", "doc_key", "score", relevance, *sorting.keys()]
+        order = [*sorting.order(), F.desc("relevance"), F.asc("doc_key")]
+        by_source = {"nothing": self._all_ranked, "exclude_text": self._all_but_excluded}
+        kinds = [self._found, *(rank for source, rank in by_source.items() if source in self._used["source"])]
+        ranked = side_by_side(self._index.spark, [partial(rank, sorting, columns, order) for rank in kinds])
+        ranked = unite(ranked).select("query_id", "place", "doc_key", "score", "total", "matched_terms")
+        pages = self._pages.deal(ranked)
+        return pages.withColumns({"query_id": F.col("request_id"), "matched_terms": F.nvl("matched_terms", F.array())})
+
+    def _found(self, sorting: ChosenOrder, columns: list, order: list[Column]) -> DataFrame:
+        """The leading hits and the totals of the searches that words, keys, tags or ranges narrow down."""
         hits = self._hits(sorting).select(*columns, "matched_terms")
         if self._used["in_keys"]:
             hits = filters.keep_listed_keys(hits, self._searches)
         if self._used["exclude_text"]:
             hits = search_table.without_excluded(self._index, hits, self._searches)
+        return self._pages.rank(hits, order)
 
-        order = [*sorting.order(), F.desc("relevance"), F.asc("doc_key")]
-        ranked = [self._pages.rank(hits, order)]
-        if "nothing" in self._used["source"]:
-            docs = self._all_documents(sorting, self._searches.where("source = 'nothing'")).select(*columns)
-            leaders = self._pages.rank(docs, order, with_total=False)
-            ranked.append(leaders.withColumn("total", F.lit(self._index.n_docs)))
-        if "exclude_text" in self._used["source"]:
-            ranked.append(self._all_but_excluded(sorting, columns, order))
-        ranked = unite(ranked).select("query_id", "place", "doc_key", "score", "total", "matched_terms")
-        pages = self._pages.deal(ranked)
-        return pages.withColumns({"query_id": F.col("request_id"), "matched_terms": F.nvl("matched_terms", F.array())})
+    def _all_ranked(self, sorting: ChosenOrder, columns: list, order: list[Column]) -> DataFrame:
+        """The leading hits and the totals of the searches without any condition."""
+        docs = self._all_documents(sorting, self._searches.where("source = 'nothing'")).select(*columns)
+        return self._pages.rank(docs, order, with_total=False).withColumn("total", F.lit(self._index.n_docs))
 
     def _all_but_excluded(self, sorting: ChosenOrder, columns: list, order: list[Column]) -> DataFrame:
         """The leading hits and the totals of the searches that do nothing but exclude words.
