@@ -212,7 +212,7 @@ def temporary_indexes(
 
     absent = definitions.select("index_name").distinct().join(pool.definitions(), "index_name", "left_anti")
     out.table("expired").overwrite(absent)
-    return pool.survey(SearchRequest(query, verbatim=True))
+    return pool.overview(SearchRequest(query, verbatim=True))
 
 
 def index_reduced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -166,7 +166,8 @@ WITH counts AS {counts()}, asked AS {query_terms()},
 unwanted AS {query_terms("(SELECT search_id, exclude_text AS query_text FROM saved_searches)")},
 matched AS (SELECT search_id, doc_key, count(*) = n_terms AS has_all FROM asked JOIN counts USING (term)
             GROUP BY search_id, doc_key, n_terms
-            UNION ALL SELECT search_id, doc_key, true FROM saved_searches, articles WHERE coalesce(query_text, '') = ''),
+            UNION ALL
+            SELECT search_id, doc_key, true FROM saved_searches, articles WHERE coalesce(query_text, '') = ''),
 kept AS (FROM matched ANTI JOIN (FROM unwanted JOIN counts USING (term)) USING (search_id, doc_key))
 SELECT search_id, any_word, count(doc_key) FILTER (any_word OR has_all) AS total
 FROM (SELECT search_id, unnest([false, true]) AS any_word FROM saved_searches) LEFT JOIN kept USING (search_id)

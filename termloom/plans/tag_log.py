@@ -1,8 +1,8 @@
 """A table of searches by tag, each with its total and its largest hits, from the access paths of a saved index.
 
-No search is paired with all its hits. Totals come from the tags' bitsets. A search's leading hits are among those of its
-tags, which are found once per tag: for a common tag at the top of the copy that is ordered by size, and for a rare one
-through its bitset.
+No search is paired with all its hits. Totals come from the tags' bitsets. A search's leading hits are among those of
+its tags, which are found once per tag: for a common tag at the top of the copy that is ordered by size, and for a rare
+one through its bitset.
 """
 
 import math

@@ -99,7 +99,7 @@ class IndexPool:
             self._store.delete(member.docs)
         self._save(self.definitions().where(F.col("index_name") != name))
 
-    def survey(self, request: SearchRequest) -> DataFrame:
+    def overview(self, request: SearchRequest) -> DataFrame:
         """``index_name, n_docs, n_terms``, and the ``total`` of a request's hits, for all members in one pass."""
         shared, members = self._shared(), self.definitions()
         hits = find(shared, replace(request, scorer=None, return_fields=()))

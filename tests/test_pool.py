@@ -46,7 +46,7 @@ def test_a_member_ranks_as_if_built_alone_and_is_dropped_alone(spark, store):
     pool.drop("others")
     pool.drop("ann", purge=True)
     assert not pool.exists("ann") and pool.exists("a")
-    assert rows_of(pool.survey(SearchRequest("tea"))) == [("a", 1, 1, 1), ("all", 3, 2, 2), ("nobody", 0, 0, 0)]
+    assert rows_of(pool.overview(SearchRequest("tea"))) == [("a", 1, 1, 1), ("all", 3, 2, 2), ("nobody", 0, 0, 0)]
     with pytest.raises(UnknownIndex):
         pool.open("others")
     with pytest.raises(IndexExists):
@@ -72,8 +72,8 @@ def test_only_puts_and_searches_keep_a_member_alive(spark, store):
     for _ in range(2):
         pool.apply(log)
         pool.expire(at=START + 2 * HOUR)
-    surveyed = rows_of(pool.survey(SearchRequest("fresh")))
-    assert surveyed == [("permanent", 2, 3, 0), ("punctual", 2, 2, 2), ("searched", 0, 0, 0)]
+    remaining = rows_of(pool.overview(SearchRequest("fresh")))
+    assert remaining == [("permanent", 2, 3, 0), ("punctual", 2, 2, 2), ("searched", 0, 0, 0)]
     assert store.documents().where("doc_key = 'late:1'").count() == 1
     pool.expire()
     assert rows_of(pool.definitions(), "index_name") == [("permanent",)]

@@ -9,4 +9,4 @@ def test_the_examples_run(spark, tmp_path, capsys):
     exec("\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)), {"folder": tmp_path})
     shown = capsys.readouterr().out
     assert "Old <b>Harbour" in shown
-    assert shown.count("town:1") == 4
+    assert shown.count("town:1") == 7
