@@ -15,6 +15,7 @@ from termloom.errors import InvalidDefinition, InvalidRequest
 from termloom.functions.expressions import all_of, sql_in
 from termloom.operators import bitsets, indexing
 from termloom.operators.joins import lookup_join
+from termloom.session import shared_property
 from termloom.sources.access import AccessPaths
 from termloom.sources.scratch import materialize, measure, spread
 from termloom.sources.selection import ALL_TERMS, KeyFilter, KeyHint, TermFilter, Wanted
@@ -160,15 +161,15 @@ class ScanIndex(Index):
         postings = indexing.build_postings(self._spread_docs, [self.spec], terms.listed)
         return terms.apply(postings) if terms.listed is None else postings
 
-    @cached_property
+    @shared_property
     def terms(self) -> DataFrame:
         return materialize(self._spread_docs.select(F.explode(self._document_terms()).alias("term")).distinct())
 
-    @cached_property
+    @shared_property
     def n_docs(self) -> int:
         return self.docs.count()
 
-    @cached_property
+    @shared_property
     def n_tokens(self) -> int:
         terms = self._document_terms()
         counted = terms if self.spec.frequencies else F.array_distinct(terms)

@@ -20,6 +20,7 @@ from termloom.operators.rejects import Checked, check_rows, lacks_key
 CELL_SCHEMA = "doc_key string, field_name string, seq bigint, pair_no int, field_value string"
 
 _IS_PUT = "op IN ('put', 'add')"
+_HELD_CELLS = "array<struct<seq: bigint, pair_no: int, field_value: string, field_name: string>>"
 
 
 def check_writes(writes: DataFrame) -> Checked:
@@ -96,20 +97,25 @@ def live_fields(cells: DataFrame) -> DataFrame:
 def live_documents(cells: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """The untyped documents, ``(doc_key, doc)``, that the cells describe.
 
-    Naming ``fields`` keeps the other values out of the shuffle; every document still gets a row.
+    Naming ``fields`` leaves the other values out, and takes one shuffle with a row of fixed width per document. Every
+    document still gets a row.
     """
-    if fields is not None:
-        cells = cells.withColumn("field_value", F.when(F.col("field_name").isin(list(fields)), F.col("field_value")))
+    cell = F.struct("seq", "pair_no", "field_value", "field_name")
+    if fields is None:
+        cells, held = latest_cells(cells), F.collect_list(cell)
+    else:
+        latest = (F.max(F.when(F.col("field_name") == name, cell)) for name in sorted(set(fields)))
+        held = F.array(*latest).cast(_HELD_CELLS)
+    is_live = "cell.field_value IS NOT NULL AND (cleared_at IS NULL OR cell.seq >= cleared_at)"
     return (
-        latest_cells(cells)
-        .groupBy("doc_key")
+        cells.groupBy("doc_key")
         .agg(
             F.expr("max(seq) FILTER (WHERE field_name IS NULL) AS cleared_at"),
             F.expr("max(seq) FILTER (WHERE field_name IS NOT NULL) AS set_at"),
-            F.expr("collect_list(struct(seq, field_name, field_value)) FILTER (WHERE field_value IS NOT NULL) AS held"),
+            held.alias("held"),
         )
         .where("cleared_at IS NULL OR set_at >= cleared_at")
-        .selectExpr("doc_key", "filter(held, cell -> cleared_at IS NULL OR cell.seq >= cleared_at) AS held")
+        .selectExpr("doc_key", f"filter(held, cell -> {is_live}) AS held")
         .selectExpr("doc_key", "map_from_arrays(held.field_name, held.field_value) AS doc")
     )
 

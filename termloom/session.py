@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,3 +49,13 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> lis
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+class shared_property(cached_property):
+    """A cached property that is computed once even if steps that run side by side ask for it together."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

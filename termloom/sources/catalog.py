@@ -136,12 +136,19 @@ class Catalog:
         return self.create_all([spec], documents if initial_scan else documents.limit(0), rebuild=rebuild)[0]
 
     def create_all(
-        self, specs: Sequence[IndexSpec], documents: DataFrame, *, rebuild: bool = False, for_refreshes: bool = False
+        self,
+        specs: Sequence[IndexSpec],
+        documents: DataFrame,
+        *,
+        rebuild: bool = False,
+        for_refreshes: bool = False,
+        costly: bool = False,
     ) -> list[SavedIndex]:
         """Build several indexes together, with no more jobs than one takes. Each can be searched or dropped alone.
 
         ``for_refreshes`` makes indexes without content list each document's terms, so that a refresh need not look
-        for them in the postings.
+        for them in the postings. A build reads the documents up to three times; if they are ``costly`` to compute,
+        they are materialized for that.
         """
         if len({spec.name for spec in specs}) < len(specs):
             raise InvalidDefinition("two indexes have the same name")
@@ -151,7 +158,11 @@ class Catalog:
             return []
         versions = self._free_versions(specs, rebuild)
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
-        n_docs = docs_to_plan_for(indexing.assign(documents, specs))
+        if costly:
+            measured = measure(docs)
+            docs, n_docs = measured.frame, measured.n_rows
+        else:
+            n_docs = docs_to_plan_for(indexing.assign(documents, specs))
         written = SegmentWriter(self.root, specs, for_refreshes=for_refreshes).write(docs, n_docs)
         return self._commit_new(specs, versions, written)
 

@@ -46,7 +46,6 @@ Segment = dict[str, Files]
 ORDER_VALUE = "_order"
 
 _COPY = "_copy"
-_IS_REPLACED = "doc_key = _replaced AND _segment < _by"
 
 
 class Written(NamedTuple):
@@ -69,21 +68,24 @@ def current_rows(root: Folder, segments: Sequence[Segment], table: str, wanted:
     if not older:
         return newest
     replaced = _replaced_keys(root, segments, wanted if wanted.column == "doc_key" else ALL_TERMS)
-    return unite([_by_segment(older).join(replaced, F.expr(_IS_REPLACED), "left_anti").drop("_segment"), newest])
+    return unite([_not_replaced(older, replaced), newest])
 
 
 def current_matches(root: Folder, segments: Sequence[Segment], join: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What an inner join makes of the current postings, which it gets in their buckets."""
     joined = [join(segment["postings"].read_buckets(root)) for segment in segments]
-    if len(joined) == 1:
-        return joined[0]
-    # Spark would move an anti join in front of the given one, and so take the postings out of their buckets.
-    marked = _by_segment(joined).join(_replaced_keys(root, segments, ALL_TERMS), F.expr(_IS_REPLACED), "left")
-    return marked.where("_replaced IS NULL").select(*joined[0].columns)
+    return _not_replaced(joined, _replaced_keys(root, segments, ALL_TERMS)) if len(joined) > 1 else joined[0]
 
 
-def _by_segment(frames: Sequence[DataFrame]) -> DataFrame:
-    return unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(frames))
+def _not_replaced(frames: Sequence[DataFrame], replaced: DataFrame) -> DataFrame:
+    """The rows of one frame per segment, less those under keys that a newer segment has replaced.
+
+    This is an outer join because Spark would move an anti join down into every frame. Each would then scan the keys of
+    all newer segments for itself, and postings would be taken out of their buckets.
+    """
+    rows = unite(frame.withColumn("_segment", F.lit(number)) for number, frame in enumerate(frames))
+    marked = rows.join(replaced, F.expr("doc_key = _replaced AND _segment < _by"), "left")
+    return marked.where("_replaced IS NULL").drop("_segment", "_replaced", "_by")
 
 
 def _replaced_keys(root: Folder, segments: Sequence[Segment], keys: Wanted) -> DataFrame:

@@ -90,7 +90,9 @@ class DocumentStore:
         """Build several indexes in one pass over the keyspace."""
         documents = keyspace.live_documents(self._cells.read(), fields_kept(specs))
         documents = documents if initial_scan else documents.limit(0)
-        self.catalog.create_all(specs, documents, rebuild=rebuild, for_refreshes=True)
+        # An index that keeps content saves a copy of its documents anyway.
+        costly = initial_scan and not any(spec.content for spec in specs)
+        self.catalog.create_all(specs, documents, rebuild=rebuild, for_refreshes=True, costly=costly)
 
     def index_exists(self, name: str) -> bool:
         return self.catalog.exists(name)
@@ -137,14 +139,17 @@ class DocumentStore:
 
     def _commit(self, cells: DataFrame, touched: DataFrame) -> None:
         """Add cells and index the touched keys again, also those whose write set no field."""
-        keys = KeyFilter.of(touched)
-        self._cells.append(cells, keys.table.n_rows)
         if names := self.catalog.names():
+            keys = KeyFilter.of(touched)
+            self._cells.append(cells, keys.table.n_rows)
             specs = [self.catalog.open(name).spec for name in names]
             concerned = self._cells.read(keys).where(any_of(map(has_prefix, specs)))
             changed = keyspace.live_documents(concerned, fields_kept(specs))
             changed = materialize(changed) if len(specs) > 1 else changed
             self._for_each_index(lambda name: self.catalog.refresh_keys(name, keys, changed), names)
+        else:
+            # Only the layout needs the number of keys, so a bulk load does not shuffle and save them to count them.
+            self._cells.append(cells, touched.agg(F.approx_count_distinct("doc_key")).first()[0])
         self._cells.compact(keyspace.compact_cells)
 
     def _for_each_index(self, work: Callable[[str], object], names: Sequence[str]) -> None:

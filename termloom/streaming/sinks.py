@@ -5,6 +5,7 @@ so repeats, batch boundaries and a batch replayed after a crash all leave the sa
 only its own rows; tables are merged when they are read, and tidied from time to time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from termloom.index import Index, ScanIndex
 from termloom.operators import keyspace, records
 from termloom.operators.matching import Queries, find_hits
+from termloom.operators.rejects import Checked
 from termloom.plans.keyword_log import KeywordLog
+from termloom.session import side_by_side
 from termloom.sources.tables import Table
 from termloom.spec import IndexSpec, Text
 from termloom.store import DocumentStore
@@ -36,12 +39,12 @@ class RecordSink:
             self.table.upsert(records.stamp_documents(documents))
 
     def __call__(self, batch: DataFrame) -> None:
-        accepted, rejected = records.check_records(batch, self.value)
-        self.rejects.append_new(rejected, "record_id")
+        _take(records.check_records(batch, self.value), self._merge, self.rejects, "record_id")
+
+    def _merge(self, accepted: DataFrame) -> None:
         stamped = records.stamp_records(accepted, self.value, records.field_names(self.table.read()))
         self.table.upsert(records.latest_fields(stamped))
         self.table.tidy()
-        self.rejects.tidy()
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,7 @@ class WriteSink:
     rejects: Table
 
     def __call__(self, batch: DataFrame) -> None:
-        accepted, rejected = keyspace.check_writes(batch)
-        self.rejects.append_new(rejected, "seq")
-        self.store.apply(accepted)
-        self.rejects.tidy()
+        _take(keyspace.check_writes(batch), self.store.apply, self.rejects, "seq")
 
 
 @dataclass(frozen=True)
@@ -88,3 +88,13 @@ class AlertSink:
         hits = find_hits(index, Queries.of(index, self.searches))
         self.alerts.append_new(hits.select("doc_key.seq", "query_id", "doc_key.doc_key"), "seq")
         self.alerts.tidy()
+
+
+def _take(batch: Checked, apply: Callable[[DataFrame], None], rejects: Table, identity: str) -> None:
+    """Apply the accepted rows while the others are set aside. Either may be repeated, so their order is free."""
+
+    def set_aside() -> None:
+        rejects.append_new(batch.rejected, identity)
+        rejects.tidy()
+
+    side_by_side(batch.accepted.sparkSession, [lambda: apply(batch.accepted), set_aside])
