@@ -1,25 +1,32 @@
 """Exact top-k search by inner product with vector-approximation files (Weber, Schek and Blott, 1998).
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one
-block. It scans only the shard's quantised cells, which bound every score from both sides. Exact vectors are then read
-in order of their best possible score, which is the order of least possible distance, until the kth result is certain.
+Candidates are dealt into shards and queries into blocks, both of bounded size. A candidate is shuffled once. The task
+that gets a shard builds its approximation file, and then all blocks stream past it. A search scans only the file's
+quantised cells, which bound every score from both sides. Exact vectors are then read in order of their best possible
+score, which is the order of least possible distance, until the kth result is certain.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom import settings
-from termloom.llm.arrays import Ragged
+from termloom.llm.arrays import Ragged, run_bounds
 
 _LONG = np.iinfo(np.int64)
 _FLOAT_ERROR = 1e-12
 _SCANNED_TOGETHER = 64
 _SMALLEST_SHARD = 512
 
+# A shard's candidates carry this block number, which sorts before those of all queries.
+_CANDIDATES = -1
+
 
 def fixed_point(vector: Column, scale: int) -> Column:
     """Each component ``x`` as the 64-bit integer nearest to ``floor(scale * x)``; null if ``x`` is not finite."""
@@ -39,6 +46,8 @@ class ApproximationFile:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Rows of query id, vector id and score: each query's ``k`` best among the vectors with another id."""
+        width = self.vectors.shape[1]
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
         low = np.take_along_axis(self._marks[:-1].astype(float), self._cells, axis=0)
         high = np.take_along_axis(self._marks[1:].astype(float), self._cells, axis=0)
         centres = (low + high) / 2
@@ -91,36 +100,40 @@ def top_k(
     to_keep_busy = min(2 * settings.cores(candidates.sparkSession), n_candidates // _SMALLEST_SHARD)
     n_shards = max(1, math.ceil(n_candidates / shard_rows), to_keep_busy)
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
+    n_tasks = min(n_shards, 4 * settings.parallelism(candidates.sparkSession))
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = np.zeros((0, 3), np.int64)
-        if len(block) and len(shard):
-            width = max(Ragged.of_lists(table["vector"]).sizes.max() for table in (block, shard))
-            found = ApproximationFile(*_matrix(shard, width), bits).search(*_matrix(block, width), k)
-        return pa.table(list(found.T), ["query_id", "vec_id", "score"])
-
-    tile = F.col("block").cast("long") * n_shards + F.col("shard")
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards, tile)
-    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks, tile)
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score long")
+    shards = _dealt(candidates, "shard", n_shards).withColumn("block", F.lit(_CANDIDATES))
+    blocks = _dealt(queries, "block", n_blocks).withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
+    rows = shards.unionByName(blocks).repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "block")
+    found = rows.mapInArrow(partial(_search_shards, k=k, bits=bits), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int, tile: Column) -> GroupedData:
-    """The usable rows, each in one part of its own side and paired with every part of the other side.
-
-    ``tile`` numbers those pairs of parts, and the tasks take them in turn.
-    """
-    usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    tiles = usable.select(
+def _dealt(vectors: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """The usable rows, each with the number of its part. Rows that share an id share their part."""
+    return vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("vector").cast("array<bigint>").alias("vector"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-    ).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    n_tasks = min(n_own * n_other, 4 * settings.parallelism(vectors.sparkSession))
-    tiles = tiles.withColumn("task", (tile % n_tasks).cast("int"))
-    return tiles.repartitionById(n_tasks, "task").groupBy("task", "block", "shard")
+        F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int").alias(part),
+    )
+
+
+def _search_shards(batches: Iterable[pa.RecordBatch], k: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Answer rows that come in order of shard and block, holding one file and one block at a time."""
+    runs = (run for batch in batches for shard in _runs(batch, "shard") for run in _runs(shard, "block"))
+    for _, of_shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+        file = None
+        for block, pieces in groupby(of_shard, lambda run: run["block"][0].as_py()):
+            ids, vectors = _matrix(pa.Table.from_batches(pieces))
+            if block == _CANDIDATES:
+                file = ApproximationFile(ids, vectors, bits)
+            elif file:
+                yield pa.record_batch(list(file.search(ids, vectors, k).T), ["query_id", "vec_id", "score"])
+
+
+def _runs(rows: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    return (rows[start:end] for start, end in pairwise(run_bounds(rows[column].to_numpy())))
 
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -129,8 +142,9 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors.astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, vectors = rows["vec_id"].to_numpy(), Ragged.of_lists(rows["vector"])
+    width = vectors.sizes.max()
     matrix = np.zeros((len(ids), width), np.int64)
     matrix[np.arange(width) < vectors.sizes[:, None]] = vectors.values
     if len(np.unique(ids)) < len(ids):

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from termloom.llm.vector_search import ApproximationFile, fixed_point, top_k
 from termloom.sources.scratch import local_table
+from tests.event_log import event_log
 from tests.support import rows_of
 
 SCHEMA = "vec_id long, vector array<bigint>"
 
 
-def test_equals_brute_force_across_shards_and_blocks(spark):
+def test_equals_brute_force_across_shards_and_blocks(any_spark):
     vectors = np.random.default_rng(0).integers(-9, 10, (300, 6))
     vectors[::3] = vectors[0]
     vectors[7] = 2**29
-    table = local_table(spark, enumerate(vectors.tolist()), SCHEMA).withColumns({"rank": F.lit(0), "shard": F.lit(0)})
+    table = local_table(any_spark, enumerate(vectors.tolist()), SCHEMA)
+    table = table.withColumns({"rank": F.lit(0), "shard": F.lit(0)})
     expected = []
     for query in range(0, 300, 7):
         scores = sorted((-int(vectors[query] @ vectors[other]), other) for other in range(300) if other != query)
@@ -23,6 +25,21 @@ def test_equals_brute_force_across_shards_and_blocks(spark):
     assert rows_of(found) == sorted(expected, key=repr)
 
 
+def test_candidates_are_shuffled_once_however_many_blocks_there_are(spark, tmp_path):
+    table = spark.range(0, 900, 1, 2).selectExpr("id AS vec_id", "array(id % 7, id % 11) AS vector")
+    with event_log(spark, tmp_path) as log:
+        assert len(top_k(table.where("vec_id < 20"), table, k=1, shard_rows=300, block_rows=2).collect()) == 20
+        tasks = [task["Task Metrics"]["Shuffle Write Metrics"] for task in log.take("TaskEnd")]
+    assert 900 < sum(task["Shuffle Records Written"] for task in tasks) < 1100
+
+
+def test_queries_of_any_width_meet_shards_of_any_width_and_empty_ones(spark):
+    queries = local_table(spark, [(10, [2]), (11, [1, 1, 1, 9]), (11, [1, 1, 2]), (12, [])], SCHEMA)
+    candidates = local_table(spark, [(1, [3]), (2, [1, 2, 4]), (3, []), *[(4, None)] * 9], SCHEMA)
+    found = top_k(queries, candidates, k=1, shard_rows=1, block_rows=1)
+    assert rows_of(found) == [(10, 1, 1, 6), (11, 1, 2, 7), (12, 1, 1, 0)]
+
+
 def test_few_exact_vectors_are_read():
     vectors = np.random.default_rng(1).normal(0, 128, (5000, 32)).astype(np.int64)
     file = ApproximationFile(np.arange(5000), vectors, bits=6)
