@@ -49,9 +49,11 @@ class SentencePieces:
         surfaces[self._unknown_id] = library.decode([self._unknown_id]).encode()
         for byte, i in enumerate(self._byte_ids):
             surfaces[i] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.large_binary())
+        adds_space = library.normalize("a") != "a"
+        openings = [data[1:] if adds_space and name[0] == " " else data for name, data in zip(names, surfaces)]
+        # The second half has each piece as it reads at the start of a text, without the space that encoding adds.
+        self._surfaces = pa.array(surfaces + openings, pa.large_binary())
         self._is_silent = np.array([not surface for surface in surfaces])
-        self._has_added_space = np.array([name[0] == " " for name in names]) & (library.normalize("a") != "a")
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text of any length, without start and end marks. Empty for an empty text, null for null.
@@ -114,16 +116,17 @@ class SentencePieces:
         return Ragged(ids, places[bounds])
 
     def _decode_batch(self, batch: pa.Array) -> pa.Array:
-        return pa.array([self._decode_one(row.values) if row.is_valid else None for row in batch], pa.string())
-
-    def _decode_one(self, given: pa.Array) -> str:
-        ids = (given.fill_null(-1) if given.null_count else given).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        ids = ids[~self._is_silent[ids]]
-        if not len(ids):
-            return ""
-        data = self._surfaces.take(ids).buffers()[2].to_pybytes()[int(self._has_added_space[ids[0]]) :]
+        given = pc.list_flatten(batch).fill_null(-1).to_numpy()
+        known = np.where((given >= 0) & (given < len(self._is_silent)), given, self._unknown_id).astype(np.int32)
+        ids = Ragged.of_sizes(known, pc.list_value_length(batch).fill_null(0).to_numpy()).keep(~self._is_silent[known])
+        ids.values[ids.bounds[:-1][ids.sizes > 0]] += len(self._is_silent)
+        pieces = Ragged.of_text(self._surfaces.take(ids.values))
+        data = pc.if_else(batch.is_valid(), Ragged(pieces.values, pieces.bounds[ids.bounds]).to_binary(), None)
         try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+            return data.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if row is None else _mended(row) for row in data.to_pylist()], pa.string())
+
+
+def _mended(data: bytes) -> str:
+    return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
