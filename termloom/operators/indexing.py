@@ -5,7 +5,7 @@ Documents are typed, with a column per field, or untyped, with a ``doc`` map; bo
 
 ``docs``
     The covered documents, with ``_lang``, ``_rank``, ``_payload`` and a parsed column for each tag,
-    numeric and geo field.
+    numeric and geo field. In place of its content, a saved document can have a ``_digest`` of what was indexed.
 ``postings``
     One row per term and document: ``term, doc_key, tf, field_tf, positions``. ``field_tf`` is an array over
     the text fields, and ``positions`` are as in ``termloom.functions.positions``. The columns ``lang, doc_rank,
@@ -39,13 +39,19 @@ from termloom.functions.values import nan_to_null, parse_number, parse_numeral,
 from termloom.spec import Field, Geo, IndexSpec, Numeric, Tag, Text
 
 INDEX_NUMBER = "_index"
+DIGEST = "_digest"
 
-_DERIVED_COLUMN = re.compile(r"_(index|doc_no|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
+_DERIVED_COLUMN = re.compile(r"_(index|doc_no|digest|lang|rank|payload|(tag|numeric|geo)_[0-9]+)")
 _NAMED_FIELD = re.compile(r"\bdoc\['([^'\\]*)'\]")
 
 # Looking for more substrings than this costs more than analyzing a text.
 _MAX_NEEDLES = 16
 
+_DIGEST_BYTES = 16
+
+# By default, JSON would cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def has_type(documents: DataFrame, column: str, data_type: type[T.DataType]) -> bool:
     return column in documents.columns and isinstance(documents.schema[column].dataType, data_type)
@@ -82,8 +88,7 @@ def fields_read(specs: Sequence[IndexSpec]) -> list[str] | None:
     for spec in specs:
         if re.search(r"(?i)\bdoc\b", _NAMED_FIELD.sub("", spec.filter or "")):
             return None
-        names |= {field.name for field in spec.fields} | set(_NAMED_FIELD.findall(spec.filter or ""))
-        names |= {spec.language_field, spec.rank_field, spec.payload_field} - {None}
+        names |= {*_declared_names(spec), *_NAMED_FIELD.findall(spec.filter or "")}
     return sorted(names)
 
 
@@ -126,6 +131,21 @@ def build_docs(documents: DataFrame, specs: Sequence[IndexSpec]) -> DataFrame:
     return covered.withColumns(derived)
 
 
+def digest(docs: DataFrame, specs: Sequence[IndexSpec]) -> Column:
+    """128 bits of SHA-256 over all that a row's index takes from it: the content, or else the declared fields."""
+
+    def of(names: tuple[str, ...] | None) -> Column:
+        if names is None:
+            values = {name: F.col(sql_name(name)) for name in sorted(stored_columns(docs))}
+            values |= {"doc": F.sort_array(F.map_entries("doc"))} if is_untyped(docs) else {}
+        else:
+            values = {name: stored(docs, name) for name in names if is_untyped(docs) or name in docs.columns}
+        spelled = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())), _EXACT_TIMES)
+        return F.substring(F.unhex(F.sha2(spelled, 256)), 1, _DIGEST_BYTES)
+
+    return _per_index([None if spec.content else _declared_names(spec) for spec in specs], of)
+
+
 def parse_field(documents: DataFrame, field: Field | None) -> Column:
     """A tag field as an array, a numeric field as a double, or a geo field as a point."""
     if isinstance(field, Tag):
@@ -201,6 +221,11 @@ def add_vocabularies(rows: DataFrame, specs: Sequence[IndexSpec], sign: str = "1
     return rows.groupBy(*_index_number(rows), "term").agg(*map(F.expr, sums)).where(differs)
 
 
+def _declared_names(spec: IndexSpec) -> tuple[str, ...]:
+    names = {field.name for field in spec.fields} | {spec.language_field, spec.rank_field, spec.payload_field}
+    return tuple(sorted(names - {None}))
+
+
 def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
     """A cheap test that no text with any of the terms fails, so that the others are never analyzed."""
     needles: list[str] = []

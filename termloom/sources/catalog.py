@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom import settings
 from termloom.errors import IndexExists, InvalidDefinition, InvalidRequest, UnknownIndex
 from termloom.index import Index
-from termloom.operators import indexing
+from termloom.operators import changes, indexing
 from termloom.operators.records import delete_keys
-from termloom.session import side_by_side
 from termloom.sources import retention
 from termloom.sources.access import AccessPaths
 from termloom.sources.files import Folder
 from termloom.sources.layout import DOC_NUMBER, Files, docs_to_plan_for
-from termloom.sources.scratch import materialize, measure, spread
+from termloom.sources.scratch import measure, spread
 from termloom.sources.segments import (
     Segment,
     SegmentWriter,
@@ -76,14 +75,16 @@ class SavedIndex(Index):
         return self.docs_under(KeyFilter())
 
     def docs_under(self, keys: Wanted) -> DataFrame:
-        return current_rows(self._root, self._state.segments, "docs", keys).drop(DOC_NUMBER)
+        return current_rows(self._root, self._state.segments, "docs", keys).drop(DOC_NUMBER, indexing.DIGEST)
 
     def postings(self, terms: TermFilter = ALL_TERMS) -> DataFrame:
         return indexing.reduce_postings(current_rows(self._root, self._state.segments, "postings", terms), self.spec)
 
     def postings_under(self, keys: Wanted) -> DataFrame:
         """The postings under some keys, perhaps without positions, at a cost that follows those documents."""
-        return postings_under(self._root, self._state.segments, self.spec, keys, self.docs_under(keys))
+        if self.spec.content:
+            return indexing.build_postings(self.docs_under(keys), [self.spec])
+        return postings_under(self._root, self._state.segments, self.spec, keys)
 
     def join_in_buckets(self, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
         segments = self._state.segments
@@ -119,6 +120,11 @@ class Catalog:
     def names(self) -> list[str]:
         return [name for name in map(unquote, self.root.children("indexes")) if self.exists(name)]
 
+    def specs(self) -> list[IndexSpec]:
+        """The definitions of all indexes."""
+        states = (self._version(unquote(name)).state for name in self.root.children("indexes"))
+        return [IndexSpec.from_dict(state["spec"]) for state in states if state]
+
     def exists(self, name: str) -> bool:
         return self._version(name).state is not None
 
@@ -146,9 +152,9 @@ class Catalog:
     ) -> list[SavedIndex]:
         """Build several indexes together, with no more jobs than one takes. Each can be searched or dropped alone.
 
-        ``for_refreshes`` makes indexes without content list each document's terms, so that a refresh need not look
-        for them in the postings. A build reads the documents up to three times; if they are ``costly`` to compute,
-        they are materialized for that.
+        ``for_refreshes`` makes indexes without content keep each document's digest and terms, so that a refresh can
+        tell whether it has changed and need not look for it in the postings. A build reads the documents up to three
+        times; if they are ``costly`` to compute, they are materialized for that.
         """
         if len({spec.name for spec in specs}) < len(specs):
             raise InvalidDefinition("two indexes have the same name")
@@ -163,6 +169,8 @@ class Catalog:
             docs, n_docs = measured.frame, measured.n_rows
         else:
             n_docs = docs_to_plan_for(indexing.assign(documents, specs))
+        if for_refreshes and not specs[0].content:
+            docs = docs.withColumn(indexing.DIGEST, indexing.digest(docs, specs))
         written = SegmentWriter(self.root, specs, for_refreshes=for_refreshes).write(docs, n_docs)
         return self._commit_new(specs, versions, written)
 
@@ -183,8 +191,8 @@ class Catalog:
         """Bring an index in step with the documents under ``keys``, which were added, changed or deleted.
 
         ``documents`` holds their current state; a key without a row there has been deleted. Only these
-        documents are looked up, analyzed and written, as a new segment. If the index covers none of them, before
-        or after, nothing is written. Repeating a refresh changes nothing.
+        documents are looked up, and only those that differ in what the index takes from them are analyzed and
+        written, as a new segment. If there are none, as when a refresh is repeated, nothing is written.
         """
         changed = KeyFilter.of(keys.where(indexing.has_prefix(self.open(name).spec)))
         return self.refresh_keys(name, changed, changed.apply(documents))
@@ -193,17 +201,20 @@ class Catalog:
         """``refresh``, for keys that have been gathered already and for no documents but theirs."""
         version, state = self._existing(name)
         spec = state.spec
-        docs = indexing.build_docs(documents, [spec])
-        old_docs = current_rows(self.root, state.segments, "docs", changed)
-        steps = [lambda: measure(old_docs), lambda: docs if spec.content else materialize(docs)]
-        stale, fresh = side_by_side(self.spark, steps)
-        if not stale.n_rows and fresh.isEmpty():
+        saved = current_rows(self.root, state.segments, "docs", changed)
+        stale, fresh, n_stale, n_fresh = changes.compare(saved, indexing.build_docs(documents, [spec]), spec)
+        if not n_stale and not n_fresh:
             return SavedIndex(self.root, state)
 
-        removed = postings_under(self.root, state.segments, spec, changed, stale.frame) if stale.n_rows else None
+        if not n_stale:
+            removed = None
+        elif spec.content:
+            removed = indexing.build_postings(stale, [spec])
+        else:
+            removed = postings_under(self.root, state.segments, spec, changed.narrowed_to(stale, n_stale))
         writer = SegmentWriter(self.root, [spec], state.next_number, for_refreshes=True)
-        [new] = writer.write(fresh, changed.table.n_rows, replaced=stale.frame, removed=removed)
-        n_docs, n_tokens = state.n_docs + new.n_docs - stale.n_rows, state.n_tokens + new.n_tokens
+        [new] = writer.write(fresh, max(n_stale, n_fresh), replaced=stale, removed=removed)
+        n_docs, n_tokens = state.n_docs + new.n_docs - n_stale, state.n_tokens + new.n_tokens
         state = _State(spec, [*state.segments, new.segment], n_docs, n_tokens, new.next_number)
         if len(state.segments) > settings.MAX_SEGMENTS.get(self.spark):
             sizes = [self.root.size(each["postings"].path) for each in state.segments]

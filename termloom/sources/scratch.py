@@ -52,6 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows and take some aggregates of them in the same job."""
+    observation = Observation()
+    frame = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return frame, dict(observation.get)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows, with the figures that were taken while they were written."""
@@ -82,15 +89,7 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
         if not isinstance(field.dataType, (T.NumericType, T.BooleanType))
     ]
     row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *variable])
-    observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"sum({row_bytes}) AS n_bytes"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    frame = materialize(observed)
-    taken = dict(observation.get)
+    frame, taken = materialize_observing(rows, n_rows=F.count("*"), n_bytes=F.expr(f"sum({row_bytes})"), **figures)
     return Measured(frame, taken.pop("n_rows"), taken.pop("n_bytes") or 0, taken)
 
 

@@ -109,12 +109,8 @@ def current_sets(root: Folder, segments: Sequence[Segment], table: str, terms: W
     return bitsets.without(sets, unite(replaced)) if replaced else sets
 
 
-def postings_under(
-    root: Folder, segments: Sequence[Segment], spec: IndexSpec, keys: Wanted, docs: DataFrame
-) -> DataFrame:
-    """The current postings, perhaps without positions, under some keys whose current ``docs`` are given."""
-    if spec.content:
-        return indexing.build_postings(docs, [spec])
+def postings_under(root: Folder, segments: Sequence[Segment], spec: IndexSpec, keys: Wanted) -> DataFrame:
+    """The current postings under some keys, perhaps without positions, for an index that has no content to analyze."""
     by_key = [{**segment, "postings": segment.get("doc_terms", segment["postings"])} for segment in segments]
     return indexing.reduce_postings(current_rows(root, by_key, "postings", keys), spec)
 

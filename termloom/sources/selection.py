@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar, Self
 
@@ -45,9 +45,9 @@ class ValueFilter:
     table: Measured | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """The distinct values that some rows have in the column."""
-        return cls.among(measure(rows.select(cls.column).dropna().distinct()))
+    def of(cls, rows: DataFrame, **figures: Column) -> Self:
+        """The distinct values that some rows have in the column. Their ``table`` has any further aggregates of them."""
+        return cls.among(measure(rows.select(cls.column).dropna().distinct(), **figures))
 
     @classmethod
     def among(cls, rows: Measured) -> Self:
@@ -56,6 +56,10 @@ class ValueFilter:
         few = table.n_rows <= min(_MAX_LISTED_VALUES, settings.PUSHDOWN_TERMS.get(table.frame.sparkSession))
         return cls(_sorted_values(table) if few else None, table)
 
+    def narrowed_to(self, rows: DataFrame, n_rows: int) -> Self:
+        """Some of the values in the ``table``: those of ``n_rows`` materialized rows."""
+        return self if n_rows == self.table.n_rows else self.among(replace(self.table, frame=rows, n_rows=n_rows))
+
     @property
     def wants_all(self) -> bool:
         return self.listed is None and self.table is None

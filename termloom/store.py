@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termloom.errors import InvalidRequest
-from termloom.functions.expressions import any_of, sql_name
-from termloom.operators import codec, keyspace
-from termloom.operators.indexing import fields_kept, has_prefix, is_untyped
+from termloom.functions.expressions import sql_name
+from termloom.operators import changes, codec, keyspace
+from termloom.operators.indexing import fields_kept, is_untyped
 from termloom.operators.rejects import lacks_key
 from termloom.plans.search import SearchRequest, count, search
 from termloom.session import side_by_side
@@ -32,7 +32,7 @@ class SearchResult(NamedTuple):
 
 
 class DocumentStore:
-    """An untyped keyspace under one folder. Every index in its ``catalog`` is refreshed by every write.
+    """An untyped keyspace under one folder. A write refreshes the indexes in its ``catalog`` that it concerns.
 
     Each call takes a whole DataFrame of documents or keys, and reads and writes only what concerns them. A
     store has one writer at a time; a call that was interrupted is completed by repeating it.
@@ -139,18 +139,23 @@ class DocumentStore:
 
     def _commit(self, cells: DataFrame, touched: DataFrame) -> None:
         """Add cells and index the touched keys again, also those whose write set no field."""
-        if names := self.catalog.names():
-            keys = KeyFilter.of(touched)
+        if specs := self.catalog.specs():
+            keys = KeyFilter.of(touched, prefixes=F.collect_set(changes.longest_prefix(specs)))
             self._cells.append(cells, keys.table.n_rows)
-            specs = [self.catalog.open(name).spec for name in names]
-            concerned = self._cells.read(keys).where(any_of(map(has_prefix, specs)))
-            changed = keyspace.live_documents(concerned, fields_kept(specs))
-            changed = materialize(changed) if len(specs) > 1 else changed
-            self._for_each_index(lambda name: self.catalog.refresh_keys(name, keys, changed), names)
+            self._refresh(changes.concerned(specs, keys.table.figures["prefixes"] or ()), keys)
         else:
             # Only the layout needs the number of keys, so a bulk load does not shuffle and save them to count them.
             self._cells.append(cells, touched.agg(F.approx_count_distinct("doc_key")).first()[0])
         self._cells.compact(keyspace.compact_cells)
 
+    def _refresh(self, specs: Sequence[IndexSpec], keys: KeyFilter) -> None:
+        if not specs:
+            return
+        covered = self._cells.read(keys).where(changes.longest_prefix(specs).isNotNull())
+        documents = keyspace.live_documents(covered, fields_kept(specs))
+        documents = materialize(documents) if len(specs) > 1 else documents
+        refresh = partial(self.catalog.refresh_keys, changed=keys, documents=documents)
+        self._for_each_index(refresh, [spec.name for spec in specs])
+
     def _for_each_index(self, work: Callable[[str], object], names: Sequence[str]) -> None:
         side_by_side(self.spark, [partial(work, name) for name in names])
