@@ -9,7 +9,7 @@ character, and the scans are stitched where they fall into step. A text of one c
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from termloom.functions.expressions import let
 from termloom.llm.arrays import Ragged, by_bytes, lists, offsets
 from termloom.llm.rank_merges import RankedVocabulary, read_ranks
+from termloom.llm.unicode_tables import Signs, unknown_to_tiktoken
 from termloom.llm.word_cache import WordCache
 
 # The usual pieces of byte-level BPE: English contractions, words, numbers, other signs, and white space.
@@ -34,14 +35,15 @@ class Chunking:
     """How texts are cut: a chunk starts every ``size`` characters and reaches ``overlap`` into the next.
 
     The ``pattern`` must leave no character unmatched, must not look behind a match, and may look at most ``lookahead``
-    characters beyond one. Sizes never change the result. What counts as a letter or number follows the Unicode version
-    of the ``regex`` package, which may know the very newest characters before other tokenizers do.
+    characters beyond one. Sizes never change the result. The pattern takes ``signs`` for neither letters nor numbers; by
+    default they are the characters that are too new for tiktoken.
     """
 
     pattern: str = SPLIT_PATTERN
     size: int = 16_384
     overlap: int = 256
     lookahead: int = 2
+    signs: Signs = field(default_factory=unknown_to_tiktoken)
 
     def __post_init__(self):
         if not 0 <= self.lookahead < self.overlap <= self.size:
@@ -51,7 +53,8 @@ class Chunking:
 
     def scan(self, chunk: str) -> np.ndarray:
         """0, and the ends of the chunk's pieces as far as the text after the chunk cannot change them."""
-        ends = offsets(np.fromiter(map(len, self._compiled.findall(chunk, concurrent=False)), np.int64))
+        pieces = self._compiled.findall(self.signs.mask(chunk), concurrent=False)
+        ends = offsets(np.fromiter(map(len, pieces), np.int64))
         if ends[-1] != len(chunk):
             raise ValueError("the pattern leaves some characters unmatched")
         is_cut_off = len(chunk) == self.size + self.overlap
@@ -63,14 +66,15 @@ class Chunking:
         A scan is taken over from a true end that it shares. Where there is none, as after a piece that is longer than
         the overlap, single pieces are matched on the whole text until there is one.
         """
-        ends, at = [np.zeros(1, np.int64)], 0
+        ends, at, masked = [np.zeros(1, np.int64)], 0, None
         while at < len(text):
             number, inside = divmod(at, self.size)
             rest = scans[number][np.searchsorted(scans[number], inside) :].astype(np.int64)
             if len(rest) > 1 and rest[0] == inside:
                 ends.append(rest[1:] + number * self.size)
             else:
-                ends.append(np.array([regex.match(self.pattern, text, pos=at).end()]))
+                masked = masked or self.signs.mask(text)
+                ends.append(np.array([regex.match(self.pattern, masked, pos=at).end()]))
             at = int(ends[-1][-1])
         return np.concatenate(ends)
 
@@ -82,9 +86,9 @@ class Chunking:
 class ByteLevelBpe:
     """A tokenizer from a ``.tiktoken`` file of ranks. It has no special tokens: their spellings are ordinary text."""
 
-    def __init__(self, ranks_path: str, chunking: Chunking = Chunking()):
+    def __init__(self, ranks_path: str, chunking: Chunking | None = None):
         self._vocabulary = RankedVocabulary(read_ranks(ranks_path))
-        self._chunking = chunking
+        self._chunking = chunking or Chunking()
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of the whole ``text`` of every row, as the tiktoken library gives them.

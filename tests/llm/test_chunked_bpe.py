@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+import sys
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from termloom.llm import jobs
 from termloom.llm.chunked_bpe import SPLIT_PATTERN, ByteLevelBpe, Chunking
 from termloom.llm.rank_merges import RankedVocabulary, read_ranks
+from termloom.llm.unicode_tables import Signs
 from termloom.llm.word_cache import tokenizer_file
 from termloom.sources.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, documents, tangled_corpus
@@ -81,6 +83,24 @@ def test_ids_equal_the_library_and_decode_back(any_spark, ranks_path, library, c
     assert rows_of(coded) == sorted(expected, key=repr)
 
 
+def test_every_character_is_cut_as_the_library_cuts_it(spark, ranks_path, library):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = [*regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything), "\ue000", "\u0378", chr(sys.maxunicode)]
+    # A sign swallows the apostrophe after it, so the ids tell it from a letter, a number or white space.
+    texts = ["'s ".join(characters[at : at + 5000]) + "'s" for at in range(0, len(characters), 5000)]
+    # Unbroken runs of letters outlast the overlap, which sends the stitching back to the whole text.
+    texts += ["".join(characters[at::50]) * 6 + "'s" for at in range(2)]
+    coded = dict(ByteLevelBpe(ranks_path).encode(documents(spark, list(enumerate(texts)))).collect())
+    assert [n for n, text in enumerate(texts) if coded[n] != library.encode_ordinary(text)] == []
+
+
+def test_chosen_signs_end_a_word_in_scans_and_across_seams():
+    text, chunking = "abcdefghijéèk lmê", Chunking(size=4, overlap=3, signs=Signs("èé"))
+    scans = [chunking.scan(text[at : at + 7]) for at in range(0, len(text), 4)]
+    assert chunking.stitch(text, scans).tolist() == [0, 10, 12, 13, 17]
+    assert Signs("").mask(text) == text
+
+
 def test_a_very_long_text(spark, ranks_path, library):
     text = " ".join(AWKWARD_TEXTS[:2] + ODD_TEXTS[1:]) * 2000 + "ab" * 20_000
     [row] = ByteLevelBpe(ranks_path).encode(documents(spark, [(1, text)])).collect()
