@@ -1,13 +1,22 @@
 """Large intermediate results, as compressed tables in the cluster's shared checkpoint folder."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from termloom.sources.scratch import output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By session: the writes that are under way, and the option's value before the first of them.
+_n_writing: Counter[SparkSession] = Counter()
+_option_before: dict[SparkSession, str] = {}
+_lock = Lock()
+
 
 def save(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows once and read them back, which cuts their lineage. The table lasts as long as the application.
@@ -16,12 +25,8 @@ def save(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{output_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -30,3 +35,20 @@ def save_observing(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
     saved = save(rows.observe(observation, figure.alias("figure")))
     return saved, observation.get["figure"]
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this option only for a whole session, so of overlapping writes the last to end puts it back."""
+    with _lock:
+        _option_before.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
+        _n_writing[spark] += 1
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_writing[spark] -= 1
+            if not _n_writing[spark]:
+                del _n_writing[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _option_before.pop(spark))
