@@ -123,5 +123,9 @@ def group_numbers(*columns: pa.Array | pa.ChunkedArray | np.ndarray) -> tuple[np
 
 def by_bytes(texts: pa.Array, budget: int, row_bytes: int = 16) -> Iterator[slice]:
     """Cut a column into slices of about ``budget`` bytes. No text is divided."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
+    return by_sizes(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes, budget)
+
+
+def by_sizes(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Cut rows of these sizes into slices that add up to about ``budget``."""
     return (slice(*pair) for pair in pairwise(run_bounds(offsets(sizes)[:-1] // budget).tolist()))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from termloom.llm.arrays import Ragged, ranges, run_bounds
+from termloom.llm.arrays import Ragged, by_sizes, ranges, run_bounds
 
 # Pieces up to this size advance together, a merge per step. That is quadratic in their size, so longer ones use a heap.
 _SHORT_PIECE_BYTES = 128
@@ -21,6 +21,8 @@ _INSIDE = -1
 _SLOT_BITS = 20
 # Few enough pieces for the arrays of a step to stay in the processor's cache.
 _PIECES_AT_ONCE = 8192
+# Decoding takes some thirty bytes per id, which for a whole batch of long texts would be hundreds of megabytes.
+_IDS_AT_ONCE = 256 * 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,6 +68,10 @@ class RankedVocabulary:
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a list that is null or holds a null or unknown id."""
+        parts = by_sizes(pc.list_value_length(column).fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.chunked_array([self._decode_part(column[part]) for part in parts], pa.binary()).combine_chunks()
+
+    def _decode_part(self, column: pa.Array) -> pa.Array:
         ids = Ragged.of_sizes(
             pc.list_flatten(column).fill_null(-1).to_numpy(), pc.list_value_length(column).fill_null(0).to_numpy()
         )

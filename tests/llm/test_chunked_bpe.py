@@ -114,6 +114,14 @@ def test_decoding_gives_raw_bytes_or_null(spark, ranks_path, library):
     assert [value for (value,) in decoded.collect()] == [b"\xc3", b"", None, None, None, None]
 
 
+def test_a_batch_that_is_decoded_in_parts_keeps_its_rows(ranks_path, library):
+    vocabulary, as_lists = RankedVocabulary(read_ranks(ranks_path)), pa.list_(pa.int32())
+    rows = [[300, 4000] * 200_000, None, [], [77] * 200_000, [5, 6], None, [9] * 100_000, []]
+    expected = [None if ids is None else library.decode_bytes(ids) for ids in rows]
+    assert vocabulary.decode(pa.array(rows, as_lists)).to_pylist() == expected
+    assert vocabulary.decode(pa.array([], as_lists)).to_pylist() == []
+
+
 def test_an_empty_table(spark, ranks_path):
     assert ByteLevelBpe(ranks_path).encode(documents(spark, [])).collect() == []
 
