@@ -53,3 +53,15 @@ def test_lenient_pages_are_those_of_testing_every_hit(spark, score):
     # Nothing is known about a caller's own score, so it is worked out for every hit.
     one_by_one = string_pages(index, requests, score=lambda: score() + 0)
     assert_same_rows(string_pages(index, requests, score=score).toArrow(), one_by_one.toArrow())
+
+
+def test_broad_strings_shuffle_no_row_per_candidate(spark, tmp_path):
+    n_towns, n_requests = 1000, 100
+    index = towns_named(spark, n_towns, "concat('old port w', id)")
+    many_conditions = ["", " -a1 -a2 -(a3 | a4) port"]
+    rows = [(n, f"port -old | w{n}{many_conditions[n % 2]}", 0, 3) for n in range(n_requests)]
+    with event_log(spark, tmp_path) as events:
+        pages = string_pages(index, local_table(spark, rows, REQUESTS), verbatim=True)
+        found = sorted(map(tuple, pages.select("request_id", "doc_key", "total").collect()))
+        assert shuffled_rows(events) < n_towns * n_requests / 4
+    assert found == [(n, f"town:{n:05d}", 1) for n in range(n_requests)]
