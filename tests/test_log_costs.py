@@ -3,6 +3,8 @@
 import pytest
 
 from termloom import ScanIndex
+from termloom.operators.expansion import completions
+from termloom.operators.matching import Queries, find_hits, matched_terms
 from termloom.plans.string_log import by_optional_words, by_relevance, string_pages
 from termloom.sources.scratch import local_table
 from termloom.spec import Geo, IndexSpec, Text
@@ -65,3 +67,18 @@ def test_broad_strings_shuffle_no_row_per_candidate(spark, tmp_path):
         found = sorted(map(tuple, pages.select("request_id", "doc_key", "total").collect()))
         assert shuffled_rows(events) < n_towns * n_requests / 4
     assert found == [(n, f"town:{n:05d}", 1) for n in range(n_requests)]
+
+
+def test_the_rare_terms_of_a_prefix_are_not_looked_up_in_every_candidate(spark, tmp_path):
+    n_towns, n_queries, n_terms = 200, 40, 100
+    index = towns_named(spark, n_towns, f"concat('x', id % {n_terms}, ' y', id % {n_terms})")
+    queries = Queries.of(index, spark.range(n_queries).selectExpr("id AS query_id", "'x y' AS query_text"), completions)
+    assert queries.crowded
+    with event_log(spark, tmp_path) as events:
+        hits = find_hits(index, queries, matched_terms()).select("query_id", "doc_key", "matched_terms").collect()
+        assert shuffled_rows(events) < n_towns * n_queries * n_terms / 8
+    assert sorted(map(tuple, hits)) == [
+        (query, f"town:{n:05d}", [f"x{n % n_terms}", f"y{n % n_terms}"])
+        for query in range(n_queries)
+        for n in range(n_towns)
+    ]
