@@ -48,6 +48,7 @@ _NAMED_FIELD = re.compile(r"\bdoc\['([^'\\]*)'\]")
 _MAX_NEEDLES = 16
 
 _DIGEST_BYTES = 16
+_TEXT_BYTES_PER_POSTING = 8
 
 # By default, JSON would cut times to milliseconds.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -171,8 +172,8 @@ def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[s
     Stop words take no positions. The first definition decides which details are kept.
     """
     spec = specs[0]
-    names = list(zip_longest(*([field.name for field in s.searchable(Text)] or [None] for s in specs)))
-    texts = F.array(*(_per_index(name, partial(stored, docs)).cast("string") for name in names))
+    fields = _text_fields(docs, specs)
+    texts = F.array(*fields)
     if only is not None:
         docs = docs.where(_may_hold(texts, only))
     identity = [*_index_number(docs), "doc_key"]
@@ -184,11 +185,18 @@ def build_postings(docs: DataFrame, specs: Sequence[IndexSpec], only: Sequence[s
         .where("term IS NOT NULL")
     )
     if spec.field_identity:
-        counts = (count_in_field(F.col("positions"), number) for number in range(len(names)))
+        counts = (count_in_field(F.col("positions"), number) for number in range(len(fields)))
         postings = postings.withColumn("field_tf", F.array(*counts))
     return reduce_postings(postings, spec)
 
 
+def estimate_postings(docs: DataFrame, specs: Sequence[IndexSpec]) -> int:
+    """Roughly how many postings the largest of the indexes gets, from the length of its texts. None is analyzed."""
+    n_bytes = sum(F.zeroifnull(F.octet_length(text)).cast("long") for text in _text_fields(docs, specs))
+    sizes = docs.groupBy(*_index_number(docs)).agg(F.sum(n_bytes).alias("n_bytes")).collect()
+    return max((size.n_bytes for size in sizes), default=0) // _TEXT_BYTES_PER_POSTING
+
+
 def reduce_postings(postings: DataFrame, spec: IndexSpec) -> DataFrame:
     """Postings without the details that the definition does not keep."""
     if not spec.positions:
@@ -226,6 +234,11 @@ def _declared_names(spec: IndexSpec) -> tuple[str, ...]:
     return tuple(sorted(names - {None}))
 
 
+def _text_fields(docs: DataFrame, specs: Sequence[IndexSpec]) -> list[Column]:
+    names = zip_longest(*([field.name for field in spec.searchable(Text)] or [None] for spec in specs))
+    return [_per_index(name, partial(stored, docs)).cast("string") for name in names]
+
+
 def _may_hold(texts: Column, terms: Sequence[str]) -> Column:
     """A cheap test that no text with any of the terms fails, so that the others are never analyzed."""
     needles: list[str] = []

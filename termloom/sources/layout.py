@@ -107,9 +107,10 @@ class Files:
         return files, observation.get if figures else {}
 
     @classmethod
-    def write_bucketed(cls, root: Folder, rows: DataFrame, order: Order, n_docs: int) -> Files:
-        """Write the rows of about ``n_docs`` documents to a new folder, with a subfolder for each bucket."""
-        needed = n_docs // settings.BUCKET_DOCS.get(root.spark)
+    def write_bucketed(cls, root: Folder, rows: DataFrame, order: Order, n_docs: int, n_rows: int = 0) -> Files:
+        """Write about ``n_rows`` rows of ``n_docs`` documents to a new folder, with a subfolder for each bucket."""
+        spark = root.spark
+        needed = max(n_docs // settings.BUCKET_DOCS.get(spark), n_rows // settings.BUCKET_POSTINGS.get(spark))
         n_buckets = min(2 ** needed.bit_length(), _MAX_BUCKETS)
         files = cls(root.new_data_folder(), rows.schema.jsonValue(), n_buckets, order.by)
         if n_buckets == 1:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termloom import settings
 from termloom.functions.cubes import z_order
 from termloom.functions.expressions import sql_name
 from termloom.operators import bitsets, indexing
@@ -165,11 +166,15 @@ class SegmentWriter:
         saved, figures = self._save("docs", kept, order, most_docs, last=F.max(DOC_NUMBER), **self._sums("1"))
         last_number = figures.pop("last")
         n_docs = [count or 0 for count in figures.values()]
+        n_postings = 0
+        if max(n_docs) >= settings.BUCKET_DOCS.get(self._root.spark):
+            with_texts = saved() if spec.content else docs
+            n_postings = indexing.estimate_postings(with_texts, specs) if postings is None else postings.count()
         if postings is None:
             # Reading the copy spares computing the documents again, but that of several indexes splits unevenly.
             postings = indexing.build_postings(saved() if spec.content and len(specs) == 1 else docs, specs)
 
-        steps = [partial(self._write_terms, postings, vocabulary, removed, n_docs)]
+        steps = [partial(self._write_terms, postings, vocabulary, removed, n_docs, n_postings)]
         if self._columns(Tag):
             steps.append(partial(self._write_tags, saved(), sum(n_docs)))
         if self._columns(Numeric) or self._columns(Geo):
@@ -185,12 +190,18 @@ class SegmentWriter:
         return [Written(*own, next_number) for own in zip(self._segments, n_docs, n_tokens)]
 
     def _write_terms(
-        self, postings: DataFrame, vocabulary: DataFrame | None, removed: DataFrame | None, n_docs: list[int]
+        self,
+        postings: DataFrame,
+        vocabulary: DataFrame | None,
+        removed: DataFrame | None,
+        n_docs: list[int],
+        n_postings: int,
     ) -> list[int]:
         """Save the postings and what follows from them. Returns the tokens that each index gains."""
         spec, specs = self._spec, self._specs
         stored = postings if spec.frequencies else postings.drop("tf", "max_tf")
-        files = Files.write_bucketed(self._root, stored, Order("term", ["doc_key"], self._owner), max(n_docs))
+        by_term = Order("term", ["doc_key"], self._owner)
+        files = Files.write_bucketed(self._root, stored, by_term, max(n_docs), n_postings)
         self._note("postings", files)
         postings = files.read(self._root)
         if vocabulary is None:
