@@ -5,7 +5,9 @@ import pytest
 from termloom import ScanIndex
 from termloom.operators.expansion import completions
 from termloom.operators.matching import Queries, find_hits, matched_terms
+from termloom.plans.boolean_log import boolean_pages
 from termloom.plans.string_log import by_optional_words, by_relevance, string_pages
+from termloom.sources.dataset import SCHEMAS
 from termloom.sources.scratch import local_table
 from termloom.spec import Geo, IndexSpec, Text
 from tests.event_log import event_log
@@ -82,3 +84,17 @@ def test_the_rare_terms_of_a_prefix_are_not_looked_up_in_every_candidate(spark,
         for query in range(n_queries)
         for n in range(n_towns)
     ]
+
+
+def test_broad_boolean_requests_shuffle_no_row_per_candidate(spark, tmp_path):
+    n_towns, n_requests = 1000, 100
+    index = towns_named(spark, n_towns, "concat('old port w', id)")
+    rows = [
+        (n, "towns", [(0, "phrase", "port old", False), (0, "words", f"w{n}", False)], None, None, 0, 3, None)
+        for n in range(n_requests)
+    ]
+    with event_log(spark, tmp_path) as events:
+        pages = boolean_pages(index, local_table(spark, rows, SCHEMAS["compound_requests"]))
+        found = sorted(map(tuple, pages.select("request_id", "doc_key", "total").collect()))
+        assert shuffled_rows(events) < n_towns * n_requests / 4
+    assert found == [(n, f"town:{n:05d}", 1) for n in range(n_requests)]
