@@ -117,8 +117,16 @@ class Files:
             rows = rows.sortWithinPartitions(*order.parted_by, order.by)
             rows.write.partitionBy(*order.parted_by).parquet(root / files.path)
             return files
-        # Rebalancing splits the bucket of a hot value among tasks.
-        rows = rows.withColumn(_BUCKET, files._bucket()).hint("rebalance", _BUCKET)
+        rows = rows.withColumn(_BUCKET, files._bucket())
+        if order.parted_by:
+            # Only the size of the largest part is known. Rebalancing splits the bucket of a hot value among tasks.
+            rows = rows.hint("rebalance", _BUCKET)
+        else:
+            # Spark sizes tasks by compressed bytes, which are a small part of what sorting takes. One value can have a
+            # row for every document, so with very many documents several tasks share a bucket.
+            n_shares = n_docs // (2 * settings.BUCKET_POSTINGS.get(spark)) + 1
+            share = F.pmod(F.xxhash64(order.by, *order.then), F.lit(n_shares)).cast("int")
+            rows = rows.repartitionById(n_buckets * n_shares, F.col(_BUCKET) * n_shares + share)
         writer = rows.write.partitionBy(*order.parted_by, _BUCKET).bucketBy(n_buckets, order.by)
         with _passing_name(root.spark) as name:
             writer.sortBy(order.by, *order.then).saveAsTable(name, "parquet", path=root.absolute(files.path))

@@ -4,6 +4,7 @@ import pytest
 
 from termloom import Catalog, settings
 from termloom.spec import IndexSpec, Text
+from tests.event_log import event_log
 
 SPEC = IndexSpec("notes", (Text("body"),), content=False, positions=False)
 TASK_ROWS = 500
@@ -27,3 +28,13 @@ def test_long_documents_get_more_buckets(session, tmp_path):
     buckets = index.postings().selectExpr(f"pmod(hash(term), {index.n_buckets}) AS bucket").groupBy("bucket").count()
     sizes = [size for _, size in buckets.collect()]
     assert sum(sizes) == 50 * 200 and max(sizes) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize(("n_notes", "n_words"), [(50, 200), (3000, 1)])
+def test_a_task_sorts_and_writes_a_bounded_part_of_the_postings(session, tmp_path, n_notes, n_words):
+    catalog = Catalog(session, tmp_path / "catalog")
+    with event_log(session, tmp_path / "events") as events:
+        index = catalog.create(SPEC, notes(session, n_notes, n_words).repartition(8))
+        reduced = catalog.save(index.without("field_identity", name="reduced"))
+        written = [task["Task Metrics"]["Output Metrics"]["Records Written"] for task in events.take("TaskEnd")]
+    assert reduced.postings().count() == n_notes * n_words and max(written) <= 2 * TASK_ROWS
