@@ -1,8 +1,10 @@
 """No task gets more rows as the input grows. All documents are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from termloom import Catalog, settings
+from termloom import Catalog, ScanIndex, settings
+from termloom.operators.matching import Queries, find_hits
 from termloom.spec import IndexSpec, Text
 from tests.event_log import event_log
 
@@ -15,6 +17,7 @@ def session(spark):
     session = spark.newSession()
     session.conf.set(settings.BUCKET_DOCS.key, 40)
     session.conf.set(settings.BUCKET_POSTINGS.key, TASK_ROWS)
+    session.conf.set(settings.SORTED_ROWS.key, TASK_ROWS)
     return session
 
 
@@ -23,6 +26,10 @@ def notes(spark, n_notes, n_words):
     return spark.range(n_notes).selectExpr("concat('note:', id) AS doc_key", f"'{body}' AS body")
 
 
+def rows_by_task(rows):
+    return [size for _, size in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+
+
 def test_long_documents_get_more_buckets(session, tmp_path):
     index = Catalog(session, tmp_path).create(SPEC, notes(session, 50, 200))
     buckets = index.postings().selectExpr(f"pmod(hash(term), {index.n_buckets}) AS bucket").groupBy("bucket").count()
@@ -38,3 +45,11 @@ def test_a_task_sorts_and_writes_a_bounded_part_of_the_postings(session, tmp_pat
         reduced = catalog.save(index.without("field_identity", name="reduced"))
         written = [task["Task Metrics"]["Output Metrics"]["Records Written"] for task in events.take("TaskEnd")]
     assert reduced.postings().count() == n_notes * n_words and max(written) <= 2 * TASK_ROWS
+
+
+def test_the_matches_of_a_crowded_log_are_grouped_in_bounded_parts(session):
+    n_notes, n_queries = 25 * settings.cores(session), 40
+    index = ScanIndex(SPEC, notes(session, n_notes, 2))
+    searches = session.range(n_queries).selectExpr("id AS query_id", "'word000 word001' AS query_text")
+    sizes = rows_by_task(find_hits(index, Queries.of(index, searches)))
+    assert sum(sizes) == n_notes * n_queries and max(sizes) <= TASK_ROWS
