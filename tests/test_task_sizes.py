@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom import Catalog, ScanIndex, settings
+from termloom.operators.joins import lookup_join
 from termloom.operators.matching import Queries, find_hits
 from termloom.spec import IndexSpec, Text
 from tests.event_log import event_log
@@ -53,3 +54,10 @@ def test_the_matches_of_a_crowded_log_are_grouped_in_bounded_parts(session):
     searches = session.range(n_queries).selectExpr("id AS query_id", "'word000 word001' AS query_text")
     sizes = rows_by_task(find_hits(index, Queries.of(index, searches)))
     assert sum(sizes) == n_notes * n_queries and max(sizes) <= TASK_ROWS
+
+
+def test_a_large_lookup_is_joined_in_bounded_parts(session):
+    session.conf.set(settings.BROADCAST_BYTES.key, -1)
+    n_rows = 3 * TASK_ROWS * settings.cores(session)
+    sizes = rows_by_task(lookup_join(session.range(n_rows), session.range(n_rows), "id"))
+    assert sum(sizes) == n_rows and max(sizes) <= 2 * TASK_ROWS
