@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,7 +109,19 @@ class Queries:
         return F.expr("size(array_distinct(flatten(collect_list(routes.slot)))) AS n_matched")
 
 
-def find_hits(
+class Counted(NamedTuple):
+    """Matches or hits, and how many hits they come to at most; 0 if matching them did not tell."""
+
+    frame: DataFrame
+    most_hits: int
+
+
+def find_hits(index: Index, queries: Queries, *measures: Column, **options: Any) -> DataFrame:
+    """The rows of ``counted_hits``, which describes the arguments."""
+    return counted_hits(index, queries, *measures, **options).frame
+
+
+def counted_hits(
     index: Index,
     queries: Queries,
     *measures: Column,
@@ -119,7 +132,7 @@ def find_hits(
     also: DataFrame | None = None,
     many: bool = False,
     hit: Hit | None = None,
-) -> DataFrame:
+) -> Counted:
     """One row per query and document that matches all of the query's words, or ``any_word``.
 
     A query without words finds nothing. Rows have ``query_id, doc_key, n_matched``, and further:
@@ -135,7 +148,7 @@ def find_hits(
     """
     hit = hit or Hit(index)
     score = scorer(hit) if scorer else None
-    matches = match_terms(index, queries, with_df=hit.uses_df, all_words=not any_word)
+    matches, most_hits = _counted_matches(index, queries, with_df=hit.uses_df, all_words=not any_word)
     han_phrases = None if any_word else queries.han_phrases
     if han_phrases:
         measures = (*measures, locations(index.spec, "han_locations"))
@@ -151,7 +164,7 @@ def find_hits(
     hits = index.attach(hits, {**(columns or {}), **hit.doc_columns}, many=many)
     if options is not None:
         hits = lookup_join(hits, options, "query_id", salt_by="doc_key", costly=True)
-    return hits if score is None else hits.withColumn("score", score)
+    return Counted(hits if score is None else hits.withColumn("score", score), most_hits if also is None else 0)
 
 
 def score_pairs(index: Index, queries: Queries, pairs: DataFrame, scorer: Scorer) -> DataFrame:
@@ -172,14 +185,18 @@ def match_terms(index: Index, queries: Queries, *, with_df: bool = False, all_wo
 
     With ``all_words``, the matches of documents that lack some word of their query may be left out.
     """
+    return _counted_matches(index, queries, with_df=with_df, all_words=all_words).frame
+
+
+def _counted_matches(index: Index, queries: Queries, *, with_df: bool, all_words: bool) -> Counted:
     if all_words and queries.crowded:
-        matches = _from_rarest_word(index.pinned(queries.terms), queries)
+        matches, most_hits = _from_rarest_word(index.pinned(queries.terms), queries)
     else:
         # Counting the terms, or finding the hot ones for a large join, reads the postings a second time.
         index = index.pinned(queries.terms) if with_df or not queries.table.fits_broadcast else index
         table = _with_df(index, queries) if with_df else queries.table
-        matches = join_postings(index, queries.terms, table)
-    return _follow_routes(index.spec, queries, matches)
+        matches, most_hits = join_postings(index, queries.terms, table), 0
+    return Counted(_follow_routes(index.spec, queries, matches), most_hits)
 
 
 def match_pairs(index: Index, queries: Queries, pairs: DataFrame, *, with_df: bool = False) -> DataFrame:
@@ -263,7 +280,7 @@ def _with_df(index: Index, queries: Queries) -> Measured:
     return queries.table.derive(counted, extra_numbers=1)
 
 
-def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
+def _from_rarest_word(index: Index, queries: Queries) -> Counted:
     """Matches for all-word queries, at a cost that follows each query's rarest word.
 
     Joining every query with all postings of a common word grows as queries times documents. Here only the
@@ -271,16 +288,18 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
     no more postings than that word is joined as well, so a word that stands for many rare terms costs no more than
     their postings.
     """
-    terms = _with_df(index, queries).frame.withColumn("part", F.lit(""))
+    terms, together = _with_df(index, queries).frame, ["query_id"]
     if not queries.one_route_each:
         wide = queries.table.frame.groupBy("query_id").count().where(F.col("count") > _MAX_LOOKUPS)
         terms = lookup_join(terms, wide, "query_id", "left", salt_by="term")
         # Alone in its window, each term of a wide query leads, which amounts to the plain join.
         terms = terms.withColumn("part", F.expr("IF(count IS NULL, '', term)"))
-    query = Window.partitionBy("query_id", "part")
+        together.append("part")
+    query = Window.partitionBy(*together)
     word_df = F.sum("df").over(query.orderBy("slot").rangeBetween(Window.currentRow, Window.currentRow))
     leading = measure(
-        terms.withColumn("slot", F.expr("array_min(routes.slot)"))
+        in_bounded_parts(terms, together, queries.table.n_rows)
+        .withColumn("slot", F.expr("array_min(routes.slot)"))
         .withColumn("word_df", word_df)
         .withColumn("rarest", F.min(F.struct("word_df", "slot")).over(query))
         .withColumn("leads", F.expr("array_contains(routes.slot, rarest.slot)"))
@@ -294,7 +313,8 @@ def _from_rarest_word(index: Index, queries: Queries) -> DataFrame:
     found = found if queries.one_route_each else found.distinct()
     probes = measure(found.selectExpr("query_id", "n_words", "doc_key", "inline(others)"))
     matches = first.drop("others").unionByName(join_postings(index, queries.terms, probes))
-    return in_bounded_parts(matches, ["query_id", "doc_key"], figures["n_rows"] + probes.n_rows)
+    matches = in_bounded_parts(matches, ["query_id", "doc_key"], figures["n_rows"] + probes.n_rows)
+    return Counted(matches, figures["n_rows"])
 
 
 def _follow_routes(spec: IndexSpec, queries: Queries, matches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom import settings
 from termloom.operators.joins import lookup_join
-from termloom.sources.scratch import materialize, measure
+from termloom.sources.scratch import are_few, in_bounded_parts, materialize, measure
 
 DEFAULT_PAGE_SIZE = 10
 
@@ -39,11 +39,13 @@ def top_per_group(
     with_total: bool = False,
     shard_by: str = "doc_key",
     own_depth: str | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """The first ``depth`` rows of each group with their ``place`` from 1, and on request the group's ``total``.
 
     Each group is split on ``shard_by`` and ranked shard by shard; only the leaders meet in one task. If the column
-    ``own_depth`` gives each group a depth of at most ``depth``, no group pays for a deeper one.
+    ``own_depth`` gives each group a depth of at most ``depth``, no group pays for a deeper one. Given ``n_rows``, about
+    the most rows there are, more rows make more tasks and not larger ones.
     """
     parallelism, key_rows = settings.parallelism(rows.sparkSession), settings.KEY_ROWS.get(rows.sparkSession)
     wanted = F.col(own_depth) if own_depth else F.lit(depth)
@@ -53,19 +55,21 @@ def top_per_group(
         deep = deep if with_total else deep.drop("total")
         if not (own_depth and shardable):
             return deep
-        options = {"with_total": with_total, "shard_by": shard_by, "own_depth": own_depth}
+        options = {"with_total": with_total, "shard_by": shard_by, "own_depth": own_depth, "n_rows": n_rows}
         return top_per_group(rows.where(wanted <= shardable), group, order, shardable, **options).unionByName(deep)
 
     n_shards = min(parallelism, key_rows // max(depth, 1))
     whole = Window.partitionBy(group)
-    if with_total or depth >= _PARTIAL_LIMIT_DEPTH:
+    if with_total or depth >= _PARTIAL_LIMIT_DEPTH or not are_few(rows.sparkSession, n_rows):
         shard = Window.partitionBy(group, "_shard")
+        rows = rows.withColumn("_shard", F.pmod(F.hash(shard_by), F.lit(n_shards)))
         rows = (
-            rows.withColumn("_shard", F.pmod(F.hash(shard_by), F.lit(n_shards)))
+            in_bounded_parts(rows, [group, "_shard"], n_rows)
             .withColumn("_shard_place", F.row_number().over(shard.orderBy(*order)))
             .withColumn("_shard_rows", F.count("*").over(shard))
             .where(F.col("_shard_place") <= wanted)
         )
+        rows = in_bounded_parts(rows, [group], n_rows)
         if with_total:
             rows = rows.withColumn("total", F.expr("sum(IF(_shard_place = 1, _shard_rows, 0))").over(whole))
     ranked = rows.withColumn("place", F.row_number().over(whole.orderBy(*order)))

@@ -13,7 +13,7 @@ from termloom.index import Index
 from termloom.operators import bitsets
 from termloom.operators.estimates import estimate_any_word_hits
 from termloom.operators.joins import lookup_join
-from termloom.operators.matching import Expander, Queries, find_hits
+from termloom.operators.matching import Expander, Queries, counted_hits, find_hits
 from termloom.operators.pruning import approximate_top
 from termloom.operators.ranking import Pages, by_score, has_negative_paging, top_per_group, with_page_defaults
 from termloom.operators.rejects import Checked, check_rows
@@ -142,8 +142,12 @@ class KeywordLog:
         )
 
     def _ranked(self, depth: int, scorer: Scorer) -> DataFrame:
-        hits = find_hits(self._index, self._queries, scorer=scorer).select("query_id", "doc_key", "score")
-        return top_per_group(hits, "query_id", by_score(), depth, with_total=True)
+        hits, most_hits = self._scored(scorer)
+        return top_per_group(hits, "query_id", by_score(), depth, with_total=True, n_rows=most_hits)
+
+    def _scored(self, scorer: Scorer) -> tuple[DataFrame, int]:
+        hits, most_hits = counted_hits(self._index, self._queries, scorer=scorer)
+        return hits.select("query_id", "doc_key", "score"), most_hits
 
     def _deal(self, answers: DataFrame, how: str = "inner") -> DataFrame:
         return lookup_join(self._requests, answers, "query_id", how, salt_by="request_id")
