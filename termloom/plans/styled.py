@@ -9,7 +9,7 @@ from termloom.functions.expressions import fingerprint
 from termloom.functions.snippets import in_own_style
 from termloom.index import Index
 from termloom.operators.joins import lookup_join
-from termloom.operators.matching import find_hits
+from termloom.operators.matching import counted_hits
 from termloom.operators.ranking import DEFAULT_PAGE_SIZE, top_per_group
 from termloom.plans.keyword_log import named_queries, query_name
 from termloom.sources.scratch import measure, on_all_cores
@@ -29,8 +29,9 @@ def styled_pages(
     asked = searches.withColumn("query_id", query_name(spec, F.col("query_text")))
     asked = measure(asked.select("search_id", fingerprint(*style).alias("style_id"), *style))
 
-    hits = find_hits(index, named_queries(index, asked.frame), columns={"date": index.sort_key(newest_by)})
-    newest = top_per_group(hits, "query_id", [F.desc_nulls_last("date"), F.asc("doc_key")], size)
+    queries = named_queries(index, asked.frame)
+    hits, most_hits = counted_hits(index, queries, columns={"date": index.sort_key(newest_by)})
+    newest = top_per_group(hits, "query_id", [F.desc_nulls_last("date"), F.asc("doc_key")], size, n_rows=most_hits)
     styles = asked.frame.drop("search_id").distinct().withColumn("terms", spec.query_cutter().terms(F.col("query_id")))
     wanted = lookup_join(styles, newest.select("query_id", "place", "doc_key"), "query_id", salt_by="style_id")
 

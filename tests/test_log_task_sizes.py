@@ -3,8 +3,11 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
-from termloom import KeywordLog, ScanIndex, settings
+from termloom import KeywordLog, ScanIndex, settings, styled_pages
+from termloom.operators.joins import lookup_join
+from termloom.sources.dataset import SCHEMAS
 from termloom.spec import IndexSpec, Numeric, Text
 from tests.event_log import event_log
 
@@ -47,3 +50,23 @@ def test_the_hits_of_a_log_are_ranked_in_bounded_parts(session, tmp_path):
     with tasks_of_bounded_size(session, tmp_path):
         rows = KeywordLog(index, requests).top(2).select("request_id", "place", "doc_key", "total").collect()
     assert sorted(rows) == [(n, at + 1, f"note:0{at}", N_NOTES) for n in range(n_requests) for at in (0, 1)]
+
+
+def test_the_hits_of_styled_searches_are_ranked_in_bounded_parts(session, tmp_path):
+    index, requests, n_requests = crowded_log(session)
+    searches = session.createDataFrame([], SCHEMAS["styled_searches"]).unionByName(
+        requests.selectExpr("request_id AS search_id", "query_text"), allowMissingColumns=True
+    )
+    with tasks_of_bounded_size(session, tmp_path):
+        rows = styled_pages(index, searches, ["body"], "year", size=1).select("search_id", "doc_key").collect()
+    assert sorted(rows) == [(n, f"note:{N_NOTES - 1}") for n in range(n_requests)]
+
+
+def test_a_salted_join_of_long_texts_is_sized_by_their_bytes(session):
+    session.conf.set(settings.BROADCAST_BYTES.key, -1)
+    n_rows = 100 * settings.cores(session)
+    texts = session.range(n_rows).selectExpr("id", "repeat('x', 4096) AS text")
+    joined = lookup_join(session.range(n_rows).selectExpr("id", "id AS request_id"), texts, "id", salt_by="request_id")
+    by_task = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 4096 * n_rows and max(sizes) <= 2 * 256 * TASK_ROWS
