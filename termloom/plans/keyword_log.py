@@ -51,7 +51,7 @@ class KeywordLog:
         self._index = index
         named = with_page_defaults(requests).withColumn("query_id", query_name(index.spec, F.col("query_text")))
         measured = measure(named.select("request_id", "query_id", "page_offset", "page_size").distinct())
-        self._requests = measured.frame
+        self._requests, self._n_requests = measured.frame, measured.n_rows
         self._distinct = (
             self._requests.where("query_id != ''")
             .groupBy("query_id")
@@ -150,4 +150,4 @@ class KeywordLog:
         return hits.select("query_id", "doc_key", "score"), most_hits
 
     def _deal(self, answers: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup_join(self._requests, answers, "query_id", how, salt_by="request_id")
+        return lookup_join(self._requests, answers, "query_id", how, salt_by="request_id", n_rows=self._n_requests)

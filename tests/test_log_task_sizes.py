@@ -70,3 +70,13 @@ def test_a_salted_join_of_long_texts_is_sized_by_their_bytes(session):
     by_task = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
     sizes = [size for _, size in by_task.collect()]
     assert sum(sizes) == 4096 * n_rows and max(sizes) <= 2 * 256 * TASK_ROWS
+
+
+def test_answers_are_dealt_to_many_requests_in_bounded_parts(session, tmp_path):
+    session.conf.set(settings.BROADCAST_BYTES.key, -1)
+    index, requests, n_requests = crowded_log(session)
+    repeated = requests.withColumn("request_id", F.expr("explode(sequence(request_id * 20, request_id * 20 + 19))"))
+    answers = KeywordLog(index, repeated).best()
+    with tasks_of_bounded_size(session, tmp_path):
+        rows = answers.select("request_id", "total", "best_key").collect()
+    assert sorted(rows) == [(n, N_NOTES, "note:00") for n in range(20 * n_requests)]
