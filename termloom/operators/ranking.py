@@ -127,10 +127,11 @@ class Pages:
     """The pages that requests want of their queries' hits. Requests have ``query_id, page_offset, page_size``.
 
     Offsets count from 0, and a page with a negative offset or size is empty. Equal pages are cut once.
+    If it is known about how many ``n_requests`` and ``n_hits`` there are at most, tasks are sized by that.
     """
 
-    def __init__(self, requests: DataFrame):
-        self._requests = with_page_defaults(requests)
+    def __init__(self, requests: DataFrame, *, n_requests: int = 0, n_hits: int = 0):
+        self._requests, self._n_requests, self._n_hits = with_page_defaults(requests), n_requests, n_hits
         # Pages meet only the hits at about their places, so paging through a long result does not grow as its square.
         bands = F.sequence(_place_band("page_offset + 1"), _place_band("page_offset + page_size"))
         wanted = self._requests.where("page_offset >= 0 AND page_size > 0").select(*_PAGE).distinct()
@@ -143,22 +144,24 @@ class Pages:
     def rank(self, hits: DataFrame, order: Sequence[Column], *, with_total: bool = True) -> DataFrame:
         """Each query's hits with ``place`` and ``total``, at least as deep as its own pages go."""
         deepest = self._wanted.figures["depth"] or 0
+        options = {"with_total": with_total, "n_rows": self._n_hits}
         if deepest <= _USUAL_DEPTH:
-            return top_per_group(hits, "query_id", order, deepest, with_total=with_total)
+            return top_per_group(hits, "query_id", order, deepest, **options)
         deeper = self._wanted.part(self.depths().where(F.col("depth") > _USUAL_DEPTH))
-        hits = lookup_join(hits, deeper, "query_id", "left", salt_by="doc_key", costly=True)
+        hits = lookup_join(hits, deeper, "query_id", "left", salt_by="doc_key", costly=True, n_rows=self._n_hits)
         hits = hits.withColumn("depth", F.coalesce("depth", F.lit(_USUAL_DEPTH)))
-        return top_per_group(hits, "query_id", order, deepest, with_total=with_total, own_depth="depth").drop("depth")
+        return top_per_group(hits, "query_id", order, deepest, own_depth="depth", **options).drop("depth")
 
     def cut(self, ranked: DataFrame) -> DataFrame:
         """The ranked hits that are on a wanted page, with its ``page_offset`` and ``page_size``."""
         banded = ranked.withColumn("_band", _place_band("place"))
-        paged = lookup_join(banded, self._wanted, ["query_id", "_band"], salt_by="place", costly=True)
+        band = ["query_id", "_band"]
+        paged = lookup_join(banded, self._wanted, band, salt_by="place", costly=True, n_rows=self._n_hits)
         return paged.where("place > page_offset AND place <= page_offset + page_size").drop("_band")
 
     def deal(self, ranked: DataFrame) -> DataFrame:
         """Each request, which must have a ``request_id``, with the ranked hits on its page."""
-        return lookup_join(self._requests, self.cut(ranked), _PAGE, salt_by="request_id")
+        return lookup_join(self._requests, self.cut(ranked), _PAGE, salt_by="request_id", n_rows=self._n_requests)
 
 
 def _depth() -> Column:

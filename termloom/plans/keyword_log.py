@@ -65,8 +65,8 @@ class KeywordLog:
 
     def pages(self, scorer: Scorer = tfidf) -> DataFrame:
         """``request_id, place, doc_key, score, total`` for the page that each request asks for."""
-        hits = find_hits(self._index, self._queries, scorer=scorer).select("query_id", "doc_key", "score")
-        pages = Pages(self._requests)
+        hits, most_hits = self._scored(scorer)
+        pages = Pages(self._requests, n_requests=self._n_requests, n_hits=most_hits)
         return pages.deal(pages.rank(hits, by_score())).select("request_id", "place", "doc_key", "score", "total")
 
     def top(self, depth: int, scorer: Scorer = tfidf) -> DataFrame:

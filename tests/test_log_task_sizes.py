@@ -80,3 +80,10 @@ def test_answers_are_dealt_to_many_requests_in_bounded_parts(session, tmp_path):
     with tasks_of_bounded_size(session, tmp_path):
         rows = answers.select("request_id", "total", "best_key").collect()
     assert sorted(rows) == [(n, N_NOTES, "note:00") for n in range(20 * n_requests)]
+
+
+def test_the_pages_of_a_log_are_cut_in_bounded_parts(session, tmp_path):
+    index, requests, n_requests = crowded_log(session)
+    with tasks_of_bounded_size(session, tmp_path):
+        rows = KeywordLog(index, requests).pages().select("request_id", "place", "doc_key", "total").collect()
+    assert sorted(rows) == [(n, at + 1, f"note:0{at}", N_NOTES) for n in range(n_requests) for at in (1, 2)]
