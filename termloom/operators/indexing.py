@@ -211,14 +211,31 @@ def reduce_postings(postings: DataFrame, spec: IndexSpec) -> DataFrame:
 
 
 def build_vocabulary(postings: DataFrame, specs: Sequence[IndexSpec], removed: DataFrame | None = None) -> DataFrame:
-    """The ``vocabulary`` table of the postings. Given ``removed`` postings too, it holds the change in each count."""
-    counted = postings.withColumns({"df": F.lit(1), "sign": F.lit(1)})
+    """The ``vocabulary`` table of the postings. Given a ``removed`` tally too, it holds the change in each count."""
+    counted = tally_postings(postings).withColumn("sign", F.lit(1))
     if removed is not None:
-        removed = removed.withColumns({"df": F.lit(1), "sign": F.lit(-1)})
-        counted = counted.unionByName(removed, allowMissingColumns=True)
+        counted = counted.unionByName(removed.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
     return add_vocabularies(counted, specs, sign="sign")
 
 
+def tally_postings(postings: DataFrame) -> DataFrame:
+    """A tally: rows that ``add_vocabularies`` adds up to the vocabulary of some documents."""
+    return postings.withColumn("df", F.lit(1))
+
+
+def tally_documents(docs: DataFrame, spec: IndexSpec) -> DataFrame:
+    """A tally straight from the texts. Unlike postings, it needs no document's terms sorted or placed."""
+    fields = _text_fields(docs, [spec])
+    analyzed = _analyzed(docs.select("_lang", F.array(*fields).alias("texts")), [spec])
+    # List 0 has the document's distinct terms, and the others what counts in each field.
+    in_fields = "terms" if spec.frequencies else "transform(terms, field -> array_distinct(field))"
+    lists = f"posexplode_outer(concat(array(array_distinct(flatten(terms))), {in_fields})) AS (list, listed)"
+    counts = ["int(list = 0) AS df", "int(list > 0) AS tf" if spec.frequencies else "int(list = 0) AS tf"]
+    if spec.field_identity:
+        counts.append(f"array({', '.join(f'int(list = {n + 1})' for n in range(len(fields)))}) AS field_tf")
+    return analyzed.selectExpr(lists).selectExpr("explode(listed) AS term", *counts)
+
+
 def add_vocabularies(rows: DataFrame, specs: Sequence[IndexSpec], sign: str = "1") -> DataFrame:
     """Vocabulary rows added up by term, without the terms whose counts all cancel out."""
     sums, differs = [f"sum({sign} * df) AS df", f"sum({sign} * tf) AS tf"], "df != 0 OR tf != 0"

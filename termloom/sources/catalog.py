@@ -13,6 +13,7 @@ from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom import settings
 from termloom.errors import IndexExists, InvalidDefinition, InvalidRequest, UnknownIndex
@@ -23,7 +24,7 @@ from termloom.sources import retention
 from termloom.sources.access import AccessPaths
 from termloom.sources.files import Folder
 from termloom.sources.layout import DOC_NUMBER, Files, docs_to_plan_for
-from termloom.sources.scratch import measure, spread
+from termloom.sources.scratch import materialize_observing, spread
 from termloom.sources.segments import (
     Segment,
     SegmentWriter,
@@ -165,8 +166,8 @@ class Catalog:
         versions = self._free_versions(specs, rebuild)
         docs = indexing.build_docs(spread(documents, "doc_key"), specs)
         if costly:
-            measured = measure(docs)
-            docs, n_docs = measured.frame, measured.n_rows
+            docs, figures = materialize_observing(docs, n_docs=F.count("*"))
+            n_docs = figures["n_docs"]
         else:
             n_docs = docs_to_plan_for(indexing.assign(documents, specs))
         if for_refreshes and not specs[0].content:
@@ -209,9 +210,10 @@ class Catalog:
         if not n_stale:
             removed = None
         elif spec.content:
-            removed = indexing.build_postings(stale, [spec])
+            removed = indexing.tally_documents(stale, spec)
         else:
-            removed = postings_under(self.root, state.segments, spec, changed.narrowed_to(stale, n_stale))
+            postings = postings_under(self.root, state.segments, spec, changed.narrowed_to(stale, n_stale))
+            removed = indexing.tally_postings(postings)
         writer = SegmentWriter(self.root, [spec], state.next_number, for_refreshes=True)
         [new] = writer.write(fresh, max(n_stale, n_fresh), replaced=stale, removed=removed)
         n_docs, n_tokens = state.n_docs + new.n_docs - n_stale, state.n_tokens + new.n_tokens

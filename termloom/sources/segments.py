@@ -158,7 +158,7 @@ class SegmentWriter:
     ) -> list[Written]:
         """Save documents and all that is derived from them. ``postings`` and ``vocabulary`` are built unless given.
 
-        For a refresh, ``replaced`` has the older rows of ``docs`` that go out of date, and ``removed`` their postings.
+        For a refresh, ``replaced`` has the older rows of ``docs`` that go out of date, and ``removed`` their tally.
         """
         spec, specs = self._spec, self._specs
         kept = docs if spec.content else indexing.without_content(docs, specs)

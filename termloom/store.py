@@ -90,8 +90,8 @@ class DocumentStore:
         """Build several indexes in one pass over the keyspace."""
         documents = keyspace.live_documents(self._cells.read(), fields_kept(specs))
         documents = documents if initial_scan else documents.limit(0)
-        # An index that keeps content saves a copy of its documents anyway.
-        costly = initial_scan and not any(spec.content for spec in specs)
+        # A single index that keeps content is analyzed from the copy of its documents that it saves anyway.
+        costly = initial_scan and not (len(specs) == 1 and specs[0].content)
         self.catalog.create_all(specs, documents, rebuild=rebuild, for_refreshes=True, costly=costly)
 
     def index_exists(self, name: str) -> bool:
