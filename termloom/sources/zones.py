@@ -36,12 +36,17 @@ class Zone(NamedTuple):
 
 
 def write_zones(root: Folder, folder: str, rows: DataFrame, columns: Sequence[str], n_files: int) -> str:
-    """Map the files in a folder, whose ``rows`` are given, by some columns. Returns the map's name under the root."""
+    """Map the files in a folder, whose ``rows`` are given, by columns that rise within each file.
+
+    Returns the map's name under the root.
+    """
 
     def fences(name: str) -> Column:
         n_parts = math.ceil(_STRETCHES / n_files) if isinstance(rows.schema[name].dataType, T.DoubleType) else 1
         inner = F.percentile_approx(name, [n / n_parts for n in range(1, n_parts)]) if n_parts > 1 else F.array()
-        return F.concat(F.array(F.min(name)), inner, F.array(F.max(name)))
+        # With only min and max of texts to take, Spark would sort all rows by their file's path.
+        lowest = F.collect_list(F.when(F.col("_metadata.row_index") == 0, F.col(name)))
+        return F.concat(lowest, inner, F.array(F.max(name)))
 
     per_file = rows.groupBy("_metadata.file_path").agg(F.count("*"), *map(fences, columns)).collect()
     zones = {

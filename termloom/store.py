@@ -13,13 +13,14 @@ from termloom.errors import InvalidRequest
 from termloom.functions.expressions import sql_name
 from termloom.operators import changes, codec, keyspace
 from termloom.operators.indexing import fields_kept, is_untyped
+from termloom.operators.joins import narrow
 from termloom.operators.rejects import lacks_key
 from termloom.plans.search import SearchRequest, count, search
 from termloom.session import side_by_side
 from termloom.sources.catalog import Catalog
 from termloom.sources.retention import DEFAULT_GRACE, Reclaimed
 from termloom.sources.scratch import materialize
-from termloom.sources.selection import KeyFilter
+from termloom.sources.selection import KeyFilter, KeyHint
 from termloom.sources.tables import ChangeLog
 from termloom.spec import IndexSpec
 
@@ -151,11 +152,19 @@ class DocumentStore:
     def _refresh(self, specs: Sequence[IndexSpec], keys: KeyFilter) -> None:
         if not specs:
             return
-        covered = self._cells.read(keys).where(changes.longest_prefix(specs).isNotNull())
-        documents = keyspace.live_documents(covered, fields_kept(specs))
+        documents = self._documents_under(keys, specs)
         documents = materialize(documents) if len(specs) > 1 else documents
         refresh = partial(self.catalog.refresh_keys, changed=keys, documents=documents)
         self._for_each_index(refresh, [spec.name for spec in specs])
 
+    def _documents_under(self, keys: KeyFilter, specs: Sequence[IndexSpec]) -> DataFrame:
+        """What the indexes need of the documents under some keys."""
+        is_covered, fields = changes.longest_prefix(specs).isNotNull(), fields_kept(specs)
+        if keys.listed is not None or keys.table.fits_broadcast:
+            return keyspace.live_documents(self._cells.read(keys).where(is_covered), fields)
+        # Joining so many keys takes a shuffle, so it waits until a document's many cells have become one row.
+        cells = self._cells.read(KeyHint(table=keys.table)).where(is_covered)
+        return keys.apply(keyspace.live_documents(narrow(cells, keys.table, [keys.column]), fields))
+
     def _for_each_index(self, work: Callable[[str], object], names: Sequence[str]) -> None:
         side_by_side(self.spark, [partial(work, name) for name in names])

@@ -2,8 +2,10 @@
 
 import pytest
 
-from termloom import DocumentStore
+from termloom import DocumentStore, settings
 from termloom.operators import indexing
+from termloom.sources.files import Folder
+from termloom.sources.layout import Files, Order
 from termloom.spec import IndexSpec, Text
 from tests.event_log import event_log
 from tests.support import rows_of
@@ -45,3 +47,29 @@ def test_a_tally_of_texts_adds_up_to_the_vocabulary_of_their_postings(spark, det
     docs = indexing.build_docs(documents, [spec])
     expected = indexing.build_vocabulary(indexing.build_postings(docs, [spec]), [spec])
     assert rows_of(indexing.add_vocabularies(indexing.tally_documents(docs, spec), [spec])) == rows_of(expected)
+
+
+def test_a_write_to_many_keys_shuffles_their_documents_and_not_their_cells(spark, tmp_path):
+    session, n_docs, n_fields = spark.newSession(), 600, 100
+    session.conf.set(settings.BROADCAST_BYTES.key, -1)
+    store = seeded_store(session, tmp_path, n_docs, n_fields)
+    store.create_index(IndexSpec("notes", FIELDS, content=False))
+    written = session.range(0, n_docs, 2).selectExpr("concat('note:', id) AS doc_key", "'new words' AS body")
+    with event_log(session, tmp_path / "events") as events:
+        store.put(written)
+        shuffled = [task["Task Metrics"]["Shuffle Write Metrics"] for task in events.take("TaskEnd")]
+    counts = rows_of(store.catalog.open("notes").vocabulary(), "term", "df")
+    assert counts == [("new", 300), ("old", 300), ("words", 600)]
+    assert sum(task["Shuffle Records Written"] for task in shuffled) < n_docs * n_fields / 4
+
+
+def test_files_are_mapped_without_sorting_their_rows_again(large_scale_spark, tmp_path):
+    root = Folder(large_scale_spark, str(tmp_path / "table"))
+    rows = large_scale_spark.range(200).selectExpr("concat('note:', id) AS doc_key")
+    with event_log(large_scale_spark, tmp_path / "events") as events:
+        files, _ = Files.write(root, rows, Order("doc_key", first_number=0), 200)
+        assert not any("SortAggregate" in plan for _, plan in events.take_plans())
+    zones = files.zone_map(root)
+    for key, path in files.read(root).select("doc_key", "_metadata.file_path").collect():
+        [mapped] = zones.touching([(key, key)]).files
+        assert path.endswith(mapped)
